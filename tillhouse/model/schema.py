@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from tillhouse.model import feeds
@@ -21,7 +21,7 @@ class Dimension:
     ``unknown_member`` lists the attributes, with their values in the member that has key 0 and takes
     all failed lookups. A change in a ``tracked`` attribute opens a new version; a dimension that
     tracks none keeps each member as first seen. ``report_names`` renames the attributes whose own
-    names would be ambiguous beside those of another dimension.
+    names would be ambiguous beside those of a fact or another dimension.
     """
 
     name: str
@@ -61,7 +61,11 @@ class Dimension:
 
 @dataclass(frozen=True, eq=False)
 class Fact:
-    """A transaction table. One with a ``parent`` keeps only rows whose parent row exists, and inherits its links."""
+    """A transaction table and the dimensions it refers to.
+
+    A fact with a ``parent`` keeps only the rows whose parent row is loaded. It takes over that row's date,
+    its links and the columns in ``from_parent``; as a loaded fact never changes, no report has to join the two.
+    """
 
     table: str
     key: str
@@ -69,6 +73,7 @@ class Fact:
     date_column: str
     dimensions: tuple[Dimension, ...] = ()
     parent: Fact | None = None
+    from_parent: tuple[str, ...] = ()
 
     @property
     def id_column(self) -> str:
@@ -78,6 +83,13 @@ class Fact:
     def reachable_dimensions(self) -> tuple[Dimension, ...]:
         return self.dimensions + (self.parent.dimensions if self.parent else ())
 
+    def inherited_columns(self, available: Sequence[str]) -> list[str]:
+        """Of the columns that the parent's rows have, its id and those that this fact takes over."""
+        parent = self.parent
+        links = [column for dimension in parent.dimensions for column in (dimension.key, dimension.id_column)]
+        wanted = (parent.id_column, parent.key, parent.date_column, *links, *self.from_parent)
+        return [column for column in wanted if column in available]
+
 
 STORE = Dimension(
     "store", feeds.STORES,
@@ -91,6 +103,7 @@ PRODUCT = Dimension(
     dict(product_name="Unknown Product", brand=UNKNOWN, category=UNKNOWN, subcategory=UNKNOWN,
          unit_price=0, unit_cost=0, is_active=0, standard_margin_pct=None),
     tracked=("product_name", "brand", "category", "subcategory", "unit_price", "unit_cost", "is_active"),
+    report_names={"unit_price": "list_price"},
 )
 CUSTOMER = Dimension(
     "customer", feeds.CUSTOMERS,
@@ -142,7 +155,10 @@ ORDERS = Fact(
     (CUSTOMER, FULFILMENT_CENTER, CHANNEL),
 )
 INVENTORY = Fact("fact_inventory_daily", "inventory_key", feeds.INVENTORY, "snapshot_date", (STORE, PRODUCT))
-DELIVERIES = Fact("fact_delivery_performance", "delivery_key", feeds.DELIVERIES, "actual_delivery_date", parent=ORDERS)
+DELIVERIES = Fact(
+    "fact_delivery_performance", "delivery_key", feeds.DELIVERIES, "actual_delivery_date",
+    parent=ORDERS, from_parent=("order_status", "item_count"),
+)
 PROCUREMENT = Fact(
     "fact_procurement", "procurement_key", feeds.PURCHASE_ORDERS, "purchase_order_date",
     (SUPPLIER, DISTRIBUTION_CENTER, PRODUCT),

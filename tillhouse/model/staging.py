@@ -41,6 +41,11 @@ def stage(raw: DataFrame, feed: Feed, first_claims: DataFrame | None = None) ->
     return judged.selectExpr(*_columns(feed), f"int({SOUND} AND _first) AS is_valid", "error_reason")
 
 
+def accepted(staged: DataFrame) -> DataFrame:
+    """The valid rows of a staged table, without the verdict."""
+    return staged.where("is_valid = 1").drop("is_valid", "error_reason")
+
+
 def id_claims(raw: DataFrame, feed: Feed) -> DataFrame:
     """Each id with the ``ROW_ID`` of the row that claims it. Copies are reduced before the shuffle."""
     contenders = _read_id(raw, feed) if feed.faulty_rows_claim_ids else cleaned_rows(raw, feed).where(SOUND)

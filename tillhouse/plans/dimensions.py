@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import CALENDAR_ATTRIBUTES
 from tillhouse.functions.exact import as_doubles
 from tillhouse.model.feeds import FEEDS
 from tillhouse.model.schema import (
-    CALENDAR_TABLE, CHANNEL, CUSTOMER, FULFILMENT_CENTER, HISTORY_DIMENSIONS, PRODUCT, PROMOTION, STORE, SUPPLIER,
-    Dimension,
+    CALENDAR_TABLE, CHANNEL, CUSTOMER, FULFILMENT_CENTER, PRODUCT, PROMOTION, STORE, SUPPLIER, Dimension,
 )
 from tillhouse.model.staging import valid_rows
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.versions import IS_CURRENT, VERSION_COLUMNS
+from tillhouse.operators.versions import VERSION_COLUMNS
 from tillhouse.plans.load import open_batch
 from tillhouse.plans.partial import build_mart
 from tillhouse.session import for_each
@@ -22,7 +20,6 @@ from tillhouse.sources.folders import scratch_folder
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
 from tillhouse.warehouse.dimensions import load_calendar
-from tillhouse.warehouse.store import Warehouse
 
 
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,21 +109,3 @@ def insert_only_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for dimension in dimensions
     )
-
-
-def history_status_report(spark: SparkSession, location: str) -> DataFrame:
-    """Current and historical versions in each history dimension.
-
-    Raw tables at ``location`` are first loaded into a scratch mart, extract by extract.
-    """
-    warehouse = Warehouse(spark, location)
-    if not warehouse.exists:
-        warehouse = build_mart(spark, location, HISTORY_DIMENSIONS, by_extract=True)
-    versions = union_all(
-        warehouse.read(dimension.table).selectExpr(f"'{dimension.table}' AS dimension_name", IS_CURRENT)
-        for dimension in HISTORY_DIMENSIONS
-    )
-    return versions.groupBy("dimension_name").agg(
-        F.count_if(F.col(IS_CURRENT) == 1).alias("current_rows"),
-        F.count_if(F.col(IS_CURRENT) == 0).alias("historical_rows"),
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.model.schema import CALENDAR_TABLE, CUSTOMER, DIMENSIONS, FACTS, PRODUCT, STORE, Dimension, Fact
-from tillhouse.model.staging import stage
+from tillhouse.model.staging import accepted, stage
 from tillhouse.model.transform import transform
 from tillhouse.operators.frames import literal_rows
 from tillhouse.session import for_each
@@ -60,7 +60,7 @@ class WarehouseLoad:
 
     def _prepare(self, feed: Feed, value_map: DataFrame) -> None:
         self.batch.replace(feed.staging_table, stage(self.source.read(feed.raw), feed))
-        valid = self.batch.read(feed.staging_table).where("is_valid = 1").drop("is_valid", "error_reason")
+        valid = accepted(self.batch.read(feed.staging_table))
         self.batch.replace(feed.transform_table, self.batch.stamped(transform(valid, feed, value_map)))
         if feed in self.dimensions:
             load_dimension(self.batch, self.dimensions[feed], self.batch.read(feed.transform_table))

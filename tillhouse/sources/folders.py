@@ -91,20 +91,32 @@ def current_edition(folder: Folder) -> Folder:
     raise FileNotFoundError(f"nothing has been published in {folder.path}")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder under ``spark.checkpoint.dir``. Only a local session may go without that setting."""
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"
+    if shared:
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder under ``spark.checkpoint.dir``. Only a local session may go without that setting."""
+    return Folder(spark, _shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space. The result has no lineage and outlives any executor."""
+    """Compute ``rows`` once into a table in shared scratch space, which outlives any executor."""
     path = scratch_folder(rows.sparkSession, purpose).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(summary: DataFrame) -> DataFrame:
+    """A reliable checkpoint in shared scratch space: lighter than ``materialise`` for a summary used many times."""
+    shared, context = _shared_folder(summary.sparkSession), summary.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared)
+    return summary.checkpoint()

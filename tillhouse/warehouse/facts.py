@@ -30,16 +30,11 @@ def load_fact(batch: Batch, fact: Fact, transformed: DataFrame, key_scan: KeySca
     """
     key_scan = key_scan or (lambda _: transformed)
     new = without_stored(transformed, batch.read(fact.table), fact.id_column) if batch.has(fact.table) else transformed
-    if fact.parent is None:
-        return append_facts(batch, fact, new, key_scan)
+    if fact.parent:
+        _append(batch, fact, _link_parent(batch, fact, new, key_scan))
+        orphans = without_stored(transformed, batch.read(fact.table), fact.id_column)
+        return lookup_issues(orphans, fact.feed, F.lit(ORDER_NOT_FOUND))
 
-    _append(batch, fact, _link_parent(batch, fact, new, key_scan))
-    orphans = without_stored(transformed, batch.read(fact.table), fact.id_column)
-    return lookup_issues(orphans, fact.feed, F.lit(ORDER_NOT_FOUND))
-
-
-def append_facts(batch: Batch, fact: Fact, new: DataFrame, key_scan: KeyScan) -> DataFrame:
-    """Link rows known to be new to their members and append them. Returns the lookup warnings to log."""
     _append(batch, fact, link_members(batch, fact, new, key_scan))
     warned = batch.written(fact.table).where(f"{FAILED_LOOKUPS} != ''")
     return lookup_issues(warned, fact.feed, F.col(FAILED_LOOKUPS))
@@ -70,11 +65,9 @@ def _must_be_found(dimension: Dimension) -> Rule:
 
 
 def _link_parent(warehouse: Warehouse, fact: Fact, rows: DataFrame, key_scan: KeyScan) -> DataFrame:
-    # A stored fact never changes, so copying its date and links spares every report a join of two facts.
-    parent, stored = fact.parent, warehouse.read(fact.parent.table)
-    links = [column for dimension in parent.dimensions for column in (dimension.key, dimension.id_column)]
-    inherited = [parent.id_column, parent.key, parent.date_column, *(name for name in links if name in stored.columns)]
-    return lookup(rows, stored.selectExpr(*inherited), parent.id_column, ROW_ID, "inner", key_scan)
+    stored = warehouse.read(fact.parent.table)
+    parents = stored.selectExpr(*fact.inherited_columns(stored.columns))
+    return lookup(rows, parents, fact.parent.id_column, ROW_ID, "inner", key_scan)
 
 
 def _append(batch: Batch, fact: Fact, linked: DataFrame) -> None:

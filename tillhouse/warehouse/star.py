@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import CALENDAR_ATTRIBUTES, calendar_columns
 from tillhouse.model.feeds import Feed
 from tillhouse.model.schema import UNKNOWN_KEY, Dimension, Fact
-from tillhouse.model.staging import valid_rows
+from tillhouse.model.staging import cleaned_rows, valid_rows
 from tillhouse.model.transform import transform
 from tillhouse.operators.lookup import fits_broadcast, lookup
 from tillhouse.sources.raw import RawSource
@@ -36,6 +36,10 @@ class Star(ABC):
     def members(self, dimension: Dimension) -> DataFrame:
         """The current version of each member, without the Unknown member."""
 
+    @abstractmethod
+    def cleaned(self, feed: Feed) -> DataFrame:
+        """The cleaned source rows of the latest load, valid or not."""
+
     @abstractmethod
     def _link(self, dimension: Dimension, columns: Sequence[str]) -> tuple[str, DataFrame] | None:
         """The column to join on and the rows that supply ``columns``; None if the facts have them already."""
@@ -51,12 +55,14 @@ class Star(ABC):
         only: Mapping[str, Sequence] | None = None,
         period: tuple[datetime.date, datetime.date] | None = None,
         date_column: str | None = None,
+        unchecked: Sequence[str] = (),
     ) -> DataFrame:
         """One row per fact with the named columns of the fact, the calendar and the fact's members.
 
         Only the dimensions that supply a column are joined. ``only`` keeps the facts in which each named
         column has one of the listed values; an empty list filters nothing. ``period`` keeps those between
         two days, given in either order. Calendar and period go by ``date_column``, or by the fact's own date.
+        Ids named in ``unchecked`` come as in ``facts``, for a report that aggregates by them before it joins.
         """
         only = {name: list(values) for name, values in (only or {}).items() if values}
         wanted = list(dict.fromkeys([*columns, *only]))
@@ -65,24 +71,20 @@ class Star(ABC):
         rows = self.facts(fact)
         if period:
             rows = rows.where(F.col(day).between(*sorted(period)))
-        joins = self._joins(fact, wanted, own_columns=rows.columns, filtered=only)
-        for dimension, link, members in joins:
+        for dimension, link, members in self._joins(fact, wanted, only):
             rows = self._attach(rows, fact, dimension, link, members)
         rows = rows.withColumns(calendar_columns(day, [name for name in wanted if name in CALENDAR_ATTRIBUTES]))
         for name, values in only.items():
             rows = rows.where(F.col(name).isin(values))
-        return rows.selectExpr(*columns)
+        return rows.selectExpr(*columns, *unchecked)
 
     def _joins(
-        self, fact: Fact, wanted: Sequence[str], own_columns: Sequence[str], filtered: Mapping[str, Sequence]
+        self, fact: Fact, wanted: Sequence[str], filtered: Mapping[str, Sequence]
     ) -> list[tuple[Dimension, str, DataFrame]]:
         """Broadcast joins that filter come first and those that only widen come last, so shuffles carry least."""
         filtering, shuffling, widening = [], [], []
         for dimension in fact.reachable_dimensions:
-            supplied = {
-                name: column for name, column in dimension.report_columns.items()
-                if name in wanted and (name == dimension.id_column or name not in own_columns)
-            }
+            supplied = {name: column for name, column in dimension.report_columns.items() if name in wanted}
             link = self._link(dimension, list(supplied.values())) if supplied and self.has(dimension) else None
             if link:
                 on, rows = link
@@ -117,6 +119,9 @@ class StoredStar(Star):
     def members(self, dimension: Dimension) -> DataFrame:
         return current_members(self.warehouse, dimension).where(f"{dimension.key} != {UNKNOWN_KEY}")
 
+    def cleaned(self, feed: Feed) -> DataFrame:
+        return self.warehouse.read(feed.staging_table)
+
     def _link(self, dimension: Dimension, columns: Sequence[str]) -> tuple[str, DataFrame] | None:
         return None if columns == [dimension.id_column] else (dimension.key, self.warehouse.read(dimension.table))
 
@@ -143,13 +148,15 @@ class SourceStar(Star):
         rows, parent = self.transformed(fact.feed), fact.parent
         if parent is None:
             return rows
-        inherited = [parent.id_column, parent.date_column, *(dimension.id_column for dimension in parent.dimensions)]
-        parents = self.facts(parent).selectExpr(*inherited)
+        parents = self.facts(parent).selectExpr(*fact.inherited_columns(self.facts(parent).columns))
         return lookup(rows, parents, parent.id_column, ROW_ID, "inner", lambda column: self._key_scan(fact, column))
 
     def members(self, dimension: Dimension) -> DataFrame:
         return self.transformed(dimension.feed).where(f"{dimension.id_column} != '{dimension.unknown_id}'")
 
+    def cleaned(self, feed: Feed) -> DataFrame:
+        return cleaned_rows(self.source.read(feed.raw), feed)
+
     def _link(self, dimension: Dimension, columns: Sequence[str]) -> tuple[str, DataFrame]:
         return dimension.id_column, self.members(dimension)
 
