@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.schema import DELIVERIES
-from tillhouse.sources.folders import materialise
+from tillhouse.sources.folders import materialise, scratch_folder
 from tillhouse.warehouse.star import open_star
 
 FIRST_SCORED_DAY = datetime.date(2025, 7, 1)
@@ -30,12 +30,13 @@ PRIOR_VARIANCE = 0.25
 
 
 def late_delivery_model(
-    spark: SparkSession, location: str, first_scored_day: datetime.date = FIRST_SCORED_DAY
+    spark: SparkSession, location: str, first_scored_day: datetime.date = FIRST_SCORED_DAY, model_dir: str | None = None
 ) -> DataFrame:
     """Fit a logistic regression on the deliveries promised before a day, and score those promised from then on.
 
     The outcome ``is_late`` stands beside each score, for judging the model. A carrier or center that was
-    not seen in training has no weight and so counts as ordinary.
+    not seen in training has no weight and so counts as ordinary. The model that scores is the one saved in
+    ``model_dir``, a new folder that by default lies in scratch space.
     """
     deliveries = open_star(spark, location).select(
         DELIVERIES, "delivery_id", "on_time_flag", "delivery_partner", "promised_delivery_date",
@@ -56,7 +57,8 @@ def late_delivery_model(
     regression = LogisticRegression(
         labelCol="is_late", weightCol="count", regParam=1 / (PRIOR_VARIANCE * seen), standardization=False, tol=1e-4
     )
-    model = regression.fit(hasher.transform(past.groupBy(*FEATURES, "is_late").count()))
-    return model.transform(hasher.transform(scored)).select(
+    model_dir = model_dir or scratch_folder(spark, "late-delivery-model").path
+    regression.fit(hasher.transform(past.groupBy(*FEATURES, "is_late").count())).save(model_dir)
+    return LogisticRegressionModel.load(model_dir).transform(hasher.transform(scored)).select(
         "delivery_id", "is_late", vector_to_array("probability")[1].alias("late_probability")
     )
