@@ -2,15 +2,15 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark import SparkConf, SparkContext
 
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_rows import odd_rows
+from tests.support import write_source
+from tillhouse.plans.load import load_warehouse
+from tillhouse.session import session_builder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from tillhouse.session import session_builder
-
     session = (
         session_builder("tillhouse-tests")
         .master("local[*]")
@@ -34,3 +34,19 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def sample_source(data_dir) -> str:
     return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_source(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("odd"), **odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample_warehouse(spark, sample_source, tmp_path_factory) -> str:
+    """The sample tables, loaded once. Tests only read it."""
+    return load_warehouse(spark, sample_source, str(tmp_path_factory.mktemp("warehouse"))).root.path

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -47,3 +48,8 @@ def calendar_columns(day: str, names: Iterable[str] = CALENDAR_ATTRIBUTES) -> di
 def date_key(day: str) -> Column:
     """The date column ``day`` as the integer yyyymmdd."""
     return calendar_columns(day, ["date_key"])["date_key"]
+
+
+def day_as_key(day: datetime.date) -> int:
+    """``date_key`` of a single day."""
+    return day.year * 10000 + day.month * 100 + day.day

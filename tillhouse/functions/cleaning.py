@@ -1,8 +1,8 @@
 """Reading dirty source strings as text, ids, dates, numbers and flags.
 
 A value that is missing or cannot be read becomes null; nothing here raises, whether or not the
-session runs in ANSI mode. All functions take the name of a column. ``clean_text`` accepts raw
-strings, the ``parse_`` functions expect its result, and ``read_as`` applies both.
+session runs in ANSI mode. All functions take the name of a column. The ``parse_`` functions expect
+the result of ``clean_text``, except that numbers may still be padded; ``read_as`` applies both steps.
 """
 
 from __future__ import annotations
@@ -25,7 +25,11 @@ NUMBER_TYPE = "decimal(24,10)"
 TRUE_WORDS = ("y", "yes", "true", "1")
 FALSE_WORDS = ("n", "no", "false", "0")
 
-_NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})?\z"
+_BLANKS = r"[\s\p{Z}\x1c-\x1f\x85]*+"
+_DIGITS = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_NUMBER = rf"{_DIGITS}(?:[eE][+-]?0*\d{{1,5}})?"
+# Zero with any exponent, or an exponent so far below zero that no digit is left. The cast can take neither.
+_NOUGHT = rf"(?:(?![^eE]*[1-9]){_DIGITS}[eE][+-]?\d++|{_DIGITS}[eE]-0*+\d{{6,}}+)"
 _YEAR = r"(?!0000)\d{4}"
 _SHORT_MONTHS = tuple(name[:3].lower() for name in MONTH_NAMES)
 _MONTH_NAME = "|".join(_SHORT_MONTHS + MONTH_NAMES)
@@ -42,13 +46,14 @@ class Kind(enum.Enum):
     FLAG = enum.auto()
 
 
+def _is_plain(raw: str) -> str:
+    """True for ASCII with visible characters at both ends. Nearly all values are, and so skip the slow trimming."""
+    return f"{raw} >= '!' AND substr({raw}, -1) >= '!' AND length({raw}) = octet_length({raw})"
+
+
 def clean_text(raw: str) -> Column:
     """The string without outer white space, or null if nothing is left."""
-    # Trimming by a set of characters is slow, and nearly all values start and end in visible ASCII.
-    return F.expr(f"""
-        CASE WHEN {raw} >= '!' AND {raw} < '~' AND substr({raw}, -1) >= '!' AND substr({raw}, -1) < '~'
-             THEN {raw}
-             ELSE nullif(btrim({raw}, '{WHITE_SPACE}'), '') END""")
+    return F.expr(f"if({_is_plain(raw)}, {raw}, nullif(btrim({raw}, '{WHITE_SPACE}'), ''))")
 
 
 def parse_id(text: str) -> Column:
@@ -82,18 +87,25 @@ def parse_date(text: str) -> Column:
         END AS date)""")
 
 
-def _decimal(text: str, decimal_type: str) -> str:
-    return f"try_cast(CASE WHEN {text} RLIKE r'{_NUMBER}' THEN {text} END AS {decimal_type})"
+def _decimal(raw: str, decimal_type: str) -> str:
+    # On unpadded ASCII without an exponent, the cast accepts just what the pattern does, at a fraction of the cost.
+    plain = f"{_is_plain(raw)} AND {raw} < ':' AND NOT contains({raw}, 'e') AND NOT contains({raw}, 'E')"
+    return rf"""
+        try_cast(CASE
+            WHEN {plain} THEN {raw}
+            WHEN {raw} RLIKE r'^{_BLANKS}{_NOUGHT}{_BLANKS}\z' THEN '0'
+            WHEN {raw} RLIKE r'^{_BLANKS}{_NUMBER}{_BLANKS}\z' THEN btrim({raw}, '{WHITE_SPACE}')
+        END AS {decimal_type})"""
 
 
-def parse_number(text: str) -> Column:
+def parse_number(raw: str) -> Column:
     """An exact decimal in the digits 0 to 9, with optional sign, point and exponent."""
-    return F.expr(_decimal(text, NUMBER_TYPE))
+    return F.expr(_decimal(raw, NUMBER_TYPE))
 
 
-def parse_integer(text: str) -> Column:
+def parse_integer(raw: str) -> Column:
     """A number cut toward zero."""
-    return F.expr(f"bigint({_decimal(text, 'decimal(38,24)')})")
+    return F.expr(f"bigint({_decimal(raw, 'decimal(38,24)')})")
 
 
 def parse_flag(text: str) -> Column:
@@ -116,9 +128,10 @@ PARSERS = {
     Kind.INT: parse_integer,
     Kind.FLAG: parse_flag,
 }
+_NUMERIC = (Kind.NUM, Kind.INT)
 
 
 def read_as(rows: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
     """Replace each named string column by its value under the given kind."""
-    cleaned = rows.withColumns({name: clean_text(name) for name in kinds})
+    cleaned = rows.withColumns({name: clean_text(name) for name, kind in kinds.items() if kind not in _NUMERIC})
     return cleaned.withColumns({name: PARSERS[kind](name) for name, kind in kinds.items() if kind is not Kind.TEXT})

@@ -37,7 +37,8 @@ def customer_value_clusters(spark: SparkSession, location: str, segments: int =
 
     moments = customers.select(F.array([F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in FIGURES]))
     means, deviations = zip(*moments.first()[0])
-    if means[0] is None:
+    if not any(deviations):
+        # No two customers differ.
         return customers.selectExpr("customer_id", *FIGURES, "0 AS segment")
     point = F.array([
         (F.log1p(name) - mean) / deviation if deviation else F.lit(0.0)

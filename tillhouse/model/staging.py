@@ -25,7 +25,7 @@ def fault_list(rules: Iterable[Rule]) -> Column:
 
 def cleaned_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """All rows with their values read and repaired. ``SOUND`` marks those that, taken alone, have no fault."""
-    return _read_values(_read_id(raw, feed), feed)
+    return _read_values(_read_ids(raw, feed), feed)
 
 
 def stage(raw: DataFrame, feed: Feed, first_claims: DataFrame | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def stage(raw: DataFrame, feed: Feed, first_claims: DataFrame | None = None) ->
     ``first_claims`` replaces ``id_claims(raw, feed)`` where rows outside ``raw`` may hold some of the ids.
     """
     claims = id_claims(raw, feed) if first_claims is None else first_claims
-    rows = cleaned_rows(mark_first_rows(raw, claims, ROW_ID, "_first"), feed)
+    rows = _read_values(mark_first_rows(_read_ids(raw, feed), claims, ROW_ID, "_first"), feed)
     repeated = "NOT _first" if feed.faulty_rows_claim_ids else f"{SOUND} AND NOT _first"
     duplicate = Rule(f"duplicate {feed.id_column}", repeated, (feed.id_column,))
     judged = rows.withColumn("error_reason", fault_list([required(feed.id_column), duplicate, *feed.rules]))
@@ -48,7 +48,7 @@ def accepted(staged: DataFrame) -> DataFrame:
 
 def id_claims(raw: DataFrame, feed: Feed) -> DataFrame:
     """Each id with the ``ROW_ID`` of the row that claims it. Copies are reduced before the shuffle."""
-    contenders = _read_id(raw, feed) if feed.faulty_rows_claim_ids else cleaned_rows(raw, feed).where(SOUND)
+    contenders = _read_ids(raw, feed) if feed.faulty_rows_claim_ids else cleaned_rows(raw, feed).where(SOUND)
     return contenders.groupBy(feed.id_column).agg(F.min(ROW_ID).alias(ROW_ID))
 
 
@@ -59,7 +59,7 @@ def valid_rows(raw: DataFrame, feed: Feed, apart: Sequence[str] = ()) -> DataFra
     """
     keys = [feed.id_column, *apart]
     if feed.faulty_rows_claim_ids:
-        firsts = _read_values(first_rows(_read_id(raw, feed), keys, [ROW_ID]), feed)
+        firsts = _read_values(first_rows(_read_ids(raw, feed), keys, [ROW_ID]), feed)
     else:
         firsts = first_rows(cleaned_rows(raw, feed).where(SOUND), keys, [ROW_ID])
     return firsts.where(SOUND).selectExpr(*_columns(feed))
@@ -69,16 +69,28 @@ def _columns(feed: Feed) -> list[str]:
     return [ROW_ID, EXTRACT_DATE, *feed.raw.kinds]
 
 
-def _read_id(raw: DataFrame, feed: Feed) -> DataFrame:
-    return read_as(raw, {feed.id_column: Kind.ID})
+def _read_ids(raw: DataFrame, feed: Feed) -> DataFrame:
+    return _read_and_repair(raw, feed, [name for name, kind in feed.raw.kinds.items() if kind is Kind.ID])
 
 
 def _read_values(rows: DataFrame, feed: Feed) -> DataFrame:
-    rows = read_as(rows, {name: kind for name, kind in feed.raw.kinds.items() if name != feed.id_column})
-    repairs = {name: F.expr(repair) for name, repair in feed.repairs.items()}
-    if feed.coded and feed.coded.is_status:
-        repairs[feed.coded.column] = status_text(feed.coded.column, feed.coded.group)
+    """Read the columns that the rules check, and then the others, which a report may never need.
+
+    Besides, Spark generates one Java method for each half. One for both would be too long for the JIT compiler.
+    """
     rules = [required(feed.id_column), *feed.rules]
     checked = list(dict.fromkeys(name for rule in rules for name in rule.columns))
+    unread = [name for name, kind in feed.raw.kinds.items() if kind is not Kind.ID]
+    rows = computed_once(_read_and_repair(rows, feed, [name for name in unread if name in checked]), checked)
+    rows = _read_and_repair(rows, feed, [name for name in unread if name not in checked])
     any_broken = " OR ".join(f"({rule.broken})" for rule in rules)
-    return computed_once(rows.withColumns(repairs), checked).withColumn(SOUND, F.expr(f"({any_broken}) IS NOT TRUE"))
+    return rows.selectExpr("*", f"({any_broken}) IS NOT TRUE AS {SOUND}")
+
+
+def _read_and_repair(rows: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
+    if columns:
+        rows = read_as(rows, {name: feed.raw.kinds[name] for name in columns})
+    repairs = {name: F.expr(repair) for name, repair in feed.repairs.items() if name in columns}
+    if feed.coded and feed.coded.is_status and feed.coded.column in columns:
+        repairs[feed.coded.column] = status_text(feed.coded.column, feed.coded.group)
+    return rows.withColumns(repairs) if repairs else rows

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.session import shuffle_partitions
 
 # Key frequencies are estimated from one row in this many.
@@ -17,12 +18,6 @@ ROWS_PER_SALT = 10_000
 MOST_SALTED_KEYS = 10_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows``, judged from their files, is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes() <= threshold
-
-
 def lookup(
     rows: DataFrame,
     members: DataFrame,

@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import is_tiny
 from tillhouse.session import shuffle_partitions
 
 BUCKET = "_bucket"
-BUCKETS_PER_TASK = 8
+BUCKETS_PER_TASK = 4
 
 
 def bucketed(rows: DataFrame, id_column: str) -> DataFrame:
-    """Partition rows by ``BUCKET``, a hash of their id. Windows that lead with it need no further shuffle."""
-    buckets = BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(BUCKET, F.expr(f"pmod(xxhash64({id_column}), {buckets})")).repartition(BUCKET)
+    """Partition rows by ``BUCKET``, the leading bits of their id's hash. Windows by bucket need no further shuffle."""
+    bits = (BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
+    rows = rows.withColumn(BUCKET, F.expr(f"shiftright(xxhash64({id_column}), {64 - bits})"))
+    return rows.coalesce(1) if is_tiny(rows) else rows.repartition(BUCKET)
 
 
 def rows_before(rows: DataFrame, block: str, within: Sequence[str] = ()) -> DataFrame:
@@ -26,14 +28,14 @@ def rows_before(rows: DataFrame, block: str, within: Sequence[str] = ()) -> Data
     return sizes.select(*within, block, (F.sum("count").over(so_far) - F.col("count")).alias("_before"))
 
 
-def fill_keys(rows: DataFrame, key: str, order: Sequence[str], last_key: int) -> DataFrame:
+def fill_keys(rows: DataFrame, key: str, id_column: str, last_key: int, then_by: Sequence[str] = ()) -> DataFrame:
     """Give the ``bucketed`` rows whose ``key`` is null the numbers that follow ``last_key``.
 
-    ``order`` must tell these rows apart; a retried task then gives each row the same key again.
-    What is broadcast is one row per bucket.
+    The numbers go by the id's hash, the id and ``then_by``, so a row gets the same key from a retried task
+    and on a cluster of another size. What is broadcast is one row per bucket.
     """
-    keyless = F.isnull(key)
-    offsets = rows_before(rows.where(keyless), BUCKET)
-    place = F.row_number().over(Window.partitionBy(BUCKET).orderBy(F.asc_nulls_first(key), *order))
+    offsets = rows_before(rows.where(F.isnull(key)), BUCKET)
+    keyless_first = Window.partitionBy(BUCKET).orderBy(key, F.xxhash64(id_column), id_column, *then_by)
+    new_key = F.col("_before") + F.row_number().over(keyless_first) + last_key
     numbered = rows.join(F.broadcast(offsets), BUCKET, "left")
-    return numbered.withColumn(key, F.coalesce(key, F.col("_before") + place + last_key)).drop(BUCKET, "_before")
+    return numbered.withColumn(key, F.coalesce(key, new_key)).drop(BUCKET, "_before")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import day_as_key
 from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.model.schema import CALENDAR_TABLE, CUSTOMER, DIMENSIONS, FACTS, PRODUCT, STORE, Dimension, Fact
 from tillhouse.model.staging import accepted, stage
@@ -24,6 +25,7 @@ from tillhouse.warehouse.store import INCREMENTAL, REBUILD, Batch, Warehouse
 from tillhouse.warehouse.value_map import VALUE_MAP, stored_value_map
 
 TRANSFORM_PROCESS = "transform_layer"
+LAST_EXTRACT = "last_extract"
 # These are audited one by one, and all other dimensions together.
 MAIN_DIMENSIONS = (STORE, PRODUCT, CUSTOMER)
 
@@ -42,6 +44,9 @@ class WarehouseLoad:
         self.stage_and_load_dimensions()
         self.load_calendar_and_facts(FACTS)
         self.write_logs()
+        if self.source.extract_date:
+            marks = self.batch.bookmarks
+            marks[LAST_EXTRACT] = max(marks.get(LAST_EXTRACT, 0), day_as_key(self.source.extract_date))
 
     def stage_and_load_dimensions(self) -> None:
         """Replace each feed's staging and transform table, and merge the master feeds into their dimensions."""
@@ -135,6 +140,14 @@ def load_extracts(extracts: Iterable[RawSource], warehouse_dir: str, incremental
     return batches
 
 
+def load_new_extracts(spark: SparkSession, source_dir: str, warehouse_dir: str) -> list[Batch]:
+    """Load, in order, the extracts later than the last one loaded on its own. After a failure, just call it again."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    last_loaded = warehouse.bookmarks.get(LAST_EXTRACT, 0)
+    due = [part for part in checked_extracts(spark, source_dir) if day_as_key(part.extract_date) > last_loaded]
+    return load_extracts(due, warehouse_dir, incremental=warehouse.exists)
+
+
 def checked_extracts(spark: SparkSession, source_dir: str) -> list[RawSource]:
     """All extracts of a source that has every table and column, earliest first."""
     source = RawSource(spark, source_dir)

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # A load compiles a few hundred classes and needs the same ones again for the next extract.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM would interpret a longer generated method; Spark then compiles the operators one by one instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column costs more than planning a small table's load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import Kind, read_as
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.sizes import unsplit_if_tiny
 from tillhouse.session import for_each
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import EXTRACT_DATE, RAW_TABLES, ROW_ID, RawTable
@@ -39,7 +40,7 @@ class RawSource:
         return [table for table in RAW_TABLES if self.offers(table)]
 
     def read(self, table: RawTable) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(self.folder(table).path)
+        rows = unsplit_if_tiny(self.spark.read.schema(table.schema).parquet(self.folder(table).path))
         return rows if self.extract_date is None else rows.where(F.col(EXTRACT_DATE) == self.extract_date)
 
     def ids(self, table: RawTable, column: str) -> DataFrame:

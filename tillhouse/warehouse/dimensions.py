@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import calendar_columns
+from tillhouse.functions.calendar import calendar_columns, day_as_key
 from tillhouse.model.feeds import Feed
 from tillhouse.model.schema import CALENDAR_TABLE, UNKNOWN_KEY, Dimension
 from tillhouse.model.transform import UNKNOWN
@@ -39,7 +39,7 @@ def load_dimension(batch: Batch, dimension: Dimension, transformed: DataFrame) -
     ``START``; then one batch may hold several extracts.
     """
     if dimension.tracked and START not in transformed.columns:
-        transformed = transformed.withColumn(START, F.lit(int(f"{batch.run_date:%Y%m%d}")))
+        transformed = transformed.withColumn(START, F.lit(day_as_key(batch.run_date)))
     kept = [*dimension.columns, *([START] if dimension.tracked else []), EXTRACT_DATE, ROW_ID]
     real = transformed.where(F.col(dimension.id_column) != dimension.unknown_id)
     arrivals = batch.stamped(real.selectExpr(f"bigint(NULL) AS {dimension.key}", *kept))
@@ -57,7 +57,7 @@ def _merge_history(batch: Batch, dimension: Dimension, arrivals: DataFrame) -> N
         current, closed = _unknown_member(batch, dimension, arrivals), []
     timeline = bucketed(current.unionByName(arrivals), dimension.id_column)
     versions = collapse_versions(timeline, [BUCKET, dimension.id_column], dimension.key, dimension.tracked)
-    keyed = fill_keys(versions, dimension.key, [dimension.id_column, START], batch.last_key(dimension.table))
+    keyed = fill_keys(versions, dimension.key, dimension.id_column, batch.last_key(dimension.table), [START])
     batch.replace(dimension.table, union_all([keyed, *closed]), dimension.key)
 
 
@@ -67,7 +67,7 @@ def _insert_new_members(batch: Batch, dimension: Dimension, arrivals: DataFrame)
     else:
         new = arrivals.unionByName(_unknown_member(batch, dimension, arrivals))
     last_key = batch.last_key(dimension.table)
-    keyed = fill_keys(bucketed(new, dimension.id_column), dimension.key, [dimension.id_column], last_key)
+    keyed = fill_keys(bucketed(new, dimension.id_column), dimension.key, dimension.id_column, last_key)
     batch.append(dimension.table, keyed, dimension.key)
 
 

@@ -36,7 +36,7 @@ def load_fact(batch: Batch, fact: Fact, transformed: DataFrame, key_scan: KeySca
         return lookup_issues(orphans, fact.feed, F.lit(ORDER_NOT_FOUND))
 
     _append(batch, fact, link_members(batch, fact, new, key_scan))
-    warned = batch.written(fact.table).where(f"{FAILED_LOOKUPS} != ''")
+    warned = batch.written(fact.table).where(F.isnotnull(FAILED_LOOKUPS))
     return lookup_issues(warned, fact.feed, F.col(FAILED_LOOKUPS))
 
 
@@ -47,14 +47,15 @@ def link_members(warehouse: Warehouse, fact: Fact, rows: DataFrame, key_scan: Ke
     Where the warehouse does not hold a dimension, its id is left as a plain code.
     """
     dimensions = [dimension for dimension in fact.dimensions if warehouse.has(dimension.table)]
-    links = {FAILED_LOOKUPS: fault_list(map(_must_be_found, dimensions))}
+    own_columns, links = rows.columns, {}
     for dimension in dimensions:
         key, id_column = dimension.key, dimension.id_column
         members = current_members(warehouse, dimension).selectExpr(id_column, key)
         rows = lookup(rows, members, id_column, ROW_ID, key_scan=key_scan)
         links[key] = F.expr(f"coalesce({key}, {UNKNOWN_KEY})")
         links[id_column] = F.expr(f"if({key} IS NULL, '{dimension.unknown_id}', {id_column})")
-    return rows.withColumns(links)
+    links[FAILED_LOOKUPS] = F.nullif(fault_list(map(_must_be_found, dimensions)), F.lit(""))
+    return rows.withColumns(links).selectExpr(*dict.fromkeys([*own_columns, *links]))
 
 
 def _must_be_found(dimension: Dimension) -> Rule:
@@ -67,11 +68,11 @@ def _must_be_found(dimension: Dimension) -> Rule:
 def _link_parent(warehouse: Warehouse, fact: Fact, rows: DataFrame, key_scan: KeyScan) -> DataFrame:
     stored = warehouse.read(fact.parent.table)
     parents = stored.selectExpr(*fact.inherited_columns(stored.columns))
-    return lookup(rows, parents, fact.parent.id_column, ROW_ID, "inner", key_scan)
+    linked = lookup(rows, parents, fact.parent.id_column, ROW_ID, "inner", key_scan)
+    return linked.selectExpr(*dict.fromkeys([*rows.columns, *parents.columns]))
 
 
 def _append(batch: Batch, fact: Fact, linked: DataFrame) -> None:
     # In date order, Parquet's page statistics let a report on a period skip most of each file.
-    columns = [fact.id_column, *(name for name in linked.columns if name != fact.id_column)]
-    by_date = linked.selectExpr(*columns).sortWithinPartitions(fact.date_column)
+    by_date = linked.sortWithinPartitions(fact.date_column)
     batch.append_with_identity(fact.table, batch.stamped(by_date), fact.key)

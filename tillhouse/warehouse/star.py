@@ -14,7 +14,8 @@ from tillhouse.model.feeds import Feed
 from tillhouse.model.schema import UNKNOWN_KEY, Dimension, Fact
 from tillhouse.model.staging import cleaned_rows, valid_rows
 from tillhouse.model.transform import transform
-from tillhouse.operators.lookup import fits_broadcast, lookup
+from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import ROW_ID
 from tillhouse.warehouse.dimensions import current_members

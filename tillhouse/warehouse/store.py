@@ -217,4 +217,4 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _now() -> datetime.datetime:
-    return datetime.datetime.now(datetime.UTC)
+    return datetime.datetime.now(datetime.UTC).replace(microsecond=0)
