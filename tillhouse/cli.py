@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import cubes, customers, dashboard, fulfilment, measures, sales, sketches, supply
 from tillhouse.learning import demand, late_delivery, recommendations, segments
 from tillhouse.plans import end_to_end, export, load, validation
-from tillhouse.quality import checks, identity, profile
+from tillhouse.quality import checks, identity, losses, profile
 from tillhouse.session import session_builder
 from tillhouse.sources.csv_files import fill_report, land_csv, read_csv
 from tillhouse.sources.folders import Folder
@@ -39,7 +39,7 @@ REPORTS = {report.__name__: report for report in (
     checks.issue_summary, checks.unknown_key_report, checks.negative_measure_report, checks.history_status_report,
     checks.constraint_checks, load.load_audit_log, load.batch_history,
     profile.raw_value_profile, profile.parse_dates, profile.standardise_values, profile.approx_hot_keys,
-    identity.customer_identity_groups,
+    identity.customer_identity_groups, losses.unresolved_references, losses.discarded_updates,
 )}
 DASHBOARD_PAGES = {
     "overview": dashboard.dashboard_overview_page,

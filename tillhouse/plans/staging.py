@@ -51,7 +51,7 @@ def stage_purchase_orders(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 def stage_master_data(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage all master tables, and list the verdict on each of their rows."""
-    staged = _stage_all(RawSource(spark, source_dir), warehouse_dir, feeds.MASTER_FEEDS)
+    staged = stage_tables(RawSource(spark, source_dir), feeds.MASTER_FEEDS, warehouse_dir)
     return union_all(
         rows.selectExpr(
             f"'{feed.raw.name}' AS source_table", ROW_ID, f"{feed.id_column} AS source_id", "is_valid", "error_reason"
@@ -74,14 +74,19 @@ def staging_issue_log(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 
 def _stage_one(spark: SparkSession, source_dir: str, warehouse_dir: str | None, feed: Feed) -> DataFrame:
-    staged = _stage_all(RawSource(spark, source_dir), warehouse_dir, [feed])
+    staged = stage_tables(RawSource(spark, source_dir), [feed], warehouse_dir)
     return as_doubles(staged[feed].drop(EXTRACT_DATE))
 
 
-def _stage_all(source: RawSource, warehouse_dir: str | None, wanted: Sequence[Feed]) -> dict[Feed, DataFrame]:
+def stage_tables(source: RawSource, wanted: Sequence[Feed], warehouse_dir: str | None = None) -> dict[Feed, DataFrame]:
+    """Replace the staging tables of those ``wanted`` feeds that the source has, and return them as stored."""
+
+    def replace(feed: Feed) -> None:
+        batch.replace(feed.staging_table, stage(source.read(feed.raw), feed))
+
     offered = [feed for feed in wanted if source.offers(feed.raw)]
     with _staging_batch(source, warehouse_dir) as batch:
-        for_each(batch.spark, offered, lambda feed: batch.replace(feed.staging_table, stage(source.read(feed.raw), feed)))
+        for_each(batch.spark, offered, replace)
     return {feed: batch.read(feed.staging_table) for feed in offered}
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +23,19 @@ class SourceError(Exception):
 
 @dataclass(frozen=True)
 class RawSource:
-    """The raw tables at ``location``: all their rows, or those of one extract."""
+    """The raw tables at ``location``: all their rows, or those of one extract.
+
+    ``elsewhere`` gives the paths of any tables that another system keeps in a place of its own.
+    """
 
     spark: SparkSession
     location: str
     extract_date: datetime.date | None = None
+    elsewhere: Mapping[RawTable, str] = field(default_factory=dict)
 
     def folder(self, table: RawTable) -> Folder:
+        if table in self.elsewhere:
+            return Folder(self.spark, self.elsewhere[table])
         return Folder(self.spark, self.location) / f"{table.name}.parquet"
 
     def offers(self, table: RawTable) -> bool:
