@@ -56,7 +56,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
             text = chance.choice(["0", "0", ".5", "5"])
         else:
             text = chance.choice(WORDS.get(name, WORDS[kind]))
-        return f" {text}\n" if chance.random() < 0.1 else text
+        return f"\u00a0{text}\n" if chance.random() < 0.1 else text
 
     return {
         table.name: [

@@ -44,8 +44,8 @@ def run_sql(source_dir: str, query: str):
         for path in Path(source_dir).glob("raw_*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = connection.sql(query)
-        types = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind in zip(result.columns, result.types)]
-        return types, result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def defined_rows(source_dir: str, name: str) -> list[dict]:

@@ -15,13 +15,13 @@ MARCH_4 = datetime.date(2025, 3, 4)
 # The garbled values below are made up for the test.
 CASES = {
     Kind.TEXT: {
-        None: None, "": None, " \t\r\n": None, "  　\x1c\x1f\x85": None,
-        " a  B ": "a  B", " é ": "é", "a\nb": "a\nb", "​x": "​x", "\x01": "\x01", "~": "~",
+        None: None, "": None, " \t\r\n": None, "\u00a0\u2003\u3000\x1c\x1f\x85": None,
+        " a  B ": "a  B", "\u00a0é ": "é", "a\nb": "a\nb", "\u200bx": "\u200bx", "\x01": "\x01", "~": "~",
     },
     Kind.ID: {" mbr01\t": "MBR01", "é1": "É1", "unknown": "UNKNOWN", " ": None},
     Kind.DATE: {
         "2025-03-04": MARCH_4, "2025/3/4": MARCH_4, "04/03/2025": MARCH_4, "4/3/2025": MARCH_4, "03-04-2025": MARCH_4,
-        "4-mar-2025": MARCH_4, "04-MARCH-2025": MARCH_4, " 2025-3-4\n": MARCH_4,
+        "4-mar-2025": MARCH_4, "04-MARCH-2025": MARCH_4, "\u00a02025-3-4\n": MARCH_4,
         "29/02/2024": datetime.date(2024, 2, 29), "0001-01-01": datetime.date.min, "31/12/9999": datetime.date.max,
         "1582-10-10": datetime.date(1582, 10, 10),
         **dict.fromkeys([
@@ -32,7 +32,7 @@ CASES = {
     },
     Kind.NUM: {
         "+5": 5, "007": 7, ".5": Decimal("0.5"), "5.": 5, "125e-2": Decimal("1.25"), "1E3": 1000, "-0": 0,
-        " 4.35 ": Decimal("4.35"), "99999999999999.99": Decimal("99999999999999.99"),
+        "\u20034.35 ": Decimal("4.35"), "99999999999999.99": Decimal("99999999999999.99"),
         "-0.0000000001": Decimal("-1e-10"), "0" * 60 + "1": 1, "0e100": 0, "1e-999999999": 0,
         **dict.fromkeys([
             "1e14", "-100000000000000", "$4.20", "1,250.00", "NaN", "inf", "1.5d", "1f", "0x1F", "1_000", "1 000", "-",

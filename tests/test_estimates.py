@@ -13,9 +13,10 @@ def test_customer_reach_is_within_five_percent(spark, data_dir):
     buyers = defaultdict(list)
     for sale in defined_rows(source_dir, "cube_sales"):
         channel, month = sale["channel_name"], sale["year_month"]
-        for group in (("cell", channel, month), ("channel", channel, None), ("month", None, month), ("total", None, None)):
+        levels = {"cell": (channel, month), "channel": (channel, None), "month": (None, month), "total": (None, None)}
+        for level, keys in levels.items():
             if sale["customer_id"] != "UNKNOWN":
-                buyers[group].append(sale["customer_id"])
+                buyers[level, *keys].append(sale["customer_id"])
 
     estimates = {tuple(row[:3]): row[3:] for row in approx_customer_reach(spark, source_dir).collect()}
     assert estimates.keys() == buyers.keys()
@@ -54,7 +55,8 @@ def test_hot_keys_are_found_among_more_values_than_the_sketch_holds(spark, tmp_p
 def test_ids_are_grouped_through_chains_of_addresses(spark, tmp_path):
     # The addresses are made up for the test.
     addresses = [
-        ("d", "1@x.test"), (" C", "1@X.TEST "), ("c", "2@x.test"), ("b", "2@x.test"), ("b", "3@x.test"), ("z", "3@x.test"),
+        ("d", "1@x.test"), (" C", "1@X.TEST "), ("c", "2@x.test"),
+        ("b", "2@x.test"), ("b", "3@x.test"), ("z", "3@x.test"),
         ("e", "broken"), ("f", "broken"), ("g", None), ("h", "4@x.test"), ("h", "4@x.test"),
         ("unknown", "4@x.test"), ("unknown", "1@x.test"), (None, "4@x.test"), ("i", "5@x.test"), ("j", "5@x.test"),
     ]

@@ -92,6 +92,7 @@ def purchases(sales, training: bool) -> dict[str, list[str]]:
 def test_recommendations_are_the_exact_top_and_beat_popularity(spark, source_dir, sales):
     owned, bought_later = purchases(sales, training=True), purchases(sales, training=False)
     buyers = Counter(product for products in owned.values() for product in products)
+    shares = {product: count / buyers.total() for product, count in buyers.items()}
     pairs = defaultdict(Counter)
     for products in owned.values():
         for place, product in enumerate(products):
@@ -110,8 +111,7 @@ def test_recommendations_are_the_exact_top_and_beat_popularity(spark, source_dir
         millionths = Counter()
         for product in owned[customer]:
             millionths.update(rules.get(product, {}))
-        all_buyers = buyers.total()
-        scores = {product: count / all_buyers + rule_weight * (millionths[product] / 1e6) for product, count in buyers.items()}
+        scores = {product: share + rule_weight * (millionths[product] / 1e6) for product, share in shares.items()}
         return sorted(scores.keys() - owned[customer], key=lambda product: (-scores[product], product))[:10]
 
     offered = rows_of(product_recommendations(spark, source_dir), "customer_id", "position", "product_id")
@@ -144,14 +144,16 @@ def test_held_out_rows_change_no_score(spark, odd_source, tmp_path):
     }
     changes = {
         "raw_sales_transactions": dict(quantity="900", product_id="pro1"),
-        "raw_delivery_logs": dict(actual_delivery_date="2030-01-01", delivery_status="failed", delivery_time_minutes="9"),
+        "raw_delivery_logs": dict(actual_delivery_date="2030-01-01", delivery_status="lost", delivery_time_minutes="9"),
     }
     altered_source = write_source(tmp_path, **{
         name: [row | changes[name] if row["source_row_id"] in held_out else row for row in rows]
         for name, rows in odd_rows().items()
     })
     for model, outcome in (
-        (late_delivery_model, ["is_late"]), (category_demand_forecast, ["actual_quantity"]), (product_recommendations, []),
+        (late_delivery_model, ["is_late"]),
+        (category_demand_forecast, ["actual_quantity"]),
+        (product_recommendations, []),
     ):
         before, after = (rows_of(model(spark, source).drop(*outcome)) for source in (odd_source, altered_source))
         assert before and [row[:-1] for row in before] == [row[:-1] for row in after]

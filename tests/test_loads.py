@@ -5,16 +5,16 @@ import itertools
 import pytest
 
 from tests.support import AS_IF_LARGE, assert_as_defined, rows_of, settings
-from tillhouse.plans import dimensions, end_to_end, export, facts, load, recovery, staging, validation
+from tillhouse.plans import dimensions, end_to_end, export, facts, issues, load, recovery, staging, validation
 from tillhouse.quality import checks, losses, profile
 
 JOBS = [
     staging.stage_sales, staging.stage_online_orders, staging.stage_inventory, staging.stage_deliveries,
-    staging.stage_purchase_orders, staging.stage_master_data, staging.staging_issue_log,
+    staging.stage_purchase_orders, staging.stage_master_data, issues.staging_issue_log,
     profile.raw_value_profile, profile.parse_dates, profile.standardise_values,
     losses.unresolved_references, losses.discarded_updates, dimensions.load_dim_date, checks.history_status_report,
     facts.load_fact_sales, facts.load_fact_online_orders, facts.load_fact_inventory_daily,
-    facts.load_fact_delivery_performance, facts.load_fact_procurement, facts.lookup_issue_log,
+    facts.load_fact_delivery_performance, facts.load_fact_procurement, issues.lookup_issue_log,
     facts.incremental_fact_append, facts.incremental_sales_versions,
     load.warehouse_rebuild, export.bi_export, export.publish_cube_views,
 ]

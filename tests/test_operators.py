@@ -67,7 +67,7 @@ def test_new_keys_have_no_gaps_and_do_not_depend_on_the_number_of_tasks(spark):
 
 
 def test_positions_run_through_all_slices(spark, as_if_large):
-    numbered = with_position(spark.range(500), [F.desc("id")], "position")
+    numbered = with_position(spark.range(500), [], [F.desc("id")], "position")
     assert rows_of(numbered, "position", "id") == [(position, 500 - position) for position in range(1, 501)]
 
 
@@ -87,6 +87,11 @@ def as_frame(spark, ledger):
     return literal_rows(spark, random.Random(3).sample(ledger, len(ledger)), schema)
 
 
+def test_positions_start_anew_in_each_group(spark, as_if_large, ledger):
+    numbered = with_position(as_frame(spark, ledger), ["grp"], ["turn"], "position")
+    assert rows_of(numbered, "grp", "turn", "position") == [(group, turn, turn + 1) for group, turn, *_ in ledger]
+
+
 def test_each_row_meets_its_predecessor_across_slices(spark, as_if_large, ledger):
     paired = with_previous(as_frame(spark, ledger), ["grp"], ["turn"], ["change"], "previous")
     expected = [

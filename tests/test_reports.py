@@ -52,7 +52,8 @@ def test_on_empty_raw_tables(spark, empty_source, report):
 
 
 def test_an_empty_selection_keeps_every_fact(spark, sample_warehouse, sample_source):
-    kept = dict(dashboard.dashboard_filters(spark, sample_warehouse, dashboard.Selection()).groupBy("dataset").count().collect())
+    rows = dashboard.dashboard_filters(spark, sample_warehouse, dashboard.Selection())
+    kept = dict(rows.groupBy("dataset").count().collect())
     assert kept == {name: len(defined_rows(sample_source, f"cube_{name}")) for name in kept}
     assert len(kept) == 4
 
@@ -65,7 +66,8 @@ def test_a_reversed_period_is_swapped_and_region_reaches_only_sales_and_stock(sp
         (name, next(iter(row.values())))
         for name in ("sales", "online_orders", "delivery", "inventory")
         for row in defined_rows(sample_source, f"cube_{name}")
-        if first <= row.get("full_date", row.get("actual_delivery_date")) <= last and row.get("region", region) == region
+        if first <= row.get("full_date", row.get("actual_delivery_date")) <= last
+        and row.get("region", region) == region
     ]
     assert rows_of(kept, "dataset", "source_id") == sorted(expected)
 

@@ -68,7 +68,8 @@ def test_sales_load_survives_a_stop(spark, odd_source, tmp_path, warehouse_dir,
 
     assert_as_defined(cube_sales(spark, warehouse_dir), odd_source, "cube_sales")
     rejected = [row for row in defined_rows(odd_source, "stage_sales") if not row["is_valid"]]
-    assert rows_of(Warehouse(spark, warehouse_dir).read(jobs.SALES_QUARANTINE), "source_row_id", "error_reason") == sorted(
+    quarantine = Warehouse(spark, warehouse_dir).read(jobs.SALES_QUARANTINE)
+    assert rows_of(quarantine, "source_row_id", "error_reason") == sorted(
         (row["source_row_id"], row["error_reason"]) for row in rejected
     )
 

@@ -77,8 +77,12 @@ def full_warehouse(spark, tmp_path_factory):
             dict(distribution_center_id="d1", state="vic", warehouse_area_sqm="90"),
             dict(distribution_center_id="d2", warehouse_area_sqm="-1"),
         ],
-        raw_sales_transactions=[sale("t1", payment_method_id="P1", channel_id="W1"), sale("t2", payment_method_id="p9")],
-        raw_purchase_orders=[purchase | dict(purchase_order_id=f"o{n}", distribution_center_id=f"D{n}") for n in (1, 2)],
+        raw_sales_transactions=[
+            sale("t1", payment_method_id="P1", channel_id="W1"), sale("t2", payment_method_id="p9"),
+        ],
+        raw_purchase_orders=[
+            purchase | dict(purchase_order_id=f"o{number}", distribution_center_id=f"D{number}") for number in (1, 2)
+        ],
     )
     entries = [("channel_name", "Web Shop ", "eCommerce"), ("channel_name", "store", "Shop")]
     for _ in range(2):
@@ -173,7 +177,7 @@ def test_a_source_with_gaps_fails_the_run_before_anything_is_written(spark, tmp_
 def test_jobs_on_a_missing_warehouse_name_the_tables_and_write_nothing(spark, tmp_path):
     missing, output = str(tmp_path / "missing"), str(tmp_path / "output")
     for job, arguments in ((export_tables, [output]), (validate_warehouse, [output]), (publish_views, [])):
-        with pytest.raises(WarehouseError, match=f"dim_date.*{ORDERS.table}"):
+        with pytest.raises(WarehouseError, match=f"dim_store.*{ORDERS.table}"):
             job(spark, missing, *arguments)
     assert list(tmp_path.iterdir()) == []
 

@@ -10,7 +10,7 @@ import datetime
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import best_channel_categories
@@ -18,6 +18,7 @@ from tillhouse.analytics.supply import STOCK_GROUP, STOCK_MEASURES, largest_vari
 from tillhouse.functions.exact import mean, percent, ratio
 from tillhouse.model.schema import DELIVERIES, INVENTORY, ORDERS, SALES, Fact
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.sequences import with_position
 from tillhouse.sources.folders import checkpointed
 from tillhouse.warehouse.star import Star, open_star
 
@@ -85,8 +86,8 @@ def dashboard_filter_options(spark: SparkSession, location: str) -> DataFrame:
     periods = union_all([offered, *(star.select(fact, "full_date").agg(*bounds) for fact in (ORDERS, INVENTORY))])
     ends = periods.selectExpr("string(min(first_date)) AS first_date", "string(max(last_date)) AS last_date")
     days = ends.unpivot([], ends.columns, "filter_name", "option_value").dropna().withColumn("position", F.lit(1))
-    position = F.row_number().over(Window.partitionBy("filter_name").orderBy("option_value"))
-    return offered.select("filter_name", "option_value", position.alias("position")).unionByName(days)
+    values = with_position(offered.select("filter_name", "option_value"), ["filter_name"], ["option_value"], "position")
+    return values.withColumn("position", F.col("position").cast("int")).unionByName(days)
 
 
 def dashboard_overview_page(spark: SparkSession, location: str, selection: Selection = OPENING_SELECTION) -> DataFrame:

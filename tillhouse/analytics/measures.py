@@ -143,7 +143,7 @@ def bi_adhoc_measures(
     by: Sequence[str] = ("year", "channel_name", "category"),
     slicers: Slicers | None = None,
 ) -> DataFrame:
-    """Answer any request against the reporting model; see ``evaluate``. By default, a channel and category review."""
+    """Answer any request against the reporting model; see ``evaluate``."""
     return as_doubles(evaluate(open_star(spark, location), measures, by, slicers))
 
 

@@ -11,7 +11,7 @@ from tillhouse.warehouse.star import open_star
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 REACH_SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 DELIVERY_PERCENTILES = (50, 90, 99)
 
 

@@ -39,7 +39,8 @@ def largest_variances(counts: DataFrame, count: int = TOP_INVENTORY_VARIANCES) -
 def inventory_support(spark: SparkSession, location: str) -> DataFrame:
     """All regions, stores and categories, those with the largest stock discrepancies first."""
     groups = stock_groups(open_star(spark, location).select(INVENTORY, *STOCK_GROUP, *STOCK_MEASURES))
-    rounded = groups.withColumns({name: F.round(name, 2) for name in ("total_closing_stock", "total_abs_stock_variance")})
+    totals = ("total_closing_stock", "total_abs_stock_variance")
+    rounded = groups.withColumns({name: F.round(name, 2) for name in totals})
     return as_doubles(rounded.orderBy(F.desc("total_abs_stock_variance"), *STOCK_GROUP))
 
 

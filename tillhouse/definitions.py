@@ -12,12 +12,15 @@ from pathlib import Path
 
 _BLANKS = r"[\s\p{Z}\x0b\x1c-\x1f\x85]+"
 _YEAR = r"(\d\d\d[1-9]|\d\d[1-9]\d|\d[1-9]\d\d|[1-9]\d\d\d)"
+_DATE_SHAPE = rf"{_YEAR}\W\d\d?\W\d\d?|\d\d?\W(\d\d?|[A-Za-z]+)\W{_YEAR}"
+# The six ways in which the source writes a day.
+_DATE_FORMATS = ["%Y-%m-%d", "%d/%m/%Y", "%m-%d-%Y", "%Y/%m/%d", "%d-%b-%Y", "%d-%B-%Y"]
 
 # A shorthand may use those that follow it.
 SHORTHANDS = {
     "read_id": "upper(read_text($1))",
-    "read_date": rf"""CASE WHEN regexp_full_match(read_text($1), '{_YEAR}\W\d\d?\W\d\d?|\d\d?\W(\d\d?|[A-Za-z]+)\W{_YEAR}')
-        THEN try_strptime(read_text($1), ['%Y-%m-%d', '%d/%m/%Y', '%m-%d-%Y', '%Y/%m/%d', '%d-%b-%Y', '%d-%B-%Y'])::DATE END""",
+    "read_date": f"""CASE WHEN regexp_full_match(read_text($1), '{_DATE_SHAPE}')
+        THEN try_strptime(read_text($1), {_DATE_FORMATS})::DATE END""",
     "read_integer": "trunc(read_number($1))::BIGINT",
     "read_number": r"""CASE WHEN regexp_full_match(read_text($1), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
         THEN try_cast(read_text($1) AS DECIMAL(24, 10)) END""",
@@ -43,7 +46,8 @@ _ARGUMENT = rf"((?:[^(),]|\({_NESTED}*\))+)"
 
 def sql_files(*more_folders: Path) -> dict[str, Path]:
     """The SQL files by the name of what they compute."""
-    return {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in sorted(folder.rglob("*.sql"))}
+    folders = (Path(__file__).parent, *more_folders)
+    return {path.stem: path for folder in folders for path in sorted(folder.rglob("*.sql"))}
 
 
 def statement(name: str, *more_folders: Path) -> str:

@@ -62,7 +62,7 @@ def category_demand_forecast(
 def _expected_traffic(past: DataFrame, first_day: datetime.date) -> DataFrame:
     """``expected_sales`` of all categories for each day of the horizon. Works on one row per day of a few years."""
     span = PATTERN_YEARS * 366 + LEVEL_DAYS
-    every_day = past.sparkSession.range(-span, HORIZON_DAYS, numPartitions=1).selectExpr("int(id) AS ahead", "0 AS sales")
+    every_day = past.sparkSession.range(-span, HORIZON_DAYS).selectExpr("int(id) AS ahead", "0 AS sales")
     counted = past.where(f"ahead >= -{span}").select("ahead", "sales").unionByName(every_day).repartition(1)
     all_days = Window.partitionBy()
     days = counted.groupBy("ahead").agg(F.sum("sales").alias("sales")).withColumns({

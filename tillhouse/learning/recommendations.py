@@ -16,7 +16,7 @@ from tillhouse.model.schema import SALES, UNKNOWN_ID
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sequences import with_position
-from tillhouse.session import for_each
+from tillhouse.session import at_once
 from tillhouse.sources.folders import materialise
 from tillhouse.sources.tables import ROW_ID
 from tillhouse.warehouse.star import open_star
@@ -42,13 +42,15 @@ def product_recommendations(
     popularity alone, so of those it is enough to look at the most popular that the customer does not own.
     """
     sales = open_star(spark, location).select(SALES, "customer_id", "product_id", "full_date", ROW_ID)
-    known = sales.where(f"customer_id != '{UNKNOWN_ID}' AND product_id != '{UNKNOWN_ID}' AND full_date < date '{before}'")
-    firsts = known.groupBy("customer_id", "product_id").agg(F.min("full_date").alias("day"), F.min(ROW_ID).alias(ROW_ID))
-    owned = materialise(firsts, "purchases")
+    known = sales.where(f"customer_id != '{UNKNOWN_ID}' AND product_id != '{UNKNOWN_ID}'")
+    first_purchases = known.where(F.col("full_date") < before).groupBy("customer_id", "product_id").agg(
+        F.min("full_date").alias("day"), F.min(ROW_ID).alias(ROW_ID)
+    )
+    owned = materialise(first_purchases, "purchases")
     histories = owned.groupBy("customer_id").agg(
         F.count("*").alias("products"), F.expr(f"ceil(count(*) / {PRODUCTS_PER_PART})").alias("parts")
     )
-    rules, popularity = for_each(spark, [lambda: _rules(owned, histories), lambda: _popularity(owned)], lambda fit: fit())
+    rules, popularity = at_once(spark, [lambda: _rules(owned, histories), lambda: _popularity(owned)])
 
     by_rule = lookup(owned, rules, "product_id", ROW_ID, "inner").selectExpr("customer_id", "inline(consequents)")
     evidence = union_all([
@@ -92,7 +94,7 @@ def _rules(owned: DataFrame, histories: DataFrame) -> DataFrame:
 
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each ``product_id`` with its ``share`` of all first purchases and its ``rank`` by that."""
-    ranked = with_position(owned.groupBy("product_id").count(), [F.desc("count"), "product_id"], "rank")
+    ranked = with_position(owned.groupBy("product_id").count(), [], [F.desc("count"), "product_id"], "rank")
     share = F.col("count") / owned.select(F.count("*")).scalar()
     return materialise(ranked.select("product_id", "rank", share.alias("share")), "popularity")
 

@@ -35,14 +35,13 @@ def customer_value_clusters(spark: SparkSession, location: str, segments: int =
     latest_sale = F.lit(buyers.agg(F.max("last_sale")).first()[0]).cast("date")
     customers = buyers.where("known").withColumn("recency_days", F.datediff(latest_sale, "last_sale"))
 
-    moments = customers.select(F.array([F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in FIGURES]))
-    means, deviations = zip(*moments.first()[0])
+    logs = [F.log1p(name) for name in FIGURES]
+    means, deviations = customers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
     if not any(deviations):
         # No two customers differ.
         return customers.selectExpr("customer_id", *FIGURES, "0 AS segment")
     point = F.array([
-        (F.log1p(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, mean, deviation in zip(FIGURES, means, deviations)
+        (log - mean) / deviation if deviation else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations)
     ])
     points = customers.withColumn("features", array_to_vector(point))
     model = KMeans(k=segments, seed=SEED, maxIter=MOST_ITERATIONS, tol=TOLERANCE, predictionCol="segment").fit(points)

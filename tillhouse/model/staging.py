@@ -25,7 +25,7 @@ def fault_list(rules: Iterable[Rule]) -> Column:
 
 def cleaned_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """All rows with their values read and repaired. ``SOUND`` marks those that, taken alone, have no fault."""
-    return _read_values(_read_ids(raw, feed), feed)
+    return _mark_sound(_read_and_repair(raw, feed, list(feed.raw.kinds)), feed)
 
 
 def stage(raw: DataFrame, feed: Feed, first_claims: DataFrame | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def accepted(staged: DataFrame) -> DataFrame:
 
 def id_claims(raw: DataFrame, feed: Feed) -> DataFrame:
     """Each id with the ``ROW_ID`` of the row that claims it. Copies are reduced before the shuffle."""
-    contenders = _read_ids(raw, feed) if feed.faulty_rows_claim_ids else cleaned_rows(raw, feed).where(SOUND)
+    contenders = _read_ids(raw, feed) if feed.faulty_rows_claim_ids else _sound_rows(raw, feed)
     return contenders.groupBy(feed.id_column).agg(F.min(ROW_ID).alias(ROW_ID))
 
 
@@ -59,10 +59,10 @@ def valid_rows(raw: DataFrame, feed: Feed, apart: Sequence[str] = ()) -> DataFra
     """
     keys = [feed.id_column, *apart]
     if feed.faulty_rows_claim_ids:
-        firsts = _read_values(first_rows(_read_ids(raw, feed), keys, [ROW_ID]), feed)
+        valid = _read_values(first_rows(_read_ids(raw, feed), keys, [ROW_ID]), feed).where(SOUND)
     else:
-        firsts = first_rows(cleaned_rows(raw, feed).where(SOUND), keys, [ROW_ID])
-    return firsts.where(SOUND).selectExpr(*_columns(feed))
+        valid = first_rows(_sound_rows(raw, feed), keys, [ROW_ID])
+    return valid.selectExpr(*_columns(feed))
 
 
 def _columns(feed: Feed) -> list[str]:
@@ -73,17 +73,24 @@ def _read_ids(raw: DataFrame, feed: Feed) -> DataFrame:
     return _read_and_repair(raw, feed, [name for name, kind in feed.raw.kinds.items() if kind is Kind.ID])
 
 
+def _sound_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    return _read_values(_read_ids(raw, feed), feed).where(SOUND)
+
+
 def _read_values(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Read the columns that the rules check, and then the others, which a report may never need.
+    """Finish cleaning rows whose ids are read, so that a filter on the verdict parses nothing a second time.
 
-    Besides, Spark generates one Java method for each half. One for both would be too long for the JIT compiler.
+    The columns that the rules check come first, and then the others, which a report may never need. Spark
+    generates one Java method for each half; one for both would be too long for the JIT compiler.
     """
-    rules = [required(feed.id_column), *feed.rules]
-    checked = list(dict.fromkeys(name for rule in rules for name in rule.columns))
+    checked = list(dict.fromkeys([feed.id_column, *(name for rule in feed.rules for name in rule.columns)]))
     unread = [name for name, kind in feed.raw.kinds.items() if kind is not Kind.ID]
     rows = computed_once(_read_and_repair(rows, feed, [name for name in unread if name in checked]), checked)
-    rows = _read_and_repair(rows, feed, [name for name in unread if name not in checked])
-    any_broken = " OR ".join(f"({rule.broken})" for rule in rules)
+    return _mark_sound(_read_and_repair(rows, feed, [name for name in unread if name not in checked]), feed)
+
+
+def _mark_sound(rows: DataFrame, feed: Feed) -> DataFrame:
+    any_broken = " OR ".join(f"({rule.broken})" for rule in (required(feed.id_column), *feed.rules))
     return rows.selectExpr("*", f"({any_broken}) IS NOT TRUE AS {SOUND}")
 
 

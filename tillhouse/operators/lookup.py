@@ -17,6 +17,9 @@ ROWS_PER_SALT = 10_000
 # Bounds the broadcast list of frequent keys. Rarer keys are joined all the same, without salt.
 MOST_SALTED_KEYS = 10_000
 
+# Given the name of a key column, returns a frame with that column and the row id.
+KeyScan = Callable[[str], DataFrame]
+
 
 def lookup(
     rows: DataFrame,
@@ -24,7 +27,7 @@ def lookup(
     key: str,
     row_id: str,
     how: str = "left",
-    key_scan: Callable[[str], DataFrame] | None = None,
+    key_scan: KeyScan | None = None,
 ) -> DataFrame:
     """Join each of ``rows`` to the one row of ``members`` that has its ``key``; ``how`` is left or inner.
 

@@ -3,6 +3,8 @@
 A plain window would put a whole group in one task. Here the rows are cut into slices of about equal
 size along (group, order), so that a large group spans many slices. Each slice is worked on alone, and
 what it needs from earlier slices comes from one summary row per slice, which is all that is broadcast.
+
+The ``group`` and ``order`` columns must not be null, and together must tell all rows apart.
 """
 
 from __future__ import annotations
@@ -20,21 +22,19 @@ SLICE = "_slice"
 BALANCE_TYPE = "decimal(34,10)"
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add ``name``: each row's place in the whole table, from 1. ``order`` must tell all rows apart."""
-    rows = _sliced(rows, [], order)
-    place = F.row_number().over(_within_slice([], order))
-    numbered = rows.join(F.broadcast(rows_before(rows, SLICE)), SLICE)
-    return numbered.withColumn(name, F.col("_before") + place).drop(SLICE, "_before")
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``name``: each row's place in its group, from 1."""
+    rows = _sliced(rows, group, order)
+    carried = rows_before(rows, SLICE, within=group).where("_before > 0")
+    place = F.row_number().over(_within_slice(group, order))
+    numbered = rows.withColumn(name, place).join(F.broadcast(carried), [SLICE, *group], "left")
+    return numbered.withColumn(name, F.zeroifnull("_before") + F.col(name)).drop(SLICE, "_before")
 
 
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str], name: str
 ) -> DataFrame:
-    """Add the struct ``name`` with the ``order`` and ``columns`` of the group's previous row; null for the first.
-
-    ``group`` and ``order`` must not be null, and together must tell all rows apart.
-    """
+    """Add the struct ``name`` with the ``order`` and ``columns`` of the group's previous row; null for the first."""
     rows = _sliced(rows, group, order)
     values = F.struct(*order, *columns)
     last_rows = rows.groupBy(SLICE).agg(F.max(F.struct(*group, values.alias("_values"))).alias("last"))

@@ -6,30 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.calendar import CALENDAR_ATTRIBUTES
 from tillhouse.functions.exact import as_doubles
-from tillhouse.model.feeds import FEEDS
 from tillhouse.model.schema import (
     CALENDAR_TABLE, CHANNEL, CUSTOMER, FULFILMENT_CENTER, PRODUCT, PROMOTION, STORE, SUPPLIER, Dimension,
 )
-from tillhouse.model.staging import valid_rows
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.versions import VERSION_COLUMNS
-from tillhouse.plans.load import open_batch
 from tillhouse.plans.partial import build_mart
-from tillhouse.session import for_each
-from tillhouse.sources.folders import scratch_folder
-from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
-from tillhouse.warehouse.dimensions import load_calendar
 
 
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar, with fiscal periods, of every day that occurs in a valid row."""
-    source = RawSource(spark, source_dir)
-    dated = [feed for feed in FEEDS if feed.raw.date_columns]
-    valid = for_each(spark, dated, lambda feed: valid_rows(source.read(feed.raw), feed))
-    with open_batch(source, scratch_folder(spark, "mart").path) as batch:
-        load_calendar(batch, dict(zip(dated, valid)))
-    return batch.read(CALENDAR_TABLE).selectExpr(*CALENDAR_ATTRIBUTES)
+    return build_mart(spark, source_dir, calendar=True).read(CALENDAR_TABLE).selectExpr(*CALENDAR_ATTRIBUTES)
 
 
 def load_dim_store(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.exact import as_doubles
 from tillhouse.model.schema import (
-    CUSTOMER, DELIVERIES, DIMENSIONS, FACTS, INVENTORY, ORDERS, PROCUREMENT, PRODUCT, SALES, STORE, Fact,
+    CUSTOMER, DELIVERIES, FACTS, INVENTORY, ORDERS, PROCUREMENT, PRODUCT, SALES, STORE, Fact,
 )
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.versions import START
 from tillhouse.plans.partial import build_mart
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
-from tillhouse.warehouse.logs import ISSUE_LOG
 
 
 def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,12 +69,6 @@ def _rebuilt_facts(spark: SparkSession, source_dir: str, fact: Fact, *columns: s
     return as_doubles(mart.read(fact.table).selectExpr(*columns))
 
 
-def lookup_issue_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The warning logged for each valid transaction row that refers to a member or order that is not loaded."""
-    warnings = build_mart(spark, source_dir, DIMENSIONS, FACTS).read(ISSUE_LOG)
-    return warnings.selectExpr("source_table", "source_id", "layer_name", "issue_code", "issue_message", "severity")
-
-
 def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all facts extract by extract, and show which raw row brought each. Rows sent again add nothing."""
     mart = build_mart(spark, source_dir, facts=FACTS, by_extract=True)

@@ -15,11 +15,11 @@ from tillhouse.model.schema import CALENDAR_TABLE, CUSTOMER, DIMENSIONS, FACTS,
 from tillhouse.model.staging import accepted, stage
 from tillhouse.model.transform import transform
 from tillhouse.operators.frames import literal_rows
-from tillhouse.session import for_each
+from tillhouse.session import at_once, for_each
 from tillhouse.sources.folders import scratch_folder
 from tillhouse.sources.raw import RawSource
 from tillhouse.warehouse.dimensions import load_calendar, load_dimension
-from tillhouse.warehouse.facts import load_fact
+from tillhouse.warehouse.facts import load_facts
 from tillhouse.warehouse.logs import AUDIT_LOG, ISSUE_LOG, AuditEntry, log_audit, log_issues, staging_issues
 from tillhouse.warehouse.store import INCREMENTAL, REBUILD, Batch, Warehouse
 from tillhouse.warehouse.value_map import VALUE_MAP, stored_value_map
@@ -38,7 +38,7 @@ class WarehouseLoad:
         self.source = source
         self.feeds = [feed for feed in FEEDS if source.offers(feed.raw)]
         self.dimensions = {dimension.feed: dimension for dimension in DIMENSIONS if dimension.feed in self.feeds}
-        self.warnings: dict[Fact, DataFrame] = {}
+        self.warnings: list[DataFrame] = []
 
     def run(self) -> None:
         self.stage_and_load_dimensions()
@@ -53,14 +53,16 @@ class WarehouseLoad:
         for_each(self.batch.spark, self.feeds, partial(self._prepare, value_map=stored_value_map(self.batch)))
 
     def load_calendar_and_facts(self, facts: Sequence[Fact]) -> None:
-        """Add the new days and the new rows of ``facts``. A fact with a parent loads after it."""
-        jobs = [partial(self._load_fact, fact, facts) for fact in facts if fact.parent is None]
-        for_each(self.batch.spark, [*jobs, self._load_calendar], lambda job: job())
+        """Add the new days and the new rows of ``facts``."""
+        self.warnings, _ = at_once(self.batch.spark, [
+            partial(load_facts, self.batch, facts, self._transformed),
+            partial(load_calendar, self.batch, self._transformed),
+        ])
 
     def write_logs(self) -> None:
         """Log rejected rows and failed lookups, then account for every process in the audit log."""
         rejects = [staging_issues(self.batch.read(feed.staging_table), feed) for feed in self.feeds]
-        log_issues(self.batch, [*rejects, *(self.warnings[fact] for fact in FACTS)])
+        log_issues(self.batch, [*rejects, *self.warnings])
         log_audit(self.batch, self._audit_entries())
 
     def _prepare(self, feed: Feed, value_map: DataFrame) -> None:
@@ -68,17 +70,10 @@ class WarehouseLoad:
         valid = accepted(self.batch.read(feed.staging_table))
         self.batch.replace(feed.transform_table, self.batch.stamped(transform(valid, feed, value_map)))
         if feed in self.dimensions:
-            load_dimension(self.batch, self.dimensions[feed], self.batch.read(feed.transform_table))
+            load_dimension(self.batch, self.dimensions[feed], self._transformed(feed))
 
-    def _load_calendar(self) -> None:
-        dated = [feed for feed in self.feeds if feed.raw.date_columns]
-        load_calendar(self.batch, {feed: self.batch.read(feed.transform_table) for feed in dated})
-
-    def _load_fact(self, fact: Fact, facts: Sequence[Fact]) -> None:
-        self.warnings[fact] = load_fact(self.batch, fact, self.batch.read(fact.feed.transform_table))
-        for child in facts:
-            if child.parent is fact:
-                self._load_fact(child, facts)
+    def _transformed(self, feed: Feed) -> DataFrame:
+        return self.batch.read(feed.transform_table)
 
     def _audit_entries(self) -> list[AuditEntry]:
         batch = self.batch

@@ -8,37 +8,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.model.schema import Dimension, Fact
 from tillhouse.plans.load import open_batch
-from tillhouse.session import for_each
+from tillhouse.session import at_once, for_each
 from tillhouse.sources.folders import scratch_folder
 from tillhouse.sources.raw import RawSource
-from tillhouse.warehouse.dimensions import load_dimension
-from tillhouse.warehouse.facts import load_fact
+from tillhouse.warehouse.dimensions import load_calendar, load_dimension
+from tillhouse.warehouse.facts import load_facts
 from tillhouse.warehouse.logs import log_issues
 from tillhouse.warehouse.star import SourceStar
 from tillhouse.warehouse.store import Batch, Warehouse
 
 
-def load_tables(batch: Batch, source: RawSource, dimensions: Sequence[Dimension], facts: Sequence[Fact]) -> None:
-    """Load the dimensions and then the facts into a batch, and log the failed lookups."""
+def load_tables(
+    batch: Batch, source: RawSource, dimensions: Sequence[Dimension], facts: Sequence[Fact], calendar: bool = False
+) -> None:
+    """Load the dimensions and then the facts into a batch, with the calendar if asked, and log the failed lookups."""
     star = SourceStar(source)
 
     def load_members(dimension: Dimension) -> None:
         load_dimension(batch, dimension, star.transformed(dimension.feed))
 
-    def load_with_children(parent: Fact) -> list[DataFrame]:
-        family = [parent, *(fact for fact in facts if fact.parent is parent)]
-        return [
-            load_fact(batch, fact, star.transformed(fact.feed), partial(source.ids, fact.feed.raw)) for fact in family
-        ]
+    def load_star() -> None:
+        for_each(batch.spark, filter(star.has, dimensions), load_members)
+        warnings = load_facts(batch, facts, star.transformed, lambda feed: partial(source.ids, feed.raw))
+        if warnings:
+            log_issues(batch, warnings)
 
-    for_each(batch.spark, filter(star.has, dimensions), load_members)
-    families = for_each(batch.spark, [fact for fact in facts if fact.parent not in facts], load_with_children)
-    if facts:
-        log_issues(batch, [warnings for family in families for warnings in family])
+    at_once(batch.spark, [load_star, partial(load_calendar, batch, star.transformed)] if calendar else [load_star])
 
 
 def build_mart(
@@ -46,6 +45,7 @@ def build_mart(
     source_dir: str,
     dimensions: Sequence[Dimension] = (),
     facts: Sequence[Fact] = (),
+    calendar: bool = False,
     by_extract: bool = False,
     mart_dir: str | None = None,
 ) -> Warehouse:
@@ -59,5 +59,11 @@ def build_mart(
     extracts = source.extracts(tables) if by_extract else []
     for position, part in enumerate(extracts or [source]):
         with open_batch(part, mart_dir, incremental=position > 0) as batch:
-            load_tables(batch, part, dimensions, facts)
-    return Warehouse(spark, mart_dir)
+            load_tables(batch, part, dimensions, facts, calendar)
+    return batch
+
+
+def mart_at(spark: SparkSession, location: str, dimensions: Sequence[Dimension], **options) -> Warehouse:
+    """The warehouse at ``location``. From raw tables there, ``build_mart`` first loads what the caller needs."""
+    warehouse = Warehouse(spark, location)
+    return warehouse if warehouse.exists else build_mart(spark, location, dimensions, **options)

@@ -20,8 +20,6 @@ from tillhouse.session import for_each
 from tillhouse.sources.folders import scratch_folder
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
-from tillhouse.warehouse.logs import ISSUE_LOG, log_issues, staging_issues
-from tillhouse.warehouse.store import Batch
 
 
 def stage_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -60,19 +58,6 @@ def stage_master_data(spark: SparkSession, source_dir: str, warehouse_dir: str |
     )
 
 
-def staging_issue_log(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Log each rejected row of every raw table once, classified by its faults, and return those entries.
-
-    The valid rows are not stored.
-    """
-    source = RawSource(spark, source_dir)
-    offered = [feed for feed in feeds.FEEDS if source.offers(feed.raw)]
-    issues = for_each(spark, offered, lambda feed: staging_issues(stage(source.read(feed.raw), feed), feed))
-    with _staging_batch(source, warehouse_dir) as batch:
-        log_issues(batch, issues)
-    return batch.written(ISSUE_LOG).drop("issue_id", "batch_id", "created_at")
-
-
 def _stage_one(spark: SparkSession, source_dir: str, warehouse_dir: str | None, feed: Feed) -> DataFrame:
     staged = stage_tables(RawSource(spark, source_dir), [feed], warehouse_dir)
     return as_doubles(staged[feed].drop(EXTRACT_DATE))
@@ -85,10 +70,6 @@ def stage_tables(source: RawSource, wanted: Sequence[Feed], warehouse_dir: str |
         batch.replace(feed.staging_table, stage(source.read(feed.raw), feed))
 
     offered = [feed for feed in wanted if source.offers(feed.raw)]
-    with _staging_batch(source, warehouse_dir) as batch:
+    with open_batch(source, warehouse_dir or scratch_folder(source.spark, "staging").path, incremental=True) as batch:
         for_each(batch.spark, offered, replace)
     return {feed: batch.read(feed.staging_table) for feed in offered}
-
-
-def _staging_batch(source: RawSource, warehouse_dir: str | None) -> Batch:
-    return open_batch(source, warehouse_dir or scratch_folder(source.spark, "staging").path, incremental=True)

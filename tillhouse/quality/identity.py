@@ -26,8 +26,8 @@ def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
     # Linking each id to the least id of its address connects the same ids as linking all pairs would.
     addressed = uses.where("address IS NOT NULL")
-    shared = addressed.groupBy("address").agg(F.min("customer_id").alias("b"), F.count("*").alias("ids")).where("ids > 1")
-    edges = lookup(addressed, shared, "address", ROW_ID, "inner").selectExpr("customer_id AS a", "b")
+    users = addressed.groupBy("address").agg(F.min("customer_id").alias("b"), F.count("*").alias("ids"))
+    edges = lookup(addressed, users.where("ids > 1"), "address", ROW_ID, "inner").selectExpr("customer_id AS a", "b")
 
     linked = connected_components(edges).withColumnRenamed("node", "customer_id")
     groups = linked.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("group_size"))

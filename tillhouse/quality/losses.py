@@ -27,7 +27,9 @@ def unresolved_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def references(fact: Fact) -> DataFrame:
         ids = ", ".join(f"'{used.table}', {used.id_column}" for used in fact.dimensions if used in dimensions)
-        return star.facts(fact).selectExpr(f"explode(map({ids})) AS (dimension_name, member_id)", f"{fact.date_column} AS day")
+        return star.facts(fact).selectExpr(
+            f"explode(map({ids})) AS (dimension_name, member_id)", f"{fact.date_column} AS day"
+        )
 
     def master_rows(dimension: Dimension) -> DataFrame:
         return cleaned_rows(star.source.read(dimension.feed.raw), dimension.feed).selectExpr(

@@ -13,7 +13,7 @@ from tillhouse.model.feeds import FEEDS
 from tillhouse.model.transform import UNKNOWN
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.plans.load import open_batch
-from tillhouse.sources.folders import scratch_folder
+from tillhouse.sources.folders import checkpointed, scratch_folder
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import RAW_SALES, RawTable
 from tillhouse.warehouse.store import Warehouse
@@ -21,6 +21,8 @@ from tillhouse.warehouse.value_map import VALUE_MAP, stored_value_map
 
 HOT_KEY_COLUMNS = ("customer_id", "product_id", "store_id")
 HOT_KEY_SHARE = 0.01
+# The tasks' sketches are merged into this many, so that no task has to merge them all.
+MERGED_SKETCHES = 500
 
 
 def raw_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,17 +105,19 @@ def standardise_values(spark: SparkSession, source_dir: str, warehouse_dir: str
 def approx_hot_keys(spark: SparkSession, source_dir: str, share: float = HOT_KEY_SHARE) -> DataFrame:
     """The customers, products and stores that each hold at least ``share`` of all raw sales, such as a house card.
 
-    One pass of frequent-item sketches, with no shuffle of rows. A count is off by less than a twentieth of
-    ``share``, and the cut lies that far below it: no hot key is missed, and none under 0.9 ``share`` appears.
+    One pass of frequent-item sketches, with no shuffle of rows. A sketch's error and what it leaves unreported
+    add up to less than a twentieth of ``share``, and the cut lies that far below ``share``. So no hot key is
+    missed, and none under 0.9 ``share`` appears.
     """
-    cut = 0.95 * share
-    most_reported, most_tracked = math.ceil(1 / (0.9 * share)) + 1, math.ceil(100 / share)
+    reported, tracked = math.ceil(50 / share), math.ceil(100 / share)
     sales = read_as(RawSource(spark, source_dir).read(RAW_SALES), dict.fromkeys(HOT_KEY_COLUMNS, Kind.ID))
-    sketches = sales.selectExpr(
-        "count(*) AS total_rows",
-        *(f"approx_top_k({name}, {most_reported}, {most_tracked}) AS {name}" for name in HOT_KEY_COLUMNS),
-    )
-    frequent = sketches.unpivot("total_rows", list(HOT_KEY_COLUMNS), "column_name", "items").selectExpr(
-        "column_name", "inline(items) AS (key_value, approx_rows)", "total_rows"
+    sketches = checkpointed(sales.groupBy(F.spark_partition_id() % MERGED_SKETCHES).agg(
+        F.count("*").alias("rows"),
+        *(F.expr(f"approx_top_k({name}, {reported}, {tracked})").alias(name) for name in HOT_KEY_COLUMNS),
+    ))
+    lists = sketches.unpivot([], list(HOT_KEY_COLUMNS), "column_name", "items")
+    items = lists.selectExpr("column_name", "inline(items)")
+    estimates = items.groupBy("column_name", F.col("item").alias("key_value")).agg(F.sum("count").alias("approx_rows"))
+    return estimates.withColumn("total_rows", sketches.select(F.sum("rows")).scalar()).where(
+        f"key_value IS NOT NULL AND approx_rows >= {0.95 * share} * total_rows"
     )
-    return frequent.where(F.isnotnull("key_value") & (F.col("approx_rows") >= cut * F.col("total_rows")))

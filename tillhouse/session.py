@@ -44,3 +44,8 @@ def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], R
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def at_once(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """``for_each`` for jobs that take no argument."""
+    return for_each(spark, jobs, lambda job: job())

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.sizes import unsplit_if_tiny
+
 _COMPLETE = "_SUCCESS"
 _EDITION_PREFIX = "edition-"
 
@@ -111,7 +113,7 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a table in shared scratch space, which outlives any executor."""
     path = scratch_folder(rows.sparkSession, purpose).path
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return unsplit_if_tiny(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def checkpointed(summary: DataFrame) -> DataFrame:

@@ -19,14 +19,14 @@ from tillhouse.model.schema import CHANNEL, CUSTOMER, DELIVERIES, INVENTORY, ORD
 from tillhouse.model.staging import accepted, valid_rows
 from tillhouse.model.transform import UNKNOWN, transform
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import KeyScan, lookup
 from tillhouse.operators.versions import START, VERSION_COLUMNS
 from tillhouse.session import for_each
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
 from tillhouse.streaming.runner import arriving, start_loading
 from tillhouse.streaming.state import RunningSummary, stage_arrivals
 from tillhouse.warehouse.dimensions import load_dimension
-from tillhouse.warehouse.facts import KeyScan, link_members, load_fact
+from tillhouse.warehouse.facts import link_members, load_fact, member_keys
 from tillhouse.warehouse.logs import log_issues, staging_issues
 from tillhouse.warehouse.store import Batch, Warehouse
 
@@ -46,7 +46,9 @@ STOCK_POSITIONS = RunningSummary(
 )
 
 
-def start_sales_load(spark: SparkSession, inbox_dir: str, warehouse_dir: str, every: str | None = None) -> StreamingQuery:
+def start_sales_load(
+    spark: SparkSession, inbox_dir: str, warehouse_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append valid sales to the sales fact as they arrive. Rejected rows go to quarantine with their reasons."""
     name, feed = "sales_load", SALES.feed
 
@@ -141,7 +143,7 @@ def start_stock_position(
 
     def load(batch: Batch, raw: DataFrame) -> None:
         batch.require(dimension.table for dimension in INVENTORY.dimensions)
-        counts = link_members(batch, INVENTORY, _new_facts(batch, name, INVENTORY.feed, raw), _ids_of(raw))
+        counts = link_members(_new_facts(batch, name, INVENTORY.feed, raw), member_keys(batch, INVENTORY), _ids_of(raw))
         known = counts.where(f"store_key != {UNKNOWN_KEY} AND product_key != {UNKNOWN_KEY}")
         STOCK_POSITIONS.upsert(batch, known.selectExpr(
             "store_id", "product_id", "struct(snapshot_date, inventory_record_id, closing_stock) AS latest",

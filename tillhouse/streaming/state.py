@@ -49,7 +49,8 @@ class RunningSummary:
         return self._merged(warehouse.read(self.table))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*self.keys).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in self.merges.items()))
+        aggregates = [F.expr(f"{how}({name})").alias(name) for name, how in self.merges.items()]
+        merged = rows.groupBy(*self.keys).agg(*aggregates)
         # Summing widens a decimal, but all files of the table must agree on its type.
         decimals = [name for name, data_type in merged.dtypes if data_type.startswith("decimal")]
         return merged.withColumns({name: F.col(name).cast("decimal(38,10)") for name in decimals})

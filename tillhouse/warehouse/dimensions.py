@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import calendar_columns, day_as_key
-from tillhouse.model.feeds import Feed
+from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.model.schema import CALENDAR_TABLE, UNKNOWN_KEY, Dimension
 from tillhouse.model.transform import UNKNOWN
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.numbering import BUCKET, bucketed, fill_keys
 from tillhouse.operators.versions import END, IS_CURRENT, START, collapse_versions
+from tillhouse.session import for_each
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
 from tillhouse.warehouse.store import Batch, Warehouse
 
@@ -77,12 +78,13 @@ def _unknown_member(batch: Batch, dimension: Dimension, like: DataFrame) -> Data
     return batch.stamped(batch.spark.range(1, numPartitions=1).select(columns))
 
 
-def load_calendar(batch: Batch, valid_rows: Mapping[Feed, DataFrame]) -> None:
-    """Add to the calendar each day that occurs in the valid rows and is not stored yet."""
-    days = union_all(
-        rows.selectExpr(f"explode(array({', '.join(feed.raw.date_columns)})) AS _day")
-        for feed, rows in valid_rows.items() if feed.raw.date_columns
-    )
+def load_calendar(batch: Batch, transformed: Callable[[Feed], DataFrame]) -> None:
+    """Add to the calendar each day that occurs in any feed's transformed rows and is not stored yet."""
+
+    def days_of(feed: Feed) -> DataFrame:
+        return transformed(feed).selectExpr(f"explode(array({', '.join(feed.raw.date_columns)})) AS _day")
+
+    days = union_all(for_each(batch.spark, [feed for feed in FEEDS if feed.raw.date_columns], days_of))
     calendar = days.where("_day IS NOT NULL").distinct().withColumns(calendar_columns("_day"))
     if batch.has(CALENDAR_TABLE):
         calendar = calendar.join(batch.read(CALENDAR_TABLE), "date_key", "left_anti")

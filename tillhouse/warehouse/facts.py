@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.feeds import Rule
+from tillhouse.model.feeds import Feed, Rule
 from tillhouse.model.schema import UNKNOWN_KEY, Dimension, Fact
 from tillhouse.model.staging import fault_list
-from tillhouse.operators.lookup import lookup, without_stored
+from tillhouse.operators.lookup import KeyScan, lookup, without_stored
+from tillhouse.session import for_each
 from tillhouse.sources.tables import ROW_ID
 from tillhouse.warehouse.dimensions import current_members
 from tillhouse.warehouse.logs import lookup_issues
@@ -20,59 +21,86 @@ from tillhouse.warehouse.store import Batch, Warehouse
 FAILED_LOOKUPS = "failed_lookups"
 ORDER_NOT_FOUND = "online_order_id not found in loaded online order fact"
 
-KeyScan = Callable[[str], DataFrame]
+
+def load_facts(
+    batch: Batch,
+    facts: Sequence[Fact],
+    transformed: Callable[[Feed], DataFrame],
+    key_scan: Callable[[Feed], KeyScan | None] = lambda feed: None,
+) -> list[DataFrame]:
+    """``load_fact`` for several facts at once, a fact with a parent after that parent."""
+
+    def load_family(head: Fact) -> list[DataFrame]:
+        family = [head, *(fact for fact in facts if fact.parent is head)]
+        return [load_fact(batch, fact, transformed(fact.feed), key_scan(fact.feed)) for fact in family]
+
+    heads = [fact for fact in facts if fact.parent not in facts]
+    return [warnings for family in for_each(batch.spark, heads, load_family) for warnings in family]
 
 
 def load_fact(batch: Batch, fact: Fact, transformed: DataFrame, key_scan: KeyScan | None = None) -> DataFrame:
     """Append the transformed rows whose ids are not stored yet, and return the lookup warnings to log.
 
-    ``key_scan`` is passed on to ``lookup``.
+    ``key_scan`` is passed on to ``lookup``; without it, ``transformed`` should be cheap to read again.
     """
-    key_scan = key_scan or (lambda _: transformed)
+    key_scan = key_scan or (lambda column: transformed)
     new = without_stored(transformed, batch.read(fact.table), fact.id_column) if batch.has(fact.table) else transformed
     if fact.parent:
-        _append(batch, fact, _link_parent(batch, fact, new, key_scan))
-        orphans = without_stored(transformed, batch.read(fact.table), fact.id_column)
-        return lookup_issues(orphans, fact.feed, F.lit(ORDER_NOT_FOUND))
+        _append(batch, fact, link_parent(new, fact, batch.read(fact.parent.table), key_scan))
+        return orphan_warnings(without_stored(transformed, batch.read(fact.table), fact.id_column), fact)
+
+    _append(batch, fact, link_members(new, member_keys(batch, fact), key_scan))
+    return member_warnings(batch.written(fact.table), fact)
 
-    _append(batch, fact, link_members(batch, fact, new, key_scan))
-    warned = batch.written(fact.table).where(F.isnotnull(FAILED_LOOKUPS))
-    return lookup_issues(warned, fact.feed, F.col(FAILED_LOOKUPS))
 
+def member_keys(warehouse: Warehouse, fact: Fact) -> dict[Dimension, DataFrame]:
+    """The id and key of each current member that a fact can link to, in those dimensions that are stored."""
+    return {
+        dimension: current_members(warehouse, dimension).selectExpr(dimension.id_column, dimension.key)
+        for dimension in fact.dimensions if warehouse.has(dimension.table)
+    }
 
-def link_members(warehouse: Warehouse, fact: Fact, rows: DataFrame, key_scan: KeyScan) -> DataFrame:
-    """Add the key of the current member of each dimension, or key 0 where there is none.
+
+def link_members(rows: DataFrame, members: Mapping[Dimension, DataFrame], key_scan: KeyScan) -> DataFrame:
+    """Add the key of each row's members, 0 where there is none, and list those failures in ``FAILED_LOOKUPS``.
 
     The business id stays beside the key and names the same member, so reports by id need no join.
-    Where the warehouse does not hold a dimension, its id is left as a plain code.
     """
-    dimensions = [dimension for dimension in fact.dimensions if warehouse.has(dimension.table)]
     own_columns, links = rows.columns, {}
-    for dimension in dimensions:
+    for dimension, keys in members.items():
         key, id_column = dimension.key, dimension.id_column
-        members = current_members(warehouse, dimension).selectExpr(id_column, key)
-        rows = lookup(rows, members, id_column, ROW_ID, key_scan=key_scan)
+        rows = lookup(rows, keys, id_column, ROW_ID, key_scan=key_scan)
         links[key] = F.expr(f"coalesce({key}, {UNKNOWN_KEY})")
         links[id_column] = F.expr(f"if({key} IS NULL, '{dimension.unknown_id}', {id_column})")
-    links[FAILED_LOOKUPS] = F.nullif(fault_list(map(_must_be_found, dimensions)), F.lit(""))
+    links[FAILED_LOOKUPS] = F.nullif(fault_list(map(_must_be_found, members)), F.lit(""))
     return rows.withColumns(links).selectExpr(*dict.fromkeys([*own_columns, *links]))
 
 
-def _must_be_found(dimension: Dimension) -> Rule:
-    missed = f"{dimension.key} IS NULL"
-    if not dimension.reference_required:
-        missed += f" AND {dimension.id_column} IS NOT NULL"
-    return Rule(f"{dimension.id_column} not found", missed, (dimension.id_column,))
+def link_parent(
+    rows: DataFrame, fact: Fact, parent_rows: DataFrame, key_scan: KeyScan, how: str = "inner"
+) -> DataFrame:
+    """Add what each row takes over from its parent row. Rows without one are dropped, unless ``how`` is left."""
+    parents = parent_rows.selectExpr(*fact.inherited_columns(parent_rows.columns))
+    linked = lookup(rows, parents, fact.parent.id_column, ROW_ID, how, key_scan)
+    return linked.selectExpr(*dict.fromkeys([*rows.columns, *parents.columns]))
 
 
-def _link_parent(warehouse: Warehouse, fact: Fact, rows: DataFrame, key_scan: KeyScan) -> DataFrame:
-    stored = warehouse.read(fact.parent.table)
-    parents = stored.selectExpr(*fact.inherited_columns(stored.columns))
-    linked = lookup(rows, parents, fact.parent.id_column, ROW_ID, "inner", key_scan)
-    return linked.selectExpr(*dict.fromkeys([*rows.columns, *parents.columns]))
+def member_warnings(linked: DataFrame, fact: Fact) -> DataFrame:
+    """An entry for the issue log for each linked row with a failed lookup."""
+    return lookup_issues(linked.where(F.isnotnull(FAILED_LOOKUPS)), fact.feed, F.col(FAILED_LOOKUPS))
+
+
+def orphan_warnings(orphans: DataFrame, fact: Fact) -> DataFrame:
+    """An entry for the issue log for each row whose parent row is not loaded."""
+    return lookup_issues(orphans, fact.feed, F.lit(ORDER_NOT_FOUND))
+
+
+def _must_be_found(dimension: Dimension) -> Rule:
+    names_a_member = "IS DISTINCT FROM" if dimension.reference_required else "!="
+    missed = f"{dimension.key} IS NULL AND {dimension.id_column} {names_a_member} '{dimension.unknown_id}'"
+    return Rule(f"{dimension.id_column} not found", missed, (dimension.id_column,))
 
 
 def _append(batch: Batch, fact: Fact, linked: DataFrame) -> None:
     # In date order, Parquet's page statistics let a report on a period skip most of each file.
-    by_date = linked.sortWithinPartitions(fact.date_column)
-    batch.append_with_identity(fact.table, batch.stamped(by_date), fact.key)
+    batch.append_with_identity(fact.table, batch.stamped(linked.sortWithinPartitions(fact.date_column)), fact.key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import ROW_ID
 from tillhouse.warehouse.dimensions import current_members
+from tillhouse.warehouse.facts import link_members, link_parent, member_warnings, orphan_warnings
 from tillhouse.warehouse.store import Warehouse
 
 
@@ -97,7 +99,7 @@ class Star(ABC):
         return filtering + shuffling + widening
 
     def _attach(self, rows: DataFrame, fact: Fact, dimension: Dimension, on: str, members: DataFrame) -> DataFrame:
-        joined = lookup(rows, members, on, ROW_ID, key_scan=lambda column: self._key_scan(fact, column))
+        joined = lookup(rows, members, on, ROW_ID, key_scan=partial(self._key_scan, fact))
         values = {
             name: F.expr(f"if(_found, member_{name}, {_sql_literal(dimension.unknown_values[column])})")
             for name, column in dimension.report_columns.items() if f"member_{name}" in members.columns
@@ -146,11 +148,21 @@ class SourceStar(Star):
         return self.source.offers(dimension.feed.raw)
 
     def facts(self, fact: Fact) -> DataFrame:
-        rows, parent = self.transformed(fact.feed), fact.parent
-        if parent is None:
-            return rows
-        parents = self.facts(parent).selectExpr(*fact.inherited_columns(self.facts(parent).columns))
-        return lookup(rows, parents, parent.id_column, ROW_ID, "inner", lambda column: self._key_scan(fact, column))
+        rows = self.transformed(fact.feed)
+        return link_parent(rows, fact, self.facts(fact.parent), partial(self._key_scan, fact)) if fact.parent else rows
+
+    def lookup_warnings(self, fact: Fact) -> DataFrame:
+        """The warnings that loading the fact would log."""
+        rows, key_scan = self.transformed(fact.feed), partial(self._key_scan, fact)
+        if fact.parent:
+            linked = link_parent(rows, fact, self.facts(fact.parent), key_scan, "left")
+            return orphan_warnings(linked.where(F.isnull(fact.parent.date_column)), fact)
+        # No keys have been given out, but any number shows that a member was found.
+        members = {
+            dimension: self.members(dimension).selectExpr(dimension.id_column, f"1 AS {dimension.key}")
+            for dimension in fact.dimensions if self.has(dimension)
+        }
+        return member_warnings(link_members(rows, members, key_scan), fact)
 
     def members(self, dimension: Dimension) -> DataFrame:
         return self.transformed(dimension.feed).where(f"{dimension.id_column} != '{dimension.unknown_id}'")

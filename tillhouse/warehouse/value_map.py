@@ -23,7 +23,7 @@ def stored_value_map(batch: Batch) -> DataFrame:
 
 
 def extend_value_map(spark: SparkSession, warehouse_dir: str, entries: DataFrame) -> None:
-    """Add ``entries`` (``VALUE_MAP_SCHEMA``) for later loads to use. A spelling that is mapped already stays as it is."""
+    """Add ``entries`` (``VALUE_MAP_SCHEMA``) for later loads to use. A spelling already mapped stays as it is."""
     spellings = entries.withColumn("raw_value", F.lower(clean_text("raw_value"))).dropna()
     distinct = spellings.groupBy(*_ENTRY_KEY).agg(F.min("standard_value").alias("standard_value"))
     with Batch(spark, warehouse_dir, INCREMENTAL) as batch:
