@@ -86,6 +86,11 @@ def test_a_load_extract_by_extract_its_history_and_a_repeat_of_the_last_extract(
     assert {repeat.rows_added(table) for table in load.star_tables(repeat)} == {0}
 
 
+def test_a_source_without_rows_gives_no_batches(spark, empty_source):
+    assert_as_defined(load.warehouse_incremental_load(spark, empty_source), empty_source, "warehouse_incremental_load")
+    assert_as_defined(load.batch_history(spark, empty_source).drop("batch_id"), empty_source, "batch_counts")
+
+
 def test_the_recovery_drill_ends_like_an_unbroken_run(spark, odd_source):
     assert_as_defined(recovery.warehouse_restart(spark, odd_source), odd_source, "warehouse_restart")
 

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import AS_IF_LARGE, assert_as_defined, assert_same_rows, defined_rows, rows_of, settings
 from tillhouse.analytics import cubes, customers, dashboard, fulfilment, measures, sales, supply
-from tillhouse.quality import checks
+from tillhouse.quality import checks, constraints
 
 ORDERED_REPORTS = [
     sales.monthly_sales_trend, sales.sales_by_channel, sales.online_vs_store, sales.channel_category_sales,
@@ -24,13 +24,13 @@ REPORTS = ORDERED_REPORTS + [
     measures.bi_stock_loss, measures.bi_adhoc_measures,
     dashboard.dashboard_filters, dashboard.dashboard_filter_options, dashboard.dashboard_overview_page,
     dashboard.dashboard_customer_page, dashboard.dashboard_fulfilment_page,
-    checks.unknown_key_report, checks.negative_measure_report, checks.constraint_checks,
+    checks.unknown_key_report, checks.negative_measure_report, constraints.constraint_checks,
 ]
 REPORTS_WITH_TOTALS = [
     sales.executive_kpis, sales.sales_fiscal_rollup, measures.bi_channel_category_matrix, supply.stock_roll_forward,
     dashboard.dashboard_filter_options, dashboard.dashboard_overview_page, dashboard.dashboard_customer_page,
     dashboard.dashboard_fulfilment_page, checks.unknown_key_report, checks.negative_measure_report,
-    checks.constraint_checks,
+    constraints.constraint_checks,
 ]
 
 

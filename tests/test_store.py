@@ -1,6 +1,7 @@
 import pytest
 
 from tests.support import rows_of
+from tillhouse.plans.maintenance import compact_warehouse
 from tillhouse.sources.folders import Folder, current_edition, new_edition
 from tillhouse.warehouse.store import INCREMENTAL, REBUILD, Batch, Warehouse, WarehouseError
 
@@ -65,6 +66,16 @@ def test_of_two_overlapping_loads_the_second_to_finish_fails(spark, location):
     assert stored(spark, location) == [0, 1, 2, 20]
 
 
+def test_compaction_merges_only_small_folders_and_changes_no_row(spark, location):
+    for numbers in (spark.range(3, 5), spark.range(5, 50), spark.range(50, 51)):
+        with Batch(spark, location, INCREMENTAL) as batch:
+            batch.append_with_identity("numbers", numbers, "key")
+    compacted = compact_warehouse(spark, location, small_below=10)
+    assert list(compacted.tables["numbers"].folders.values()) == [45, 6]
+    assert compacted.tables["numbers"].last_key == batch.last_key("numbers")
+    assert rows_of(Warehouse(spark, location).read("numbers")) == rows_of(batch.read("numbers"))
+
+
 def test_an_edition_counts_only_once_it_is_complete(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

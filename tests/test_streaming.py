@@ -131,5 +131,5 @@ def test_a_running_summary_stays_close_to_one_row_per_key(spark, warehouse_dir):
     for _ in range(8):
         with Batch(spark, warehouse_dir, INCREMENTAL) as batch:
             summary.upsert(batch, spark.range(10).selectExpr("id", "1 AS seen"))
-        assert batch.tables["counts"].row_count <= 30
+        assert batch.row_count("counts") <= 30
     assert rows_of(summary.read(batch)) == [(key, 8) for key in range(10)]

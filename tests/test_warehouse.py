@@ -6,7 +6,7 @@ from decimal import Decimal
 import pyarrow.parquet
 import pytest
 
-from tests.support import rows_of, write_source
+from tests.support import defined_rows, rows_of, write_source
 from tillhouse.analytics.cubes import cube_procurement, cube_sales
 from tillhouse.model.schema import CUSTOMER, ORDERS, SALES
 from tillhouse.operators.frames import literal_rows
@@ -15,7 +15,7 @@ from tillhouse.plans.export import EXPORT_CHECKS, export_tables, publish_views
 from tillhouse.plans.load import WarehouseLoad, load_new_extracts, load_warehouse, open_batch, star_tables
 from tillhouse.plans.partial import load_tables
 from tillhouse.plans.validation import SUMMARY_FILE, validate_warehouse
-from tillhouse.quality.checks import ConstraintError, constraint_checks
+from tillhouse.quality.constraints import ConstraintError, constraint_checks, key_checks
 from tillhouse.sources.folders import Folder, current_edition
 from tillhouse.sources.raw import RawSource, SourceError
 from tillhouse.warehouse.logs import ERROR_LOG, ISSUE_LOG
@@ -120,14 +120,36 @@ def test_added_spellings_are_stored_once_and_used_by_loads(spark, full_warehouse
     ]
 
 
-def test_a_loaded_table_that_breaks_a_constraint_fails_the_check(spark, tmp_path):
+def test_the_keys_of_a_sound_load_pass_every_check(spark, odd_source):
+    report = key_checks(spark, odd_source)
+    assert rows_of(report.groupBy("check_type", "violations").count()) == [
+        ("not_null", 0, 20), ("reference", 0, 28), ("unique", 0, 20),
+    ]
+    star_counts = [tuple(row.values()) for row in defined_rows(odd_source, "warehouse_rebuild")]
+    assert set(rows_of(report, "table_name", "table_rows")) == {row for row in star_counts if row[0][:4] != "trf_"}
+
+
+def test_a_loaded_table_that_breaks_a_constraint_fails_the_checks(spark, tmp_path):
     source_dir = write_source(tmp_path / "raw", raw_sales_transactions=[sale("t1")])
     warehouse_dir = load_warehouse(spark, source_dir, str(tmp_path / "warehouse")).root.path
     with Batch(spark, warehouse_dir, INCREMENTAL) as batch:
-        batch.append(SALES.table, batch.read(SALES.table).replace("UNKNOWN", "GONE", "store_id"))
-    with pytest.raises(ConstraintError) as failure:
-        constraint_checks(spark, warehouse_dir)
-    assert "transaction_id fails unique 1" in str(failure.value) and "store_id fails reference 1" in str(failure.value)
+        copies = batch.read(SALES.table).replace("UNKNOWN", "GONE", "store_id").replace(20250102, 1, "date_key")
+        batch.append(SALES.table, copies)
+        batch.append(CUSTOMER.table, batch.read(CUSTOMER.table).replace(0, 7, "customer_key"))
+
+    def failures(check):
+        with pytest.raises(ConstraintError) as failure:
+            check(spark, warehouse_dir)
+        return sorted(text.removesuffix(" 1 times") for text in str(failure.value).split("; "))
+
+    assert failures(constraint_checks) == [
+        "raw_sales_transactions.store_id fails reference", "raw_sales_transactions.transaction_id fails unique",
+    ]
+    assert failures(key_checks) == [
+        "dim_customer.customer_id fails unique",
+        "fact_sales.date_key fails reference",
+        "fact_sales.sales_key fails unique",
+    ]
 
 
 def test_a_load_that_fails_after_all_its_tables_is_made_good_by_the_next(spark, tmp_path, monkeypatch):

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import cubes, customers, dashboard, fulfilment, measures, sales, sketches, supply
 from tillhouse.learning import demand, late_delivery, recommendations, segments
-from tillhouse.plans import end_to_end, export, load, validation
-from tillhouse.quality import checks, identity, losses, profile
+from tillhouse.plans import end_to_end, export, load, maintenance, validation
+from tillhouse.quality import checks, constraints, identity, losses, profile
 from tillhouse.session import session_builder
 from tillhouse.sources.csv_files import fill_report, land_csv, read_csv
 from tillhouse.sources.folders import Folder
@@ -37,7 +37,7 @@ REPORTS = {report.__name__: report for report in (
     segments.customer_value_clusters, late_delivery.late_delivery_model, demand.category_demand_forecast,
     recommendations.product_recommendations,
     checks.issue_summary, checks.unknown_key_report, checks.negative_measure_report, checks.history_status_report,
-    checks.constraint_checks, load.load_audit_log, load.batch_history,
+    constraints.constraint_checks, constraints.key_checks, load.load_audit_log, load.batch_history,
     profile.raw_value_profile, profile.parse_dates, profile.standardise_values, profile.approx_hot_keys,
     identity.customer_identity_groups, losses.unresolved_references, losses.discarded_updates,
 )}
@@ -80,7 +80,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     batch = load.load_warehouse(
         spark, args.source_dir, args.warehouse_dir, args.incremental, args.extract_date, args.run_date
     )
-    return batch.row_counts(load.star_tables(batch))
+    return batch.recount(load.star_tables(batch))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -89,6 +89,12 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, args.warehouse_dir).batches().orderBy("batch_number")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small folders that frequent loads leave in each table."""
+    warehouse = maintenance.compact_warehouse(spark, args.warehouse_dir)
+    return warehouse.recount(warehouse.tables)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the validation reports of a warehouse."""
     return validation.validate_warehouse(spark, args.warehouse_dir, args.report_dir).summary
@@ -163,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     one_batch.add_argument("--run-date", **day, help="the day on which new versions start")
     whole_run.add_argument("--skip-export", action="store_true")
     command(_catch_up, "source_dir", "warehouse_dir")
+    command(_compact, "warehouse_dir")
     command(_validate, "warehouse_dir", "report_dir")
     command(_export, "warehouse_dir", "export_dir")
     command(_extend_map, "warehouse_dir", "csv_file")

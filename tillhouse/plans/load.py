@@ -6,7 +6,7 @@ import datetime
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_as_key
@@ -14,13 +14,13 @@ from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.model.schema import CALENDAR_TABLE, CUSTOMER, DIMENSIONS, FACTS, PRODUCT, STORE, Dimension, Fact
 from tillhouse.model.staging import accepted, stage
 from tillhouse.model.transform import transform
-from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.session import at_once, for_each
 from tillhouse.sources.folders import scratch_folder
 from tillhouse.sources.raw import RawSource
 from tillhouse.warehouse.dimensions import load_calendar, load_dimension
 from tillhouse.warehouse.facts import load_facts
-from tillhouse.warehouse.logs import AUDIT_LOG, ISSUE_LOG, AuditEntry, log_audit, log_issues, staging_issues
+from tillhouse.warehouse.logs import ISSUE_LOG, AuditEntry, audit_entries, log_audit, log_issues, staging_issues
 from tillhouse.warehouse.store import INCREMENTAL, REBUILD, Batch, Warehouse
 from tillhouse.warehouse.value_map import VALUE_MAP, stored_value_map
 
@@ -81,11 +81,11 @@ class WarehouseLoad:
 
         def entry(target: Dimension | Fact) -> AuditEntry:
             source = target.feed.transform_table
-            counts = batch.rows_written[source], batch.rows_added(target.table), issues_by_table.get(source, 0)
+            counts = batch.row_count(source), batch.rows_added(target.table), issues_by_table.get(source, 0)
             return AuditEntry(f"load_{target.table}", source, target.table, *counts)
 
-        staged = sum(batch.rows_written[feed.staging_table] for feed in self.feeds)
-        valid = sum(batch.rows_written[feed.transform_table] for feed in self.feeds)
+        staged = sum(batch.row_count(feed.staging_table) for feed in self.feeds)
+        valid = sum(batch.row_count(feed.transform_table) for feed in self.feeds)
         others = [entry(dimension) for dimension in self.dimensions.values() if dimension not in MAIN_DIMENSIONS]
         supporting = sum(other.rows_extracted for other in others), sum(other.rows_loaded for other in others), 0
         return [
@@ -170,18 +170,24 @@ def transform_tables(warehouse: Warehouse) -> list[str]:
 def warehouse_rebuild(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the warehouse from all raw rows in one batch, and count its transform, dimension and fact rows."""
     warehouse = load_warehouse(spark, source_dir, warehouse_dir or scratch_folder(spark, "warehouse").path)
-    return warehouse.row_counts(transform_tables(warehouse) + star_tables(warehouse))
+    return warehouse.recount(transform_tables(warehouse) + star_tables(warehouse))
 
 
 def warehouse_incremental_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the warehouse extract by extract, and show how each batch grew each dimension and fact."""
-    warehouse_dir = warehouse_dir or scratch_folder(spark, "warehouse").path
-    growth = [
-        (batch.run_date, table, batch.rows_added(table), batch.tables[table].row_count)
-        for batch in load_extracts(checked_extracts(spark, source_dir), warehouse_dir)
-        for table in star_tables(batch)
-    ]
-    return literal_rows(spark, growth, "extract_date date, table_name string, rows_added bigint, rows_total bigint")
+    """Build the warehouse extract by extract, and count the rows that each batch added to each dimension and fact."""
+    warehouse = _built_by_extract(spark, source_dir, warehouse_dir)
+    if not warehouse.exists:
+        return literal_rows(spark, [], "extract_date date, table_name string, rows_added bigint, rows_total bigint")
+    tables = star_tables(warehouse)
+    stamps = union_all(
+        warehouse.read(table).selectExpr("load_batch_id AS batch_id", f"'{table}' AS table_name") for table in tables
+    )
+    steps = warehouse.batches().withColumn("table_name", F.explode(F.lit(tables)))
+    growth = steps.join(stamps.groupBy(stamps.columns).count(), stamps.columns, "left").selectExpr(
+        "run_date AS extract_date", "table_name", "zeroifnull(count) AS rows_added"
+    )
+    so_far = Window.partitionBy("table_name").orderBy("extract_date")
+    return growth.withColumn("rows_total", F.sum("rows_added").over(so_far))
 
 
 def load_audit_log(spark: SparkSession, location: str) -> DataFrame:
@@ -189,8 +195,8 @@ def load_audit_log(spark: SparkSession, location: str) -> DataFrame:
 
     A fact's rejected rows are its lookup warnings. Except for deliveries, those rows are loaded all the same.
     """
-    warehouse = warehouse_at(spark, location)
-    entries = warehouse.read(AUDIT_LOG).where(F.col("batch_id") == warehouse.tables[AUDIT_LOG].folders[-1])
+    log = audit_entries(warehouse_at(spark, location))
+    entries = log.where(F.col("batch_id") == log.select(F.max("batch_id")).scalar())
     return entries.select("process_name", "rows_extracted", "rows_loaded", "rows_rejected", "status")
 
 
@@ -201,14 +207,18 @@ def batch_history(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, location)
     if not warehouse.exists:
-        warehouse_dir = scratch_folder(spark, "warehouse").path
-        load_extracts(checked_extracts(spark, location), warehouse_dir)
-        warehouse = Warehouse(spark, warehouse_dir)
+        warehouse = _built_by_extract(spark, location)
     batches = warehouse.batches()
-    staging = warehouse.read(AUDIT_LOG).where(F.col("process_name") == TRANSFORM_PROCESS)
+    staging = audit_entries(warehouse).where(F.col("process_name") == TRANSFORM_PROCESS)
     counts = staging.selectExpr("batch_id", "rows_extracted", "rows_loaded AS rows_valid", "rows_rejected")
     is_latest = F.col("batch_number") == batches.select(F.max("batch_number")).scalar()
     return batches.join(counts, "batch_id", "left").orderBy(F.desc("batch_number")).select(
         F.col("run_date").alias("extract_date"), "batch_id", "run_mode", "status",
         is_latest.cast("int").alias("is_latest"), "rows_extracted", "rows_valid", "rows_rejected",
     )
+
+
+def _built_by_extract(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Warehouse:
+    warehouse_dir = warehouse_dir or scratch_folder(spark, "warehouse").path
+    load_extracts(checked_extracts(spark, source_dir), warehouse_dir)
+    return Warehouse(spark, warehouse_dir)

@@ -38,12 +38,12 @@ class RunningSummary:
         rows = rows.selectExpr(*self.keys, *self.merges)
         merged_size = f"{self.table}_merged_rows"
         if batch.has(self.table):
-            if batch.tables[self.table].row_count <= 2 * batch.bookmarks[merged_size]:
+            if batch.row_count(self.table) <= 2 * batch.bookmarks[merged_size]:
                 batch.append(self.table, self._merged(rows))
                 return
             rows = rows.unionByName(batch.read(self.table))
         batch.replace(self.table, self._merged(rows))
-        batch.bookmarks[merged_size] = batch.tables[self.table].row_count
+        batch.bookmarks[merged_size] = batch.row_count(self.table)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         return self._merged(warehouse.read(self.table))

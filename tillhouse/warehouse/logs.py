@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.feeds import Feed
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.sources.tables import ROW_ID
-from tillhouse.warehouse.store import SUCCESS, Batch
+from tillhouse.warehouse.store import SUCCESS, Batch, Warehouse
 
 ISSUE_LOG, ERROR_LOG, AUDIT_LOG = "data_quality_issue", "etl_error_log", "etl_audit_log"
 STAGING_LAYER, LOOKUP_LAYER = "staging", "lookup"
@@ -77,3 +77,10 @@ def log_audit(batch: Batch, entries: Sequence[AuditEntry]) -> None:
     """Append the row counts of a batch's processes to the audit log."""
     rows = literal_rows(batch.spark, entries, _AUDIT_SCHEMA).coalesce(1).withColumn("status", F.lit(SUCCESS))
     batch.append_with_identity(AUDIT_LOG, batch.stamped(rows, "batch_id", "created_at"), "audit_id")
+
+
+def audit_entries(warehouse: Warehouse) -> DataFrame:
+    """The audit log, which has no rows until the first full load."""
+    if warehouse.has(AUDIT_LOG):
+        return warehouse.read(AUDIT_LOG)
+    return literal_rows(warehouse.spark, [], f"{_AUDIT_SCHEMA}, status string, batch_id string")

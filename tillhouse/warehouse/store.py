@@ -36,11 +36,10 @@ class WarehouseError(Exception):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are, and the highest surrogate key it has given out."""
+    """A table's folders with the number of rows in each, and the highest surrogate key it has given out."""
 
-    folders: list[str]
+    folders: dict[str, int]
     schema: str
-    row_count: int
     last_key: int
 
 
@@ -76,18 +75,24 @@ class Warehouse:
         self.require([table])
         return self._read_folders(table, self.tables[table].folders)
 
-    def row_counts(self, tables: Iterable[str]) -> DataFrame:
+    def row_count(self, table: str) -> int:
+        """The table's rows as counted when they were written. Runs no job."""
+        return sum(self.tables[table].folders.values())
+
+    def recount(self, tables: Iterable[str]) -> DataFrame:
         """``table_name`` and ``row_count``, counted on the stored files."""
         return count_rows({table: self.read(table) for table in tables})
 
     def batches(self) -> DataFrame:
         """One row for each batch started since the warehouse was last rebuilt, with its latest status."""
+        if not self._records.exists():
+            return literal_rows(self.spark, [], _BATCH_SCHEMA)
         records = self.spark.read.schema(_BATCH_SCHEMA).json(self._records.path)
         latest = F.max_by(F.struct(*records.columns), F.col("status") != RUNNING).alias("batch")
         since_rebuild = records.where(F.col("batch_number") >= self.first_batch_number)
         return since_rebuild.groupBy("batch_number").agg(latest).select("batch.*")
 
-    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
+    def _read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
         paths = [(self.root / table / folder).path for folder in folders]
         return self.spark.read.schema(self.tables[table].schema).parquet(*paths)
 
@@ -116,8 +121,7 @@ class Batch(Warehouse):
         self.source = source
         self.started_at = _now()
         self.run_date = run_date or self.started_at.date()
-        self.rows_written: dict[str, int] = {}
-        self._rows_before = {name: table.row_count for name, table in self.tables.items()}
+        self._rows_before = {name: self.row_count(name) for name in self.tables}
         if run_mode == REBUILD:
             self.tables = {name: self.tables[name] for name in keep if self.has(name)}
             self.first_batch_number, self.bookmarks, self._rows_before = self.number, {}, {}
@@ -138,11 +142,11 @@ class Batch(Warehouse):
 
     def append(self, table: str, rows: DataFrame, key: str | None = None) -> None:
         """Add ``rows`` to the table, creating it if need be."""
-        earlier, added = self.tables.get(table), self._write(table, rows, key)
-        if earlier:
-            folders = earlier.folders + (added.folders if added.row_count else [])
-            added = StoredTable(folders, added.schema, earlier.row_count + added.row_count, added.last_key)
-        self.tables[table] = added
+        added = self._write(table, rows, key)
+        if not self.has(table):
+            self.tables[table] = added
+        elif added.folders[self.id]:
+            self.tables[table] = StoredTable(self.tables[table].folders | added.folders, added.schema, added.last_key)
 
     def append_with_identity(self, table: str, rows: DataFrame, key: str) -> None:
         """Append ``rows`` under new values of ``key``: unique and above all earlier ones, but with gaps.
@@ -153,12 +157,21 @@ class Batch(Warehouse):
         identity = (F.monotonically_increasing_id() + (self.last_key(table) + 1)).alias(key)
         self.append(table, rows.select(identity, "*"), key)
 
+    def compact(self, table: str, small_below: int) -> None:
+        """Rewrite as one the table's folders that hold fewer than ``small_below`` rows each."""
+        stored = self.tables[table]
+        large = {folder: rows for folder, rows in stored.folders.items() if rows >= small_below}
+        small = [folder for folder in stored.folders if folder not in large]
+        if len(small) > 1:
+            merged = self._write(table, self._read_folders(table, small), None)
+            self.tables[table] = StoredTable(large | merged.folders, stored.schema, stored.last_key)
+
     def written(self, table: str) -> DataFrame:
         """The rows that this batch wrote to the table."""
         return self._read_folders(table, [self.id])
 
     def rows_added(self, table: str) -> int:
-        return self.tables[table].row_count - self._rows_before.get(table, 0)
+        return self.row_count(table) - self._rows_before.get(table, 0)
 
     def last_key(self, table: str) -> int:
         return self.tables[table].last_key if self.has(table) else 0
@@ -173,9 +186,8 @@ class Batch(Warehouse):
         counted = rows.observe(observation, F.expr("count(*) AS row_count"), F.expr(f"max({key or 0}) AS last_key"))
         counted.write.parquet((self.root / table / self.id).path)
         seen = observation.get
-        self.rows_written[table] = seen["row_count"]
         schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-        return StoredTable([self.id], schema, seen["row_count"], max(self.last_key(table), seen["last_key"] or 0))
+        return StoredTable({self.id: seen["row_count"]}, schema, max(self.last_key(table), seen["last_key"] or 0))
 
     def _publish(self) -> None:
         state = {
