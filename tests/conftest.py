@@ -13,7 +13,7 @@ from tillhouse.session import session_builder
 def spark(tmp_path_factory):
     session = (
         session_builder("tillhouse-tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")

@@ -65,9 +65,10 @@ def test_no_dimension_is_broadcast_beyond_the_size_limit(spark, plan, source_dir
     }
 
 
-def test_a_period_reaches_the_files_of_a_stored_fact(spark, plan, sample_warehouse):
-    text = plan(OPENING_SELECTION.rows(open_star(spark, sample_warehouse), SALES, "net_sales"))
-    assert "GreaterThanOrEqual(transaction_date,2025-01-01)" in text
+def test_a_period_or_a_year_reaches_the_files_of_a_stored_fact(spark, plan, sample_warehouse):
+    star = open_star(spark, sample_warehouse)
+    for sales in (OPENING_SELECTION.rows(star, SALES, "net_sales"), star.select(SALES, "month", only={"year": [2025]})):
+        assert "GreaterThanOrEqual(transaction_date,2025-01-01)" in plan(sales)
 
 
 def test_a_report_on_stored_deliveries_does_not_read_the_orders(spark, plan, sample_warehouse):

@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 
 from tests.support import rows_of
 from tillhouse.plans.maintenance import compact_warehouse
@@ -40,6 +41,21 @@ def test_identity_keys_are_unique_and_rise_from_batch_to_batch(spark, location):
     assert set(numbers[:3]) == {0, 1, 2}
 
 
+def test_tasks_that_die_halfway_leave_neither_rows_nor_counts_behind(spark, location):
+    def dies_once(batches):
+        for number, rows in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+            yield rows
+
+    with Batch(spark, location, INCREMENTAL) as batch:
+        numbers = spark.range(3, 100_000, numPartitions=3).mapInArrow(dies_once, "id bigint")
+        batch.append_with_identity("numbers", numbers, "key")
+    totals = batch.read("numbers").selectExpr("count(*)", "count(DISTINCT id)", "count(DISTINCT key)", "max(key)")
+    assert totals.first() == (100_000, 100_000, 100_000, batch.last_key("numbers"))
+    assert batch.row_count("numbers") == 100_000
+
+
 @pytest.mark.parametrize("run_mode", [INCREMENTAL, REBUILD])
 def test_a_failed_batch_is_on_record_and_changes_nothing(spark, location, run_mode):
     with pytest.raises(ZeroDivisionError), Batch(spark, location, run_mode) as batch:

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pyarrow.parquet
 import pytest
 
-from tests.support import defined_rows, rows_of, write_source
+from tests.support import defined_rows, rows_of, settings, write_source
 from tillhouse.analytics.cubes import cube_procurement, cube_sales
 from tillhouse.model.schema import CUSTOMER, ORDERS, SALES
 from tillhouse.operators.frames import literal_rows
@@ -64,6 +64,23 @@ def test_a_second_change_on_one_day_corrects_the_version_and_an_old_extract_is_i
     assert merge_customers(4, city="Cork") == [(1, "Bath", 5, None, 1)]
 
 
+def test_a_small_batch_changes_only_its_own_members_of_a_large_dimension(spark, tmp_path):
+    def merge(run_date, numbers, city):
+        rows = [dict(customer_id=f"c{number}", birth_year="1990", city=city) for number in numbers]
+        source = RawSource(spark, write_source(tmp_path / "raw", raw_customers=rows))
+        with open_batch(source, str(tmp_path / "warehouse"), True, run_date) as batch:
+            load_tables(batch, source, [CUSTOMER], [])
+        return batch.read(CUSTOMER.table)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        merge(datetime.date(2025, 1, 1), range(5000), "Ayr")
+        versions = merge(JULY, [7, 5000], "Bath")
+    assert rows_of(versions.groupBy("city", "is_current").count()) == [
+        ("Ayr", 0, 1), ("Ayr", 1, 4999), ("Bath", 1, 2), ("Unknown", 1, 1),
+    ]
+    assert rows_of(versions, "customer_key") == [(key,) for key in range(5003)]
+
+
 @pytest.fixture(scope="module")
 def full_warehouse(spark, tmp_path_factory):
     """A warehouse with both optional dimensions, and a value map extended before the rebuild."""
@@ -106,6 +123,10 @@ def test_payment_methods_and_distribution_centers_are_dimensions_where_the_sourc
     assert "payment_method_id not found;" in issues["T2"] and "payment_method_id" not in issues["T1"]
 
 
+def test_a_rebuild_from_the_whole_source_leaves_no_extract_to_catch_up_on(spark, full_warehouse):
+    assert load_new_extracts(spark, full_warehouse.source, full_warehouse.root.path) == []
+
+
 def test_the_error_log_mirrors_the_issue_log(full_warehouse):
     issues = rows_of(full_warehouse.read(ISSUE_LOG), "batch_id", "source_id", "issue_code", "issue_message")
     assert rows_of(full_warehouse.read(ERROR_LOG), "batch_id", "source_id", "error_type", "error_description") == issues

@@ -18,6 +18,7 @@ from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.session import at_once, for_each
 from tillhouse.sources.folders import scratch_folder
 from tillhouse.sources.raw import RawSource
+from tillhouse.sources.tables import EXTRACT_DATE
 from tillhouse.warehouse.dimensions import load_calendar, load_dimension
 from tillhouse.warehouse.facts import load_facts
 from tillhouse.warehouse.logs import ISSUE_LOG, AuditEntry, audit_entries, log_audit, log_issues, staging_issues
@@ -136,13 +137,20 @@ def load_extracts(extracts: Iterable[RawSource], warehouse_dir: str, incremental
 
 
 def load_new_extracts(spark: SparkSession, source_dir: str, warehouse_dir: str) -> list[Batch]:
-    """Load, in order, the extracts later than the last one loaded on its own. After a failure, just call it again."""
+    """Load, in order, the extracts later than any that the warehouse has had. After a failure, just call it again."""
     warehouse = Warehouse(spark, warehouse_dir)
-    last_loaded = warehouse.bookmarks.get(LAST_EXTRACT, 0)
+    last_loaded = _last_extract_loaded(warehouse)
     due = [part for part in checked_extracts(spark, source_dir) if day_as_key(part.extract_date) > last_loaded]
     return load_extracts(due, warehouse_dir, incremental=warehouse.exists)
 
 
+def _last_extract_loaded(warehouse: Warehouse) -> int:
+    # A load of the whole source leaves no bookmark, but its transform tables show which extracts it took.
+    taken = [warehouse.read(table).select(EXTRACT_DATE) for table in filter(warehouse.has, transform_tables(warehouse))]
+    latest = union_all(taken).agg(F.max(EXTRACT_DATE)).first()[0] if taken else None
+    return max(warehouse.bookmarks.get(LAST_EXTRACT, 0), day_as_key(latest) if latest else 0)
+
+
 def checked_extracts(spark: SparkSession, source_dir: str) -> list[RawSource]:
     """All extracts of a source that has every table and column, earliest first."""
     source = RawSource(spark, source_dir)

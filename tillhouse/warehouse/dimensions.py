@@ -14,6 +14,7 @@ from tillhouse.model.schema import CALENDAR_TABLE, UNKNOWN_KEY, Dimension
 from tillhouse.model.transform import UNKNOWN
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.numbering import BUCKET, bucketed, fill_keys
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.operators.versions import END, IS_CURRENT, START, collapse_versions
 from tillhouse.session import for_each
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
@@ -52,14 +53,22 @@ def load_dimension(batch: Batch, dimension: Dimension, transformed: DataFrame) -
 
 def _merge_history(batch: Batch, dimension: Dimension, arrivals: DataFrame) -> None:
     if batch.has(dimension.table):
-        current = current_members(batch, dimension).drop(END, IS_CURRENT)
-        closed = [batch.read(dimension.table).where(f"{IS_CURRENT} = 0")]
+        affected, unaffected = _split_history(batch, dimension, arrivals.select(dimension.id_column))
     else:
-        current, closed = _unknown_member(batch, dimension, arrivals), []
-    timeline = bucketed(current.unionByName(arrivals), dimension.id_column)
+        affected, unaffected = _unknown_member(batch, dimension, arrivals), []
+    timeline = bucketed(arrivals.unionByName(affected.drop(END, IS_CURRENT)), dimension.id_column)
     versions = collapse_versions(timeline, [BUCKET, dimension.id_column], dimension.key, dimension.tracked)
     keyed = fill_keys(versions, dimension.key, dimension.id_column, batch.last_key(dimension.table), [START])
-    batch.replace(dimension.table, union_all([keyed, *closed]), dimension.key)
+    batch.replace(dimension.table, union_all([keyed, *unaffected]), dimension.key)
+
+
+def _split_history(batch: Batch, dimension: Dimension, arriving_ids: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The stored versions that a batch may close, and those that are copied without entering a shuffle."""
+    current, closed = current_members(batch, dimension), batch.read(dimension.table).where(f"{IS_CURRENT} = 0")
+    if fits_broadcast(current) or not fits_broadcast(arriving_ids):
+        return current, [closed]
+    named, others = (current.join(F.broadcast(arriving_ids), dimension.id_column, how) for how in ("semi", "anti"))
+    return named, [others, closed]
 
 
 def _insert_new_members(batch: Batch, dimension: Dimension, arrivals: DataFrame) -> None:

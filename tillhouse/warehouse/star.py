@@ -74,6 +74,10 @@ class Star(ABC):
         rows = self.facts(fact)
         if period:
             rows = rows.where(F.col(day).between(*sorted(period)))
+        if "year" in only:
+            # Unlike the year of a date, a range of dates can be checked against the files' statistics.
+            years = sorted(map(int, only["year"]))
+            rows = rows.where(f"{day} >= make_date({years[0]}, 1, 1) AND {day} <= make_date({years[-1]}, 12, 31)")
         for dimension, link, members in self._joins(fact, wanted, only):
             rows = self._attach(rows, fact, dimension, link, members)
         rows = rows.withColumns(calendar_columns(day, [name for name in wanted if name in CALENDAR_ATTRIBUTES]))
