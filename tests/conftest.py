@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_rows import odd_rows
-from tests.support import write_source
+from tests.support import AS_IF_LARGE, write_source
 from tillhouse.plans.load import load_warehouse
 from tillhouse.session import session_builder
 
@@ -26,6 +26,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session in which small tables take the paths of large ones."""
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -4,7 +4,7 @@ import itertools
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_as_defined, rows_of, settings
+from tests.support import assert_as_defined, rows_of
 from tillhouse.plans import dimensions, end_to_end, export, facts, issues, load, recovery, staging, validation
 from tillhouse.quality import checks, losses, profile
 
@@ -35,15 +35,13 @@ KEYED_JOBS = {
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job(spark, odd_source, job):
-    with settings(spark, AS_IF_LARGE):
-        assert_as_defined(job(spark, odd_source), odd_source, job.__name__)
+def test_job(as_if_large, odd_source, job):
+    assert_as_defined(job(as_if_large, odd_source), odd_source, job.__name__)
 
 
 @pytest.mark.parametrize("name", KEYED_JOBS)
-def test_dimension_and_its_keys(spark, odd_source, name):
-    with settings(spark, AS_IF_LARGE):
-        members = KEYED_JOBS[name](spark, odd_source)
+def test_dimension_and_its_keys(as_if_large, odd_source, name):
+    members = KEYED_JOBS[name](as_if_large, odd_source)
     key, business_id = members.columns[:2]
     assert_as_defined(members.drop(key), odd_source, name)
 

@@ -14,12 +14,6 @@ from tillhouse.operators.numbering import bucketed, fill_keys
 from tillhouse.operators.sequences import floored_balance, with_position, with_previous
 
 
-@pytest.fixture
-def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
-        yield
-
-
 def test_the_first_row_of_each_key_wins_and_null_keys_are_equal(spark):
     rows = literal_rows(spark, [("a", 3), ("a", 1), (None, 5), (None, 2), ("b", 4)], "key string, n int")
     assert rows_of(first_rows(rows.repartition(3), ["key"], ["n"])) == [(None, 2), ("a", 1), ("b", 4)]
@@ -36,9 +30,9 @@ def test_top_rows_are_numbered_in_order(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_shuffled_lookup_is_exact_and_spreads_hot_and_null_keys(spark, as_if_large, how):
-    rows = spark.range(600_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key")
-    members = spark.range(4000).selectExpr("id AS key", "id * 2 AS value")
+def test_a_shuffled_lookup_is_exact_and_spreads_hot_and_null_keys(as_if_large, how):
+    rows = as_if_large.range(600_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key")
+    members = as_if_large.range(4000).selectExpr("id AS key", "id * 2 AS value")
     joined = lookup(rows, members, "key", "id", how)
 
     fingerprint = ("count(*)", "bit_xor(xxhash64(id, key, value))")
@@ -66,8 +60,8 @@ def test_new_keys_have_no_gaps_and_do_not_depend_on_the_number_of_tasks(spark):
     assert keys == keyed(17)
 
 
-def test_positions_run_through_all_slices(spark, as_if_large):
-    numbered = with_position(spark.range(500), [], [F.desc("id")], "position")
+def test_positions_run_through_all_slices(as_if_large):
+    numbered = with_position(as_if_large.range(500), [], [F.desc("id")], "position")
     assert rows_of(numbered, "position", "id") == [(position, 500 - position) for position in range(1, 501)]
 
 
@@ -87,25 +81,25 @@ def as_frame(spark, ledger):
     return literal_rows(spark, random.Random(3).sample(ledger, len(ledger)), schema)
 
 
-def test_positions_start_anew_in_each_group(spark, as_if_large, ledger):
-    numbered = with_position(as_frame(spark, ledger), ["grp"], ["turn"], "position")
+def test_positions_start_anew_in_each_group(as_if_large, ledger):
+    numbered = with_position(as_frame(as_if_large, ledger), ["grp"], ["turn"], "position")
     assert rows_of(numbered, "grp", "turn", "position") == [(group, turn, turn + 1) for group, turn, *_ in ledger]
 
 
-def test_each_row_meets_its_predecessor_across_slices(spark, as_if_large, ledger):
-    paired = with_previous(as_frame(spark, ledger), ["grp"], ["turn"], ["change"], "previous")
+def test_each_row_meets_its_predecessor_across_slices(as_if_large, ledger):
+    paired = with_previous(as_frame(as_if_large, ledger), ["grp"], ["turn"], ["change"], "previous")
     expected = [
         (row[0], row[1], before[3] if row[1] else None) for before, row in itertools.pairwise([ledger[-1], *ledger])
     ]
     assert rows_of(paired, "grp", "turn", "previous.change") == expected
 
 
-def test_a_floored_balance_equals_the_step_by_step_one(spark, as_if_large, ledger):
+def test_a_floored_balance_equals_the_step_by_step_one(as_if_large, ledger):
     expected, balance = [], None
     for group, turn, opening, change in ledger:
         balance = max(0, (balance if turn else opening) + change)
         expected.append((group, turn, balance))
-    rolled = floored_balance(as_frame(spark, ledger), ["grp"], ["turn"], "opening", "change", "balance")
+    rolled = floored_balance(as_frame(as_if_large, ledger), ["grp"], ["turn"], "opening", "change", "balance")
     assert rows_of(rolled, "grp", "turn", "balance") == expected
 
 

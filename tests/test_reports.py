@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_as_defined, assert_same_rows, defined_rows, rows_of, settings
+from tests.support import assert_as_defined, assert_same_rows, defined_rows, rows_of
 from tillhouse.analytics import cubes, customers, dashboard, fulfilment, measures, sales, supply
 from tillhouse.quality import checks, constraints
 
@@ -41,9 +41,8 @@ def test_on_a_loaded_warehouse(spark, sample_warehouse, sample_source, report):
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_on_odd_raw_tables_too_large_to_broadcast(spark, odd_source, report):
-    with settings(spark, AS_IF_LARGE):
-        assert_as_defined(report(spark, odd_source), odd_source, report.__name__, ordered=report in ORDERED_REPORTS)
+def test_on_odd_raw_tables_too_large_to_broadcast(as_if_large, odd_source, report):
+    assert_as_defined(report(as_if_large, odd_source), odd_source, report.__name__, ordered=report in ORDERED_REPORTS)
 
 
 @pytest.mark.parametrize("report", REPORTS_WITH_TOTALS)
