@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import best_channel_categories
 from tillhouse.analytics.supply import STOCK_GROUP, STOCK_MEASURES, largest_variances
-from tillhouse.functions.exact import mean, percent, ratio
+from tillhouse.functions.exact import percent, ratio
 from tillhouse.model.schema import DELIVERIES, INVENTORY, ORDERS, SALES, Fact
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.sequences import with_position
-from tillhouse.sources.folders import checkpointed
+from tillhouse.session import at_once
+from tillhouse.sources.folders import materialise
 from tillhouse.warehouse.star import Star, open_star
 
 # The filters that reach each dataset. The period reaches all four, deliveries by their actual day.
@@ -46,6 +47,11 @@ class Selection:
         only = {name: getattr(self, name) for name in FILTER_REACH[fact]}
         return star.select(fact, *columns, only=only, period=self.period)
 
+    def totals(self, star: Star, fact: Fact, by: Sequence[str], amounts: Sequence[str], count_as: str) -> DataFrame:
+        """The selected facts counted and summed at one grain, and stored for several panels to read."""
+        groups = self.rows(star, fact, *by, *amounts).groupBy(*by)
+        return materialise(groups.agg(F.count("*").alias(count_as), *_aliased(_sums(*amounts))))
+
 
 # The view that the dashboard opens with: everyday food bought by the upper tiers in the main channels in 2025.
 OPENING_SELECTION = Selection(
@@ -78,7 +84,7 @@ def dashboard_filter_options(spark: SparkSession, location: str) -> DataFrame:
     star = open_star(spark, location)
     filters = FILTER_REACH[SALES]
     bounds = F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date")
-    offered = checkpointed(
+    offered = materialise(
         star.select(SALES, "full_date", *filters)
         .unpivot("full_date", list(filters), "filter_name", "option_value")
         .groupBy("filter_name", "option_value").agg(*bounds)
@@ -94,22 +100,20 @@ def dashboard_overview_page(spark: SparkSession, location: str, selection: Selec
     """The executive page: headline figures, then sales by month, channel type, channel and top categories."""
     star = open_star(spark, location)
     grain = ("year_month", "channel_type", "channel_name", "category")
-    sales = checkpointed(
-        selection.rows(star, SALES, *grain, "net_sales", "gross_profit").groupBy(*grain).agg(
-            F.count("*").alias("transactions"), *_aliased(_sums("net_sales", "gross_profit"))
-        )
-    )
+    sales, orders, deliveries, stock = at_once(spark, [
+        lambda: selection.totals(star, SALES, grain, ["net_sales", "gross_profit"], "transactions"),
+        lambda: selection.totals(star, ORDERS, [], ["total_order_value", "fulfilled_flag"], "orders"),
+        lambda: selection.totals(star, DELIVERIES, [], ["on_time_flag"], "deliveries"),
+        lambda: selection.totals(star, INVENTORY, [], ["shrinkage_rate"], "records"),
+    ])
     return union_all([
-        _kpis(sales, {
-            **_sums("net_sales", "transactions"),
-            "gross_margin_pct": 100 * ratio(F.sum("gross_profit"), F.sum("net_sales")),
-        }),
-        _kpis(selection.rows(star, ORDERS, "total_order_value", "fulfilled_flag"), {
+        _kpis(sales, _sums("net_sales", "transactions") | {"gross_margin_pct": _pct("gross_profit", "net_sales")}),
+        _kpis(orders, {
             "online_order_value": F.sum("total_order_value"),
-            "fulfilment_rate_pct": 100 * mean("fulfilled_flag"),
+            "fulfilment_rate_pct": _pct("fulfilled_flag", "orders"),
         }),
-        _kpis(selection.rows(star, DELIVERIES, "on_time_flag"), {"on_time_delivery_pct": 100 * mean("on_time_flag")}),
-        _kpis(selection.rows(star, INVENTORY, "shrinkage_rate"), {"shrinkage_pct": 100 * mean("shrinkage_rate")}),
+        _kpis(deliveries, {"on_time_delivery_pct": _pct("on_time_flag", "deliveries")}),
+        _kpis(stock, {"shrinkage_pct": _pct("shrinkage_rate", "records")}),
         _panel("month", sales, ["year_month"], _sums("net_sales", "gross_profit")),
         _panel("channel_type", sales, ["channel_type"], _sums("net_sales", "transactions")),
         _panel("channel", sales, ["channel_name"], _sums("net_sales", "gross_profit")),
@@ -122,7 +126,7 @@ def dashboard_customer_page(spark: SparkSession, location: str, selection: Selec
     segment = ["channel_name", "membership_type", "age_group"]
     sales = selection.rows(open_star(spark, location), SALES, *segment, "customer_id", "net_sales")
     # Distinct customers do not add up across segments, so the total is a grouping set of its own.
-    cells = checkpointed(sales.groupingSets([segment, []], *segment).agg(
+    cells = materialise(sales.groupingSets([segment, []], *segment).agg(
         (F.grouping_id() > 0).alias("is_total"),
         F.count_distinct("customer_id").alias("customers"),
         F.count("*").alias("transactions"),
@@ -152,32 +156,23 @@ def dashboard_fulfilment_page(
 ) -> DataFrame:
     """The fulfilment page: orders by status, deliveries by carrier and center, and the worst stock variances."""
     star = open_star(spark, location)
-    orders = checkpointed(
-        selection.rows(star, ORDERS, "order_status", "total_order_value", "fulfilled_flag").groupBy("order_status").agg(
-            F.count("*").alias("orders"), *_aliased(_sums("total_order_value", "fulfilled_flag"))
-        )
-    )
     grain = ("delivery_partner", "fulfilment_center_name")
-    deliveries = checkpointed(
-        selection.rows(star, DELIVERIES, *grain, "on_time_flag", "delay_hours").groupBy(*grain).agg(
-            F.count("*").alias("deliveries"), *_aliased(_sums("on_time_flag", "delay_hours"))
-        )
-    )
-    stock = selection.rows(star, INVENTORY, *STOCK_GROUP, *STOCK_MEASURES)
+    orders, deliveries, variances = at_once(spark, [
+        lambda: selection.totals(star, ORDERS, ["order_status"], ["total_order_value", "fulfilled_flag"], "orders"),
+        lambda: selection.totals(star, DELIVERIES, grain, ["on_time_flag", "delay_hours"], "deliveries"),
+        lambda: materialise(largest_variances(selection.rows(star, INVENTORY, *STOCK_GROUP, *STOCK_MEASURES))),
+    ])
 
-    on_time, delivered = F.sum("on_time_flag"), F.sum("deliveries")
+    delivered = F.sum("deliveries")
     delay = {"avg_delay_hours": ratio(F.sum("delay_hours"), delivered)}
-    service = {"deliveries": delivered, "on_time_delivery_pct": percent(on_time, delivered), **delay}
+    service = {"deliveries": delivered, "on_time_delivery_pct": percent(F.sum("on_time_flag"), delivered)} | delay
     return union_all([
-        _kpis(orders, {
-            **_sums("orders", "total_order_value"),
-            "fulfilment_rate_pct": 100 * ratio(F.sum("fulfilled_flag"), F.sum("orders")),
-        }),
-        _kpis(deliveries, {"on_time_delivery_pct": 100 * ratio(on_time, delivered), **delay}),
+        _kpis(orders, _sums("orders", "total_order_value") | {"fulfilment_rate_pct": _pct("fulfilled_flag", "orders")}),
+        _kpis(deliveries, {"on_time_delivery_pct": _pct("on_time_flag", "deliveries")} | delay),
         _figures("order_status", orders.drop("fulfilled_flag"), ["order_status"]),
         _panel("partner", deliveries, ["delivery_partner"], service),
         _panel("center", deliveries, ["fulfilment_center_name"], service),
-        _figures("inventory", largest_variances(stock).drop("position"), STOCK_GROUP),
+        _figures("inventory", variances.drop("position"), STOCK_GROUP),
     ])
 
 
@@ -185,6 +180,10 @@ def _sums(*columns: str) -> dict[str, Column]:
     return {column: F.sum(column) for column in columns}
 
 
+def _pct(part: str, whole: str) -> Column:
+    return 100 * ratio(F.sum(part), F.sum(whole))
+
+
 def _aliased(measures: Mapping[str, Column]) -> list[Column]:
     return [measure.alias(name) for name, measure in measures.items()]
 

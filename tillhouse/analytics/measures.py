@@ -16,7 +16,7 @@ from tillhouse.functions.calendar import CALENDAR_ATTRIBUTES
 from tillhouse.functions.exact import as_doubles, ratio
 from tillhouse.model.schema import DELIVERIES, INVENTORY, ORDERS, SALES, Fact
 from tillhouse.operators.frames import side_by_side
-from tillhouse.sources.folders import checkpointed
+from tillhouse.sources.folders import materialise
 from tillhouse.warehouse.star import Star, open_star
 
 Slicers = Mapping[str, Sequence]
@@ -163,7 +163,7 @@ def bi_sliced_delivery(spark: SparkSession, location: str, slicers: Slicers = DI
 
 def bi_channel_category_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Net sales by channel and product category, with both margins, the grand total and each figure's share of it."""
-    cells = checkpointed(evaluate(open_star(spark, location), ["net_sales"], ["channel_name", "category"]))
+    cells = materialise(evaluate(open_star(spark, location), ["net_sales"], ["channel_name", "category"]))
     level = F.expr("array('cell', 'channel', 'category', 'total')[int(grouping_id())]")
     matrix = cells.cube("channel_name", "category").agg(level.alias("level"), *_aggregates(["net_sales"]))
     share = ratio(F.col("net_sales"), cells.select(F.sum("net_sales")).scalar())

@@ -35,11 +35,6 @@ def rounded_sum(column: str) -> Column:
     return F.round(F.sum(column), 2)
 
 
-def mean(column: str) -> Column:
-    """Aggregate: the unrounded mean of the non-null values."""
-    return ratio(F.sum(column), F.count(column))
-
-
 def rounded_mean(column: str) -> Column:
     """Aggregate: the mean of the non-null values, to two places."""
     return rounded_ratio(F.sum(column), F.count(column), 2)

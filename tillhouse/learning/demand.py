@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.exact import ratio
 from tillhouse.model.schema import SALES
-from tillhouse.sources.folders import checkpointed
+from tillhouse.sources.folders import materialise
 from tillhouse.warehouse.star import open_star
 
 FIRST_FORECAST_DAY = datetime.date(2025, 12, 4)
@@ -35,7 +35,7 @@ def category_demand_forecast(
     """
     sales = open_star(spark, location).select(SALES, "category", "full_date", "quantity_sold")
     ahead = F.datediff("full_date", F.lit(first_day)).alias("ahead")
-    daily = checkpointed(
+    daily = materialise(
         sales.groupBy("category", ahead).agg(F.count("*").alias("sales"), F.sum("quantity_sold").alias("quantity"))
     )
     past = daily.where("ahead < 0")

@@ -14,7 +14,7 @@ from tillhouse.operators.frames import side_by_side, union_all
 from tillhouse.operators.versions import VERSION_COLUMNS
 from tillhouse.plans.partial import mart_at
 from tillhouse.session import for_each
-from tillhouse.sources.folders import checkpointed
+from tillhouse.sources.folders import materialise
 from tillhouse.warehouse.dimensions import current_members
 from tillhouse.warehouse.star import open_star
 from tillhouse.warehouse.store import WarehouseError
@@ -53,7 +53,7 @@ def constraint_checks(spark: SparkSession, location: str) -> DataFrame:
             _violations(rows, fact.id_column, FILLED_COLUMNS[fact], referred).toDF(*_CHECK, f"{state}_violations")
             for state, rows in (("staged", before_load.cleaned(fact.feed)), ("loaded", warehouse.read(fact.table)))
         ]
-        return checkpointed(side_by_side(counts, _CHECK).selectExpr(f"'{fact.feed.raw.name}' AS source_table", "*"))
+        return materialise(side_by_side(counts, _CHECK).selectExpr(f"'{fact.feed.raw.name}' AS source_table", "*"))
 
     return _enforced(union_all(for_each(spark, FACTS, check)))
 
@@ -79,7 +79,7 @@ def key_checks(spark: SparkSession, location: str) -> DataFrame:
         results = [_violations(rows, own_key, (), referred)]
         if table in dimensions:
             results.append(_violations(current_members(warehouse, dimensions[table]), dimensions[table].id_column))
-        return checkpointed(union_all(results).selectExpr(
+        return materialise(union_all(results).selectExpr(
             f"'{table}' AS table_name", *_CHECK, f"{warehouse.row_count(table)}L AS table_rows", "violations"
         ))
 

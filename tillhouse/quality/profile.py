@@ -13,7 +13,7 @@ from tillhouse.model.feeds import FEEDS
 from tillhouse.model.transform import UNKNOWN
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.plans.load import open_batch
-from tillhouse.sources.folders import checkpointed, scratch_folder
+from tillhouse.sources.folders import materialise, scratch_folder
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import RAW_SALES, RawTable
 from tillhouse.warehouse.store import Warehouse
@@ -111,7 +111,7 @@ def approx_hot_keys(spark: SparkSession, source_dir: str, share: float = HOT_KEY
     """
     reported, tracked = math.ceil(50 / share), math.ceil(100 / share)
     sales = read_as(RawSource(spark, source_dir).read(RAW_SALES), dict.fromkeys(HOT_KEY_COLUMNS, Kind.ID))
-    sketches = checkpointed(sales.groupBy(F.spark_partition_id() % MERGED_SKETCHES).agg(
+    sketches = materialise(sales.groupBy((F.spark_partition_id() % MERGED_SKETCHES).alias("sketch")).agg(
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k({name}, {reported}, {tracked})").alias(name) for name in HOT_KEY_COLUMNS),
     ))

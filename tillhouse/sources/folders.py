@@ -109,16 +109,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, _shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+def materialise(rows: DataFrame, purpose: str = "summary") -> DataFrame:
     """Compute ``rows`` once into a table in shared scratch space, which outlives any executor."""
     path = scratch_folder(rows.sparkSession, purpose).path
     rows.write.parquet(path)
     return unsplit_if_tiny(rows.sparkSession.read.schema(rows.schema).parquet(path))
-
-
-def checkpointed(summary: DataFrame) -> DataFrame:
-    """A reliable checkpoint in shared scratch space: lighter than ``materialise`` for a summary used many times."""
-    shared, context = _shared_folder(summary.sparkSession), summary.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared)
-    return summary.checkpoint()
