@@ -41,6 +41,12 @@ def test_identity_keys_are_unique_and_rise_from_batch_to_batch(spark, location):
     assert set(numbers[:3]) == {0, 1, 2}
 
 
+def test_an_append_can_bring_a_new_column_even_without_rows(spark, location):
+    with Batch(spark, location, INCREMENTAL) as batch:
+        batch.append_with_identity("numbers", spark.range(0).selectExpr("id", "'x' AS note"), "key")
+    assert rows_of(batch.read("numbers"), "id", "note") == [(0, None), (1, None), (2, None)]
+
+
 def test_tasks_that_die_halfway_leave_neither_rows_nor_counts_behind(spark, location):
     def dies_once(batches):
         for number, rows in enumerate(batches):

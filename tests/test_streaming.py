@@ -74,6 +74,22 @@ def test_sales_load_survives_a_stop(spark, odd_source, tmp_path, warehouse_dir,
     )
 
 
+def test_a_missing_or_rejected_id_stays_claimed_in_later_micro_batches(spark, tmp_path, warehouse_dir):
+    sound = dict(transaction_date="2025-01-02", quantity="1", gross_sale="2", sales_cost="1")
+    for first_id, quantity in ((1, "-1"), (3, "1")):
+        rows = [
+            sound | dict(source_row_id=first_id),
+            sound | dict(source_row_id=first_id + 1, transaction_id="t", quantity=quantity),
+        ]
+        jobs.start_sales_load(spark, deliver(tmp_path / "inbox", RAW_SALES, rows), warehouse_dir).awaitTermination()
+    assert rows_of(Warehouse(spark, warehouse_dir).read(jobs.SALES_QUARANTINE), "source_row_id", "error_reason") == [
+        (1, "missing transaction_id;"),
+        (2, "invalid quantity;"),
+        (3, "missing transaction_id; duplicate transaction_id;"),
+        (4, "duplicate transaction_id;"),
+    ]
+
+
 @pytest.mark.parametrize("batches", [[EXTRACTS], [EXTRACTS[:1], EXTRACTS[1:]]])
 def test_customer_history(spark, odd_source, tmp_path, warehouse_dir, batches):
     for extracts in batches:

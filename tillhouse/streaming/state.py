@@ -17,7 +17,8 @@ from tillhouse.warehouse.store import Batch, Warehouse
 def stage_arrivals(batch: Batch, stream_name: str, feed: Feed, raw: DataFrame) -> DataFrame:
     """Stage a micro-batch as if it were one table with all before it, and remember the ids it claims."""
     seen = f"{stream_name}_seen_{feed.name}"
-    claims = id_claims(raw, feed)
+    # Missing ids equal each other, so they are remembered as the empty string, which no cleaned id can be.
+    claims = id_claims(raw, feed).fillna({feed.id_column: ""})
     batch.append(seen, without_stored(claims, batch.read(seen), feed.id_column) if batch.has(seen) else claims)
     return stage(raw, feed, first_claims=batch.written(seen))
 

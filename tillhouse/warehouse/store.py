@@ -141,12 +141,11 @@ class Batch(Warehouse):
         self.tables[table] = self._write(table, rows, key)
 
     def append(self, table: str, rows: DataFrame, key: str | None = None) -> None:
-        """Add ``rows`` to the table, creating it if need be."""
+        """Add ``rows`` to the table, creating it if need be. A new column is null in the earlier rows."""
+        earlier = self.tables[table].folders if self.has(table) else {}
         added = self._write(table, rows, key)
-        if not self.has(table):
-            self.tables[table] = added
-        elif added.folders[self.id]:
-            self.tables[table] = StoredTable(self.tables[table].folders | added.folders, added.schema, added.last_key)
+        folders = earlier | added.folders if added.folders[self.id] or not earlier else earlier
+        self.tables[table] = StoredTable(folders, added.schema, added.last_key)
 
     def append_with_identity(self, table: str, rows: DataFrame, key: str) -> None:
         """Append ``rows`` under new values of ``key``: unique and above all earlier ones, but with gaps.
