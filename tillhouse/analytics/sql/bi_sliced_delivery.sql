@@ -5,7 +5,8 @@ WITH selected AS (
 )
 SELECT * REPLACE (coalesce(deliveries, 0) AS deliveries)
 FROM (
-    SELECT fulfilment_center_name, count(*) AS online_orders, sum(total_order_value)::DOUBLE AS total_online_order_value,
+    SELECT fulfilment_center_name, count(*) AS online_orders,
+           sum(total_order_value)::DOUBLE AS total_online_order_value,
            avg(fulfilled_flag) AS fulfilment_rate
     FROM selected GROUP BY ALL
 )

@@ -7,7 +7,8 @@ WITH activity AS (
 SELECT customer_id, membership_type, count(*) FILTER (sort IN ('store', 'digital')) AS transactions,
        sum(if(sort = 'store', amount, 0))::DOUBLE AS store_net_sales,
        sum(if(sort = 'digital', amount, 0))::DOUBLE AS digital_net_sales,
-       count(*) FILTER (sort = 'order') AS online_orders, sum(if(sort = 'order', amount, 0))::DOUBLE AS online_order_value,
+       count(*) FILTER (sort = 'order') AS online_orders,
+       sum(if(sort = 'order', amount, 0))::DOUBLE AS online_order_value,
        count(*) FILTER (sort = 'late') AS late_deliveries,
        min(full_date) AS first_activity_date, max(full_date) AS last_activity_date,
        CASE WHEN count(sort) = 0 THEN 'inactive' WHEN bool_and(sort = 'store') THEN 'store'

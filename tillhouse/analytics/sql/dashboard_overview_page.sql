@@ -15,7 +15,8 @@ WITH panels (panel, label, measures, figures) AS (
     FROM selected_sales GROUP BY channel_name
     UNION ALL (
         SELECT 'channel_category', channel_name || '|' || category, ['net_sales'], [sum(net_sales)]
-        FROM selected_sales GROUP BY channel_name, category ORDER BY sum(net_sales) DESC, channel_name, category LIMIT 15
+        FROM selected_sales GROUP BY channel_name, category
+        ORDER BY sum(net_sales) DESC, channel_name, category LIMIT 15
     )
 )
 SELECT * REPLACE (coalesce(value, 0) AS value)

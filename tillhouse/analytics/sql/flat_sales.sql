@@ -1,6 +1,7 @@
 -- Each sale with all that is known of its day and members, amounts still exact.
 SELECT *,
-       if(contains(lower(channel_group), 'online') OR regexp_matches(lower(channel_name), 'ecommerce|mobile|delivery|click'),
+       if(contains(lower(channel_group), 'online')
+           OR regexp_matches(lower(channel_name), 'ecommerce|mobile|delivery|click'),
           'Digital / Online', 'Store / Offline') AS channel_type
 FROM sale_facts
 JOIN calendar_days USING (date_key, full_date)

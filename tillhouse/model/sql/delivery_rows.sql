@@ -1,5 +1,6 @@
 WITH cleaned AS (
-    SELECT source_row_id, extract_date, read_id(delivery_id) AS delivery_id, read_id(online_order_id) AS online_order_id,
+    SELECT source_row_id, extract_date, read_id(delivery_id) AS delivery_id,
+           read_id(online_order_id) AS online_order_id,
            coalesce(read_text(delivery_partner), 'Unknown') AS delivery_partner,
            read_date(promised_delivery_date) AS promised_delivery_date,
            read_date(actual_delivery_date) AS actual_delivery_date,

@@ -1,7 +1,8 @@
 SELECT source_row_id, extract_date, read_id(product_id) AS id,
        source_row_id = min(source_row_id) OVER (PARTITION BY id) AS is_first,
        source_row_id = min(source_row_id) OVER (PARTITION BY id, extract_date) AS is_first_in_extract,
-       concat_ws(' ', if(is_bad(price), 'invalid unit_price;', NULL), if(is_bad(cost), 'invalid unit_cost;', NULL)) AS faults,
+       concat_ws(' ', if(is_bad(price), 'invalid unit_price;', NULL), if(is_bad(cost), 'invalid unit_cost;', NULL))
+           AS faults,
        coalesce(read_text(product_name), 'Unknown Product') AS product_name,
        coalesce(read_text(brand), 'Unknown') AS brand,
        coalesce(standard_value, read_text(category), 'Unknown') AS category,

@@ -5,7 +5,8 @@ FROM (
     UNION ALL SELECT 'dim_product', count(*), sum(length(product_name)) FROM product_members
     UNION ALL SELECT 'dim_customer', count(*), sum(length(email)) FROM customer_members
     UNION ALL SELECT 'dim_channel', count(*), sum(length(description)) FROM channel_members
-    UNION ALL SELECT 'dim_fulfilment_center', count(*), sum(length(fulfilment_center_name)) FROM fulfilment_center_members
+    UNION ALL SELECT 'dim_fulfilment_center', count(*), sum(length(fulfilment_center_name))
+    FROM fulfilment_center_members
     UNION ALL SELECT 'fact_sales', count(*), sum(net_sales) FROM sale_facts
     UNION ALL SELECT 'fact_online_orders', count(*), sum(total_order_value) FROM order_facts
     UNION ALL SELECT 'fact_inventory_daily', count(*), sum(closing_stock) FROM stock_facts

@@ -6,7 +6,8 @@ WITH dates AS (
     UNION ALL SELECT 'raw_sales_transactions', source_row_id, [day_key(transaction_date)] FROM sale_rows
     UNION ALL SELECT 'raw_online_orders', source_row_id, [day_key(order_date)] FROM order_rows
     UNION ALL SELECT 'raw_inventory_movements', source_row_id, [day_key(snapshot_date)] FROM stock_rows
-    UNION ALL SELECT 'raw_delivery_logs', source_row_id, [day_key(promised_delivery_date), day_key(actual_delivery_date)]
+    UNION ALL SELECT 'raw_delivery_logs', source_row_id,
+        [day_key(promised_delivery_date), day_key(actual_delivery_date)]
     FROM delivery_rows
     UNION ALL SELECT 'raw_purchase_orders', source_row_id,
         [day_key(purchase_order_date), day_key(expected_receipt_date), day_key(actual_receipt_date)]

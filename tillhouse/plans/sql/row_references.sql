@@ -1,6 +1,7 @@
 -- Each reference of each staged transaction row, in lookup order, and whether a rebuild finds what it names.
 WITH named AS (
-    SELECT 'raw_sales_transactions' AS raw_table, 'trf_sales' AS source_table, transaction_id AS source_id, error_reason,
+    SELECT 'raw_sales_transactions' AS raw_table, 'trf_sales' AS source_table, transaction_id AS source_id,
+           error_reason,
            ['store_id', 'product_id', 'customer_id', 'promotion_id', 'channel_id'] AS column_names,
            [store_id, product_id, customer_id, promotion_id, channel_id] AS ids
     FROM sale_rows
@@ -10,7 +11,8 @@ WITH named AS (
     UNION ALL SELECT 'raw_inventory_movements', 'trf_inventory', inventory_record_id, error_reason,
         ['store_id', 'product_id'], [store_id, product_id]
     FROM stock_rows
-    UNION ALL SELECT 'raw_delivery_logs', 'trf_delivery', delivery_id, error_reason, ['online_order_id'], [online_order_id]
+    UNION ALL SELECT 'raw_delivery_logs', 'trf_delivery', delivery_id, error_reason, ['online_order_id'],
+        [online_order_id]
     FROM delivery_rows
     UNION ALL SELECT 'raw_purchase_orders', 'trf_procurement', purchase_order_id, error_reason,
         ['supplier_id', 'product_id'], [supplier_id, product_id]

@@ -24,7 +24,8 @@ WITH filled AS (
 )
 SELECT *, 0::BIGINT AS loaded_violations
 FROM (
-    SELECT source_table, 'unique' AS check_type, names[1] AS column_name, counts[1] - ids AS staged_violations FROM filled
+    SELECT source_table, 'unique' AS check_type, names[1] AS column_name, counts[1] - ids AS staged_violations
+    FROM filled
     UNION ALL SELECT source_table, 'not_null', unnest(names), n - unnest(counts) FROM filled
     UNION ALL SELECT c.source_table, 'reference', c.name, count(r.id)
     FROM (SELECT source_table, unnest(names) AS name FROM referring) AS c

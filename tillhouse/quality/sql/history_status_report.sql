@@ -1,4 +1,5 @@
-SELECT dimension_name, count(*) FILTER (is_current = 1) AS current_rows, count(*) FILTER (is_current = 0) AS historical_rows
+SELECT dimension_name, count(*) FILTER (is_current = 1) AS current_rows,
+       count(*) FILTER (is_current = 0) AS historical_rows
 FROM (
     SELECT 'dim_store' AS dimension_name, is_current FROM store_versions
     UNION ALL SELECT 'dim_product', is_current FROM product_versions

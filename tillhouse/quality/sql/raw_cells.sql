@@ -30,6 +30,7 @@ SELECT source_table, column_name, raw_text,
             WHEN regexp_matches(column_name, '_date$') THEN 'DATE'
             WHEN regexp_matches(column_name, '^is_|_flag$') THEN 'FLAG'
             WHEN regexp_matches(column_name, '_(count|year|days|day|minutes)$') THEN 'INT'
-            WHEN regexp_matches(column_name, 'stock|quantity|_(price|cost|sqm|rate|sale|amount|value|fee|qty)$') THEN 'NUM'
+            WHEN regexp_matches(column_name, 'stock|quantity|_(price|cost|sqm|rate|sale|amount|value|fee|qty)$')
+                THEN 'NUM'
             ELSE 'TEXT' END AS kind
 FROM cells

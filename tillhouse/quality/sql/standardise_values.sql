@@ -6,7 +6,8 @@ WITH spellings AS (
     GROUP BY ALL
 )
 SELECT s.map_group, raw_value,
-       coalesce(standard_value, if(s.map_group LIKE '%status', coalesce(lower(raw_value), 'unknown'), raw_value), 'Unknown')
+       coalesce(standard_value, if(s.map_group LIKE '%status', coalesce(lower(raw_value), 'unknown'), raw_value),
+           'Unknown')
            AS standard_value,
        if(spelling IS NULL, 0, 1) AS is_mapped, row_count
 FROM spellings AS s
