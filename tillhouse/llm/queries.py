@@ -4,25 +4,44 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.exact_dedup import exact_duplicates
+from tillhouse.llm.extraction import extract_main_text
 from tillhouse.llm.jaccard import near_duplicates
+from tillhouse.llm.language import fit_languages, identify_languages
+from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.mixing import mix_sources
+from tillhouse.llm.neighbours import build_index
 from tillhouse.llm.packing import pack_pieces
 from tillhouse.llm.substrings import remove_repeats
 from tillhouse.llm.tokens import token_pieces
+from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillhouse.llm.words import single_spaced
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+QUERY_STEP = 100
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def _held_out_of_toxicity() -> Column:
+    return _in_fold(1, 3)
+
+
+def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
+    """A model of the folder's ``labels``. A third of the ids are held out, so that it can be judged on them."""
+    return fit_toxicity(documents, read_table(documents.sparkSession, folder, "labels").where(~_held_out_of_toxicity()))
+
+
 def cycling_weights(documents: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in code point order, null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
@@ -42,6 +61,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(documents, cycling_weights(documents))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out of training."""
+    documents = read_table(spark, folder, "documents")
+    scored = score_toxicity(documents, toxicity_model(documents, folder))
+    return scored.select("doc_id", _held_out_of_toxicity().alias("held_out"), "score", "predicted")
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of those with the same text, white space aside."""
     return exact_duplicates(read_table(spark, folder, "documents"))
@@ -57,8 +83,31 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"))
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Among all embeddings, the ten nearest found for each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the ids are held out of training."""
+    documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, 4)
+    identified = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier passages of 20 words, and a digest of those it keeps."""
     cleaned = remove_repeats(read_table(spark, folder, "documents"))
     digest = F.sha2(F.trim(single_spaced("text")), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "spans")
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
