@@ -25,7 +25,7 @@ def dealt_by(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def only_ids(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """One whole row of ``documents`` for each ``doc_id`` in ``kept``: of several, the least. A null id is never kept."""
-    chosen = documents.join(kept.select("doc_id"), "doc_id", "left_semi")
-    whole_row = F.struct(*(documents[index] for index in range(len(documents.columns))))
-    return chosen.groupBy("doc_id").agg(F.min(whole_row).alias("row")).select("row.*")
+    """One whole row of ``documents`` for each ``doc_id`` in ``kept`` but null: of several, one with the least text."""
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    chosen = rows.join(kept.select("doc_id"), "doc_id", "left_semi")
+    return chosen.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row")).select("row.*")
