@@ -82,6 +82,18 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, source_dir, s
     assert errors.forecast_quantity < errors.baseline_quantity
 
 
+def test_a_sale_four_years_old_influences_the_forecast(spark, tmp_path):
+    def forecast(*days_ago):
+        source = write_source(tmp_path, raw_sales_transactions=[
+            dict(transaction_id=f"t{ago}", transaction_date=str(FIRST_FORECAST_DAY - datetime.timedelta(ago)),
+                 quantity="1", gross_sale="1", sales_cost="1")
+            for ago in days_ago
+        ])
+        return rows_of(category_demand_forecast(spark, source), "forecast_date", "round(forecast_quantity, 6)")
+
+    assert forecast(*range(1, 29)) != forecast(*range(1, 29), 1500)
+
+
 def purchases(sales, training: bool) -> dict[str, list[str]]:
     """Each known customer's known products, in the order in which they first bought them."""
     known = sales[(sales.customer_id != "UNKNOWN") & (sales.product_id != "UNKNOWN")]
@@ -89,14 +101,14 @@ def purchases(sales, training: bool) -> dict[str, list[str]]:
     return {customer: list(rows.product_id.unique()) for customer, rows in period.groupby("customer_id")}
 
 
-def test_recommendations_are_the_exact_top_and_beat_popularity(spark, source_dir, sales):
+def test_recommendations_are_the_exact_top_and_beat_popularity(spark, source_dir, sales, monkeypatch):
     owned, bought_later = purchases(sales, training=True), purchases(sales, training=False)
     buyers = Counter(product for products in owned.values() for product in products)
     shares = {product: count / buyers.total() for product, count in buyers.items()}
     pairs = defaultdict(Counter)
     for products in owned.values():
         for place, product in enumerate(products):
-            for successor in products[place + 1:place + 1 + recommendations.SUCCESSORS]:
+            for successor in products[place + 1:place + 1 + recommendations.RuleSettings().successors]:
                 pairs[product][successor] += 1
                 pairs[successor][product] += 1
     rules = {
@@ -119,6 +131,11 @@ def test_recommendations_are_the_exact_top_and_beat_popularity(spark, source_dir
         (customer, position, product)
         for customer in sorted(owned) for position, product in enumerate(best(customer, recommendations.RULE_WEIGHT), 1)
     ]
+    scores = []
+    for part_size in (2, 10**9):
+        monkeypatch.setattr(recommendations, "PRODUCTS_PER_PART", part_size)
+        scores.append(rows_of(product_recommendations(spark, source_dir)))
+    assert scores[0] == scores[1]
     hits = sum(product in bought_later.get(customer, ()) for customer, _, product in offered)
     assert hits > sum(product in bought_later.get(customer, ()) for customer in owned for product in best(customer, 0))
 

@@ -21,16 +21,17 @@ FIRST_FORECAST_DAY = datetime.date(2025, 12, 4)
 HORIZON_DAYS = 28
 LEVEL_DAYS = 28
 MIX_DAYS = 364
-PATTERN_YEARS = 3
 # A date with this many sales in earlier years is trusted as much as the week around it.
 SALES_FOR_HALF_TRUST = 100
 
 
 def category_demand_forecast(
-    spark: SparkSession, location: str, first_day: datetime.date = FIRST_FORECAST_DAY
+    spark: SparkSession, location: str, first_day: datetime.date = FIRST_FORECAST_DAY, mix_days: int = MIX_DAYS
 ) -> DataFrame:
     """Forecast four weeks from ``first_day`` for each category sold before it, from the earlier sales only.
 
+    The weekday and seasonal pattern is learnt from all earlier sales, and each category's part in the traffic from
+    the last ``mix_days``.
     Beside the forecast stand the quantity really sold and a baseline: the daily mean of the last four weeks.
     """
     sales = open_star(spark, location).select(SALES, "category", "full_date", "quantity_sold")
@@ -45,9 +46,9 @@ def category_demand_forecast(
 
     categories = past.groupBy("category").agg(
         ratio(recent("quantity", LEVEL_DAYS), F.lit(LEVEL_DAYS)).alias("baseline_quantity"),
-        recent("quantity", MIX_DAYS).alias("yearly_quantity"),
+        recent("quantity", mix_days).alias("yearly_quantity"),
     )
-    quantity_per_sale = ratio(F.col("yearly_quantity"), past.select(recent("sales", MIX_DAYS)).scalar())
+    quantity_per_sale = ratio(F.col("yearly_quantity"), past.select(recent("sales", mix_days)).scalar())
     days = categories.withColumn("ahead", F.explode(F.expr(f"sequence(0, {HORIZON_DAYS - 1})")))
     forecast = days.join(F.broadcast(_expected_traffic(past, first_day)), "ahead", "left")
     return forecast.join(daily, ["category", "ahead"], "left").select(
@@ -60,12 +61,12 @@ def category_demand_forecast(
 
 
 def _expected_traffic(past: DataFrame, first_day: datetime.date) -> DataFrame:
-    """``expected_sales`` of all categories for each day of the horizon. Works on one row per day of a few years."""
-    span = PATTERN_YEARS * 366 + LEVEL_DAYS
+    """``expected_sales`` of all categories for each day of the horizon. Works on one row per day of the past."""
+    span = max(-(past.agg(F.min("ahead")).first()[0] or 0), LEVEL_DAYS)
     every_day = past.sparkSession.range(-span, HORIZON_DAYS).selectExpr("int(id) AS ahead", "0 AS sales")
-    counted = past.where(f"ahead >= -{span}").select("ahead", "sales").unionByName(every_day).repartition(1)
+    counted = past.select("ahead", "sales").unionByName(every_day).groupBy("ahead").agg(F.sum("sales").alias("sales"))
     all_days = Window.partitionBy()
-    days = counted.groupBy("ahead").agg(F.sum("sales").alias("sales")).withColumns({
+    days = counted.repartition(1).withColumns({
         "day": F.date_add(F.lit(first_day), "ahead"),
         "opened": F.min(F.expr("if(sales > 0, ahead, NULL)")).over(all_days),
     }).withColumn("sales", F.expr("if(ahead BETWEEN opened AND -1, sales, NULL)"))

@@ -8,6 +8,7 @@ each rule that leads to it from something the customer has bought. Its cost is l
 from __future__ import annotations
 
 import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,17 +25,29 @@ from tillhouse.warehouse.star import open_star
 FIRST_UNSEEN_DAY = datetime.date(2025, 10, 1)
 OFFERS = 10
 
-# Each product that a customer takes up is paired with the next few.
-SUCCESSORS = 4
-# A rule needs this many pairs, and this share of its product's pairs; so a product has at most 100 rules.
-MIN_SUPPORT, MIN_CONFIDENCE = 2, 0.01
 RULE_WEIGHT = 0.25
-# A longer history, such as that of a shared card, is handled in parts of about this many products.
+# A longer history, such as that of a shared card, is shared by tasks in parts of this size. No result depends on it.
 PRODUCTS_PER_PART = 1_000
 
 
+class RuleSettings(NamedTuple):
+    """What counts as a rule.
+
+    Each product that a customer takes up is paired with the next ``successors``. A rule needs ``min_support`` pairs
+    and the share ``min_confidence`` of its product's pairs; so a product has at most ``1 / min_confidence`` rules.
+    """
+
+    successors: int = 4
+    min_support: int = 2
+    min_confidence: float = 0.01
+
+
 def product_recommendations(
-    spark: SparkSession, location: str, before: datetime.date = FIRST_UNSEEN_DAY, offers: int = OFFERS
+    spark: SparkSession,
+    location: str,
+    before: datetime.date = FIRST_UNSEEN_DAY,
+    offers: int = OFFERS,
+    settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """For each known customer with sales ``before`` a day, the best-scoring products that they had not yet bought.
 
@@ -50,7 +63,7 @@ def product_recommendations(
     histories = owned.groupBy("customer_id").agg(
         F.count("*").alias("products"), F.expr(f"ceil(count(*) / {PRODUCTS_PER_PART})").alias("parts")
     )
-    rules, popularity = at_once(spark, [lambda: _rules(owned, histories), lambda: _popularity(owned)])
+    rules, popularity = at_once(spark, [lambda: _rules(owned, settings), lambda: _popularity(owned)])
 
     by_rule = lookup(owned, rules, "product_id", ROW_ID, "inner").selectExpr("customer_id", "inline(consequents)")
     evidence = union_all([
@@ -71,24 +84,25 @@ def product_recommendations(
     return ranked.where(F.col("position") <= offers)
 
 
-def _rules(owned: DataFrame, histories: DataFrame) -> DataFrame:
-    """Each ``product_id`` with the ``consequents`` of its rules."""
-    long_histories = histories.where("parts > 1").select("customer_id", "parts")
-    part = F.expr("pmod(xxhash64(product_id), coalesce(parts, 1))")
-    in_order = Window.partitionBy("customer_id", part).orderBy("day", "product_id")
-    successors = F.array([F.lead("product_id", step + 1).over(in_order) for step in range(SUCCESSORS)])
-    pairs = (
-        lookup(owned, long_histories, "customer_id", ROW_ID)
-        .select(F.col("product_id").alias("a"), successors.alias("successors"))
-        .selectExpr("a", "explode(successors) AS b").where("b IS NOT NULL")
-        .selectExpr("stack(2, a, b, b, a) AS (product_id, consequent)")
+def _rules(owned: DataFrame, settings: RuleSettings) -> DataFrame:
+    """Each ``product_id`` with the ``consequents`` of its rules.
+
+    Purchases are numbered within their history and meet on customer and number, so no history gathers in one task.
+    """
+    numbered = with_position(owned.drop(ROW_ID), ["customer_id"], ["day", "product_id"], "turn")
+    numbered = materialise(numbered.drop("day"), "turns")
+    reaching = numbered.selectExpr(
+        "customer_id", "product_id AS a", f"explode(sequence(turn + 1, turn + {settings.successors})) AS turn"
+    )
+    pairs = reaching.join(numbered.withColumnRenamed("product_id", "b"), ["customer_id", "turn"]).selectExpr(
+        "stack(2, a, b, b, a) AS (product_id, consequent)"
     )
     counts = materialise(pairs.groupBy("product_id", "consequent").agg(F.count("*").alias("support")), "pairs")
     totals = counts.groupBy("product_id").agg(F.sum("support").alias("pairs"))
-    supported = lookup(counts.where(f"support >= {MIN_SUPPORT}"), totals, "product_id", "consequent")
+    supported = lookup(counts.where(f"support >= {settings.min_support}"), totals, "product_id", "consequent")
     # Confidences are exact decimals so that their sums, and with them the order of ties, are reproducible.
     rule = F.expr("struct(consequent AS product_id, cast(support / pairs AS decimal(7,6)) AS confidence)")
-    confident = supported.where(f"support >= {MIN_CONFIDENCE} * pairs")
+    confident = supported.where(f"support >= {settings.min_confidence} * pairs")
     return materialise(confident.groupBy("product_id").agg(F.collect_list(rule).alias("consequents")), "rules")
 
 
