@@ -2,13 +2,15 @@ import datetime
 import itertools
 import re
 import sys
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import pytest
 
-from tests.support import settings
+from tests.support import rows_of, settings, write_source
+from tillhouse.analytics.cubes import cube_sales
 from tillhouse.functions.cleaning import WHITE_SPACE, Kind, is_email, read_as
 from tillhouse.operators.frames import literal_rows
+from tillhouse.plans.staging import stage_sales
 
 MARCH_4 = datetime.date(2025, 3, 4)
 
@@ -70,12 +72,25 @@ def test_all_short_strings_of_number_characters_follow_the_grammar(spark):
     def expected(text):
         if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", text.strip()) or abs(Decimal(text)) >= 10**14:
             return None
-        return round(Decimal(text), 10)
+        return Decimal(text).quantize(Decimal("1e-24"), context=Context(38))
 
     read_values = read(spark, Kind.NUM, texts)
     assert {text: value for text, value in read_values.items() if value != expected(text)} == {}
 
 
+def test_numbers_are_judged_before_they_are_rounded(spark, tmp_path):
+    sale = dict(transaction_date="2025-01-02", quantity="1", gross_sale="0.3", sales_cost="0")
+    source_dir = write_source(tmp_path, raw_sales_transactions=[
+        sale | dict(transaction_id="a", quantity="-1e-11"),
+        sale | dict(transaction_id="b", discount_amount="0.30000000000000004"),
+        sale | dict(transaction_id="c", quantity="99999999999999.99999999999"),
+    ])
+    assert rows_of(stage_sales(spark, source_dir), "transaction_id", "error_reason") == [
+        ("A", "invalid quantity;"), ("B", "discount exceeds gross_sale;"), ("C", ""),
+    ]
+    assert rows_of(cube_sales(spark, source_dir), "transaction_id", "quantity_sold") == [("C", 1e14)]
+
+
 def test_email_shape_agrees_with_its_pattern(spark):
     texts = ["".join(chars) for size in range(8) for chars in itertools.product("a@.", repeat=size)] + ["\n@é.\n"]
     rows = literal_rows(spark, [(text,) for text in texts], "text string")

@@ -18,8 +18,8 @@ from tillhouse.functions.calendar import MONTH_NAMES
 # Unicode white space and the separators U+001C to U+001F. U+3000 is the last of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# Source numbers are exact decimals below 10^14. They are held to ten decimal places.
-NUMBER_TYPE = "decimal(24,10)"
+# Source numbers are exact decimals below 10^14. They are read and judged with all the places that Spark has left.
+NUMBER_TYPE = "decimal(38,24)"
 
 # What a flag may say, in lower case.
 TRUE_WORDS = ("y", "yes", "true", "1")
@@ -87,7 +87,7 @@ def parse_date(text: str) -> Column:
         END AS date)""")
 
 
-def _decimal(raw: str, decimal_type: str) -> str:
+def _decimal(raw: str) -> str:
     # On unpadded ASCII without an exponent, the cast accepts just what the pattern does, at a fraction of the cost.
     plain = f"{_is_plain(raw)} AND {raw} < ':' AND NOT contains({raw}, 'e') AND NOT contains({raw}, 'E')"
     return rf"""
@@ -95,17 +95,17 @@ def _decimal(raw: str, decimal_type: str) -> str:
             WHEN {plain} THEN {raw}
             WHEN {raw} RLIKE r'^{_BLANKS}{_NOUGHT}{_BLANKS}\z' THEN '0'
             WHEN {raw} RLIKE r'^{_BLANKS}{_NUMBER}{_BLANKS}\z' THEN btrim({raw}, '{WHITE_SPACE}')
-        END AS {decimal_type})"""
+        END AS {NUMBER_TYPE})"""
 
 
 def parse_number(raw: str) -> Column:
     """An exact decimal in the digits 0 to 9, with optional sign, point and exponent."""
-    return F.expr(_decimal(raw, NUMBER_TYPE))
+    return F.expr(_decimal(raw))
 
 
 def parse_integer(raw: str) -> Column:
     """A number cut toward zero."""
-    return F.expr(f"bigint({_decimal(raw, 'decimal(38,24)')})")
+    return F.expr(f"bigint({_decimal(raw)})")
 
 
 def parse_flag(text: str) -> Column:

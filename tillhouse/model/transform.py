@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import date_key
-from tillhouse.functions.cleaning import is_email
+from tillhouse.functions.cleaning import Kind, is_email
 from tillhouse.functions.exact import rounded_ratio
 from tillhouse.functions.spellings import built_in_spellings, by_lower_case, respell
 from tillhouse.model import feeds
@@ -18,6 +18,8 @@ from tillhouse.sources.tables import ROW_ID
 
 UNKNOWN = "Unknown"
 RATE_PLACES = 4
+# Once a row is judged valid its numbers are rounded to ten places, which leaves room to add them up exactly.
+AMOUNT_TYPE = "decimal(25,10)"
 
 GENDERS = {"m": "Male", "male": "Male", "f": "Female", "female": "Female", "other": "Other"}
 MEMBERSHIP_TIERS = ("Bronze", "Silver", "Gold", "Platinum")
@@ -36,6 +38,8 @@ def transform(valid: DataFrame, feed: Feed, value_map: DataFrame | None = None)
 
     Without a stored ``value_map`` the built-in spellings apply.
     """
+    numbers = [name for name, kind in feed.raw.kinds.items() if kind is Kind.NUM]
+    valid = valid.withColumns({name: F.expr(f"try_cast({name} AS {AMOUNT_TYPE})") for name in numbers})
     if feed.coded:
         mapped = with_standard_value(valid, feed.coded, value_map)
         valid = mapped.withColumn(feed.coded.column, F.coalesce("standard_value", feed.coded.column))
