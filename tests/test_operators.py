@@ -12,6 +12,8 @@ from tillhouse.operators.frames import literal_rows, side_by_side, top_rows
 from tillhouse.operators.lookup import lookup, without_stored
 from tillhouse.operators.numbering import bucketed, fill_keys
 from tillhouse.operators.sequences import floored_balance, with_position, with_previous
+from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.sources.folders import materialise
 
 
 def test_the_first_row_of_each_key_wins_and_null_keys_are_equal(spark):
@@ -47,6 +49,12 @@ def test_stored_keys_are_skipped_whichever_side_is_small(spark, threshold):
         assert rows_of(without_stored(spark.range(9998, 10_002), spark.range(10_000), "id")) == [(10_000,), (10_001,)]
 
 
+@pytest.mark.parametrize("files", [1, 40])
+def test_rows_that_compress_well_are_too_large_to_broadcast_all_the_same(spark, files):
+    stored = materialise(spark.range(200_000, numPartitions=files).selectExpr("'same' AS a", "'same' AS b"))
+    assert fits_broadcast(stored.select("a")) and not fits_broadcast(stored)
+
+
 def test_new_keys_have_no_gaps_and_do_not_depend_on_the_number_of_tasks(spark):
     rows = spark.range(1000).selectExpr("string(id) AS name", "if(id < 10, id, NULL) AS key")
 

@@ -53,8 +53,8 @@ def _salts_per_key(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     sample = rows.where(f"pmod(xxhash64({row_id}), {SAMPLING_STEP}) = 0 AND {key} IS NOT NULL")
     most_salts = 4 * shuffle_partitions(rows.sparkSession)
     salts = F.expr(f"int(least(ceil(count(*) * {SAMPLING_STEP} / {ROWS_PER_SALT}), {most_salts}))")
-    frequent = sample.groupBy(key).agg(salts.alias("_salts")).where("_salts > 1")
-    return frequent.orderBy(F.desc("_salts"), key).limit(MOST_SALTED_KEYS)
+    frequent = sample.groupBy(key).agg(salts.alias("_salts"), F.count("*").alias("_sampled")).where("_salts > 1")
+    return frequent.orderBy(F.desc("_sampled"), key).limit(MOST_SALTED_KEYS).drop("_sampled")
 
 
 def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

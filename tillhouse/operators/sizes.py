@@ -1,24 +1,32 @@
-"""Size checks that decide between a cheap way for small tables and one that works for any.
-
-Sizes are Spark's estimates from the bytes of the underlying files, so a check runs no job.
-"""
+"""Size checks that decide between a cheap way for small tables and one that works for any."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # A few thousand rows, such as the list of stores or channels.
 TINY_BYTES = 128 * 1024
+# Rows are counted by reading up to this many file footers directly, and by a job beyond that.
+_FOOTERS_READ_DIRECTLY = 32
+_FIELD_OVERHEAD_BYTES = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= _broadcast_threshold(rows)
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``, both as files and as rows in memory.
+
+    Compressed files can be a twentieth of their rows. So all rows of the underlying files are counted, at the
+    width of a row of this frame; the files' size stands in for long texts, whose width is unknown.
+    """
+    threshold = _broadcast_threshold(rows)
+    if _estimated_bytes(rows) > threshold:
+        return False
+    schema = rows._jdf.schema()
+    return _stored_rows(rows) * (schema.defaultSize() + _FIELD_OVERHEAD_BYTES * (schema.size() + 1)) <= threshold
 
 
 def is_tiny(rows: DataFrame) -> bool:
     """Whether starting a shuffle would take longer than working through ``rows`` in one task."""
-    return _estimated_bytes(rows) <= TINY_BYTES and fits_broadcast(rows)
+    return _estimated_bytes(rows) <= min(TINY_BYTES, _broadcast_threshold(rows))
 
 
 def unsplit_if_tiny(rows: DataFrame) -> DataFrame:
@@ -30,5 +38,26 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
+def _stored_rows(rows: DataFrame) -> int:
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    path_of, uri_of = getattr(jvm, "org.apache.hadoop.fs.Path"), getattr(jvm, "java.net.URI")
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    paths = [path_of(uri_of(uri)) for scan in scans for uri in scan.relation().inputFiles() if uri.endswith(".parquet")]
+    if len(paths) > _FOOTERS_READ_DIRECTLY:
+        return spark.read.schema("unread int").parquet(*map(str, paths)).count()
+    return sum(_rows_in_footer(spark, path) for path in paths)
+
+
+def _rows_in_footer(spark: SparkSession, path) -> int:
+    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, spark._jsc.hadoopConfiguration())
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(file.getConfiguration()).build()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
