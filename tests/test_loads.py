@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_as_defined, rows_of
 from tillhouse.plans import dimensions, end_to_end, export, facts, issues, load, recovery, staging, validation
-from tillhouse.quality import checks, losses, profile
+from tillhouse.quality import checks, losses, profile, reconciliation
 
 JOBS = [
     staging.stage_sales, staging.stage_online_orders, staging.stage_inventory, staging.stage_deliveries,
@@ -16,7 +16,7 @@ JOBS = [
     facts.load_fact_sales, facts.load_fact_online_orders, facts.load_fact_inventory_daily,
     facts.load_fact_delivery_performance, facts.load_fact_procurement, issues.lookup_issue_log,
     facts.incremental_fact_append, facts.incremental_sales_versions,
-    load.warehouse_rebuild, export.bi_export, export.publish_cube_views,
+    reconciliation.load_reconciliation, load.warehouse_rebuild, export.bi_export, export.publish_cube_views,
 ]
 # The order of surrogate keys is free, so these jobs are compared without their first column.
 KEYED_JOBS = {
@@ -79,6 +79,11 @@ def test_a_load_extract_by_extract_its_history_and_a_repeat_of_the_last_extract(
     assert list(days) == sorted(days, reverse=True)
     assert len(set(batch_ids)) == len(days)
 
+    for report in (export.warehouse_sql_access, checks.version_usage):
+        assert_as_defined(report(spark, str(tmp_path)), odd_source, report.__name__)
+    outcomes = reconciliation.load_reconciliation(spark, odd_source, str(tmp_path))
+    assert_as_defined(outcomes, odd_source, "load_reconciliation")
+
     assert load.load_new_extracts(spark, odd_source, str(tmp_path)) == []
     repeat = load.load_warehouse(spark, odd_source, str(tmp_path), incremental=True, extract_date=days[0])
     assert {repeat.rows_added(table) for table in load.star_tables(repeat)} == {0}
@@ -87,6 +92,12 @@ def test_a_load_extract_by_extract_its_history_and_a_repeat_of_the_last_extract(
 def test_a_source_without_rows_gives_no_batches(spark, empty_source):
     assert_as_defined(load.warehouse_incremental_load(spark, empty_source), empty_source, "warehouse_incremental_load")
     assert_as_defined(load.batch_history(spark, empty_source).drop("batch_id"), empty_source, "batch_counts")
+    for job in (export.warehouse_sql_access, end_to_end.reporting_refresh):
+        assert_as_defined(job(spark, empty_source), empty_source, job.__name__)
+
+
+def test_the_same_two_paths_lead_to_the_outputs_of_each_refresh(spark, odd_source):
+    assert_as_defined(end_to_end.reporting_refresh(spark, odd_source), odd_source, "reporting_refresh")
 
 
 def test_the_recovery_drill_ends_like_an_unbroken_run(spark, odd_source):

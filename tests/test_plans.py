@@ -1,19 +1,27 @@
 """Properties of the physical plans that keep the jobs fast on large tables."""
 
+import datetime
 import re
+from dataclasses import replace
 
 import pytest
 
+from tests.odd_rows import EXTRACTS
 from tests.support import AS_IF_LARGE, settings
 from tillhouse.analytics import cubes
-from tillhouse.analytics.dashboard import OPENING_SELECTION
+from tillhouse.analytics.dashboard import FILTER_REACH, OPENING_SELECTION
 from tillhouse.analytics.fulfilment import delivery_by_center
-from tillhouse.analytics.sales import monthly_sales_trend, sales_by_channel
+from tillhouse.analytics.measures import bi_monthly_measures, bi_sliced_delivery
+from tillhouse.analytics.sales import executive_kpis, monthly_sales_trend, sales_by_channel
 from tillhouse.model.feeds import TRANSACTION_FEEDS
-from tillhouse.model.schema import SALES
+from tillhouse.model.schema import DELIVERIES, ORDERS, SALES
 from tillhouse.model.staging import stage, valid_rows
+from tillhouse.plans.load import open_batch
+from tillhouse.plans.partial import load_tables
 from tillhouse.sources.raw import RawSource
+from tillhouse.streaming.state import stage_arrivals
 from tillhouse.warehouse.star import open_star
+from tillhouse.warehouse.store import Batch
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -71,6 +79,43 @@ def test_a_period_or_a_year_reaches_the_files_of_a_stored_fact(spark, plan, samp
         assert "GreaterThanOrEqual(transaction_date,2025-01-01)" in plan(sales)
 
 
+def test_a_month_on_the_dashboard_skips_the_other_months_in_every_scan_of_a_fact(spark, plan, sample_warehouse):
+    march = replace(OPENING_SELECTION, period=(datetime.date(2025, 3, 1), datetime.date(2025, 3, 31)))
+    with settings(spark, AS_IF_LARGE):
+        for fact in FILTER_REACH:
+            text = plan(march.rows(open_star(spark, sample_warehouse), fact, "full_date"))
+            scans = [scan for scan in text.split("\n\n") if "Location:" in scan and f"/{fact.table}/" in scan]
+            assert len(scans) > 1 and all(re.search(r"PartitionFilters: .*>= 202503.*<= 202503", scan) for scan in scans)
+
+
+@pytest.mark.parametrize("report", [bi_sliced_delivery, bi_monthly_measures, executive_kpis])
+def test_raw_orders_are_de_duplicated_once_for_orders_and_deliveries(spark, plan, source_dir, report):
+    with settings(spark, AS_IF_LARGE):
+        text = plan(report(spark, source_dir), "simple")
+    assert len(re.findall(r"WindowGroupLimit \[\S+ online_order_id.*Final", text)) == 1
+
+
+def test_stored_ids_are_shuffled_neither_by_a_batch_load_nor_by_a_stream(spark, plan, odd_source, tmp_path, monkeypatch):
+    matches, matching = [], Batch.matching
+
+    def watched(batch, table, *rest, **options):
+        found = matching(batch, table, *rest, **options)
+        matches.append((table, plan(found, "simple")))
+        return found
+
+    monkeypatch.setattr(Batch, "matching", watched)
+    with settings(spark, AS_IF_LARGE):
+        for extract in EXTRACTS[:2]:
+            source = RawSource(spark, odd_source, extract)
+            with open_batch(source, str(tmp_path), incremental=True) as batch:
+                load_tables(batch, source, [], [ORDERS, DELIVERIES])
+                stage_arrivals(batch, "stream", SALES.feed, source.read(SALES.feed.raw))
+    assert {table for table, _ in matches} == {ORDERS.id_table, DELIVERIES.id_table, "stream_seen_sales"}
+    for _, text in matches:
+        above_stored_ids, bucketed, _ = text.partition("Bucketed: true")
+        assert bucketed and "Exchange" not in above_stored_ids
+
+
 def test_a_report_on_stored_deliveries_does_not_read_the_orders(spark, plan, sample_warehouse):
     assert "fact_online_orders" not in plan(delivery_by_center(spark, sample_warehouse))
 

@@ -94,7 +94,7 @@ def test_a_slicer_on_orders_flows_to_deliveries_but_not_back(spark, sample_wareh
     )])
 
 
-@pytest.mark.parametrize("names, by", [(["turnover"], []), (["net_sales"], ["colour"]), (["online_orders"], ["brand"])])
+@pytest.mark.parametrize("names, by", [(["turnover"], []), (["net_sales"], ["colour"]), (["net_sales"], ["provider"])])
 def test_a_request_that_the_model_cannot_answer_is_refused(spark, sample_warehouse, names, by):
     with pytest.raises(ValueError, match=(by or names)[0]):
         measures.bi_adhoc_measures(spark, sample_warehouse, names, by)

@@ -1,9 +1,13 @@
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark import TaskContext
 
 from tests.support import rows_of
 from tillhouse.plans.maintenance import compact_warehouse
 from tillhouse.sources.folders import Folder, current_edition, new_edition
+from tillhouse.warehouse import store
 from tillhouse.warehouse.store import INCREMENTAL, REBUILD, Batch, Warehouse, WarehouseError
 
 
@@ -98,6 +102,32 @@ def test_compaction_merges_only_small_folders_and_changes_no_row(spark, location
     assert rows_of(Warehouse(spark, location).read("numbers")) == rows_of(batch.read("numbers"))
 
 
+def test_small_folders_are_merged_and_buckets_dealt_anew_as_a_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr(store, "ROWS_PER_BUCKET", 10)
+    folders = []
+    for first, last in ((0, 2), (2, 4), (4, 6), (6, 200)):
+        with Batch(spark, str(tmp_path / "it's here"), INCREMENTAL) as batch:
+            batch.append("ids", spark.range(first, last), layout=store.Layout(bucket_key="id", buckets=2))
+            assert rows_of(batch.matching("ids", spark.range(-1, 300))) == [(number,) for number in range(last)]
+        folders.append(len(batch.tables["ids"].folders))
+    assert folders == [1, 2, 1, 1] and batch.tables["ids"].layout.buckets >= 20
+    with Batch(spark, batch.root.path, INCREMENTAL) as batch:
+        assert rows_of(batch.matching("ids", spark.range(198, 300))) == [(198,), (199,)]
+    assert spark.catalog.listTables(pattern="tillhouse*") == []
+
+
+def test_a_long_history_of_batches_is_neither_listed_nor_read_to_start_the_next(spark, location, monkeypatch):
+    for number in range(2, 3001):
+        shutil.copy(Path(location, "states", "00000001.json"), Path(location, "states", f"{number:08d}.json"))
+        Path(location, "etl_load_batch", f"{number:08d}-started.json").touch()
+    looks, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda folder: looks.append(folder) or exists(folder))
+    monkeypatch.delattr(Folder, "names")
+    batch = Batch(spark, location, INCREMENTAL)
+    assert (batch.records.version, batch.number) == (3000, 3001) and len(looks) < 60
+
+
 def test_an_edition_counts_only_once_it_is_complete(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -1,6 +1,7 @@
 """Each streaming job ends with the result of the batch rules, although it is stopped and a micro-batch is replayed."""
 
 import itertools
+import time
 from pathlib import Path
 
 import pyarrow.parquet
@@ -11,11 +12,15 @@ from tests.odd_rows import EXTRACTS, odd_rows
 from tests.support import assert_as_defined, assert_same_rows, defined_rows, raw_arrow, rows_of
 from tillhouse.analytics.cubes import cube_sales
 from tillhouse.model.schema import CHANNEL, INVENTORY, SALES
+from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.partial import build_mart
+from tillhouse.quality.constraints import key_checks
 from tillhouse.sources.tables import RAW_CUSTOMERS, RAW_DELIVERIES, RAW_INVENTORY, RAW_ONLINE_ORDERS, RAW_SALES
 from tillhouse.streaming import jobs
 from tillhouse.streaming.state import RunningSummary
-from tillhouse.warehouse.store import INCREMENTAL, Batch, Warehouse
+from tillhouse.warehouse.store import INCREMENTAL, Batch, Warehouse, WarehouseError
+
+SOUND_SALE = dict(transaction_date="2025-01-02", quantity="1", gross_sale="2", sales_cost="1")
 
 
 def waves(table, *cuts):
@@ -74,14 +79,26 @@ def test_sales_load_survives_a_stop(spark, odd_source, tmp_path, warehouse_dir,
     )
 
 
-def test_a_missing_or_rejected_id_stays_claimed_in_later_micro_batches(spark, tmp_path, warehouse_dir):
-    sound = dict(transaction_date="2025-01-02", quantity="1", gross_sale="2", sales_cost="1")
+def test_a_streamed_sale_needs_the_dimensions_and_leaves_the_star_whole(spark, empty_source, tmp_path, warehouse_dir):
+    inbox = deliver(tmp_path / "inbox", RAW_SALES, [SOUND_SALE | dict(transaction_id="t")])
+    with pytest.raises(WarehouseError, match="lacks dim_store"):
+        jobs.start_sales_load(spark, inbox, warehouse_dir)
+    load_warehouse(spark, empty_source, warehouse_dir)
+    jobs.start_sales_load(spark, inbox, warehouse_dir).awaitTermination()
+    assert ("fact_sales", "date_key", 1) in rows_of(key_checks(spark, warehouse_dir), "table_name", "column_name", "table_rows")
+
+
+def test_a_missing_or_rejected_id_stays_claimed_in_later_micro_batches(spark, empty_source, tmp_path, warehouse_dir):
+    build_mart(spark, empty_source, SALES.dimensions, mart_dir=warehouse_dir)
     for first_id, quantity in ((1, "-1"), (3, "1")):
         rows = [
-            sound | dict(source_row_id=first_id),
-            sound | dict(source_row_id=first_id + 1, transaction_id="t", quantity=quantity),
+            SOUND_SALE | dict(source_row_id=first_id),
+            SOUND_SALE | dict(source_row_id=first_id + 1, transaction_id="t", quantity=quantity),
         ]
-        jobs.start_sales_load(spark, deliver(tmp_path / "inbox", RAW_SALES, rows), warehouse_dir).awaitTermination()
+        inbox = deliver(tmp_path / "inbox", RAW_SALES, rows)
+        time.sleep(0.05)
+    jobs.start_sales_load(spark, inbox, warehouse_dir, max_bytes=1).awaitTermination()
+    assert Warehouse(spark, warehouse_dir).bookmarks["sales_load"] == 1
     assert rows_of(Warehouse(spark, warehouse_dir).read(jobs.SALES_QUARANTINE), "source_row_id", "error_reason") == [
         (1, "missing transaction_id;"),
         (2, "invalid quantity;"),

@@ -5,24 +5,30 @@ from decimal import Decimal
 
 import pyarrow.parquet
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import defined_rows, rows_of, settings, write_source
+from tests.support import FIRST_EXTRACT, defined_rows, rows_of, settings, write_source
 from tillhouse.analytics.cubes import cube_procurement, cube_sales
-from tillhouse.model.schema import CUSTOMER, ORDERS, SALES
+from tillhouse.model.schema import CUSTOMER, ORDERS, SALES, STORE
 from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.versions import VERSION_COLUMNS
 from tillhouse.plans.end_to_end import warehouse_end_to_end
-from tillhouse.plans.export import EXPORT_CHECKS, export_tables, publish_views
+from tillhouse.plans.export import EXPORT_CHECKS, export_tables, publish_views, query_warehouse
 from tillhouse.plans.load import WarehouseLoad, load_new_extracts, load_warehouse, open_batch, star_tables
 from tillhouse.plans.partial import load_tables
 from tillhouse.plans.validation import SUMMARY_FILE, validate_warehouse
-from tillhouse.quality.constraints import ConstraintError, constraint_checks, key_checks
+from tillhouse.quality.checks import LOADED_MEASURES, negative_facts, negative_measure_report
+from tillhouse.quality.constraints import constraint_checks, key_checks
+from tillhouse.quality.reconciliation import load_reconciliation
 from tillhouse.sources.folders import Folder, current_edition
 from tillhouse.sources.raw import RawSource, SourceError
+from tillhouse.warehouse.gate import ConstraintError
 from tillhouse.warehouse.logs import ERROR_LOG, ISSUE_LOG
+from tillhouse.warehouse.star import StoredStar
 from tillhouse.warehouse.store import INCREMENTAL, Batch, Warehouse, WarehouseError
 from tillhouse.warehouse.value_map import VALUE_MAP, VALUE_MAP_SCHEMA, extend_value_map
 
-JULY = datetime.date(2025, 7, 7)
+MARCH, JULY = datetime.date(2025, 3, 3), datetime.date(2025, 7, 7)
 
 
 def sale(transaction_id, **columns):
@@ -58,6 +64,16 @@ def test_only_a_tracked_change_opens_a_version(merge_customers):
     assert merge_customers(6, city="Ayr")[1:] == [(2, "Bath", 5, 6, 0), (3, "Ayr", 6, None, 1)]
 
 
+def test_closed_versions_are_never_rewritten_and_current_ones_only_for_a_change(spark, merge_customers, tmp_path):
+    def files_after(day, city):
+        merge_customers(day, city=city)
+        return set(Warehouse(spark, str(tmp_path / "warehouse")).read(CUSTOMER.table).inputFiles())
+
+    _, changed, unchanged, changed_again = map(files_after, (1, 2, 3, 4), ("Ayr", "Bath", "Bath", "Cork"))
+    assert unchanged == changed
+    assert changed_again > {file for file in changed if "is_current=0" in file} != set()
+
+
 def test_a_second_change_on_one_day_corrects_the_version_and_an_old_extract_is_ignored(merge_customers):
     merge_customers(5, city="Ayr")
     assert merge_customers(5, city="Bath") == [(1, "Bath", 5, None, 1)]
@@ -144,7 +160,7 @@ def test_added_spellings_are_stored_once_and_used_by_loads(spark, full_warehouse
 def test_the_keys_of_a_sound_load_pass_every_check(spark, odd_source):
     report = key_checks(spark, odd_source)
     assert rows_of(report.groupBy("check_type", "violations").count()) == [
-        ("not_null", 0, 20), ("reference", 0, 28), ("unique", 0, 20),
+        ("has_current", 0, 4), ("not_null", 0, 20), ("reference", 0, 28), ("unique", 0, 24),
     ]
     star_counts = [tuple(row.values()) for row in defined_rows(odd_source, "warehouse_rebuild")]
     assert set(rows_of(report, "table_name", "table_rows")) == {row for row in star_counts if row[0][:4] != "trf_"}
@@ -155,7 +171,9 @@ def test_a_loaded_table_that_breaks_a_constraint_fails_the_checks(spark, tmp_pat
     warehouse_dir = load_warehouse(spark, source_dir, str(tmp_path / "warehouse")).root.path
     with Batch(spark, warehouse_dir, INCREMENTAL) as batch:
         copies = batch.read(SALES.table).replace("UNKNOWN", "GONE", "store_id").replace(20250102, 1, "date_key")
-        batch.append(SALES.table, copies)
+        batch.append(SALES.table, copies.withColumn("sales_cost", -copies.sales_cost))
+        closed = batch.read(STORE.table).replace(0, 1, "store_key").replace(1, 0, "is_current")
+        batch.append(STORE.table, closed.replace("UNKNOWN", "SHUT", "store_id"))
         batch.append(CUSTOMER.table, batch.read(CUSTOMER.table).replace(0, 7, "customer_key"))
 
     def failures(check):
@@ -168,9 +186,48 @@ def test_a_loaded_table_that_breaks_a_constraint_fails_the_checks(spark, tmp_pat
     ]
     assert failures(key_checks) == [
         "dim_customer.customer_id fails unique",
+        "dim_customer.customer_id+effective_start_date_key fails unique",
+        "dim_store.store_id fails has_current",
         "fact_sales.date_key fails reference",
         "fact_sales.sales_key fails unique",
     ]
+    assert rows_of(negative_measure_report(spark, warehouse_dir).where("negative_rows > 0")) == [(SALES.table, 0, 1)]
+
+
+def test_a_stored_negative_measure_is_counted_in_each_fact(spark, sample_warehouse, tmp_path):
+    sound = Warehouse(spark, sample_warehouse)
+    with Batch(spark, str(tmp_path), INCREMENTAL) as batch:
+        for fact, measures in LOADED_MEASURES.items():
+            row = sound.read(fact.table).limit(1)
+            batch.replace(fact.table, row.union(row.withColumn(measures[-1], F.lit(-1))))
+    assert rows_of(negative_facts(StoredStar(batch))) == sorted((fact.table, 1) for fact in LOADED_MEASURES)
+
+
+def test_catching_up_after_a_rebuild_loses_no_change_no_late_extract_and_no_late_row(spark, tmp_path):
+    warehouse_dir, customers, sales = str(tmp_path / "warehouse"), [], []
+
+    def arrive(day, tier, transaction_id):
+        customers.append(dict(customer_id="c1", birth_year="1990", membership_type=tier, extract_date=day))
+        sales.append(sale(transaction_id, customer_id="c1", extract_date=day))
+        return write_source(tmp_path / "raw", raw_customers=customers, raw_sales_transactions=sales)
+
+    load_warehouse(spark, arrive(FIRST_EXTRACT, "gold", "t1"), warehouse_dir)
+    load_new_extracts(spark, arrive(JULY, "silver", "t2"), warehouse_dir)
+    arrive(JULY, "silver", "t4")
+    source_dir = arrive(MARCH, "bronze", "t3")
+    assert rows_of(load_reconciliation(spark, source_dir, warehouse_dir).where("outcome != 'loaded'")) == [
+        (SALES.table, day, "unexplained", 1, 1, 10) for day in (MARCH, JULY)
+    ]
+
+    assert [batch.run_date for batch in load_new_extracts(spark, source_dir, warehouse_dir)] == [MARCH, JULY]
+    assert load_new_extracts(spark, source_dir, warehouse_dir) == []
+    versions = Warehouse(spark, warehouse_dir).read(CUSTOMER.table).where("customer_id = 'C1'")
+    assert rows_of(versions, "customer_key", "membership_type", *VERSION_COLUMNS) == [
+        (1, "Gold", 20250106, 20250707, 0), (2, "Silver", 20250707, 20250708, 0), (3, "Bronze", 20250708, None, 1),
+    ]
+    assert rows_of(cube_sales(spark, warehouse_dir), "transaction_id", "membership_type") == [
+        ("T1", "Gold"), ("T2", "Silver"), ("T3", "Bronze"), ("T4", "Bronze"),
+    ]
 
 
 def test_a_load_that_fails_after_all_its_tables_is_made_good_by_the_next(spark, tmp_path, monkeypatch):
@@ -201,7 +258,7 @@ def test_a_load_that_fails_after_all_its_tables_is_made_good_by_the_next(spark,
     assert rows_of(cube_sales(spark, warehouse_dir), "transaction_id", "membership_type") == [
         ("T1", "Gold"), ("T2", "Silver"),
     ]
-    assert rows_of(warehouse.read(ISSUE_LOG), "source_id") == [("T1",), ("T2",)]
+    assert rows_of(warehouse.read(ISSUE_LOG), "source_id") == [("T1",), ("T1",), ("T2",)]
     assert rows_of(warehouse.batches(), "batch_number", "run_mode", "status") == [
         (1, "REBUILD", "SUCCESS"), (2, "INCREMENTAL", "FAILED"), (3, "INCREMENTAL", "SUCCESS"),
     ]
@@ -222,14 +279,26 @@ def test_jobs_on_a_missing_warehouse_name_the_tables_and_write_nothing(spark, tm
     for job, arguments in ((export_tables, [output]), (validate_warehouse, [output]), (publish_views, [])):
         with pytest.raises(WarehouseError, match=f"dim_store.*{ORDERS.table}"):
             job(spark, missing, *arguments)
+    with pytest.raises(WarehouseError, match="no warehouse"):
+        query_warehouse(spark, missing, "SELECT 1")
     assert list(tmp_path.iterdir()) == []
 
 
+def test_every_stored_table_answers_to_sql(spark, full_warehouse):
+    joined = query_warehouse(spark, full_warehouse.root.path, """
+        SELECT transaction_id, payment_type, is_valid, status
+        FROM fact_sales AS f JOIN dim_payment_method USING (payment_method_key) JOIN stg_sales USING (transaction_id)
+        JOIN etl_load_batch ON batch_id = f.load_batch_id""")
+    assert rows_of(joined) == [("T1", "Card", 1, "SUCCESS"), ("T2", "Unknown", 1, "SUCCESS")]
+    assert all(map(spark.catalog.tableExists, [*full_warehouse.tables, VALUE_MAP, "vw_cube_sales"]))
+
+
 def test_the_current_export_holds_the_ten_tables_and_nothing_stale(spark, full_warehouse, tmp_path):
     export_tables(spark, full_warehouse.root.path, str(tmp_path))
     current_edition(Folder(spark, str(tmp_path))).write_text("stale.csv", "")
     exported = export_tables(spark, full_warehouse.root.path, str(tmp_path))
     assert current_edition(Folder(spark, str(tmp_path))).names() == sorted(["_SUCCESS", *EXPORT_CHECKS])
+    assert (tmp_path / "CURRENT").read_text() == "edition-000002"
     assert rows_of(exported[SALES.table]) == rows_of(full_warehouse.read(SALES.table))
 
 
@@ -238,3 +307,4 @@ def test_the_validation_summary_names_the_batch_and_the_issue_groups(spark, full
     assert f"- batch id: {full_warehouse.id}" in summary
     assert "- total quality issues: 6" in summary
     assert "- LOOKUP_NOT_FOUND (lookup, WARNING): 4" in summary
+    assert "- fact_sales: 2" in summary and "- Unknown: net sales 20.00, gross profit 12.00" in summary

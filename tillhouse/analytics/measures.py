@@ -6,16 +6,16 @@ So a delivery counts under its order's date, and a product slicer has no effect
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import CALENDAR_ATTRIBUTES
+from tillhouse.functions.calendar import CALENDAR_ATTRIBUTES, calendar_columns
 from tillhouse.functions.exact import as_doubles, ratio
-from tillhouse.model.schema import DELIVERIES, INVENTORY, ORDERS, SALES, Fact
-from tillhouse.operators.frames import side_by_side
+from tillhouse.model.schema import DELIVERIES, DIMENSIONS, INVENTORY, ORDERS, SALES, Fact
+from tillhouse.operators.frames import side_by_side, union_all
 from tillhouse.sources.folders import materialise
 from tillhouse.warehouse.star import Star, open_star
 
@@ -23,40 +23,46 @@ Slicers = Mapping[str, Sequence]
 
 # The upper end of the gauge that shows mean shrinkage.
 SHRINKAGE_GAUGE_MAXIMUM = 0.05
+# Of two unrelated sets of rows that a request combines, one must be at most this long.
+MOST_REPEATS = 10_000
 
 
 class Measure(NamedTuple):
-    """An SQL aggregate over the rows of one fact."""
+    """An SQL aggregate over ``Star.counted_rows`` of one fact, or a constant if there is no fact."""
 
-    fact: Fact
+    fact: Fact | None
     aggregate: str
 
 
-def _per(numerator: str, denominator: str = "count(*)") -> str:
-    return f"try_divide(double({numerator}), double({denominator}))"
+def _count(fact: Fact) -> Measure:
+    return Measure(fact, f"sum({fact.table})")
+
+
+def _mean(fact: Fact, amount: str, per: str | None = None) -> Measure:
+    return Measure(fact, f"try_divide(double(sum({amount})), double(sum({per or fact.table})))")
 
 
 MEASURES = {
     "net_sales": Measure(SALES, "sum(net_sales)"),
     "gross_profit": Measure(SALES, "sum(gross_profit)"),
-    "gross_margin": Measure(SALES, _per("sum(gross_profit)", "sum(net_sales)")),
-    "sales_transactions": Measure(SALES, "count(*)"),
-    "avg_transaction_value": Measure(SALES, _per("sum(net_sales)")),
+    "gross_margin": _mean(SALES, "gross_profit", per="net_sales"),
+    "sales_transactions": _count(SALES),
+    "avg_transaction_value": _mean(SALES, "net_sales"),
     "total_online_order_value": Measure(ORDERS, "sum(total_order_value)"),
-    "online_orders": Measure(ORDERS, "count(*)"),
+    "online_orders": _count(ORDERS),
     "fulfilled_orders": Measure(ORDERS, "sum(fulfilled_flag)"),
-    "fulfilment_rate": Measure(ORDERS, _per("sum(fulfilled_flag)")),
+    "fulfilment_rate": _mean(ORDERS, "fulfilled_flag"),
     "on_time_deliveries": Measure(DELIVERIES, "sum(on_time_flag)"),
-    "on_time_rate": Measure(DELIVERIES, _per("sum(on_time_flag)")),
-    "avg_delay_hours": Measure(DELIVERIES, _per("sum(delay_hours)")),
+    "on_time_rate": _mean(DELIVERIES, "on_time_flag"),
+    "avg_delay_hours": _mean(DELIVERIES, "delay_hours"),
     "closing_stock": Measure(INVENTORY, "sum(closing_stock)"),
     "total_stock_loss": Measure(INVENTORY, "sum(stock_loss)"),
-    "avg_shrinkage_rate": Measure(INVENTORY, _per("sum(shrinkage_rate)")),
+    "avg_shrinkage_rate": _mean(INVENTORY, "shrinkage_rate"),
 }
 HEADLINE_MEASURES = tuple(MEASURES)
 MEASURES |= {
-    "deliveries": Measure(DELIVERIES, "count(*)"),
-    "shrinkage_gauge_maximum": Measure(INVENTORY, f"double({SHRINKAGE_GAUGE_MAXIMUM})"),
+    "deliveries": _count(DELIVERIES),
+    "shrinkage_gauge_maximum": Measure(None, f"double({SHRINKAGE_GAUGE_MAXIMUM})"),
 }
 
 # The columns of each fact that its measures read, and those of its own by which it can be split.
@@ -90,50 +96,88 @@ def attributes_of(fact: Fact) -> set[str]:
 def evaluate(star: Star, measures: Sequence[str], by: Sequence[str] = (), slicers: Slicers | None = None) -> DataFrame:
     """The named ``MEASURES`` for each combination of the attributes ``by``, under ``slicers``.
 
-    Each fact is aggregated alone and only the results meet, so no fact multiplies another. The rows are
-    the combinations that occur in a fact that all of ``by`` reach. A measure is null where its fact has
-    no rows, and repeats along an attribute that does not reach it.
-    """
-    slicers = slicers or {}
-    _check_request(measures, [*by, *slicers])
-    leading, following = [], []
-    for fact in dict.fromkeys(MEASURES[name].fact for name in measures):
-        reaching = attributes_of(fact)
-        keys = [name for name in by if name in reaching]
-        rows = star.select(
-            fact, *keys, *_AMOUNTS[fact],
-            only={name: values for name, values in slicers.items() if name in reaching},
-            date_column=(fact.parent or fact).date_column,
-        )
-        summary = rows.groupBy(*keys).agg(*_aggregates(name for name in measures if MEASURES[name].fact is fact))
-        (leading if len(keys) == len(by) else following).append((keys, summary))
-    if not leading:
-        raise ValueError(f"none of {', '.join(measures)} can be split by all of {', '.join(by)}")
-
-    table = side_by_side([summary for _, summary in leading], by) if len(leading) > 1 else leading[0][1]
-    for keys, summary in following:
-        table = _repeated_along(table, summary, keys)
-    return table.selectExpr(*by, *measures)
+    Each fact is aggregated alone and only the results meet, so no fact multiplies another. Along an attribute that
+    does not reach its fact, a measure repeats for every value that the attribute's own table has under the slicers.
+    The rows are the combinations for which any requested fact has rows, and a measure is null where its own has none.
+    A constant adds no rows, unless it is all that is asked for.
 
-
-def _check_request(measures: Sequence[str], attributes: Sequence[str]) -> None:
+    Raises ``ValueError`` for an unknown name, and where two unrelated sets of over ``MOST_REPEATS`` rows would cross.
+    """
+    by, slicers = list(dict.fromkeys(by)), {name: values for name, values in (slicers or {}).items() if values}
+    _check_request(star, measures, [*by, *slicers])
+    tables = []
+    for table in _summaries(star, measures, by, slicers) or [star.spark.range(1)]:
+        for values in _attribute_values(star, [name for name in by if name not in table.columns], slicers):
+            table = _crossed(table, values)
+        tables.append(table)
+    table = side_by_side(tables, by) if len(tables) > 1 else tables[0]
+    return table.selectExpr(*by, *(name if MEASURES[name].fact else f"{MEASURES[name].aggregate} AS {name}" for name in measures))
+
+
+def _check_request(star: Star, measures: Sequence[str], attributes: Sequence[str]) -> None:
     known = set().union(*map(attributes_of, _AMOUNTS))
+    for dimension in DIMENSIONS:
+        described = dimension.report_columns.keys() - {dimension.id_column}
+        if not described.isdisjoint(attributes) and not star.has(dimension):
+            known -= described
     unknown = [name for name in measures if name not in MEASURES] + [name for name in attributes if name not in known]
     if unknown:
         raise ValueError(f"the reporting model has no measure or attribute {', '.join(unknown)}")
 
 
 def _aggregates(names: Iterable[str]) -> list[Column]:
-    return [F.expr(MEASURES[name].aggregate).alias(name) for name in names]
-
-
-def _repeated_along(table: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if not keys:
-        only_row = summary.select(F.struct("*")).scalar()
-        return table.withColumn("_row", only_row).select(*table.columns, "_row.*")
-    # Structs compare equal where their fields are both null.
-    group = F.struct(*keys)
-    return table.withColumn("_group", group).join(summary.withColumn("_group", group).drop(*keys), "_group", "left")
+    return [F.expr(MEASURES[name].aggregate).alias(name) for name in dict.fromkeys(names)]
+
+
+def _summaries(star: Star, measures: Sequence[str], by: Sequence[str], slicers: Slicers) -> list[DataFrame]:
+    """Each requested fact's measures by the attributes that reach it. Orders and deliveries go together if they can."""
+    families = [[fact] for fact in _AMOUNTS if any(MEASURES[name].fact is fact for name in measures)]
+    only_of_deliveries = attributes_of(DELIVERIES) - attributes_of(ORDERS)
+    if [ORDERS] in families and [DELIVERIES] in families and only_of_deliveries.isdisjoint([*by, *slicers]):
+        families = [family for family in families if family not in ([ORDERS], [DELIVERIES])] + [[DELIVERIES, ORDERS]]
+
+    def summary(family: list[Fact]) -> DataFrame:
+        reaching = attributes_of(family[0])
+        keys, only = [name for name in by if name in reaching], {name: slicers[name] for name in slicers if name in reaching}
+        rows = (star.family_rows if len(family) > 1 else star.counted_rows)(family[0], keys, _AMOUNTS, only)
+        return rows.groupBy(*keys).agg(*_aggregates(name for name in measures if MEASURES[name].fact in family))
+
+    return list(map(summary, families))
+
+
+def _attribute_values(star: Star, names: Sequence[str], slicers: Slicers) -> Iterator[DataFrame]:
+    """For each table that owns some of these attributes, their stored combinations under that table's slicers."""
+    wanted = set(names)
+
+    def distinct(rows: DataFrame, owned: Iterable[str]) -> DataFrame:
+        for name in slicers.keys() & owned:
+            rows = rows.where(F.col(name).isin(list(slicers[name])))
+        return materialise(rows.selectExpr(*(name for name in names if name in owned)).distinct())
+
+    for dimension in DIMENSIONS:
+        if star.has(dimension) and wanted & dimension.report_columns.keys():
+            wanted -= dimension.report_columns.keys()
+            yield distinct(star.attributes(dimension), dimension.report_columns)
+    if wanted.intersection(CALENDAR_ATTRIBUTES):
+        wanted.difference_update(CALENDAR_ATTRIBUTES)
+        days = union_all(star.select(fact, "full_date").distinct() for fact in _AMOUNTS)
+        yield distinct(days.withColumns(calendar_columns("full_date")), CALENDAR_ATTRIBUTES)
+    for fact in _AMOUNTS:
+        if own := sorted(wanted & attributes_of(fact)):
+            wanted.difference_update(own)
+            only = {name: values for name, values in slicers.items() if name in attributes_of(fact)}
+            yield distinct(star.select(fact, *own, only=only, date_column=(fact.parent or fact).date_column), own)
+
+
+def _crossed(table: DataFrame, values: DataFrame) -> DataFrame:
+    """Each row of ``table`` with each of ``values``. The side that is counted to be short is repeated."""
+    many, few = (table, values) if values.count() <= MOST_REPEATS else (values, materialise(table))
+    if few is not values and few.count() > MOST_REPEATS:
+        raise ValueError(
+            f"{', '.join(values.columns)} does not reach the fact behind {', '.join(table.columns)}, and both have "
+            f"over {MOST_REPEATS} rows; slice one of them, or ask for them separately"
+        )
+    return many.select("*", F.inline(few.agg(F.collect_list(F.struct("*"))).scalar()))
 
 
 def bi_adhoc_measures(

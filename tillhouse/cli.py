@@ -7,14 +7,15 @@ import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.analytics import cubes, customers, dashboard, fulfilment, measures, sales, sketches, supply
 from tillhouse.learning import demand, late_delivery, recommendations, segments
 from tillhouse.plans import end_to_end, export, load, maintenance, validation
-from tillhouse.quality import checks, constraints, identity, losses, profile
+from tillhouse.quality import checks, constraints, identity, losses, profile, reconciliation
 from tillhouse.session import session_builder
 from tillhouse.sources.csv_files import fill_report, land_csv, read_csv
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, current_edition
 from tillhouse.sources.raw import SourceError
 from tillhouse.streaming import jobs
 from tillhouse.warehouse.store import Warehouse, WarehouseError, count_rows
@@ -37,7 +38,7 @@ REPORTS = {report.__name__: report for report in (
     segments.customer_value_clusters, late_delivery.late_delivery_model, demand.category_demand_forecast,
     recommendations.product_recommendations,
     checks.issue_summary, checks.unknown_key_report, checks.negative_measure_report, checks.history_status_report,
-    constraints.constraint_checks, constraints.key_checks, load.load_audit_log, load.batch_history,
+    checks.version_usage, constraints.constraint_checks, constraints.key_checks, load.load_audit_log, load.batch_history,
     profile.raw_value_profile, profile.parse_dates, profile.standardise_values, profile.approx_hot_keys,
     identity.customer_identity_groups, losses.unresolved_references, losses.discarded_updates,
 )}
@@ -72,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the source's CSV files to the raw tables."""
-    return fill_report(land_csv(spark, args.csv_dir, args.source_dir, args.extract_date))
+    return fill_report(land_csv(spark, args.csv_dir, args.source_dir, args.extract_date, not args.single_lines))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,12 +98,25 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the validation reports of a warehouse."""
-    return validation.validate_warehouse(spark, args.warehouse_dir, args.report_dir).summary
+    written = validation.validate_warehouse(spark, args.warehouse_dir, args.report_dir)
+    return written.summary.withColumn("folder", F.lit(written.folder.path))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export the reporting model's tables as CSV."""
-    return count_rows(export.export_tables(spark, args.warehouse_dir, args.export_dir))
+    counts = count_rows(export.export_tables(spark, args.warehouse_dir, args.export_dir))
+    return counts.withColumn("folder", F.lit(current_edition(Folder(spark, args.export_dir)).path))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load each missing extract, and after each renew the reports and the export at their fixed paths."""
+    return end_to_end.reporting_refresh(spark, args.source_dir, args.warehouse_dir, args.report_dir, args.export_dir)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Account for every raw transaction row in a warehouse that was loaded extract by extract."""
+    outcomes = reconciliation.load_reconciliation(spark, args.source_dir, args.warehouse_dir)
+    return outcomes.orderBy("fact_table", "extract_date", "outcome")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -136,14 +150,16 @@ def _measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run SQL over the cube views of a warehouse."""
-    export.publish_views(spark, args.warehouse_dir)
-    return spark.sql(args.query)
+    """Run SQL over the tables and cube views of a warehouse."""
+    return export.query_warehouse(spark, args.warehouse_dir, args.query)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load files as they arrive. order-deliveries takes the inbox of orders, then that of deliveries."""
-    STREAMS[args.job](spark, *args.inbox_dirs, warehouse_dir=args.warehouse_dir, every=args.every).awaitTermination()
+    if args.max_bytes and args.job == "customers":
+        raise SystemExit("tillhouse: an extract of customers cannot be split by --max-bytes")
+    options = {"every": args.every} | ({"max_bytes": args.max_bytes} if args.max_bytes else {})
+    STREAMS[args.job](spark, *args.inbox_dirs, warehouse_dir=args.warehouse_dir, **options).awaitTermination()
     return Warehouse(spark, args.warehouse_dir).batches().orderBy("batch_number", ascending=False)
 
 
@@ -161,7 +177,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(name)
         return sub
 
-    command(_land, "csv_dir", "source_dir").add_argument("--extract-date", **day, help="for files without row ids")
+    landing = command(_land, "csv_dir", "source_dir")
+    landing.add_argument("--extract-date", **day, help="for files without row ids")
+    landing.add_argument("--single-lines", action="store_true", help="no value has a line break, so files may be split")
     one_batch, whole_run = command(_load, "source_dir", "warehouse_dir"), command(_run, "source_dir", "output_dir")
     for sub in (one_batch, whole_run):
         sub.add_argument("--incremental", action="store_true", help="keep the warehouse instead of rebuilding it")
@@ -169,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     one_batch.add_argument("--run-date", **day, help="the day on which new versions start")
     whole_run.add_argument("--skip-export", action="store_true")
     command(_catch_up, "source_dir", "warehouse_dir")
+    command(_refresh, "source_dir", "warehouse_dir", "report_dir", "export_dir")
+    command(_reconcile, "source_dir", "warehouse_dir")
     command(_compact, "warehouse_dir")
     command(_validate, "warehouse_dir", "report_dir")
     command(_export, "warehouse_dir", "export_dir")
@@ -191,4 +211,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox_dirs", nargs="+")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and poll, for example every '5 minutes'")
+    stream.add_argument("--max-bytes", type=int, help="take a backlog in micro-batches of about this size")
     return parser

@@ -12,6 +12,8 @@ from tillhouse.model.transform import OFFLINE, UNKNOWN
 UNKNOWN_ID = "UNKNOWN"
 UNKNOWN_KEY = 0
 CALENDAR_TABLE = "dim_date"
+# Facts are stored by the month of their own date, as the integer yyyymm.
+MONTH_KEY = "month_key"
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,7 +63,7 @@ class Dimension:
 
 @dataclass(frozen=True, eq=False)
 class Fact:
-    """A transaction table and the dimensions it refers to.
+    """A transaction table, the dimensions it refers to, and the dates and measures that are ``required``.
 
     A fact with a ``parent`` keeps only the rows whose parent row is loaded. It takes over that row's date,
     its links and the columns in ``from_parent``; as a loaded fact never changes, no report has to join the two.
@@ -74,11 +76,17 @@ class Fact:
     dimensions: tuple[Dimension, ...] = ()
     parent: Fact | None = None
     from_parent: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
 
     @property
     def id_column(self) -> str:
         return self.feed.id_column
 
+    @property
+    def id_table(self) -> str:
+        """The table that holds this fact's ids in buckets, with what other facts take over from it."""
+        return f"{self.table.removeprefix('fact_')}_ids"
+
     @property
     def reachable_dimensions(self) -> tuple[Dimension, ...]:
         return self.dimensions + (self.parent.dimensions if self.parent else ())
@@ -149,19 +157,31 @@ DIMENSIONS = (*HISTORY_DIMENSIONS, PROMOTION, PAYMENT_METHOD, CHANNEL, FULFILMEN
 SALES = Fact(
     "fact_sales", "sales_key", feeds.SALES, "transaction_date",
     (STORE, PRODUCT, CUSTOMER, PROMOTION, PAYMENT_METHOD, CHANNEL),
+    required=(
+        "date_key", "quantity_sold", "total_sales_amount", "discount_amount", "net_sales", "sales_cost", "gross_profit",
+    ),
 )
 ORDERS = Fact(
     "fact_online_orders", "online_order_key", feeds.ONLINE_ORDERS, "order_date",
     (CUSTOMER, FULFILMENT_CENTER, CHANNEL),
+    required=("order_date_key", "item_count", "order_value", "total_order_value"),
+)
+INVENTORY = Fact(
+    "fact_inventory_daily", "inventory_key", feeds.INVENTORY, "snapshot_date", (STORE, PRODUCT),
+    required=(
+        "snapshot_date_key", "opening_stock", "stock_in", "stock_out", "stock_loss", "closing_stock",
+        "calculated_closing_stock", "stock_variance", "stock_variance_abs",
+    ),
 )
-INVENTORY = Fact("fact_inventory_daily", "inventory_key", feeds.INVENTORY, "snapshot_date", (STORE, PRODUCT))
 DELIVERIES = Fact(
     "fact_delivery_performance", "delivery_key", feeds.DELIVERIES, "actual_delivery_date",
     parent=ORDERS, from_parent=("order_status", "item_count"),
+    required=("promised_date_key", "actual_date_key", "delay_minutes", "delay_hours", "on_time_flag"),
 )
 PROCUREMENT = Fact(
     "fact_procurement", "procurement_key", feeds.PURCHASE_ORDERS, "purchase_order_date",
     (SUPPLIER, DISTRIBUTION_CENTER, PRODUCT),
+    required=("purchase_order_date_key", "ordered_qty", "received_qty", "purchase_amount"),
 )
 
 FACTS = (SALES, ORDERS, INVENTORY, DELIVERIES, PROCUREMENT)

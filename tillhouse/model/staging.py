@@ -46,10 +46,13 @@ def accepted(staged: DataFrame) -> DataFrame:
     return staged.where("is_valid = 1").drop("is_valid", "error_reason")
 
 
-def id_claims(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Each id with the ``ROW_ID`` of the row that claims it. Copies are reduced before the shuffle."""
+def id_claims(raw: DataFrame, feed: Feed, apart: Sequence[str] = ()) -> DataFrame:
+    """Each id with the ``ROW_ID`` of the row that claims it. Copies are reduced before the shuffle.
+
+    Rows that differ in the columns ``apart`` are judged as separate batches.
+    """
     contenders = _read_ids(raw, feed) if feed.faulty_rows_claim_ids else _sound_rows(raw, feed)
-    return contenders.groupBy(feed.id_column).agg(F.min(ROW_ID).alias(ROW_ID))
+    return contenders.groupBy(feed.id_column, *apart).agg(F.min(ROW_ID).alias(ROW_ID))
 
 
 def valid_rows(raw: DataFrame, feed: Feed, apart: Sequence[str] = ()) -> DataFrame:

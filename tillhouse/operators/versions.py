@@ -4,33 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import date_key
+
 START = "effective_start_date_key"
 END = "effective_end_date_key"
 IS_CURRENT = "is_current"
 VERSION_COLUMNS = (START, END, IS_CURRENT)
 
 
-def collapse_versions(timeline: DataFrame, member: Sequence[str], key: str, tracked: Sequence[str]) -> DataFrame:
-    """Keep the sightings that change a ``tracked`` attribute, and end each version where the next starts.
+def changed_versions(
+    timeline: DataFrame, member: Sequence[str], key: str, tracked: Sequence[str], origin: str, turn: Column
+) -> DataFrame:
+    """The versions that sightings open by changing a ``tracked`` attribute, and the stored ones that they close.
 
     Per member, ``timeline`` holds the stored current version, if any, and at most one new sighting
     per ``START``, with a null ``key``; so a member has no more rows than there are extracts.
 
-    A sighting from before the stored version is a replay and is ignored. A change on the day that the
-    stored version started corrects it in place and keeps its key. Other new versions keep a null key.
+    ``origin`` names the column of a row's extract, and ``turn`` gives that extract's place in the order of loading,
+    or null. A sighting is a replay, and ignored, if its extract had its turn before the stored version's, or if it
+    is the same extract on an earlier day. The same extract on the same day corrects the version and keeps its key.
+    Any other change opens a version with a null key, however old its date: on the day after its predecessor's start
+    at the earliest, so that the periods stay in order.
     """
-    history = Window.partitionBy(*member).orderBy(F.asc_nulls_last(key), START)
-    profile = F.struct(*tracked)
+    history = Window.partitionBy(*member).orderBy("_order")
+    profile, start, extract = F.struct(*tracked), F.col(START), F.col(origin)
+
+    def of_stored(value: Column) -> Column:
+        return F.first(F.when(F.isnotnull(key), value)).over(history)
 
-    recent = timeline.withColumn("_first_start", F.first(START).over(history)).where(f"{START} >= _first_start")
+    replay = (turn < of_stored(turn)) | (extract == of_stored(extract)) & (start < of_stored(start))
+    ordered = timeline.withColumn("_order", F.expr(f"if({key} IS NULL, {START}, -1)"))
+    recent = ordered.withColumn("_replay", replay).where("_replay IS NOT TRUE")
     changes = recent.withColumn("_same", profile.eqNullSafe(F.lag(profile).over(history))).where("NOT _same")
-    corrected_key = F.when(F.lag(START).over(history) == F.col(START), F.lag(key).over(history))
-    versions = changes.withColumns({END: F.lead(START).over(history), "_corrected_key": corrected_key})
-    return (
-        versions.where(f"{END} IS DISTINCT FROM {START}")
-        .withColumns({key: F.coalesce(key, "_corrected_key"), IS_CURRENT: F.expr(f"int({END} IS NULL)")})
-        .drop("_first_start", "_same", "_corrected_key")
-    )
+
+    sighting = F.struct(start, extract)
+    versions = changes.withColumns({
+        key: F.coalesce(key, F.when(F.lag(sighting).over(history) == sighting, F.lag(key).over(history))),
+        "_corrected": F.lead(sighting).over(history) == sighting,
+    }).where("_corrected IS NOT TRUE").withColumn("_place", F.row_number().over(history))
+
+    day = F.expr(f"make_date({START} DIV 10000, {START} DIV 100 % 100, {START} % 100)")
+    dated = versions.withColumn("_day", F.date_add(F.max(F.date_sub(day, "_place")).over(history), "_place"))
+    ended = dated.withColumns({START: date_key("_day"), END: F.lead(date_key("_day")).over(history)})
+    return ended.where(f"_order >= 0 OR {END} IS NOT NULL").selectExpr(*timeline.columns, END)

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import day_as_key
 from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.model.schema import CALENDAR_TABLE, CUSTOMER, DIMENSIONS, FACTS, PRODUCT, STORE, Dimension, Fact
 from tillhouse.model.staging import accepted, stage
@@ -21,12 +20,14 @@ from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import EXTRACT_DATE
 from tillhouse.warehouse.dimensions import load_calendar, load_dimension
 from tillhouse.warehouse.facts import load_facts
+from tillhouse.warehouse.gate import CheckedBatch
 from tillhouse.warehouse.logs import ISSUE_LOG, AuditEntry, audit_entries, log_audit, log_issues, staging_issues
 from tillhouse.warehouse.store import INCREMENTAL, REBUILD, Batch, Warehouse
 from tillhouse.warehouse.value_map import VALUE_MAP, stored_value_map
 
 TRANSFORM_PROCESS = "transform_layer"
-LAST_EXTRACT = "last_extract"
+# The bookmark that lists the extracts in the order of their loading, each with the rows that it then had.
+LOADED_EXTRACTS = "loaded_extracts"
 # These are audited one by one, and all other dimensions together.
 MAIN_DIMENSIONS = (STORE, PRODUCT, CUSTOMER)
 
@@ -45,9 +46,8 @@ class WarehouseLoad:
         self.stage_and_load_dimensions()
         self.load_calendar_and_facts(FACTS)
         self.write_logs()
-        if self.source.extract_date:
-            marks = self.batch.bookmarks
-            marks[LAST_EXTRACT] = max(marks.get(LAST_EXTRACT, 0), day_as_key(self.source.extract_date))
+        loaded = self.batch.bookmarks.setdefault(LOADED_EXTRACTS, {})
+        loaded |= {str(day): rows for day, rows in self.source.extract_rows.items()}
 
     def stage_and_load_dimensions(self) -> None:
         """Replace each feed's staging and transform table, and merge the master feeds into their dimensions."""
@@ -71,7 +71,7 @@ class WarehouseLoad:
         valid = accepted(self.batch.read(feed.staging_table))
         self.batch.replace(feed.transform_table, self.batch.stamped(transform(valid, feed, value_map)))
         if feed in self.dimensions:
-            load_dimension(self.batch, self.dimensions[feed], self._transformed(feed))
+            load_dimension(self.batch, self.dimensions[feed], self._transformed(feed), list(self.source.extract_rows))
 
     def _transformed(self, feed: Feed) -> DataFrame:
         return self.batch.read(feed.transform_table)
@@ -102,7 +102,8 @@ def open_batch(
 ) -> Batch:
     """Start a batch that loads ``source``. The value map is the users' own, so a rebuild keeps it."""
     run_mode = INCREMENTAL if incremental else REBUILD
-    return Batch(source.spark, warehouse_dir, run_mode, run_date or source.extract_date, source.location, [VALUE_MAP])
+    run_date = run_date or max(source.extract_rows, default=source.extract_date)
+    return CheckedBatch(source.spark, warehouse_dir, run_mode, run_date, source.location, [VALUE_MAP])
 
 
 def load_warehouse(
@@ -116,11 +117,12 @@ def load_warehouse(
     """Load the raw tables, or one extract of them, as one batch; return the warehouse as that batch left it.
 
     A rebuild replaces any earlier warehouse. An incremental load keeps it, versions changed members and
-    appends facts with new ids. New versions start on ``run_date``: by default the extract's day, or today.
-    Nothing is changed if a source table or column is missing.
+    appends facts with new ids. New versions start on ``run_date``: by default the day of the latest extract.
+    Nothing is changed if a source table or column is missing, or if a new row breaks a constraint.
     """
     source = RawSource(spark, source_dir, extract_date)
     source.check(source.tables())
+    source = source.surveyed(source.tables())
     with open_batch(source, warehouse_dir, incremental, run_date) as batch:
         WarehouseLoad(batch, source).run()
     return batch
@@ -137,18 +139,16 @@ def load_extracts(extracts: Iterable[RawSource], warehouse_dir: str, incremental
 
 
 def load_new_extracts(spark: SparkSession, source_dir: str, warehouse_dir: str) -> list[Batch]:
-    """Load, in order, the extracts later than any that the warehouse has had. After a failure, just call it again."""
+    """Load each of the ``missing_extracts`` as a batch of its own. After a failure, just call it again."""
     warehouse = Warehouse(spark, warehouse_dir)
-    last_loaded = _last_extract_loaded(warehouse)
-    due = [part for part in checked_extracts(spark, source_dir) if day_as_key(part.extract_date) > last_loaded]
-    return load_extracts(due, warehouse_dir, incremental=warehouse.exists)
+    return load_extracts(missing_extracts(warehouse, source_dir), warehouse_dir, incremental=warehouse.exists)
 
 
-def _last_extract_loaded(warehouse: Warehouse) -> int:
-    # A load of the whole source leaves no bookmark, but its transform tables show which extracts it took.
-    taken = [warehouse.read(table).select(EXTRACT_DATE) for table in filter(warehouse.has, transform_tables(warehouse))]
-    latest = union_all(taken).agg(F.max(EXTRACT_DATE)).first()[0] if taken else None
-    return max(warehouse.bookmarks.get(LAST_EXTRACT, 0), day_as_key(latest) if latest else 0)
+def missing_extracts(warehouse: Warehouse, source_dir: str) -> list[RawSource]:
+    """The extracts that the warehouse has not had, however old, or that have gained rows since; earliest first."""
+    loaded = warehouse.bookmarks.get(LOADED_EXTRACTS, {})
+    extracts = checked_extracts(warehouse.spark, source_dir)
+    return [part for part in extracts if part.extract_rows[part.extract_date] > loaded.get(str(part.extract_date), 0)]
 
 
 def checked_extracts(spark: SparkSession, source_dir: str) -> list[RawSource]:
@@ -183,7 +183,7 @@ def warehouse_rebuild(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 def warehouse_incremental_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the warehouse extract by extract, and count the rows that each batch added to each dimension and fact."""
-    warehouse = _built_by_extract(spark, source_dir, warehouse_dir)
+    warehouse = built_by_extract(spark, source_dir, warehouse_dir)
     if not warehouse.exists:
         return literal_rows(spark, [], "extract_date date, table_name string, rows_added bigint, rows_total bigint")
     tables = star_tables(warehouse)
@@ -215,7 +215,7 @@ def batch_history(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, location)
     if not warehouse.exists:
-        warehouse = _built_by_extract(spark, location)
+        warehouse = built_by_extract(spark, location)
     batches = warehouse.batches()
     staging = audit_entries(warehouse).where(F.col("process_name") == TRANSFORM_PROCESS)
     counts = staging.selectExpr("batch_id", "rows_extracted", "rows_loaded AS rows_valid", "rows_rejected")
@@ -226,7 +226,8 @@ def batch_history(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _built_by_extract(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Warehouse:
+def built_by_extract(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Warehouse:
+    """A warehouse built with one batch per extract, in scratch space unless ``warehouse_dir`` is given."""
     warehouse_dir = warehouse_dir or scratch_folder(spark, "warehouse").path
     load_extracts(checked_extracts(spark, source_dir), warehouse_dir)
     return Warehouse(spark, warehouse_dir)

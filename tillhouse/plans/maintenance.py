@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tillhouse.session import for_each
-from tillhouse.warehouse.store import INCREMENTAL, Batch, Warehouse, WarehouseError
-
-SMALL_FOLDER_ROWS = 20_000_000
+from tillhouse.warehouse.store import INCREMENTAL, SMALL_FOLDER_ROWS, Batch, Warehouse, WarehouseError
 
 
 def compact_warehouse(spark: SparkSession, warehouse_dir: str, small_below: int = SMALL_FOLDER_ROWS) -> Warehouse:

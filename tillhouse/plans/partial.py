@@ -10,7 +10,8 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tillhouse.model.schema import Dimension, Fact
+from tillhouse.model.feeds import FEEDS
+from tillhouse.model.schema import CALENDAR_TABLE, Dimension, Fact
 from tillhouse.plans.load import open_batch
 from tillhouse.session import at_once, for_each
 from tillhouse.sources.folders import scratch_folder
@@ -25,11 +26,14 @@ from tillhouse.warehouse.store import Batch, Warehouse
 def load_tables(
     batch: Batch, source: RawSource, dimensions: Sequence[Dimension], facts: Sequence[Fact], calendar: bool = False
 ) -> None:
-    """Load the dimensions and then the facts into a batch, with the calendar if asked, and log the failed lookups."""
+    """Load the dimensions and then the facts into a batch, and log the failed lookups.
+
+    A calendar that the warehouse has is kept up to date. With ``calendar`` it is loaded from all feeds.
+    """
     star = SourceStar(source)
 
     def load_members(dimension: Dimension) -> None:
-        load_dimension(batch, dimension, star.transformed(dimension.feed))
+        load_dimension(batch, dimension, star.transformed(dimension.feed), list(source.extract_rows))
 
     def load_star() -> None:
         for_each(batch.spark, filter(star.has, dimensions), load_members)
@@ -37,7 +41,11 @@ def load_tables(
         if warnings:
             log_issues(batch, warnings)
 
-    at_once(batch.spark, [load_star, partial(load_calendar, batch, star.transformed)] if calendar else [load_star])
+    feeds = FEEDS if calendar else [target.feed for target in (*dimensions, *facts) if target.feed.raw.date_columns]
+    if feeds and (calendar or batch.has(CALENDAR_TABLE)):
+        at_once(batch.spark, [load_star, partial(load_calendar, batch, star.transformed, feeds)])
+    else:
+        load_star()
 
 
 def build_mart(

@@ -11,13 +11,13 @@ from tillhouse.model.schema import (
     CALENDAR_TABLE, DELIVERIES, DIMENSIONS, FACTS, INVENTORY, ORDERS, PROCUREMENT, SALES, Fact,
 )
 from tillhouse.operators.frames import side_by_side, union_all
-from tillhouse.operators.versions import VERSION_COLUMNS
+from tillhouse.operators.versions import IS_CURRENT, START, VERSION_COLUMNS
 from tillhouse.plans.partial import mart_at
 from tillhouse.session import for_each
 from tillhouse.sources.folders import materialise
 from tillhouse.warehouse.dimensions import current_members
+from tillhouse.warehouse.gate import Constraint, ConstraintError
 from tillhouse.warehouse.star import open_star
-from tillhouse.warehouse.store import WarehouseError
 
 # Besides its id, the columns that each fact must have filled.
 FILLED_COLUMNS = {
@@ -31,10 +31,6 @@ FILLED_COLUMNS = {
 _CHECK = ("check_type", "column_name")
 
 
-class ConstraintError(WarehouseError):
-    """A loaded table breaks a constraint."""
-
-
 def constraint_checks(spark: SparkSession, location: str) -> DataFrame:
     """Violations of the constraints on the facts' business ids and dates, as staged and as loaded.
 
@@ -61,8 +57,10 @@ def constraint_checks(spark: SparkSession, location: str) -> DataFrame:
 def key_checks(spark: SparkSession, location: str) -> DataFrame:
     """The constraints on the keys that the load itself gives out, in every dimension and fact.
 
-    Surrogate keys are filled and unique, a member has one current version, and each member, order or date key
-    names a stored row. Returns the checks made; raises ``ConstraintError`` if one finds a violation.
+    Surrogate keys are filled and unique, a member has exactly one current version and no two that start on one
+    day, and each member, order or date key names a stored row.
+
+    Returns the checks made; raises ``ConstraintError`` if one finds a violation.
     """
     warehouse = mart_at(spark, location, DIMENSIONS, facts=FACTS, calendar=True)
     dimensions = {dimension.table: dimension for dimension in DIMENSIONS if warehouse.has(dimension.table)}
@@ -79,6 +77,8 @@ def key_checks(spark: SparkSession, location: str) -> DataFrame:
         results = [_violations(rows, own_key, (), referred)]
         if table in dimensions:
             results.append(_violations(current_members(warehouse, dimensions[table]), dimensions[table].id_column))
+        if START in rows.columns:
+            results.append(_version_violations(rows, dimensions[table].id_column))
         return materialise(union_all(results).selectExpr(
             f"'{table}' AS table_name", *_CHECK, f"{warehouse.row_count(table)}L AS table_rows", "violations"
         ))
@@ -86,13 +86,20 @@ def key_checks(spark: SparkSession, location: str) -> DataFrame:
     return _enforced(union_all(for_each(spark, tables_by_key, check)))
 
 
+def _version_violations(versions: DataFrame, member: str) -> DataFrame:
+    starts = versions.groupBy(member, START).agg(F.count("*").alias("versions"), F.max(IS_CURRENT).alias(IS_CURRENT))
+    members = starts.groupBy(member).agg(F.expr("sum(versions - 1) AS repeats"), F.max(IS_CURRENT).alias(IS_CURRENT))
+    return _counted(members, {
+        ("unique", f"{member}+{START}"): "zeroifnull(sum(repeats))",
+        ("has_current", member): f"count_if({IS_CURRENT} IS DISTINCT FROM 1)",
+    })
+
+
 def _enforced(report: DataFrame) -> DataFrame:
     """Pass on a report of one row per check, unless its last column counts any violations."""
     broken = report.where(F.col(report.columns[-1]) > 0).collect()
     if broken:
-        raise ConstraintError("; ".join(
-            f"{table}.{column} fails {check_type} {count} times" for table, check_type, column, *_, count in broken
-        ))
+        raise ConstraintError({Constraint(table, column, check): count for table, check, column, *_, count in broken})
     return report
 
 

@@ -1,6 +1,6 @@
 """Folders on whatever file system Spark reads, and scratch space on the cluster's shared storage.
 
-Nothing here deletes or overwrites. A job that replaces its output writes a new folder and publishes it.
+Nothing here deletes. A job that replaces its output writes a new folder and points to it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.sizes import unsplit_if_tiny
 
+POINTER = "CURRENT"
 _COMPLETE = "_SUCCESS"
 _EDITION_PREFIX = "edition-"
 
@@ -30,9 +31,14 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _located(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified_path(self) -> str:
+        """The absolute path with its file system's scheme."""
+        file_system, path = self._located()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._located()
         return file_system.exists(path)
@@ -55,13 +61,17 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which appears whole or not at all. Fails if the name is taken."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
-        file_system, path = draft._located()
-        stream = file_system.create(path, False)
+        draft.fill_with(text)
+        draft.move_to(self / name)
+
+    def fill_with(self, text: str) -> None:
+        """Make ``text`` the content of the small file at this path."""
+        file_system, path = self._located()
+        stream = file_system.create(path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self / name)
 
     def move_to(self, target: Folder) -> None:
         """Give this file or folder a name that is not taken yet."""
@@ -78,19 +88,20 @@ def _editions(folder: Folder) -> list[str]:
 
 @contextmanager
 def new_edition(folder: Folder) -> Iterator[Folder]:
-    """An empty numbered subfolder, which supersedes the earlier ones if the block ends without error."""
+    """An empty numbered subfolder. If the block ends without error, the folder's ``POINTER`` file names it."""
     numbers = [int(name.removeprefix(_EDITION_PREFIX)) for name in _editions(folder)]
-    edition = folder / f"{_EDITION_PREFIX}{max(numbers, default=0) + 1:06d}"
-    yield edition
-    edition.write_text(_COMPLETE, "")
+    name = f"{_EDITION_PREFIX}{max(numbers, default=0) + 1:06d}"
+    yield folder / name
+    (folder / name).write_text(_COMPLETE, "")
+    (folder / POINTER).fill_with(name)
 
 
 def current_edition(folder: Folder) -> Folder:
-    """The latest subfolder that ``new_edition`` completed."""
-    for name in reversed(_editions(folder)):
-        if (folder / name / _COMPLETE).exists():
-            return folder / name
-    raise FileNotFoundError(f"nothing has been published in {folder.path}")
+    """The subfolder that ``new_edition`` completed last."""
+    name = folder.read_text(POINTER) if (folder / POINTER).exists() else ""
+    if not name:
+        raise FileNotFoundError(f"nothing is published in {folder.path}")
+    return folder / name
 
 
 def _shared_folder(spark: SparkSession) -> str:

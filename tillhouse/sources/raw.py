@@ -26,12 +26,14 @@ class RawSource:
     """The raw tables at ``location``: all their rows, or those of one extract.
 
     ``elsewhere`` gives the paths of any tables that another system keeps in a place of its own.
+    ``extract_rows`` holds, once ``surveyed``, the number of rows of each extract, earliest first.
     """
 
     spark: SparkSession
     location: str
     extract_date: datetime.date | None = None
     elsewhere: Mapping[RawTable, str] = field(default_factory=dict)
+    extract_rows: Mapping[datetime.date, int] = field(default_factory=dict)
 
     def folder(self, table: RawTable) -> Folder:
         if table in self.elsewhere:
@@ -53,10 +55,15 @@ class RawSource:
         """One id column of all rows, cleaned: a cheap way to learn which ids are frequent."""
         return read_as(self.read(table).select(ROW_ID, column), {column: Kind.ID})
 
+    def surveyed(self, tables: Iterable[RawTable]) -> RawSource:
+        """This source with its ``extract_rows`` counted in the given tables."""
+        counts = union_all(self.read(table).select(EXTRACT_DATE) for table in tables).groupBy(EXTRACT_DATE).count()
+        return replace(self, extract_rows=dict(sorted(counts.collect())))
+
     def extracts(self, tables: Iterable[RawTable]) -> list[RawSource]:
-        """One source for each day on which any of the tables handed rows over, earliest first."""
-        days = union_all(self.read(table).select(EXTRACT_DATE) for table in tables).distinct()
-        return [replace(self, extract_date=day) for (day,) in sorted(days.collect())]
+        """One surveyed source for each day on which any of the tables handed rows over, earliest first."""
+        sizes = self.surveyed(tables).extract_rows
+        return [replace(self, extract_date=day, extract_rows={day: rows}) for day, rows in sizes.items()]
 
     def check(self, tables: Iterable[RawTable]) -> None:
         """Raise ``SourceError`` naming every missing table and column. Reads file footers only."""

@@ -2,7 +2,8 @@
 
 Every job gives the result of the batch rules on all rows so far, wherever the micro-batches were cut and however
 often it was stopped. It uses the dimensions that its warehouse holds at the time. With ``every`` it polls its
-inbox at that interval; without, it takes what is there and ends. One job at a time may write to a warehouse.
+inbox at that interval; without, it takes what is there and ends. ``max_bytes`` bounds a micro-batch.
+One job at a time may write to a warehouse.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import KeyScan, lookup
 from tillhouse.operators.versions import START, VERSION_COLUMNS
 from tillhouse.session import for_each
+from tillhouse.sources.folders import materialise
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
 from tillhouse.streaming.runner import arriving, start_loading
 from tillhouse.streaming.state import RunningSummary, stage_arrivals
-from tillhouse.warehouse.dimensions import load_dimension
+from tillhouse.warehouse.dimensions import load_calendar, load_dimension
 from tillhouse.warehouse.facts import link_members, load_fact, member_keys
 from tillhouse.warehouse.logs import log_issues, staging_issues
 from tillhouse.warehouse.store import Batch, Warehouse
@@ -47,19 +49,24 @@ STOCK_POSITIONS = RunningSummary(
 
 
 def start_sales_load(
-    spark: SparkSession, inbox_dir: str, warehouse_dir: str, every: str | None = None
+    spark: SparkSession, inbox_dir: str, warehouse_dir: str, every: str | None = None, max_bytes: int | None = None
 ) -> StreamingQuery:
-    """Append valid sales to the sales fact as they arrive. Rejected rows go to quarantine with their reasons."""
+    """Append valid sales to the sales fact as they arrive. Rejected rows go to quarantine with their reasons.
+
+    New days join the calendar. Raises ``WarehouseError`` if the warehouse lacks a dimension that sales refer to.
+    """
     name, feed = "sales_load", SALES.feed
+    Warehouse(spark, warehouse_dir).require(used.table for used in SALES.dimensions if not used.feed.raw.optional)
 
     def load(batch: Batch, raw: DataFrame) -> None:
         batch.replace(feed.staging_table, stage_arrivals(batch, name, feed, raw))
         staged = batch.read(feed.staging_table)
         batch.append(SALES_QUARANTINE, batch.stamped(staged.where("is_valid = 0")))
-        warnings = load_fact(batch, SALES, transform(accepted(staged), feed))
-        log_issues(batch, [staging_issues(staged, feed), warnings])
+        sales = transform(accepted(staged), feed)
+        load_calendar(batch, lambda _: sales, [feed])
+        log_issues(batch, [staging_issues(staged, feed), load_fact(batch, SALES, sales)])
 
-    return start_loading(arriving(spark, inbox_dir, feed.raw), warehouse_dir, name, load, every)
+    return start_loading(arriving(spark, inbox_dir, feed.raw, max_bytes), warehouse_dir, name, load, every)
 
 
 def start_customer_history(
@@ -69,8 +76,10 @@ def start_customer_history(
     feed = CUSTOMER.feed
 
     def load(batch: Batch, raw: DataFrame) -> None:
-        sightings = transform(valid_rows(raw, feed, apart=[EXTRACT_DATE]), feed)
-        load_dimension(batch, CUSTOMER, sightings.withColumn(START, date_key(EXTRACT_DATE)))
+        sightings = materialise(transform(valid_rows(raw, feed, apart=[EXTRACT_DATE]), feed), "sightings")
+        extracts = sorted(day for (day,) in sightings.select(EXTRACT_DATE).distinct().collect())
+        load_dimension(batch, CUSTOMER, sightings.withColumn(START, date_key(EXTRACT_DATE)), extracts)
+        load_calendar(batch, lambda _: sightings, [feed])
 
     return start_loading(arriving(spark, inbox_dir, feed.raw), warehouse_dir, "customer_history", load, every)
 
@@ -81,7 +90,7 @@ def customer_versions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def start_daily_channel_sales(
-    spark: SparkSession, inbox_dir: str, warehouse_dir: str, every: str | None = None
+    spark: SparkSession, inbox_dir: str, warehouse_dir: str, every: str | None = None, max_bytes: int | None = None
 ) -> StreamingQuery:
     """Keep sales totals per day and channel. A late sale corrects its own day, however long ago that was."""
     name = DAILY_CHANNEL_SALES.table
@@ -91,7 +100,7 @@ def start_daily_channel_sales(
         sales = lookup(_new_facts(batch, name, SALES.feed, raw), channels, "channel_id", ROW_ID, key_scan=_ids_of(raw))
         DAILY_CHANNEL_SALES.upsert(batch, sales.fillna({"channel_name": UNKNOWN}).withColumn("transactions", F.lit(1)))
 
-    return start_loading(arriving(spark, inbox_dir, SALES.feed.raw), warehouse_dir, name, load, every)
+    return start_loading(arriving(spark, inbox_dir, SALES.feed.raw, max_bytes), warehouse_dir, name, load, every)
 
 
 def daily_channel_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -100,7 +109,12 @@ def daily_channel_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def start_order_delivery_match(
-    spark: SparkSession, orders_inbox_dir: str, deliveries_inbox_dir: str, warehouse_dir: str, every: str | None = None
+    spark: SparkSession,
+    orders_inbox_dir: str,
+    deliveries_inbox_dir: str,
+    warehouse_dir: str,
+    every: str | None = None,
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
     """Track each order's deliveries from two inboxes, whichever comes first.
 
@@ -109,7 +123,8 @@ def start_order_delivery_match(
     name = ORDER_PROGRESS.table
     inboxes = {ORDERS.feed: orders_inbox_dir, DELIVERIES.feed: deliveries_inbox_dir}
     both = union_all(
-        arriving(spark, inbox, feed.raw).withColumn("feed", F.lit(feed.name)) for feed, inbox in inboxes.items()
+        arriving(spark, inbox, feed.raw, max_bytes).withColumn("feed", F.lit(feed.name))
+        for feed, inbox in inboxes.items()
     )
 
     def load(batch: Batch, mixed: DataFrame) -> None:
@@ -136,7 +151,7 @@ def order_deliveries(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def start_stock_position(
-    spark: SparkSession, inbox_dir: str, warehouse_dir: str, every: str | None = None
+    spark: SparkSession, inbox_dir: str, warehouse_dir: str, every: str | None = None, max_bytes: int | None = None
 ) -> StreamingQuery:
     """Keep the latest count of each known store and product. A late, older count never replaces it."""
     name = STOCK_POSITIONS.table
@@ -150,7 +165,7 @@ def start_stock_position(
             "1 AS records", "stock_loss AS total_stock_loss",
         ))
 
-    return start_loading(arriving(spark, inbox_dir, INVENTORY.feed.raw), warehouse_dir, name, load, every)
+    return start_loading(arriving(spark, inbox_dir, INVENTORY.feed.raw, max_bytes), warehouse_dir, name, load, every)
 
 
 def stock_positions(spark: SparkSession, warehouse_dir: str) -> DataFrame:

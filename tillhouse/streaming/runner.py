@@ -16,15 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import RawTable
+from tillhouse.warehouse.gate import CheckedBatch
 from tillhouse.warehouse.store import INCREMENTAL, Batch, Warehouse
 
 
-def arriving(spark: SparkSession, inbox_dir: str, table: RawTable) -> DataFrame:
+def arriving(spark: SparkSession, inbox_dir: str, table: RawTable, max_bytes: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below ``inbox_dir``.
 
     Files must appear whole and in the source's order. Move a folder in to make several appear at once.
+    A backlog forms one micro-batch, or several of ``max_bytes`` in the order of the files' modification times.
     """
-    return spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox_dir)
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **limit).parquet(inbox_dir)
 
 
 def start_loading(
@@ -36,7 +39,7 @@ def start_loading(
     def load_once(rows: DataFrame, epoch: int) -> None:
         if epoch <= Warehouse(spark, warehouse_dir).bookmarks.get(name, -1):
             return
-        with Batch(spark, warehouse_dir, INCREMENTAL, source=name) as batch:
+        with CheckedBatch(spark, warehouse_dir, INCREMENTAL, source=name) as batch:
             load(batch, rows)
             batch.bookmarks[name] = epoch
 

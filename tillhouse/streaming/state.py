@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import Feed
 from tillhouse.model.staging import id_claims, stage
-from tillhouse.operators.lookup import without_stored
 from tillhouse.warehouse.store import Batch, Warehouse
 
 
@@ -19,7 +18,9 @@ def stage_arrivals(batch: Batch, stream_name: str, feed: Feed, raw: DataFrame) -
     seen = f"{stream_name}_seen_{feed.name}"
     # Missing ids equal each other, so they are remembered as the empty string, which no cleaned id can be.
     claims = id_claims(raw, feed).fillna({feed.id_column: ""})
-    batch.append(seen, without_stored(claims, batch.read(seen), feed.id_column) if batch.has(seen) else claims)
+    if batch.has(seen):
+        claims = claims.join(batch.matching(seen, claims).select(feed.id_column), feed.id_column, "left_anti")
+    batch.append(seen, claims, layout=batch.bucketed_by(feed.id_column))
     return stage(raw, feed, first_claims=batch.written(seen))
 
 

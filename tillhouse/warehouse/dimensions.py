@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,13 @@ from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.model.schema import CALENDAR_TABLE, UNKNOWN_KEY, Dimension
 from tillhouse.model.transform import UNKNOWN
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.lookup import without_stored
 from tillhouse.operators.numbering import BUCKET, bucketed, fill_keys
 from tillhouse.operators.sizes import fits_broadcast
-from tillhouse.operators.versions import END, IS_CURRENT, START, collapse_versions
+from tillhouse.operators.versions import END, IS_CURRENT, START, changed_versions
 from tillhouse.session import for_each
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
-from tillhouse.warehouse.store import Batch, Warehouse
+from tillhouse.warehouse.store import Batch, Layout, Warehouse
 
 # The calendar's member with key 0 describes this day, apart from the values listed.
 UNKNOWN_DAY = datetime.date(1900, 1, 1)
@@ -30,50 +31,68 @@ UNKNOWN_DAY_VALUES = dict(
 
 def current_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """One stored row per business id, the Unknown member included."""
-    stored = warehouse.read(dimension.table)
-    return stored.where(f"{IS_CURRENT} = 1") if dimension.tracked else stored
+    if not dimension.tracked:
+        return warehouse.read(dimension.table)
+    warehouse.require([dimension.table])
+    return warehouse.read_folders(dimension.table, warehouse.flagged_folders(dimension.table))
 
 
-def load_dimension(batch: Batch, dimension: Dimension, transformed: DataFrame) -> None:
+def load_dimension(
+    batch: Batch, dimension: Dimension, transformed: DataFrame, extracts: Sequence[datetime.date] = ()
+) -> None:
     """Merge transformed master rows into the stored dimension. Keys, once given, never change.
 
     A history dimension takes the rows as seen on the batch's run date, unless they bring their own
-    ``START``; then one batch may hold several extracts.
+    ``START``; then one batch may hold several sightings of a member. It remembers the order in which it was
+    given ``extracts``, which tells an old extract that is loaded again from one that merely arrives late.
     """
-    if dimension.tracked and START not in transformed.columns:
-        transformed = transformed.withColumn(START, F.lit(day_as_key(batch.run_date)))
-    kept = [*dimension.columns, *([START] if dimension.tracked else []), EXTRACT_DATE, ROW_ID]
+    dated = START in transformed.columns
+    start = [START if dated else f"{day_as_key(batch.run_date)} AS {START}"] if dimension.tracked else []
     real = transformed.where(F.col(dimension.id_column) != dimension.unknown_id)
-    arrivals = batch.stamped(real.selectExpr(f"bigint(NULL) AS {dimension.key}", *kept))
+    arrivals = real.selectExpr(f"bigint(NULL) AS {dimension.key}", *dimension.columns, *start, EXTRACT_DATE, ROW_ID)
     if dimension.tracked:
-        _merge_history(batch, dimension, arrivals)
+        merged = batch.bookmarks.setdefault(f"{dimension.table}_extracts", [])
+        merged += [str(day) for day in extracts if str(day) not in merged]
+        _merge_history(batch, dimension, batch.stamped(arrivals), merged, dated)
     else:
-        _insert_new_members(batch, dimension, arrivals)
+        _insert_new_members(batch, dimension, batch.stamped(arrivals))
 
 
-def _merge_history(batch: Batch, dimension: Dimension, arrivals: DataFrame) -> None:
-    if batch.has(dimension.table):
-        affected, unaffected = _split_history(batch, dimension, arrivals.select(dimension.id_column))
+def _merge_history(batch: Batch, dimension: Dimension, arrivals: DataFrame, merged: list[str], dated: bool) -> None:
+    """Append the versions that are opened or closed, and take those that they supersede out of the current ones.
+
+    Versions closed earlier are neither read nor rewritten, and the current ones are rewritten only if one has changed.
+    """
+    table, key, member = dimension.table, dimension.key, dimension.id_column
+    exists, last_key = batch.has(table), batch.last_key(table)
+    current_folders = batch.flagged_folders(table) if exists else []
+    if exists:
+        named = current_members(batch, dimension).join(_keys_of(arrivals, member), member, "left_semi")
+        arrivals = arrivals.unionByName(named.drop(END, IS_CURRENT))
+    versions = bucketed(arrivals, member)
+    if exists or dated:
+        turn = F.expr(f"nullif(find_in_set(string({EXTRACT_DATE}), '{','.join(merged)}'), 0)")
+        versions = changed_versions(versions, [BUCKET, member], key, dimension.tracked, EXTRACT_DATE, turn)
     else:
-        affected, unaffected = _unknown_member(batch, dimension, arrivals), []
-    timeline = bucketed(arrivals.unionByName(affected.drop(END, IS_CURRENT)), dimension.id_column)
-    versions = collapse_versions(timeline, [BUCKET, dimension.id_column], dimension.key, dimension.tracked)
-    keyed = fill_keys(versions, dimension.key, dimension.id_column, batch.last_key(dimension.table), [START])
-    batch.replace(dimension.table, union_all([keyed, *unaffected]), dimension.key)
+        versions = versions.withColumn(END, F.lit(None).cast("int"))
+    keyed = fill_keys(versions, key, member, last_key, [START]).selectExpr(*arrivals.columns, END)
+    if not exists:
+        keyed = keyed.union(_unknown_member(batch, dimension, keyed))
+    batch.append(table, keyed.withColumn(IS_CURRENT, F.expr(f"int({END} IS NULL)")), key, Layout(flag=IS_CURRENT))
+
+    if exists and not (superseded := batch.written(table).where(f"{key} <= {last_key}")).isEmpty():
+        batch.rewrite(table, current_folders, lambda current: current.join(_keys_of(superseded, key), key, "left_anti"))
 
 
-def _split_history(batch: Batch, dimension: Dimension, arriving_ids: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The stored versions that a batch may close, and those that are copied without entering a shuffle."""
-    current, closed = current_members(batch, dimension), batch.read(dimension.table).where(f"{IS_CURRENT} = 0")
-    if fits_broadcast(current) or not fits_broadcast(arriving_ids):
-        return current, [closed]
-    named, others = (current.join(F.broadcast(arriving_ids), dimension.id_column, how) for how in ("semi", "anti"))
-    return named, [others, closed]
+def _keys_of(rows: DataFrame, column: str) -> DataFrame:
+    """One column, broadcast if it fits, so that the stored members it is joined to enter no shuffle."""
+    keys = rows.select(column)
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
 def _insert_new_members(batch: Batch, dimension: Dimension, arrivals: DataFrame) -> None:
     if batch.has(dimension.table):
-        new = arrivals.join(batch.read(dimension.table), dimension.id_column, "left_anti").selectExpr(*arrivals.columns)
+        new = without_stored(arrivals, batch.read(dimension.table), dimension.id_column).selectExpr(*arrivals.columns)
     else:
         new = arrivals.unionByName(_unknown_member(batch, dimension, arrivals))
     last_key = batch.last_key(dimension.table)
@@ -87,13 +106,13 @@ def _unknown_member(batch: Batch, dimension: Dimension, like: DataFrame) -> Data
     return batch.stamped(batch.spark.range(1, numPartitions=1).select(columns))
 
 
-def load_calendar(batch: Batch, transformed: Callable[[Feed], DataFrame]) -> None:
-    """Add to the calendar each day that occurs in any feed's transformed rows and is not stored yet."""
+def load_calendar(batch: Batch, transformed: Callable[[Feed], DataFrame], feeds: Sequence[Feed] = FEEDS) -> None:
+    """Add to the calendar each day that occurs in the feeds' transformed rows and is not stored yet."""
 
     def days_of(feed: Feed) -> DataFrame:
         return transformed(feed).selectExpr(f"explode(array({', '.join(feed.raw.date_columns)})) AS _day")
 
-    days = union_all(for_each(batch.spark, [feed for feed in FEEDS if feed.raw.date_columns], days_of))
+    days = union_all(for_each(batch.spark, [feed for feed in feeds if feed.raw.date_columns], days_of))
     calendar = days.where("_day IS NOT NULL").distinct().withColumns(calendar_columns("_day"))
     if batch.has(CALENDAR_TABLE):
         calendar = calendar.join(batch.read(CALENDAR_TABLE), "date_key", "left_anti")

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import Feed, Rule
-from tillhouse.model.schema import UNKNOWN_KEY, Dimension, Fact
+from tillhouse.model.schema import FACTS, MONTH_KEY, UNKNOWN_KEY, Dimension, Fact
 from tillhouse.model.staging import fault_list
-from tillhouse.operators.lookup import KeyScan, lookup, without_stored
+from tillhouse.operators.lookup import KeyScan, lookup
 from tillhouse.session import for_each
+from tillhouse.sources.folders import materialise
 from tillhouse.sources.tables import ROW_ID
 from tillhouse.warehouse.dimensions import current_members
 from tillhouse.warehouse.logs import lookup_issues
-from tillhouse.warehouse.store import Batch, Warehouse
+from tillhouse.warehouse.store import Batch, Layout, Warehouse
 
 # Stored with each fact, so that the warnings are logged without running the lookups a second time.
 FAILED_LOOKUPS = "failed_lookups"
@@ -39,18 +40,50 @@ def load_facts(
 
 
 def load_fact(batch: Batch, fact: Fact, transformed: DataFrame, key_scan: KeyScan | None = None) -> DataFrame:
-    """Append the transformed rows whose ids are not stored yet, and return the lookup warnings to log.
+    """Append the transformed rows whose ids are not stored yet, and return the lookup warnings of all the rows.
 
     ``key_scan`` is passed on to ``lookup``; without it, ``transformed`` should be cheap to read again.
     """
-    key_scan = key_scan or (lambda column: transformed)
-    new = without_stored(transformed, batch.read(fact.table), fact.id_column) if batch.has(fact.table) else transformed
+    key_scan, own_id = key_scan or (lambda column: transformed), fact.id_column
+    new, sent_again = transformed, None
+    if batch.has(fact.table):
+        stored_ids = materialise(batch.matching(fact.id_table, transformed).select(own_id), "stored-ids")
+        new = transformed.join(stored_ids, own_id, "left_anti").selectExpr(*transformed.columns)
+        sent_again = transformed.join(stored_ids, own_id, "left_semi")
+
     if fact.parent:
-        _append(batch, fact, link_parent(new, fact, batch.read(fact.parent.table), key_scan))
-        return orphan_warnings(without_stored(transformed, batch.read(fact.table), fact.id_column), fact)
+        parents = stored_parents(batch, fact, transformed)
+        append_facts(batch, fact, link_parent(new, fact, parents, key_scan))
+        return orphan_warnings(transformed, fact, parents, key_scan)
+
+    members = member_keys(batch, fact)
+    append_facts(batch, fact, link_members(new, members, key_scan))
+    warnings = member_warnings(batch.written(fact.table), fact)
+    if sent_again is None:
+        return warnings
+    return warnings.union(member_warnings(link_members(sent_again, members, key_scan), fact))
+
+
+def append_facts(batch: Batch, fact: Fact, linked: DataFrame) -> None:
+    """Store finished rows under new keys, by month, and their ids in the fact's id table. Once per batch and fact."""
+    day = fact.date_column
+    # Rebalancing gives a small month one file and splits a large one over many tasks.
+    by_month = linked.withColumn(MONTH_KEY, F.expr(f"year({day}) * 100 + month({day})")).hint("rebalance", MONTH_KEY)
+    ordered = batch.stamped(by_month.sortWithinPartitions(MONTH_KEY, day))
+    batch.append_with_identity(fact.table, ordered, fact.key, Layout(partition=MONTH_KEY))
 
-    _append(batch, fact, link_members(new, member_keys(batch, fact), key_scan))
-    return member_warnings(batch.written(fact.table), fact)
+    stored = batch.written(fact.table)
+    handed_on = [column for child in FACTS if child.parent is fact for column in child.inherited_columns(stored.columns)]
+    layout = batch.bucketed_by(fact.id_column, batch.row_count(fact.table))
+    batch.append(fact.id_table, stored.selectExpr(*dict.fromkeys([fact.id_column, *handed_on])), layout=layout)
+
+
+def stored_parents(batch: Batch, fact: Fact, rows: DataFrame) -> DataFrame:
+    """Stored parent rows, among them all that ``rows`` name. Those of earlier batches are picked without a shuffle."""
+    parent = fact.parent
+    if parent.table not in batch.tables_before:
+        return batch.read(parent.id_table)
+    return materialise(batch.matching(parent.id_table, rows.select(parent.id_column).distinct()), "parents")
 
 
 def member_keys(warehouse: Warehouse, fact: Fact) -> dict[Dimension, DataFrame]:
@@ -76,12 +109,10 @@ def link_members(rows: DataFrame, members: Mapping[Dimension, DataFrame], key_sc
     return rows.withColumns(links).selectExpr(*dict.fromkeys([*own_columns, *links]))
 
 
-def link_parent(
-    rows: DataFrame, fact: Fact, parent_rows: DataFrame, key_scan: KeyScan, how: str = "inner"
-) -> DataFrame:
-    """Add what each row takes over from its parent row. Rows without one are dropped, unless ``how`` is left."""
+def link_parent(rows: DataFrame, fact: Fact, parent_rows: DataFrame, key_scan: KeyScan) -> DataFrame:
+    """Add what each row takes over from its parent row. Rows without one are dropped."""
     parents = parent_rows.selectExpr(*fact.inherited_columns(parent_rows.columns))
-    linked = lookup(rows, parents, fact.parent.id_column, ROW_ID, how, key_scan)
+    linked = lookup(rows, parents, fact.parent.id_column, ROW_ID, "inner", key_scan)
     return linked.selectExpr(*dict.fromkeys([*rows.columns, *parents.columns]))
 
 
@@ -90,17 +121,14 @@ def member_warnings(linked: DataFrame, fact: Fact) -> DataFrame:
     return lookup_issues(linked.where(F.isnotnull(FAILED_LOOKUPS)), fact.feed, F.col(FAILED_LOOKUPS))
 
 
-def orphan_warnings(orphans: DataFrame, fact: Fact) -> DataFrame:
-    """An entry for the issue log for each row whose parent row is not loaded."""
-    return lookup_issues(orphans, fact.feed, F.lit(ORDER_NOT_FOUND))
+def orphan_warnings(rows: DataFrame, fact: Fact, parent_rows: DataFrame, key_scan: KeyScan) -> DataFrame:
+    """An entry for the issue log for each row whose parent is not among ``parent_rows``."""
+    parent_id = fact.parent.id_column
+    linked = lookup(rows, parent_rows.selectExpr(parent_id, "true AS _found"), parent_id, ROW_ID, key_scan=key_scan)
+    return lookup_issues(linked.where("_found IS NULL"), fact.feed, F.lit(ORDER_NOT_FOUND))
 
 
 def _must_be_found(dimension: Dimension) -> Rule:
     names_a_member = "IS DISTINCT FROM" if dimension.reference_required else "!="
     missed = f"{dimension.key} IS NULL AND {dimension.id_column} {names_a_member} '{dimension.unknown_id}'"
     return Rule(f"{dimension.id_column} not found", missed, (dimension.id_column,))
-
-
-def _append(batch: Batch, fact: Fact, linked: DataFrame) -> None:
-    # In date order, Parquet's page statistics let a report on a period skip most of each file.
-    batch.append_with_identity(fact.table, batch.stamped(linked.sortWithinPartitions(fact.date_column)), fact.key)

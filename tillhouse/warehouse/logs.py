@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.model.feeds import Feed
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.sources.tables import ROW_ID
-from tillhouse.warehouse.store import SUCCESS, Batch, Warehouse
+from tillhouse.warehouse.records import SUCCESS
+from tillhouse.warehouse.store import Batch, Warehouse
 
 ISSUE_LOG, ERROR_LOG, AUDIT_LOG = "data_quality_issue", "etl_error_log", "etl_audit_log"
 STAGING_LAYER, LOOKUP_LAYER = "staging", "lookup"

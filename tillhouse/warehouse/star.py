@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import CALENDAR_ATTRIBUTES, calendar_columns
 from tillhouse.model.feeds import Feed
-from tillhouse.model.schema import UNKNOWN_KEY, Dimension, Fact
+from tillhouse.model.schema import MONTH_KEY, UNKNOWN_KEY, Dimension, Fact
 from tillhouse.model.staging import cleaned_rows, valid_rows
 from tillhouse.model.transform import transform
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.lookup import KeyScan, lookup
 from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import ROW_ID
@@ -23,10 +24,14 @@ from tillhouse.warehouse.dimensions import current_members
 from tillhouse.warehouse.facts import link_members, link_parent, member_warnings, orphan_warnings
 from tillhouse.warehouse.store import Warehouse
 
+Period = tuple[datetime.date, datetime.date]
+
 
 class Star(ABC):
     """Facts and members, wherever they come from."""
 
+    spark: SparkSession
+
     @abstractmethod
     def has(self, dimension: Dimension) -> bool:
         """False for an optional dimension without a source table. Its id is then a plain code."""
@@ -48,15 +53,15 @@ class Star(ABC):
         """The column to join on and the rows that supply ``columns``; None if the facts have them already."""
 
     @abstractmethod
-    def _key_scan(self, fact: Fact, column: str) -> DataFrame:
-        """A cheap frame that shows how the facts are spread over the values of a link column."""
+    def _scan(self, fact: Fact, columns: Sequence[str], day: str, periods: Sequence[Period]) -> tuple[DataFrame, KeyScan]:
+        """The facts whose ``day`` is in all ``periods``, with at least what ``columns`` need, and their ``KeyScan``."""
 
     def select(
         self,
         fact: Fact,
         *columns: str,
         only: Mapping[str, Sequence] | None = None,
-        period: tuple[datetime.date, datetime.date] | None = None,
+        period: Period | None = None,
         date_column: str | None = None,
         unchecked: Sequence[str] = (),
     ) -> DataFrame:
@@ -71,20 +76,42 @@ class Star(ABC):
         wanted = list(dict.fromkeys([*columns, *only]))
         day = date_column or fact.date_column
 
-        rows = self.facts(fact)
-        if period:
-            rows = rows.where(F.col(day).between(*sorted(period)))
-        if "year" in only:
-            # Unlike the year of a date, a range of dates can be checked against the files' statistics.
-            years = sorted(map(int, only["year"]))
-            rows = rows.where(f"{day} >= make_date({years[0]}, 1, 1) AND {day} <= make_date({years[-1]}, 12, 31)")
+        periods = [tuple(sorted(period))] if period else []
+        if years := sorted(min(max(int(year), datetime.MINYEAR), datetime.MAXYEAR) for year in only.get("year", ())):
+            # Unlike the year of a date, a range of dates lets the scan skip files.
+            periods.append((datetime.date(years[0], 1, 1), datetime.date(years[-1], 12, 31)))
+        rows, key_scan = self._scan(fact, [*wanted, *unchecked], day, periods)
         for dimension, link, members in self._joins(fact, wanted, only):
-            rows = self._attach(rows, fact, dimension, link, members)
+            rows = self._attach(rows, dimension, link, members, key_scan)
         rows = rows.withColumns(calendar_columns(day, [name for name in wanted if name in CALENDAR_ATTRIBUTES]))
         for name, values in only.items():
             rows = rows.where(F.col(name).isin(values))
         return rows.selectExpr(*columns, *unchecked)
 
+    def counted_rows(
+        self, fact: Fact, keys: Sequence[str], amounts: Mapping[Fact, Sequence[str]], only: Mapping[str, Sequence]
+    ) -> DataFrame:
+        """Rows to sum by ``keys``: the fact's ``amounts``, and its number of rows in a column named after its table.
+
+        A fact with a parent goes by the parent's date.
+        """
+        rows = self.select(fact, *keys, *amounts[fact], only=only, date_column=(fact.parent or fact).date_column)
+        return rows.withColumn(fact.table, F.lit(1))
+
+    def family_rows(
+        self, child: Fact, keys: Sequence[str], amounts: Mapping[Fact, Sequence[str]], only: Mapping[str, Sequence]
+    ) -> DataFrame:
+        """``counted_rows`` of a fact and its parent in one frame, for keys and filters that reach the parent."""
+        return union_all(self.counted_rows(fact, keys, amounts, only) for fact in (child.parent, child))
+
+    def attributes(self, dimension: Dimension) -> DataFrame:
+        """Every version of a member that a fact may show, the Unknown member included, under the reports' names."""
+        _, versions = self._link(dimension, dimension.columns)
+        names = dimension.report_columns.items()
+        unknown = [f"{_sql_literal(dimension.unknown_values[column])} AS {name}" for name, column in names]
+        known = versions.selectExpr(*(f"{column} AS {name}" for name, column in names))
+        return known.union(self.spark.range(1, numPartitions=1).selectExpr(*unknown))
+
     def _joins(
         self, fact: Fact, wanted: Sequence[str], filtered: Mapping[str, Sequence]
     ) -> list[tuple[Dimension, str, DataFrame]]:
@@ -102,8 +129,8 @@ class Star(ABC):
                 stage.append((dimension, on, members))
         return filtering + shuffling + widening
 
-    def _attach(self, rows: DataFrame, fact: Fact, dimension: Dimension, on: str, members: DataFrame) -> DataFrame:
-        joined = lookup(rows, members, on, ROW_ID, key_scan=partial(self._key_scan, fact))
+    def _attach(self, rows: DataFrame, dimension: Dimension, on: str, members: DataFrame, key_scan: KeyScan) -> DataFrame:
+        joined = lookup(rows, members, on, ROW_ID, key_scan=key_scan)
         values = {
             name: F.expr(f"if(_found, member_{name}, {_sql_literal(dimension.unknown_values[column])})")
             for name, column in dimension.report_columns.items() if f"member_{name}" in members.columns
@@ -115,7 +142,7 @@ class StoredStar(Star):
     """The star of a loaded warehouse. A fact shows the versions of its members that were current at its load."""
 
     def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+        self.spark, self.warehouse = warehouse.spark, warehouse
 
     def has(self, dimension: Dimension) -> bool:
         return not dimension.feed.raw.optional or self.warehouse.has(dimension.table)
@@ -132,15 +159,18 @@ class StoredStar(Star):
     def _link(self, dimension: Dimension, columns: Sequence[str]) -> tuple[str, DataFrame] | None:
         return None if columns == [dimension.id_column] else (dimension.key, self.warehouse.read(dimension.table))
 
-    def _key_scan(self, fact: Fact, column: str) -> DataFrame:
-        return self.facts(fact)
+    def _scan(self, fact: Fact, columns: Sequence[str], day: str, periods: Sequence[Period]) -> tuple[DataFrame, KeyScan]:
+        rows = _within(self.facts(fact), day, periods)
+        for period in periods if day == fact.date_column else ():
+            rows = rows.where(F.col(MONTH_KEY).between(*(end.year * 100 + end.month for end in period)))
+        return rows, lambda column: rows
 
 
 class SourceStar(Star):
     """The star that a rebuild would load, computed on demand from just the raw columns that a report needs."""
 
     def __init__(self, source: RawSource):
-        self.source = source
+        self.spark, self.source = source.spark, source
         self._transformed: dict[Feed, DataFrame] = {}
 
     def transformed(self, feed: Feed) -> DataFrame:
@@ -152,15 +182,23 @@ class SourceStar(Star):
         return self.source.offers(dimension.feed.raw)
 
     def facts(self, fact: Fact) -> DataFrame:
-        rows = self.transformed(fact.feed)
-        return link_parent(rows, fact, self.facts(fact.parent), partial(self._key_scan, fact)) if fact.parent else rows
+        return self._with_parent(fact, self.facts(fact.parent)) if fact.parent else self.transformed(fact.feed)
+
+    def family_rows(
+        self, child: Fact, keys: Sequence[str], amounts: Mapping[Fact, Sequence[str]], only: Mapping[str, Sequence]
+    ) -> DataFrame:
+        # Summed per parent and joined to it, the children need no second cleaning of the parents.
+        parent_id = child.parent.id_column
+        parents = self.counted_rows(child.parent, [parent_id, *keys], amounts, only)
+        sums = [F.sum(name).alias(name) for name in amounts[child]]
+        children = self.transformed(child.feed).groupBy(parent_id).agg(F.count("*").alias(child.table), *sums)
+        return parents.join(children, parent_id, "left")
 
     def lookup_warnings(self, fact: Fact) -> DataFrame:
         """The warnings that loading the fact would log."""
         rows, key_scan = self.transformed(fact.feed), partial(self._key_scan, fact)
         if fact.parent:
-            linked = link_parent(rows, fact, self.facts(fact.parent), key_scan, "left")
-            return orphan_warnings(linked.where(F.isnull(fact.parent.date_column)), fact)
+            return orphan_warnings(rows, fact, self.facts(fact.parent), key_scan)
         # No keys have been given out, but any number shows that a member was found.
         members = {
             dimension: self.members(dimension).selectExpr(dimension.id_column, f"1 AS {dimension.key}")
@@ -177,8 +215,19 @@ class SourceStar(Star):
     def _link(self, dimension: Dimension, columns: Sequence[str]) -> tuple[str, DataFrame]:
         return dimension.id_column, self.members(dimension)
 
+    def _scan(self, fact: Fact, columns: Sequence[str], day: str, periods: Sequence[Period]) -> tuple[DataFrame, KeyScan]:
+        rows = self.transformed(fact.feed)
+        if fact.parent:
+            links = [used.id_column for used in fact.parent.dimensions if not used.report_columns.keys().isdisjoint(columns)]
+            parents, needed = self.facts(fact.parent), {fact.parent.id_column, day, *links, *columns}
+            rows = self._with_parent(fact, parents.selectExpr(*(name for name in parents.columns if name in needed)))
+        return _within(rows, day, periods), partial(self._key_scan, fact)
+
+    def _with_parent(self, fact: Fact, parents: DataFrame) -> DataFrame:
+        return link_parent(self.transformed(fact.feed), fact, parents, partial(self._key_scan, fact))
+
     def _key_scan(self, fact: Fact, column: str) -> DataFrame:
-        return self.source.ids(fact.feed.raw, column) if column in fact.feed.raw.kinds else self.facts(fact)
+        return self.source.ids((fact if column in fact.feed.raw.kinds else fact.parent).feed.raw, column)
 
 
 def open_star(spark: SparkSession, location: str) -> Star:
@@ -187,5 +236,11 @@ def open_star(spark: SparkSession, location: str) -> Star:
     return StoredStar(warehouse) if warehouse.exists else SourceStar(RawSource(spark, location))
 
 
+def _within(rows: DataFrame, day: str, periods: Sequence[Period]) -> DataFrame:
+    for period in periods:
+        rows = rows.where(F.col(day).between(*period))
+    return rows
+
+
 def _sql_literal(value: object) -> str:
     return "NULL" if value is None else repr(value)

@@ -1,39 +1,54 @@
 """A warehouse of Parquet tables that changes one whole batch at a time.
 
-A batch writes each table it touches to the new folder ``<root>/<table>/<batch id>``. Its last act is
-to publish one record in ``<root>/etl_load_batch`` that lists the folders of every table. Readers go by
-the latest such record, so they never see half a load, and a load that stops can simply be run again.
-No file is ever changed or removed.
+A batch writes each table it touches to new folders in ``<root>/<table>``. Its last act is to publish one
+state that lists the folders of every table. Readers go by the latest state, so they never see half a load,
+and a load that stops can simply be run again. No file is ever changed or removed.
 """
 
 from __future__ import annotations
 
 import datetime
-import json
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+import math
+from collections import Counter
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.sources.folders import Folder
+from tillhouse.warehouse.buckets import FOLDER_COLUMN, read_bucketed, write_bucketed
+from tillhouse.warehouse.records import FAILED, RUNNING, SUCCESS, Records
 
-BATCH_TABLE = "etl_load_batch"
 REBUILD, INCREMENTAL = "REBUILD", "INCREMENTAL"
-RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 
-_PUBLISHED = "published-"
-_BATCH_SCHEMA = (
-    "batch_number int, batch_id string, run_mode string, run_date date, source string, "
-    "started_at timestamp, completed_at timestamp, status string"
-)
+# Once a table has this many folders of a like size below SMALL_FOLDER_ROWS, the batch that adds the last merges them.
+FOLDERS_PER_MERGE = 16
+SMALL_FOLDER_ROWS = 20_000_000
+# A bucketed table is dealt anew when its buckets have grown to four times this size.
+ROWS_PER_BUCKET = 2_000_000
 
 
 class WarehouseError(Exception):
     """The warehouse is not in a state that allows the job."""
 
 
+class Layout(NamedTuple):
+    """How a table's files are arranged, by at most one column.
+
+    Filters on a ``partition`` column skip files. The rows with 0 and with 1 in a ``flag`` column lie in separate
+    folders, which can be rewritten separately. Joins on a ``bucket_key`` do not shuffle the table.
+    """
+
+    partition: str | None = None
+    flag: str | None = None
+    bucket_key: str | None = None
+    buckets: int = 0
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table's folders with the number of rows in each, and the highest surrogate key it has given out."""
@@ -41,6 +56,7 @@ class StoredTable:
     folders: dict[str, int]
     schema: str
     last_key: int
+    layout: Layout
 
 
 class Warehouse:
@@ -49,18 +65,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.root = Folder(spark, location)
-        self._records = self.root / BATCH_TABLE
-        self._record_names = self._records.names()
-        published = [name for name in self._record_names if name.startswith(_PUBLISHED)]
-        state = json.loads(self._records.read_text(published[-1])) if published else {}
-        self.version: int = state.get("version", 0)
+        self.records = Records(self.root)
+        state = self.records.state
         self.first_batch_number: int = state.get("first_batch_number", 0)
-        self.tables = {name: StoredTable(**table) for name, table in state.get("tables", {}).items()}
-        self.bookmarks: dict[str, int] = state.get("bookmarks", {})
+        self.tables = {
+            name: StoredTable(**table | {"layout": Layout(*table["layout"])})
+            for name, table in state.get("tables", {}).items()
+        }
+        self.bookmarks: dict[str, Any] = state.get("bookmarks", {})
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return self.records.version > 0
 
     def has(self, table: str) -> bool:
         return table in self.tables
@@ -73,7 +89,21 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         self.require([table])
-        return self._read_folders(table, self.tables[table].folders)
+        return self.read_folders(table, self.tables[table].folders)
+
+    def read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
+        stored, paths = self.tables[table], [(self.root / table / folder).path for folder in folders]
+        if not paths:
+            return literal_rows(self.spark, [], stored.schema)
+        reader = self.spark.read.schema(stored.schema)
+        if stored.layout.partition or stored.layout.flag:
+            return reader.option("basePath", (self.root / table).path).parquet(*paths).drop(FOLDER_COLUMN)
+        return reader.parquet(*paths)
+
+    def flagged_folders(self, table: str) -> list[str]:
+        """The folders of the rows whose ``Layout.flag`` is 1."""
+        stored = self.tables[table]
+        return [folder for folder in stored.folders if folder.endswith(f"/{stored.layout.flag}=1")]
 
     def row_count(self, table: str) -> int:
         """The table's rows as counted when they were written. Runs no job."""
@@ -85,24 +115,15 @@ class Warehouse:
 
     def batches(self) -> DataFrame:
         """One row for each batch started since the warehouse was last rebuilt, with its latest status."""
-        if not self._records.exists():
-            return literal_rows(self.spark, [], _BATCH_SCHEMA)
-        records = self.spark.read.schema(_BATCH_SCHEMA).json(self._records.path)
-        latest = F.max_by(F.struct(*records.columns), F.col("status") != RUNNING).alias("batch")
-        since_rebuild = records.where(F.col("batch_number") >= self.first_batch_number)
-        return since_rebuild.groupBy("batch_number").agg(latest).select("batch.*")
-
-    def _read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
-        paths = [(self.root / table / folder).path for folder in folders]
-        return self.spark.read.schema(self.tables[table].schema).parquet(*paths)
+        return self.records.batches().where(F.col("batch_number") >= self.first_batch_number)
 
 
 class Batch(Warehouse):
     """A load in progress, on record as RUNNING. It reads its own writes, which nobody else sees yet.
 
     Used in a ``with`` block, it is published at the end of the block or recorded as FAILED. A rebuild
-    starts from an empty warehouse, apart from the tables in ``keep``. Each table is written at most
-    once per batch; different tables may be written from different threads.
+    starts from an empty warehouse, apart from the tables in ``keep``. Different tables may be written
+    from different threads.
     """
 
     def __init__(
@@ -115,62 +136,102 @@ class Batch(Warehouse):
         keep: Iterable[str] = (),
     ):
         super().__init__(spark, location)
-        self.number = 1 + max((int(name.split("-")[0]) for name in self._record_names if name[0].isdigit()), default=0)
+        self.number = self.records.last_batch_number() + 1
         self.id = f"BATCH_{self.number:08d}"
         self.run_mode = run_mode
         self.source = source
         self.started_at = _now()
         self.run_date = run_date or self.started_at.date()
-        self._rows_before = {name: self.row_count(name) for name in self.tables}
         if run_mode == REBUILD:
             self.tables = {name: self.tables[name] for name in keep if self.has(name)}
-            self.first_batch_number, self.bookmarks, self._rows_before = self.number, {}, {}
-        self._record(f"{self.number:08d}-started.json", RUNNING)
+            self.first_batch_number, self.bookmarks = self.number, {}
+        self.tables_before = dict(self.tables)
+        self.new_folders: dict[str, list[str]] = {}
+        self._writes: Counter[str] = Counter()
+        self._open_tables = ExitStack()
+        self.records.add(self._record(RUNNING))
 
     def __enter__(self) -> Batch:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error_type is None:
-            self._publish()
-        else:
-            self._record_failure()
+        version = self.records.version
+        try:
+            if error_type is None:
+                self.check()
+                for table in self.new_folders:
+                    self._tidy(table)
+                self._publish()
+        finally:
+            if self.records.version == version:
+                self.records.add(self._record(FAILED))
+            self._open_tables.close()
+
+    def check(self) -> None:
+        """Raise if the batch must not be published. A plain batch has no rules."""
 
     def replace(self, table: str, rows: DataFrame, key: str | None = None) -> None:
         """Make ``rows`` the whole table. ``key`` names its surrogate key, if it has one."""
-        self.tables[table] = self._write(table, rows, key)
+        self.tables[table] = self._write(table, rows, key, Layout())
+        self.new_folders[table] = list(self.tables[table].folders)
 
-    def append(self, table: str, rows: DataFrame, key: str | None = None) -> None:
-        """Add ``rows`` to the table, creating it if need be. A new column is null in the earlier rows."""
-        earlier = self.tables[table].folders if self.has(table) else {}
-        added = self._write(table, rows, key)
-        folders = earlier | added.folders if added.folders[self.id] or not earlier else earlier
-        self.tables[table] = StoredTable(folders, added.schema, added.last_key)
+    def append(self, table: str, rows: DataFrame, key: str | None = None, layout: Layout = Layout()) -> None:
+        """Add ``rows`` to the table, creating it with ``layout`` if need be. A new column is null in earlier rows."""
+        earlier = self.tables.get(table, StoredTable({}, "", 0, layout))
+        added = self._write(table, rows, key, earlier.layout)
+        self.tables[table] = replace(added, folders=earlier.folders | added.folders)
+        self.new_folders.setdefault(table, []).extend(added.folders)
 
-    def append_with_identity(self, table: str, rows: DataFrame, key: str) -> None:
+    def append_with_identity(self, table: str, rows: DataFrame, key: str, layout: Layout = Layout()) -> None:
         """Append ``rows`` under new values of ``key``: unique and above all earlier ones, but with gaps.
 
         The keys are drawn by the tasks that write the files, and are only ever read back from those
         files. So they cost no pass over the data, and a retried task cannot leave two versions of one.
         """
         identity = (F.monotonically_increasing_id() + (self.last_key(table) + 1)).alias(key)
-        self.append(table, rows.select(identity, "*"), key)
+        self.append(table, rows.select(identity, "*"), key, layout)
+
+    def bucketed_by(self, key: str, rows: int = 0) -> Layout:
+        """A layout for about so many rows that keeps every core busy."""
+        buckets = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BUCKET))
+        return Layout(bucket_key=key, buckets=buckets)
+
+    def matching(self, table: str, rows: DataFrame, before: bool = False) -> DataFrame:
+        """The rows of a bucketed table whose key is among ``rows``; with ``before``, as the batch found the table.
+
+        Only the keys of ``rows`` are shuffled, however large either side is. The result lasts as long as the batch.
+        """
+        stored = (self.tables_before if before else self.tables)[table]
+        key, buckets = stored.layout.bucket_key, stored.layout.buckets
+        held = self._open_tables.enter_context(read_bucketed(self.root / table, stored.folders, stored.schema, key, buckets))
+        return held.join(rows.select(key).repartition(buckets, key), key, "left_semi")
+
+    def rewrite(
+        self,
+        table: str,
+        folders: Iterable[str],
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        layout: Layout | None = None,
+    ) -> None:
+        """Replace some of a table's folders by one with their rows after ``change``, which may drop rows but not add any."""
+        stored, folders = self.tables[table], list(folders)
+        merged = self._write(table, change(self.read_folders(table, folders)), None, layout or stored.layout)
+        others = {folder: rows for folder, rows in stored.folders.items() if folder not in folders}
+        self.tables[table] = replace(stored, folders=others | merged.folders, layout=merged.layout)
 
     def compact(self, table: str, small_below: int) -> None:
         """Rewrite as one the table's folders that hold fewer than ``small_below`` rows each."""
-        stored = self.tables[table]
-        large = {folder: rows for folder, rows in stored.folders.items() if rows >= small_below}
-        small = [folder for folder in stored.folders if folder not in large]
+        small = [folder for folder, rows in self.tables[table].folders.items() if rows < small_below]
         if len(small) > 1:
-            merged = self._write(table, self._read_folders(table, small), None)
-            self.tables[table] = StoredTable(large | merged.folders, stored.schema, stored.last_key)
+            self.rewrite(table, small)
 
     def written(self, table: str) -> DataFrame:
-        """The rows that this batch wrote to the table."""
-        return self._read_folders(table, [self.id])
+        """The rows that this batch added to the table."""
+        return self.read_folders(table, self.new_folders[table])
 
     def rows_added(self, table: str) -> int:
-        return self.row_count(table) - self._rows_before.get(table, 0)
+        before = self.tables_before.get(table)
+        return self.row_count(table) - (sum(before.folders.values()) if before else 0)
 
     def last_key(self, table: str) -> int:
         return self.tables[table].last_key if self.has(table) else 0
@@ -180,33 +241,61 @@ class Batch(Warehouse):
         started_at = F.expr(f"timestamp '{self.started_at.isoformat()}'")
         return rows.withColumns({id_column: F.lit(self.id), time_column: started_at})
 
-    def _write(self, table: str, rows: DataFrame, key: str | None) -> StoredTable:
+    def _write(self, table: str, rows: DataFrame, key: str | None, layout: Layout) -> StoredTable:
+        self._writes[table] += 1
+        name, apart = f"{FOLDER_COLUMN}={self.id}-{self._writes[table]}", layout.partition or layout.flag
+        if apart:
+            # Spark reads such a column back as the last.
+            rows = rows.selectExpr(f"* EXCEPT ({apart})", apart)
+        if layout.bucket_key:
+            rows = rows.repartition(layout.buckets, layout.bucket_key)
         observation = Observation()
-        counted = rows.observe(observation, F.expr("count(*) AS row_count"), F.expr(f"max({key or 0}) AS last_key"))
-        counted.write.parquet((self.root / table / self.id).path)
+        figures = ("count(*) AS row_count", f"max({key or 0}) AS last_key", f"count_if({layout.flag or 0} = 1) AS flagged")
+        counted = rows.observe(observation, *map(F.expr, figures))
+        if layout.bucket_key:
+            write_bucketed(counted, self.root / table / name, layout.bucket_key, layout.buckets)
+        else:
+            counted.write.parquet((self.root / table / name).path, partitionBy=apart)
+
         seen = observation.get
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-        return StoredTable({self.id: seen["row_count"]}, schema, max(self.last_key(table), seen["last_key"] or 0))
+        folders = {name: seen["row_count"]}
+        if layout.flag:
+            by_flag = enumerate([seen["row_count"] - seen["flagged"], seen["flagged"]])
+            folders = {f"{name}/{layout.flag}={flag}": count for flag, count in by_flag}
+        return StoredTable(
+            {folder: count for folder, count in folders.items() if count},
+            ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes),
+            max(self.last_key(table), seen["last_key"] or 0),
+            layout,
+        )
+
+    def _tidy(self, table: str) -> None:
+        """Keep the folders few and the buckets small. Over its life a row is rewritten a logarithmic number of times."""
+        stored, rows = self.tables[table], self.row_count(table)
+        if stored.layout.bucket_key and rows > 4 * ROWS_PER_BUCKET * stored.layout.buckets:
+            self.rewrite(table, stored.folders, layout=self.bucketed_by(stored.layout.bucket_key, rows))
+            return
+        by_size: dict[int, list[str]] = {}
+        for folder, count in stored.folders.items():
+            if count < SMALL_FOLDER_ROWS:
+                by_size.setdefault(int(math.log(count, FOLDERS_PER_MERGE)), []).append(folder)
+        for alike in by_size.values():
+            if len(alike) >= FOLDERS_PER_MERGE:
+                self.rewrite(table, alike)
 
     def _publish(self) -> None:
         state = {
-            "version": self.version + 1,
             "first_batch_number": self.first_batch_number,
             "tables": {name: asdict(table) for name, table in sorted(self.tables.items())},
             "bookmarks": self.bookmarks,
         }
         try:
-            self._record(f"{_PUBLISHED}{self.version + 1:08d}.json", SUCCESS, state)
+            self.records.publish(self._record(SUCCESS), state)
         except FileExistsError:
-            self._record_failure()
             raise WarehouseError(f"another load was published while {self.id} ran; run it again") from None
-        self.version += 1
-
-    def _record_failure(self) -> None:
-        self._record(f"{self.number:08d}-failed.json", FAILED)
 
-    def _record(self, name: str, status: str, state: dict | None = None) -> None:
-        record = {
+    def _record(self, status: str) -> dict:
+        return {
             "batch_number": self.number,
             "batch_id": self.id,
             "run_mode": self.run_mode,
@@ -216,7 +305,6 @@ class Batch(Warehouse):
             "completed_at": None if status == RUNNING else _now().isoformat(),
             "status": status,
         }
-        self._records.write_text(name, json.dumps(record | (state or {})))
 
 
 def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
