@@ -217,7 +217,7 @@ def bi_channel_category_matrix(spark: SparkSession, location: str) -> DataFrame:
 def bi_stock_loss(spark: SparkSession, location: str) -> DataFrame:
     """Stock loss by product category, and below that by region and store."""
     by, measures = ["region", "store_name", "category"], ["closing_stock", "total_stock_loss", "avg_shrinkage_rate"]
-    counts = open_star(spark, location).select(INVENTORY, *by, *_AMOUNTS[INVENTORY])
+    counts = open_star(spark, location).counted_rows(INVENTORY, by, _AMOUNTS, {})
     level = F.expr("if(grouping_id() = 0, 'store', 'category')")
     levels = counts.groupingSets([by, ["category"]], *by).agg(level.alias("level"), *_aggregates(measures))
     return as_doubles(levels.select("level", *by, *measures))
