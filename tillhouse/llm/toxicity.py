@@ -31,6 +31,9 @@ _VECTOR_SIZE, _HIDDEN_SIZE = 8, 12
 _LEAST_TEXTS_PER_WORD = 3
 _ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_KIND = 3, 50, 48
 _NETWORK_RATE, _VECTOR_RATE = 0.01, 0.1
+# In the first round this share of words and n-grams passes for unknown, so that the network learns to go by likeness.
+# The later rounds make it as strict as the clean texts demand.
+_DROPOUT = 0.3
 _WINDOWS_PER_PASS, _WORDS_PER_PASS = 512, 8192
 
 
@@ -129,8 +132,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_bytes: int = SA
     both classes nothing can be learnt, and every text with words scores 0.5.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    sized = documents.select("doc_id", "text").join(known, "doc_id")
-    return train(*labelled_sample(sized, sample_bytes, seed), seed)
+    return train(*labelled_sample(documents.select("doc_id", "text"), sample_bytes, seed, known), seed)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -167,7 +169,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
         worst = np.lexsort([-suspicion, reading.window_text])[first_windows]
         for _ in range(_STEPS_PER_ROUND):
             batch = [random.choice(kind, _WINDOWS_PER_KIND) for kind in (worst[toxic], worst[~toxic], clean_windows)]
-            _learn(model, optimiser, reading, np.concatenate(batch), targets)
+            _learn(model, optimiser, reading, np.concatenate(batch), targets, 0 if finished else _DROPOUT, random)
     return model
 
 
@@ -207,6 +209,8 @@ def _initial_model(reading: _Reading, toxic: np.ndarray, random: np.random.Gener
     word_vectors = np.zeros((known.sum() + 1, _VECTOR_SIZE), np.float32)
     gram_vectors = np.zeros((1 << _GRAM_BITS, _VECTOR_SIZE), np.float32)
     word_vectors[:-1, 0], gram_vectors[:, 0] = term_evidence[known], _evidence(gram_counts)
+    # A word known to be harmless differs from an unknown one, which must be judged by its spelling.
+    word_vectors[:-1, 1] = np.log(word_counts[0, known] + 1).clip(max=3) / 3
     network = recurrent.initial_weights(2 * _VECTOR_SIZE, _HIDDEN_SIZE, random)
     return ToxicityModel(pd.Index(reading.term_hashes[known]), word_vectors, gram_vectors, network), term_evidence
 
@@ -225,12 +229,22 @@ def _strongest(reading: _Reading, term_evidence: np.ndarray) -> np.ndarray:
     return np.concatenate([np.where(present, term_evidence[terms], -np.inf).max(axis=0) for terms, present in some])
 
 
-def _learn(model: ToxicityModel, optimiser: Adam, reading: _Reading, windows: np.ndarray, targets: np.ndarray) -> None:
+def _learn(
+    model: ToxicityModel,
+    optimiser: Adam,
+    reading: _Reading,
+    windows: np.ndarray,
+    targets: np.ndarray,
+    dropout: float,
+    random: np.random.Generator,
+) -> None:
     """One step down the cross-entropy of these windows. The vectors move by plain descent, so rare ones hardly do."""
     terms, present = reading.windows(windows)
     used, places = np.unique(terms, return_inverse=True)
     places, word_rows = places.reshape(terms.shape), model.vocabulary.get_indexer(reading.term_hashes[used])
+    word_rows[random.random(len(used)) < dropout] = -1
     slots, lengths = reading.grams(used)
+    slots = np.where(random.random(slots.shape) < dropout, random.integers(1 << _GRAM_BITS, size=slots.shape), slots)
     vectors = model.vectors(word_rows, slots, lengths)
     done = recurrent.forward(model.network, _inputs(vectors, places, present), present, training=True)
     gradients, d_inputs = recurrent.backward(model.network, done, (sigmoid(done.logits) - targets) / len(targets))

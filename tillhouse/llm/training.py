@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.folders import materialise
+
 Weights = dict[str, np.ndarray]
 
 # A row weighs this much besides its text, so that a bound on bytes is also one on rows.
@@ -14,26 +16,33 @@ ROW_BYTES = 100
 MOST_LABELS = 1_000
 
 
-def labelled_sample(examples: DataFrame, sample_bytes: int, seed: int = 0) -> tuple[pa.Array, np.ndarray]:
+def labelled_sample(
+    documents: DataFrame, sample_bytes: int, seed: int = 0, labels: DataFrame | None = None
+) -> tuple[pa.Array, np.ndarray]:
     """Whole texts and their labels, ``sample_bytes`` at most, from rows of ``doc_id``, ``text`` and ``label``.
 
-    Each label has an equal share of the bytes and fills it in a seeded order that does not depend on how the rows
-    are partitioned. Rows without a text or label are left out, as is a text that alone exceeds the share.
+    The ``label`` may instead come from ``labels``, which has one row per ``doc_id``. Each label has an equal share of
+    the bytes and fills it in a seeded order that does not depend on how the rows are partitioned. Rows without a text
+    or label are left out, as are repeated rows and a text that alone exceeds the share.
+
+    The choice is made on sizes alone, so only the chosen texts are moved.
     """
-    rows = examples.where("label IS NOT NULL AND text IS NOT NULL").select(
-        "label", "text", (F.octet_length("text") + ROW_BYTES).alias("bytes"),
-        (F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5).alias("draw"),
-    )
-    totals = rows.groupBy("label").agg(F.sum("bytes").alias("total")).limit(MOST_LABELS + 1).toArrow()
+    documents = documents.where("text IS NOT NULL").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    sized = documents.withColumn("bytes", F.octet_length("text") + ROW_BYTES).drop("text")
+    sized = (sized if labels is None else sized.join(labels, "doc_id")).where("label IS NOT NULL")
+    sized = materialise(sized.select("label", "draw", "bytes").distinct(), "examples")
+    totals = sized.groupBy("label").agg(F.sum("bytes").alias("total")).limit(MOST_LABELS + 1).toArrow()
     if len(totals) > MOST_LABELS:
         raise ValueError(f"there are more than {MOST_LABELS} different labels")
+
     share = sample_bytes / max(len(totals), 1)
     # About twice its share of a label reaches the task that cuts it to size.
-    drawn = rows.join(F.broadcast(examples.sparkSession.createDataFrame(totals)), "label")
-    drawn = drawn.where((F.col("draw") * F.col("total") <= 2 * share) & (F.col("bytes") <= share))
-    in_order = Window.partitionBy("label").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    sample = drawn.withColumn("so_far", F.sum("bytes").over(in_order)).where(F.col("so_far") <= share).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("so_far", "ascending")])
+    drawn = sized.join(F.broadcast(documents.sparkSession.createDataFrame(totals)), "label")
+    drawn = drawn.where(((F.col("draw") / 2.0**64 + 0.5) * F.col("total") <= 2 * share) & (F.col("bytes") <= share))
+    so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
+    chosen = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= share).select("label", "draw")
+    sample = documents.select("draw", "text").join(F.broadcast(chosen), "draw").distinct().toArrow()
+    sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 
