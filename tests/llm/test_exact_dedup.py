@@ -18,7 +18,8 @@ def brute_force(rows):
 
 
 def test_the_sample_corpus(spark, corpus_dir, corpus):
-    assert_same_rows(exact_dedup(spark, corpus_dir).collect(), brute_force((row["doc_id"], row["text"]) for row in corpus))
+    expected = brute_force((row["doc_id"], row["text"]) for row in corpus)
+    assert_same_rows(exact_dedup(spark, corpus_dir).collect(), expected)
 
 
 def test_odd_rows_and_a_group_that_spans_many_tasks_and_batches(as_if_large):

@@ -26,9 +26,9 @@ LAYOUTS = [
     "<h1>The Daily Example</h1><table><tr><td><a href=/y>{other}</a><td><h2>{title}</h2>"
     f"<div class=q7>Reading is free this week.</div>{{body}}<tr><td>{SMALL_PRINT}</table>",
     "<form><div class='page has-sidebar'><header><h1>Site</h1></header><div id=cookieBar>{other}</div><main><article "
-    "class='post tag-social'><header><h1>{title}</h1></header><ins class=adsbygoogle>{other}</ins><div class=entry>{body}"
-    "</div><aside>{other}</aside><section id=comments><article><p>{other}</p></article></section><footer>{other}"
-    "</footer></article></main></div></form>",
+    "class='post tag-social'><header><h1>{title}</h1></header><ins class=adsbygoogle>{other}</ins>"
+    "<div class=entry>{body}</div><aside>{other}</aside><section id=comments><article><p>{other}</p></article>"
+    "</section><footer>{other}</footer></article></main></div></form>",
 ]
 
 
@@ -66,7 +66,8 @@ def test_each_host_gets_its_own_wrapper_and_odd_rows_are_defined(as_if_large):
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_an_article_on_most_pages_is_not_taken_for_the_template(layout):
     markup, article = page(layout, 0)
-    pages = [(f"{markup}<!-- {number} -->", article) for number in range(20)] + [page(layout, seed) for seed in (1, 2, 3)]
+    pages = [(f"{markup}<!-- {number} -->", article) for number in range(20)]
+    pages += [page(layout, seed) for seed in (1, 2, 3)]
     assert main_texts([markup for markup, _ in pages]) == [article for _, article in pages]
 
 

@@ -58,7 +58,12 @@ def test_a_large_family_costs_a_few_comparisons_per_member(spark, monkeypatch):
     chance, compared, verified = random.Random(5), [], jaccard._verified
     original = prose(chance, 150)
     texts = [" ".join(edited(chance, original, number % 3)) for number in range(3000)]
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
     assert rows_of(near_duplicates(documents_of(spark, texts)).select("component_id").distinct()) == [(0,)]
     assert sum(compared) < 20 * len(texts)
 

@@ -34,7 +34,8 @@ def test_the_kernel_counts_the_n_grams_that_two_texts_share():
 
 
 def test_odd_rows_and_a_text_whose_language_shows_only_at_its_end(spark):
-    examples = [(1, ENGLISH, "en"), (1, ENGLISH, "en"), (None, GREEK, "el"), (3, None, "xx"), (4, "12", "xx"), (5, "a", None)]
+    examples = [(1, ENGLISH, "en"), (1, ENGLISH, "en"), (None, GREEK, "el")]
+    examples += [(3, None, "xx"), (4, "12", "xx"), (5, "a", None)]
     model = fit_languages(with_clashing_columns(literal_rows(spark, examples, SCHEMA)))
     assert model.languages == ["el", "en"]
     texts = [*ODD_TEXTS, "0 " * 200_000 + GREEK, ENGLISH.upper()]

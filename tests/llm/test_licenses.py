@@ -52,7 +52,8 @@ def test_edited_copies_match_just_if_they_contain_enough_of_the_template():
     wanted = set(zip(template, template[1:], template[2:]))
     shares = [len(wanted & set(zip(words, words[1:], words[2:]))) / len(wanted) for words in texts]
     found = TemplateIndex({"own": [" ".join(template)]}, 0.8, 1e-6).matches(pa.array(map(" ".join, texts)))
-    assert [[match.containment for match in matches] for matches in found] == [[share] * (share >= 0.8) for share in shares]
+    containments = [[match.containment for match in matches] for matches in found]
+    assert containments == [[share] if share >= 0.8 else [] for share in shares]
 
 
 def test_the_bands_keep_their_promise_for_the_least_similar_match(index):

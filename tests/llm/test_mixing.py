@@ -25,7 +25,8 @@ def brute_force_targets(sizes):
 
 
 def assert_is_the_mix_of(mix, rows):
-    assert sorted((row.doc_id or 0, row.size) for row in mix) == sorted((row[0] or 0, len(words_of(row[2]))) for row in rows)
+    sized = sorted((doc_id or 0, len(words_of(text))) for doc_id, _, text in rows)
+    assert sorted((row.doc_id or 0, row.size) for row in mix) == sized
     by_source = {}
     for row in mix:
         by_source.setdefault(row.source, []).append(row)
@@ -63,7 +64,9 @@ def test_odd_rows_and_a_hot_source_give_the_same_mix_however_they_are_partitione
 
 def test_the_excess_of_one_clamped_source_can_clamp_the_next(spark):
     sources = literal_rows(spark, [(10, 1.0), (120, 1.0), (770, 1.0), (100, None)], "source_size long, weight double")
-    assert rows_of(source_targets(sources, 1, 3), "source_size", "target") == [(10, 30), (100, 0), (120, 360), (770, 610)]
+    assert rows_of(source_targets(sources, 1, 3), "source_size", "target") == [
+        (10, 30), (100, 0), (120, 360), (770, 610),
+    ]
     assert rows_of(source_targets(sources, 9, 2), "target") == [(0,), (20,), (240,), (1540,)]
 
 

@@ -17,7 +17,7 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def brute_force(vectors, query_ids, k=10):
     for query in query_ids:
-        nearest = sorted((math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query)
+        nearest = sorted((math.dist(vectors[query], vectors[other]), other) for other in vectors if other != query)
         yield from ((query, rank, other, distance) for rank, (distance, other) in enumerate(nearest[:k], 1))
 
 
@@ -40,7 +40,7 @@ def test_clusters_need_few_probes_and_all_probes_are_exact_despite_a_crowd_of_co
     vectors = dict(enumerate(points.tolist()))
     rows = literal_rows(as_if_large, list(vectors.items()), SCHEMA)
     index = build_index(rows)
-    assert index.sizes.sum() == len(vectors) and index.recall >= 0.96 and index.probes <= index.router.parts / 4
+    assert index.sizes.sum() == len(vectors) and index.recall >= 0.97 and index.probes <= index.router.parts / 4
     found = index.search(rows.where("vec_id % 50 = 0"), probes=index.router.parts)
     assert_same_rows(found.drop("part").collect(), brute_force(vectors, range(0, 1500, 50)))
 

@@ -40,7 +40,8 @@ def plain_best_fit(lengths, capacity):
 
 def sequence_count(packed, capacity):
     """The number of sequences, once they are seen to be gapless and short enough."""
-    sequences = [list(rows) for _, rows in groupby(rows_of(packed, "sequence_id", "offset", "length"), lambda row: row[0])]
+    placed = rows_of(packed, "sequence_id", "offset", "length")
+    sequences = [list(rows) for _, rows in groupby(placed, lambda row: row[0])]
     for rows in sequences:
         *offsets, total = accumulate((length for *_, length in rows), initial=0)
         assert [offset for _, offset, _ in rows] == offsets and total <= capacity
@@ -64,7 +65,7 @@ def test_the_ids_of_odd_rows_come_back_out_of_their_sequences(as_if_large, monke
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert len(sequences) == sequence_count(packed, 50)
     assert_same_rows(
-        [(*row[:4], sequences[row.sequence_id][4 * row.offset:4 * (row.offset + row.length)]) for row in packed.collect()],
+        [(*row[:4], sequences[row.sequence_id][4 * row.offset:][:4 * row.length]) for row in packed.collect()],
         brute_force_pieces(rows, 50, tokenizer_path(name)),
     )
 

@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus_dir):
     stayed = dict(kept["toxicity"])
     outcomes = Counter((row.toxic, row.doc_id in stayed) for row in read_table(spark, corpus_dir, "labels").collect())
     assert outcomes[0, False] <= 0.01 * outcomes[0, True] and outcomes[1, False] > 2 * outcomes[1, True]
-    assert [doc_id for doc_id, _ in kept["exact_dedup"]] == sorted({row[0] for row in exact_verdicts(kept["toxicity"]) if row[3]})
+    firsts = {doc_id for doc_id, _, _, is_kept, _ in exact_verdicts(kept["toxicity"]) if is_kept}
+    assert [doc_id for doc_id, _ in kept["exact_dedup"]] == sorted(firsts)
     families = near_verdicts([text for _, text in kept["exact_dedup"]])
     assert kept["near_dedup"] == [kept["exact_dedup"][place] for place, _, family in families if place == family]
     before, after = (sum(len(words_of(text)) for _, text in kept[name]) for name in ("near_dedup", "mixing"))

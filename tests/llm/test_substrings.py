@@ -17,7 +17,8 @@ def brute_force(rows, window):
             if (passage := tuple(words[start:start + window])) in seen:
                 removed.update(range(start, start + window))
             seen.add(passage)
-        yield doc_id, len(words), len(removed), " ".join(word for place, word in enumerate(words) if place not in removed)
+        kept = [word for place, word in enumerate(words) if place not in removed]
+        yield doc_id, len(words), len(removed), " ".join(kept)
 
 
 def test_the_sample_corpus(spark, corpus_dir, corpus):

@@ -24,7 +24,8 @@ def model(spark):
     for number in range(400):
         words = prose(chance, chance.randint(3, 150), 300) + chance.sample(INSULTS, number % 4 == 0)
         texts.append(" ".join(chance.sample(words, len(words))))
-    labels = [(number, int(number % 4 == 0)) for number in range(400)] + [(0, 0), (1, None), (None, 1), (400, 1), (999, 1)]
+    labels = [(number, int(number % 4 == 0)) for number in range(400)]
+    labels += [(0, 0), (1, None), (None, 1), (400, 1), (999, 1)]
     documents = with_clashing_columns(documents_of(spark, texts + ODD_TEXTS))
     return fit_toxicity(documents, literal_rows(spark, labels, "doc_id long, toxic int"))
 

@@ -27,7 +27,7 @@ def components_of(links: DataFrame) -> DataFrame:
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hang each root under the least root that it is linked to, and shorten the paths, until no link is left."""
-    ends = np.concatenate([np.zeros((2, 0), np.int64), *(np.stack([batch["a"], batch["b"]]) for batch in batches)], axis=1)
+    ends = np.hstack([np.zeros((2, 0), np.int64), *(np.stack([batch["a"], batch["b"]]) for batch in batches)])
     nodes, links = np.unique(ends.ravel(), return_inverse=True)
     links, root = links.reshape(ends.shape), np.arange(len(nodes))
     while links.size:

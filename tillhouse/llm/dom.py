@@ -56,7 +56,7 @@ class Node:
 
 
 def parse(html: str | None, unread_names: frozenset[str] = frozenset()) -> Node:
-    """The page's tree, however broken its markup. Hidden elements and inline ones with ``unread_names`` are left out."""
+    """The tree of any markup, without hidden elements and without inline ones that have ``unread_names``."""
     builder = _TreeBuilder(unread_names)
     # Browsers take a marked section for a comment, whereas the standard parser may refuse it.
     builder.feed(re.sub(r"&#0*(\d{8})\d+", r"&#\1", (html or "").replace("<![", "<!-[")))
@@ -125,7 +125,7 @@ class _TreeBuilder(HTMLParser):
             self._in_link = False
 
     def _still_unread(self, tag: str, nesting: int) -> bool:
-        """Whether this tag belongs to the element being skipped. An inline one that is never closed ends with its block."""
+        """Whether this tag is within the element being skipped. An unclosed inline one ends with its block."""
         if tag in _BLOCKS and self._unread_tag not in _UNREAD:
             self._unread_depth = 0
             return False

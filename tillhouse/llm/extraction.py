@@ -40,7 +40,8 @@ def extract_main_text(pages: DataFrame, pages_per_group: int = PAGES_PER_GROUP)
     )
     load = F.greatest(F.octet_length("html") / BYTES_PER_GROUP, F.lit(1 / pages_per_group)).cast("decimal(20, 9)")
     hosts = materialise(rows.groupBy("host").agg(F.ceil(F.sum(load)).alias("groups")).where("groups > 1"), "hosts")
-    group = F.when(F.isnull("host"), F.xxhash64("draw", "html")).otherwise(F.pmod("draw", F.coalesce("groups", F.lit(1))))
+    own_group = F.xxhash64("draw", "html")
+    group = F.when(F.isnull("host"), own_group).otherwise(F.pmod(own_group, F.coalesce("groups", F.lit(1))))
     grouped = lookup(rows, hosts, "host", "draw").withColumn("group", group).drop("groups")
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
     extracted = dealt_by(grouped, "host", "group").applyInArrow(_extract_group, schema)

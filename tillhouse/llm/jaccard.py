@@ -117,7 +117,7 @@ def _pairs_across_components(groups: DataFrame, placed: DataFrame, similarity: F
     component that has its token, so the groups of its own component are never enumerated.
     """
     probes = _postings(groups.join(placed.select("group", "component").distinct(), "group"))
-    index = probes.select("token", *(F.col(name).alias(f"other_{name}") for name in ("group", "component", "size", "rest")))
+    index = probes.selectExpr("token", *(f"{name} AS other_{name}" for name in ("group", "component", "size", "rest")))
     both = similarity.denominator + similarity.numerator
     index = index.where(F.col("other_rest") * both >= F.col("other_size") * 2 * similarity.numerator)
     best_cases = index.groupBy("token", "other_component").agg(
@@ -131,7 +131,8 @@ def _pairs_across_components(groups: DataFrame, placed: DataFrame, similarity: F
 
     own = placed.selectExpr("group", "component", "node AS a")
     other = placed.selectExpr("group AS other_group", "component AS other_component", "node AS b")
-    return group_pairs.join(own, ["group", "component"]).join(other, ["other_group", "other_component"]).select("a", "b")
+    expanded = group_pairs.join(own, ["group", "component"]).join(other, ["other_group", "other_component"])
+    return expanded.select("a", "b")
 
 
 def _verified(pairs: DataFrame, members: DataFrame, similarity: Fraction, shards: int) -> DataFrame:

@@ -66,7 +66,11 @@ class LanguageModel:
 
 
 def fit_languages(
-    documents: DataFrame, sample_bytes: int = SAMPLE_BYTES, landmarks: int = LANDMARKS, ridge: float = 0.1, seed: int = 0
+    documents: DataFrame,
+    sample_bytes: int = SAMPLE_BYTES,
+    landmarks: int = LANDMARKS,
+    ridge: float = 0.1,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``: at most ``sample_bytes`` of whole texts, shared equally by the languages.
 

@@ -26,6 +26,9 @@ _HASHES_PER_PASS = 1 << 18
 _MATCHES = "array<struct<license: string, containment: double, start: long, end: long>>"
 _MATCH_TYPE = pa.struct({"license": pa.string(), "containment": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 
+# A licence's name and the sorted shingles of one of its wordings.
+Template = tuple[str, np.ndarray]
+
 
 class Match(NamedTuple):
     license: str
@@ -54,7 +57,8 @@ def scan_licenses(
     index = TemplateIndex(templates, containment, miss_probability)
 
     def find_matches(texts: pa.Array) -> pa.Array:
-        return pa.array([found for block in text_blocks(texts) for found in index.matches(block)], pa.list_(_MATCH_TYPE))
+        matches = [found for block in text_blocks(texts) for found in index.matches(block)]
+        return pa.array(matches, pa.list_(_MATCH_TYPE))
 
     scanned = documents.select("doc_id", F.arrow_udf(find_matches, _MATCHES)("text").alias("matches"))
     return scanned.select("doc_id", F.array_sort(F.array_distinct("matches.license")).alias("licenses"), "matches")
@@ -78,7 +82,7 @@ class TemplateIndex:
     def __init__(self, templates: Mapping[str, Sequence[str]], containment: float, miss_probability: float):
         if not (0 < containment <= 1 and 0 < miss_probability < 1):
             raise ValueError("containment and miss_probability must lie between 0 and 1")
-        by_stride: dict[int, list[tuple[str, np.ndarray]]] = {}
+        by_stride: dict[int, list[Template]] = {}
         for name, wordings in templates.items():
             for wording in wordings:
                 shingles, _ = _shingles(plain_words(pa.array([wording])))
@@ -111,7 +115,7 @@ def _best(matches: list[Match]) -> list[Match]:
 class _Scale:
     """The band table of templates that fit a ``stride``. Windows are two strides long, so one holds any copy whole."""
 
-    def __init__(self, stride: int, templates: list[tuple[str, np.ndarray]], containment: float, miss_probability: float):
+    def __init__(self, stride: int, templates: list[Template], containment: float, miss_probability: float):
         self.stride, self._templates = stride, templates
         self.known = np.concatenate([shingles for _, shingles in templates])
         sizes = np.array([len(shingles) for _, shingles in templates])

@@ -81,9 +81,10 @@ def _decide(
     sources = sized.groupBy("key").agg(F.sum("size").alias("source_size")).join(weight_by_key, "key", "left")
     targets = source_targets(materialise(sources, "sources"), budget, max_epochs)
     slices = sized.groupBy("key", "slice").agg(F.sum("size").alias("words")).join(targets, "key")
-    slices = slices.withColumn("ahead", F.sum("words").over(Window.partitionBy("key").orderBy("slice")) - F.col("words"))
+    words_so_far = F.sum("words").over(Window.partitionBy("key").orderBy("slice"))
+    slices = slices.withColumn("ahead", words_so_far - F.col("words"))
 
-    in_line = Window.partitionBy("key", "slice").orderBy("draw", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
+    in_line = Window.partitionBy("key", "slice").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("ahead") + F.sum("size").over(in_line) - F.col("size") / 2
     epochs = F.floor(F.try_divide("target", "source_size"))
     once_more = middle < F.col("target") - epochs * F.col("source_size")

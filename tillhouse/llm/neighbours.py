@@ -27,7 +27,7 @@ _LEAST_SAMPLED_PER_PART = 16
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``rows`` with their ``part``, the parts' ``sizes``, and how many ``probes`` gave which trial ``recall``."""
+    """Stored ``rows`` with their ``part``, the parts' ``sizes``, and the ``recall`` of ``probes`` in a trial."""
 
     router: Router
     rows: DataFrame
@@ -40,30 +40,32 @@ class VectorIndex:
 
         Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id``, ``score`` (the Euclidean distance
         in double precision) and the row's ``part``. A query visits its ``probes`` most probable parts, and more if
-        those hold too few rows; probing all parts is the exact search. Large parts are cut into shards and many
-        queries into blocks, so neither a crowd of equal vectors nor a popular part burdens one task.
+        those hold too few rows; probing all parts is the exact search. A part's rows are cut into shards and its
+        visitors into blocks, so neither a crowd of equal vectors nor a popular part burdens one task.
 
         Queries that could not be indexed get no rows. Of queries that share an id, the least vector stands for all.
         """
         router, sizes, probes = self.router, self.sizes, probes or self.probes
-        asking = materialise(_one_per_id(_usable(queries).where(F.size("embedding") == len(router.centre))), "queries")
-        blocks = max(math.ceil(asking.count() / QUERIES_PER_BLOCK), 1)
-        shards = -(-sizes // ROWS_PER_SHARD)
+        asking = _one_per_id(_usable(queries).where(F.size("embedding") == len(router.centre)))
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_passes(batches, _DISTANCES_PER_PASS // (int(shards.sum()) + router.parts) + 1):
+            for batch in _in_passes(batches, _DISTANCES_PER_PASS // router.parts + 1):
                 ranked = router.ranked_parts(_matrix(batch["embedding"]))
                 rows_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
-                visited = np.where((np.arange(router.parts) < probes) | (rows_before <= k), shards[ranked], 0)
-                targets = ranges(offsets_of(shards)[ranked].ravel(), visited.ravel())
-                yield batch.append_column("shards", pa.ListArray.from_arrays(offsets_of(visited.sum(axis=1)), targets))
-
-        routed = asking.mapInArrow(route, f"{asking.schema.toDDL()}, shards array<long>")
-        visitors = routed.select("vec_id", "embedding", _spread(blocks).alias("block"), F.explode("shards").alias("shard"))
-        own_shard = F.lit(offsets_of(shards))[F.col("part")] + _spread(F.lit(shards)[F.col("part")])
-        every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
-        hosts = self.rows.select("*", every_block.alias("block"), own_shard.alias("shard"))
-        found = visitors.groupBy("block", "shard").cogroup(hosts.groupBy("block", "shard")).applyInArrow(
+                visited = ((np.arange(router.parts) < probes) | (rows_before <= k)) & (sizes[ranked] > 0)
+                parts = pa.ListArray.from_arrays(offsets_of(visited.sum(axis=1)), ranked[visited].astype(np.int32))
+                yield batch.append_column("parts", parts)
+
+        routed = materialise(asking.mapInArrow(route, f"{asking.schema.toDDL()}, parts array<int>"), "queries")
+        visits = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
+        shards, blocks = (
+            F.lit(-(-counts // most))[F.col("part")]
+            for counts, most in ((sizes, ROWS_PER_SHARD), (_rows_per_part(visits, router), QUERIES_PER_BLOCK))
+        )
+        visitors = visits.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
+        hosts = self.rows.where(blocks > 0).withColumn("block", _each_of(blocks)).withColumn("shard", _one_of(shards))
+        tile = ("part", "block", "shard")
+        found = visitors.groupBy(*tile).cogroup(hosts.groupBy(*tile)).applyInArrow(
             lambda visiting, held: _nearest(visiting, held, k), "query_id long, vec_id long, score double, part int"
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -71,7 +73,7 @@ class VectorIndex:
 
 
 def build_index(
-    vectors: DataFrame, k: int = 10, recall: float = 0.96, sample_rows: int = SAMPLE_ROWS, seed: int = 0
+    vectors: DataFrame, k: int = 10, recall: float = 0.97, sample_rows: int = SAMPLE_ROWS, seed: int = 0
 ) -> VectorIndex:
     """Index every row ``(vec_id, embedding)``, with enough probes to find the share ``recall`` of the ``k`` nearest.
 
@@ -93,15 +95,14 @@ def build_index(
     thinned = unseen.where(F.pmod(draw, F.lit(max(count // (4 * sample_rows), 1))) == 0).select("embedding").distinct()
     sample = thinned.orderBy(F.xxhash64(F.lit(seed), "embedding")).limit(sample_rows).toArrow()["embedding"]
     parts = max(min(math.isqrt(count), len(sample) // _LEAST_SAMPLED_PER_PART), 1)
-    router = fit_router(_matrix(sample.combine_chunks()) if len(sample) else np.zeros((1, length)), parts.bit_length() - 1, seed)
+    points = _matrix(sample.combine_chunks()) if len(sample) else np.zeros((1, length))
+    router = fit_router(points, parts.bit_length() - 1, seed)
 
     def likeliest_part(embeddings: pa.Array) -> pa.Array:
         return pa.array(router.logits(_matrix(embeddings)).argmax(axis=1), pa.int32())
 
     stored = materialise(_one_per_id(rows).withColumn("part", F.arrow_udf(likeliest_part, "int")("embedding")), "index")
-    sizes = dict(stored.groupBy("part").count().collect())
-    index = VectorIndex(router, stored, np.array([sizes.get(part, 0) for part in range(router.parts)]), router.parts)
-    return _calibrated(index, trial, k, recall)
+    return _calibrated(VectorIndex(router, stored, _rows_per_part(stored, router), router.parts), trial, k, recall)
 
 
 def _calibrated(exact: VectorIndex, trial: DataFrame, k: int, recall: float) -> VectorIndex:
@@ -127,8 +128,17 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _spread(ways: Column | int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(ways))
+def _rows_per_part(rows: DataFrame, router: Router) -> np.ndarray:
+    counts = dict(rows.groupBy("part").count().collect())
+    return np.array([counts.get(part, 0) for part in range(router.parts)])
+
+
+def _one_of(count: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), count)
+
+
+def _each_of(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:

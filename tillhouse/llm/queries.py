@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.exact_dedup import exact_duplicates
@@ -19,6 +19,7 @@ from tillhouse.llm.substrings import remove_repeats
 from tillhouse.llm.tokens import token_pieces
 from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillhouse.llm.words import single_spaced
+from tillhouse.operators.sequences import with_position
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -44,8 +45,8 @@ def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
 
 def cycling_weights(documents: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return documents.select("source").distinct().withColumn("weight", (place - 1) % 3 + 1)
+    sources = with_position(documents.select("source").distinct(), [], [F.isnull("source"), "source"], "place")
+    return sources.selectExpr("source", "(place - 1) % 3 + 1 AS weight")
 
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

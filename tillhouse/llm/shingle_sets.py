@@ -25,7 +25,8 @@ from tillhouse.llm.words import rabin_karp, routes, row_blocks, spaced_words
 # with ``doc_ids``, just passes through its bucket: its ``body`` says which row has which shingle.
 _PARCELS = "block long, bucket int, keys binary, body binary, doc_ids array<long>"
 _PARCEL_SCHEMA = pa.schema({
-    "block": pa.int64(), "bucket": pa.int32(), "keys": pa.binary(), "body": pa.binary(), "doc_ids": pa.list_(pa.int64()),
+    "block": pa.int64(), "bucket": pa.int32(), "keys": pa.binary(), "body": pa.binary(),
+    "doc_ids": pa.list_(pa.int64()),
 })
 _SETS = "row_id long, doc_id long, size long, shared long, tokens binary, prefix array<long>, twins binary"
 _SET_SCHEMA = pa.schema({
@@ -70,9 +71,9 @@ def _questions(block: pa.RecordBatch, width: int, buckets: int) -> list[dict]:
     rows, numbers = members >> 32, members & 0xFFFFFFFF
     holders = np.bincount(numbers)
 
-    block_id = block["row_id"][0].as_py()
+    block_id, doc_ids = block["row_id"][0].as_py(), block["doc_id"].to_pylist()
     any_bucket = xxhash.xxh3_64_intdigest(block_id.to_bytes(8)) % buckets
-    layout = {"block": block_id, "bucket": any_bucket, "body": pack(rows, numbers), "doc_ids": block["doc_id"].to_pylist()}
+    layout = {"block": block_id, "bucket": any_bucket, "body": pack(rows, numbers), "doc_ids": doc_ids}
     return [layout] + [
         {"block": block_id, "bucket": bucket, "keys": keys[asked].tobytes(), "body": pack(asked, holders[asked])}
         for bucket, asked in positions_by_value(bucket_of)

@@ -63,8 +63,8 @@ class _Encoder:
         """The ids of all texts end to end, and the offsets at which each text's begin and end."""
         ids, counts = [np.zeros(0, np.uint32)], []
         for some in text_blocks(texts.fill_null(""), _BYTES_PER_CALL):
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+            encoded = self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(each.ids for each in encoded), np.uint32))
             counts.extend(map(len, encoded))
         return np.concatenate(ids), offsets_of(np.array(counts, np.int64))
 

@@ -106,7 +106,8 @@ class ToxicityModel:
     def window_logits(self, reading: _Reading) -> np.ndarray:
         vectors = np.empty((len(reading.term_hashes), 2 * _VECTOR_SIZE), np.float32)
         for terms in _passes(len(vectors), _WORDS_PER_PASS):
-            vectors[terms] = self.vectors(self.vocabulary.get_indexer(reading.term_hashes[terms]), *reading.grams(terms))
+            word_rows = self.vocabulary.get_indexer(reading.term_hashes[terms])
+            vectors[terms] = self.vectors(word_rows, *reading.grams(terms))
         logits = np.empty(len(reading.window_text))
         for chosen in _passes(len(logits), _WINDOWS_PER_PASS):
             terms, present = reading.windows(chosen)
@@ -124,7 +125,9 @@ def _inputs(vectors: np.ndarray, terms: np.ndarray, present: np.ndarray) -> np.n
     return inputs
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES, seed: int = 0) -> ToxicityModel:
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES, seed: int = 0
+) -> ToxicityModel:
     """Learn from the texts of the documents for whose ``doc_id`` the ``labels`` say ``toxic`` is 1 or 0.
 
     At most ``sample_bytes`` of whole texts, half from each class, are brought together for training; that also bounds
@@ -191,19 +194,23 @@ def _one_per_family(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     return np.flatnonzero((examples["family"] > 0) & ~examples.duplicated())
 
 
-def _initial_model(reading: _Reading, toxic: np.ndarray, random: np.random.Generator) -> tuple[ToxicityModel, np.ndarray]:
+def _initial_model(
+    reading: _Reading, toxic: np.ndarray, random: np.random.Generator
+) -> tuple[ToxicityModel, np.ndarray]:
     """A model whose vectors start with what counting says about their word or n-gram, and that for each term.
 
     The network then needs few steps, too few to memorise the rare words of its training texts.
     """
     terms = len(reading.term_hashes)
     held = sorted_distinct(owners(reading.words.counts) << 32 | reading.terms)
-    word_counts = np.stack([np.bincount(held[toxic[held >> 32] == label] & 0xFFFFFFFF, minlength=terms) for label in (0, 1)])
+    in_toxic, term = toxic[held >> 32], held & 0xFFFFFFFF
+    word_counts = np.stack([np.bincount(term[in_toxic == label], minlength=terms) for label in (0, 1)])
     gram_counts = np.zeros((2, 1 << _GRAM_BITS), np.int64)
     for some in _passes(terms, _WORDS_PER_PASS):
         slots, lengths = reading.grams(some)
         for label in (0, 1):
-            np.add.at(gram_counts[label], slots.ravel(), np.tile(np.repeat(word_counts[label, some], lengths), len(slots)))
+            by_place = np.repeat(word_counts[label, some], lengths)
+            np.add.at(gram_counts[label], slots.ravel(), np.tile(by_place, len(slots)))
 
     known, term_evidence = word_counts.sum(axis=0) >= _LEAST_TEXTS_PER_WORD, _evidence(word_counts)
     word_vectors = np.zeros((known.sum() + 1, _VECTOR_SIZE), np.float32)
@@ -244,7 +251,8 @@ def _learn(
     places, word_rows = places.reshape(terms.shape), model.vocabulary.get_indexer(reading.term_hashes[used])
     word_rows[random.random(len(used)) < dropout] = -1
     slots, lengths = reading.grams(used)
-    slots = np.where(random.random(slots.shape) < dropout, random.integers(1 << _GRAM_BITS, size=slots.shape), slots)
+    garbled = random.random(slots.shape) < dropout
+    slots = np.where(garbled, random.integers(1 << _GRAM_BITS, size=slots.shape), slots)
     vectors = model.vectors(word_rows, slots, lengths)
     done = recurrent.forward(model.network, _inputs(vectors, places, present), present, training=True)
     gradients, d_inputs = recurrent.backward(model.network, done, (sigmoid(done.logits) - targets) / len(targets))

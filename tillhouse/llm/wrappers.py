@@ -226,7 +226,8 @@ def _region(node: Node, slot_of: dict[Node, Slot]) -> Node:
     for run in _runs(node):
         slot = slot_of[run[0]]
         share = slot.varying_chars / max(around.varying_chars, 1)
-        holds_article = slot.has_headline and share >= HEADLINED_SHARE if around.has_headline else share >= ARTICLE_SHARE
+        enough = HEADLINED_SHARE if slot.has_headline else ARTICLE_SHARE
+        holds_article = slot.has_headline == around.has_headline and share >= enough
         if holds_article and len(run) == 1 and slot.tag in _CONTAINER_TAGS and len(run[0].blocks()) > 1:
             return _region(run[0], slot_of)
     return node
