@@ -85,7 +85,8 @@ def test_a_month_on_the_dashboard_skips_the_other_months_in_every_scan_of_a_fact
         for fact in FILTER_REACH:
             text = plan(march.rows(open_star(spark, sample_warehouse), fact, "full_date"))
             scans = [scan for scan in text.split("\n\n") if "Location:" in scan and f"/{fact.table}/" in scan]
-            assert len(scans) > 1 and all(re.search(r"PartitionFilters: .*>= 202503.*<= 202503", scan) for scan in scans)
+            assert len(scans) > 1
+            assert all(re.search(r"PartitionFilters: .*>= 202503.*<= 202503", scan) for scan in scans)
 
 
 @pytest.mark.parametrize("report", [bi_sliced_delivery, bi_monthly_measures, executive_kpis])
@@ -95,7 +96,7 @@ def test_raw_orders_are_de_duplicated_once_for_orders_and_deliveries(spark, plan
     assert len(re.findall(r"WindowGroupLimit \[\S+ online_order_id.*Final", text)) == 1
 
 
-def test_stored_ids_are_shuffled_neither_by_a_batch_load_nor_by_a_stream(spark, plan, odd_source, tmp_path, monkeypatch):
+def test_neither_a_batch_load_nor_a_stream_shuffles_stored_ids(spark, plan, odd_source, tmp_path, monkeypatch):
     matches, matching = [], Batch.matching
 
     def watched(batch, table, *rest, **options):

@@ -85,7 +85,8 @@ def test_a_streamed_sale_needs_the_dimensions_and_leaves_the_star_whole(spark, e
         jobs.start_sales_load(spark, inbox, warehouse_dir)
     load_warehouse(spark, empty_source, warehouse_dir)
     jobs.start_sales_load(spark, inbox, warehouse_dir).awaitTermination()
-    assert ("fact_sales", "date_key", 1) in rows_of(key_checks(spark, warehouse_dir), "table_name", "column_name", "table_rows")
+    passed = rows_of(key_checks(spark, warehouse_dir), "table_name", "column_name", "table_rows")
+    assert ("fact_sales", "date_key", 1) in passed
 
 
 def test_a_missing_or_rejected_id_stays_claimed_in_later_micro_batches(spark, empty_source, tmp_path, warehouse_dir):

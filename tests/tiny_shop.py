@@ -9,12 +9,16 @@ TINY_SHOP = {
     "raw_stores": _rows("store_id store_name region", "s1 Quay North", "s2 Hill South"),
     "raw_products": _rows("product_id category unit_price unit_cost", "p1 Dairy 5 3", "p2 Bakery 4 1"),
     "raw_customers": _rows("customer_id birth_year membership_type", "c1 1990 Gold", "c2 1950 Silver"),
-    "raw_channels": _rows("channel_id channel_name channel_group", "h1 Store Offline", "h2 eCommerce Online", "h3 Phone Online"),
-    "raw_fulfilment_centers": _rows("fulfilment_center_id fulfilment_center_name capacity_orders_per_day", "f1 Depot 9"),
+    "raw_channels": _rows(
+        "channel_id channel_name channel_group", "h1 Store Offline", "h2 eCommerce Online", "h3 Phone Online"
+    ),
+    "raw_fulfilment_centers": _rows(
+        "fulfilment_center_id fulfilment_center_name capacity_orders_per_day", "f1 Depot 9"
+    ),
     "raw_suppliers": _rows("supplier_id supplier_name lead_time_days", "u1 Farm 2"),
     "raw_sales_transactions": _rows(
-        "transaction_id transaction_date store_id product_id customer_id channel_id quantity gross_sale discount_amount "
-        "sales_cost",
+        "transaction_id transaction_date store_id product_id customer_id channel_id quantity gross_sale "
+        "discount_amount sales_cost",
         "t1 2025-01-02 s1 p1 c1 h1 2 110 10 60",
         "t2 2025-01-03 s1 p2 c2 h1 1  50  0 45",
         "t3 2025-02-01 s2 p1 c1 h2 3 200 50 75",
@@ -35,7 +39,8 @@ TINY_SHOP = {
         "d4 o9 Bike 2025-02-05 2025-02-09 delivered 20 y",
     ),
     "raw_inventory_movements": _rows(
-        "inventory_record_id snapshot_date store_id product_id opening_stock stock_in stock_out stock_loss closing_stock",
+        "inventory_record_id snapshot_date store_id product_id opening_stock stock_in stock_out "
+        "stock_loss closing_stock",
         "i1 2025-01-05 s1 p1 80 20 30 5 62",
         "i2 2025-02-05 s1 p1 62 38 10 1 90",
     ),

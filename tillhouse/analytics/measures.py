@@ -111,7 +111,8 @@ def evaluate(star: Star, measures: Sequence[str], by: Sequence[str] = (), slicer
             table = _crossed(table, values)
         tables.append(table)
     table = side_by_side(tables, by) if len(tables) > 1 else tables[0]
-    return table.selectExpr(*by, *(name if MEASURES[name].fact else f"{MEASURES[name].aggregate} AS {name}" for name in measures))
+    constants = {name: F.expr(MEASURES[name].aggregate) for name in measures if not MEASURES[name].fact}
+    return table.withColumns(constants).selectExpr(*by, *measures)
 
 
 def _check_request(star: Star, measures: Sequence[str], attributes: Sequence[str]) -> None:
@@ -138,7 +139,8 @@ def _summaries(star: Star, measures: Sequence[str], by: Sequence[str], slicers:
 
     def summary(family: list[Fact]) -> DataFrame:
         reaching = attributes_of(family[0])
-        keys, only = [name for name in by if name in reaching], {name: slicers[name] for name in slicers if name in reaching}
+        keys = [name for name in by if name in reaching]
+        only = {name: slicers[name] for name in slicers if name in reaching}
         rows = (star.family_rows if len(family) > 1 else star.counted_rows)(family[0], keys, _AMOUNTS, only)
         return rows.groupBy(*keys).agg(*_aggregates(name for name in measures if MEASURES[name].fact in family))
 

@@ -38,7 +38,8 @@ REPORTS = {report.__name__: report for report in (
     segments.customer_value_clusters, late_delivery.late_delivery_model, demand.category_demand_forecast,
     recommendations.product_recommendations,
     checks.issue_summary, checks.unknown_key_report, checks.negative_measure_report, checks.history_status_report,
-    checks.version_usage, constraints.constraint_checks, constraints.key_checks, load.load_audit_log, load.batch_history,
+    checks.version_usage, constraints.constraint_checks, constraints.key_checks,
+    load.load_audit_log, load.batch_history,
     profile.raw_value_profile, profile.parse_dates, profile.standardise_values, profile.approx_hot_keys,
     identity.customer_identity_groups, losses.unresolved_references, losses.discarded_updates,
 )}

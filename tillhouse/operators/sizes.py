@@ -50,8 +50,9 @@ def _stored_rows(rows: DataFrame) -> int:
 
 
 def _rows_in_footer(spark: SparkSession, path) -> int:
-    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, spark._jsc.hadoopConfiguration())
-    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(file.getConfiguration()).build()
+    settings = spark._jsc.hadoopConfiguration()
+    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
     try:
         return reader.getRecordCount()

@@ -51,7 +51,8 @@ def load_reconciliation(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 
 def _outcomes(source: RawSource, warehouse: Warehouse, fact: Fact) -> DataFrame:
-    raw, (staged_amount, stored_amount) = source.read(fact.feed.raw), AMOUNTS[fact]
+    raw = source.read(fact.feed.raw)
+    staged_amount, stored_amount = (f"cast({amount} AS {_SUMMED_AS})" for amount in AMOUNTS[fact])
     load_order = ", ".join(f"date '{day}'" for day in warehouse.bookmarks.get(LOADED_EXTRACTS, ()))
 
     def came_in_time(extract: str) -> str:
@@ -63,13 +64,17 @@ def _outcomes(source: RawSource, warehouse: Warehouse, fact: Fact) -> DataFrame:
         return lookup(rows, held, stored.id_column, ROW_ID, key_scan=lambda column: source.ids(fact.feed.raw, column))
 
     rows = stage(raw, fact.feed, id_claims(raw, fact.feed, apart=[EXTRACT_DATE]))
-    rows = with_stored(rows, fact, f"{EXTRACT_DATE} AS stored_by", f"cast({stored_amount} AS {_SUMMED_AS}) AS stored_amount")
-    reasons = {"rejected": "is_valid = 0", "loaded": f"stored_by = {EXTRACT_DATE}", "already_loaded": came_in_time("stored_by")}
+    rows = with_stored(rows, fact, f"{EXTRACT_DATE} AS stored_by", f"{stored_amount} AS stored_amount")
+    reasons = {
+        "rejected": "is_valid = 0",
+        "loaded": f"stored_by = {EXTRACT_DATE}",
+        "already_loaded": came_in_time("stored_by"),
+    }
     if fact.parent:
         rows = with_stored(rows, fact.parent, f"{EXTRACT_DATE} AS order_stored_by")
         reasons["no_order"] = f"({came_in_time('order_stored_by')}) IS NOT TRUE"
     cases = " ".join(f"WHEN {condition} THEN '{outcome}'" for outcome, condition in reasons.items())
     return rows.selectExpr(
         f"'{fact.table}' AS fact_table", EXTRACT_DATE, f"CASE {cases} ELSE 'unexplained' END AS outcome",
-        "stored_by", "stored_amount", f"cast({staged_amount} AS {_SUMMED_AS}) AS staged_amount",
+        "stored_by", "stored_amount", f"{staged_amount} AS staged_amount",
     )

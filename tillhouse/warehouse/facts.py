@@ -73,7 +73,7 @@ def append_facts(batch: Batch, fact: Fact, linked: DataFrame) -> None:
     batch.append_with_identity(fact.table, ordered, fact.key, Layout(partition=MONTH_KEY))
 
     stored = batch.written(fact.table)
-    handed_on = [column for child in FACTS if child.parent is fact for column in child.inherited_columns(stored.columns)]
+    handed_on = [name for child in FACTS if child.parent is fact for name in child.inherited_columns(stored.columns)]
     layout = batch.bucketed_by(fact.id_column, batch.row_count(fact.table))
     batch.append(fact.id_table, stored.selectExpr(*dict.fromkeys([fact.id_column, *handed_on])), layout=layout)
 

@@ -70,9 +70,9 @@ def violations(batch: Batch) -> dict[Constraint, int]:
     return {Constraint(*rule.split()): count for rule, count in counts.collect()}
 
 
-def _value(table: str, column: str, check_type: str, number: str = "NULL", text: str = "NULL", where: str = "true") -> str:
+def _value(table: str, column: str, check: str, number: str = "NULL", text: str = "NULL", where: str = "true") -> str:
     """SQL for a row's entry under a constraint. A row without a value makes none."""
-    rule = f"if({where} AND ({number} IS NOT NULL OR {text} IS NOT NULL), '{table} {column} {check_type}', NULL)"
+    rule = f"if({where} AND ({number} IS NOT NULL OR {text} IS NOT NULL), '{table} {column} {check}', NULL)"
     return f"struct({rule} AS rule, bigint({number}) AS number, string({text}) AS text)"
 
 
@@ -92,7 +92,7 @@ def _earlier_rows(batch: Batch, table: str) -> DataFrame:
 
 
 def _date_keys(batch: Batch, table: str) -> list[str]:
-    columns = [field.split()[0] for field in batch.tables[table].schema.split(", ")] if batch.has(CALENDAR_TABLE) else []
+    columns = batch.tables[table].columns if batch.has(CALENDAR_TABLE) else []
     return [column for column in columns if column.endswith("date_key") and column not in VERSION_COLUMNS]
 
 
@@ -104,8 +104,8 @@ def _calendar_entries(batch: Batch, changed: list[Dimension | Fact]) -> list[Dat
         entries.append(_entries(batch.written(CALENDAR_TABLE), [unique, filled], is_new=True))
         entries.append(_entries(_earlier_rows(batch, CALENDAR_TABLE), [unique]))
     referring = [(target.table, column) for target in changed for column in _date_keys(batch, target.table)]
-    if referring:
-        entries.append(_entries(batch.read(CALENDAR_TABLE), [_value(*user, REFERENCE, "date_key") for user in referring]))
+    if days := [_value(table, column, REFERENCE, "date_key") for table, column in referring]:
+        entries.append(_entries(batch.read(CALENDAR_TABLE), days))
     return entries
 
 
@@ -115,9 +115,11 @@ def _dimension_entries(batch: Batch, dimension: Dimension) -> list[DataFrame]:
     if dimension.tracked:
         unique.append(_value(table, f"{member}+{START}", UNIQUE, START, member))
         filled += [START, IS_CURRENT]
-    unique.append(_value(table, member, UNIQUE, text=member, where=f"{IS_CURRENT} = 1" if dimension.tracked else "true"))
+    is_current = f"{IS_CURRENT} = 1" if dimension.tracked else "true"
+    unique.append(_value(table, member, UNIQUE, text=member, where=is_current))
     dates = [_value(table, column, REFERENCE, column) for column in _date_keys(batch, table)]
-    entries = [_entries(new, [*unique, *dates, _first_fault(table, filled, {(key, KEY_RANGE): f"{key} < 0"})], is_new=True)]
+    fault = _first_fault(table, filled, {(key, KEY_RANGE): f"{key} < 0"})
+    entries = [_entries(new, [*unique, *dates, fault], is_new=True)]
     if table in batch.tables_before:
         earlier = _earlier_rows(batch, table)
         entries.append(_entries(earlier.join(new.select(key), key, "left_semi"), unique[:1]))

@@ -34,7 +34,7 @@ class Records:
 
     def last_batch_number(self) -> int:
         published = self.state["batch"]["batch_number"] if self.state else 0
-        return published + _last_number(lambda later: (self._batches / _batch_name(published + later, RUNNING)).exists())
+        return published + _last_number(lambda later: self._has(published + later, RUNNING))
 
     def add(self, batch: dict) -> None:
         """Record that a batch has started or ended. Fails if another has done so under the same number."""
@@ -46,7 +46,7 @@ class Records:
         A success stays on record in its state alone until that is superseded.
         """
         superseded = self.state.get("batch")
-        if superseded and not (self._batches / _batch_name(superseded["batch_number"], SUCCESS)).exists():
+        if superseded and not self._has(superseded["batch_number"], SUCCESS):
             self.add(superseded)
         self._states.write_text(_state_name(self.version + 1), json.dumps(state | {"batch": batch}))
         self.version, self.state = self.version + 1, state | {"batch": batch}
@@ -64,8 +64,11 @@ class Records:
         number = self.last_batch_number()
         if number == self.state["batch"]["batch_number"]:
             return self._as_rows([json.dumps(self.state["batch"])])
-        has_ended = (self._batches / _batch_name(number, FAILED)).exists()
-        return self._as_rows([self._batches.read_text(_batch_name(number, FAILED if has_ended else RUNNING))])
+        status = FAILED if self._has(number, FAILED) else RUNNING
+        return self._as_rows([self._batches.read_text(_batch_name(number, status))])
+
+    def _has(self, number: int, status: str) -> bool:
+        return (self._batches / _batch_name(number, status)).exists()
 
     def _as_rows(self, records: list[str]) -> DataFrame:
         texts = literal_rows(self._batches.spark, [(record,) for record in records], "record string")

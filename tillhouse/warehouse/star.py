@@ -53,7 +53,7 @@ class Star(ABC):
         """The column to join on and the rows that supply ``columns``; None if the facts have them already."""
 
     @abstractmethod
-    def _scan(self, fact: Fact, columns: Sequence[str], day: str, periods: Sequence[Period]) -> tuple[DataFrame, KeyScan]:
+    def _scan(self, fact: Fact, columns: Sequence[str], day: str, periods: list[Period]) -> tuple[DataFrame, KeyScan]:
         """The facts whose ``day`` is in all ``periods``, with at least what ``columns`` need, and their ``KeyScan``."""
 
     def select(
@@ -129,7 +129,8 @@ class Star(ABC):
                 stage.append((dimension, on, members))
         return filtering + shuffling + widening
 
-    def _attach(self, rows: DataFrame, dimension: Dimension, on: str, members: DataFrame, key_scan: KeyScan) -> DataFrame:
+    @staticmethod
+    def _attach(rows: DataFrame, dimension: Dimension, on: str, members: DataFrame, key_scan: KeyScan) -> DataFrame:
         joined = lookup(rows, members, on, ROW_ID, key_scan=key_scan)
         values = {
             name: F.expr(f"if(_found, member_{name}, {_sql_literal(dimension.unknown_values[column])})")
@@ -159,7 +160,7 @@ class StoredStar(Star):
     def _link(self, dimension: Dimension, columns: Sequence[str]) -> tuple[str, DataFrame] | None:
         return None if columns == [dimension.id_column] else (dimension.key, self.warehouse.read(dimension.table))
 
-    def _scan(self, fact: Fact, columns: Sequence[str], day: str, periods: Sequence[Period]) -> tuple[DataFrame, KeyScan]:
+    def _scan(self, fact: Fact, columns: Sequence[str], day: str, periods: list[Period]) -> tuple[DataFrame, KeyScan]:
         rows = _within(self.facts(fact), day, periods)
         for period in periods if day == fact.date_column else ():
             rows = rows.where(F.col(MONTH_KEY).between(*(end.year * 100 + end.month for end in period)))
@@ -215,10 +216,10 @@ class SourceStar(Star):
     def _link(self, dimension: Dimension, columns: Sequence[str]) -> tuple[str, DataFrame]:
         return dimension.id_column, self.members(dimension)
 
-    def _scan(self, fact: Fact, columns: Sequence[str], day: str, periods: Sequence[Period]) -> tuple[DataFrame, KeyScan]:
+    def _scan(self, fact: Fact, columns: Sequence[str], day: str, periods: list[Period]) -> tuple[DataFrame, KeyScan]:
         rows = self.transformed(fact.feed)
         if fact.parent:
-            links = [used.id_column for used in fact.parent.dimensions if not used.report_columns.keys().isdisjoint(columns)]
+            links = [used.id_column for used in fact.parent.dimensions if used.report_columns.keys() & columns]
             parents, needed = self.facts(fact.parent), {fact.parent.id_column, day, *links, *columns}
             rows = self._with_parent(fact, parents.selectExpr(*(name for name in parents.columns if name in needed)))
         return _within(rows, day, periods), partial(self._key_scan, fact)

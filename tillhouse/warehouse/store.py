@@ -58,6 +58,10 @@ class StoredTable:
     last_key: int
     layout: Layout
 
+    @property
+    def columns(self) -> list[str]:
+        return [field.split()[0] for field in self.schema.split(", ")]
+
 
 class Warehouse:
     """The warehouse at ``location`` as its latest successful batch left it; empty if there is none."""
@@ -203,7 +207,8 @@ class Batch(Warehouse):
         """
         stored = (self.tables_before if before else self.tables)[table]
         key, buckets = stored.layout.bucket_key, stored.layout.buckets
-        held = self._open_tables.enter_context(read_bucketed(self.root / table, stored.folders, stored.schema, key, buckets))
+        reading = read_bucketed(self.root / table, stored.folders, stored.schema, key, buckets)
+        held = self._open_tables.enter_context(reading)
         return held.join(rows.select(key).repartition(buckets, key), key, "left_semi")
 
     def rewrite(
@@ -213,7 +218,7 @@ class Batch(Warehouse):
         change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         layout: Layout | None = None,
     ) -> None:
-        """Replace some of a table's folders by one with their rows after ``change``, which may drop rows but not add any."""
+        """Replace some of a table's folders by one with their rows after ``change``, which may only drop rows."""
         stored, folders = self.tables[table], list(folders)
         merged = self._write(table, change(self.read_folders(table, folders)), None, layout or stored.layout)
         others = {folder: rows for folder, rows in stored.folders.items() if folder not in folders}
@@ -250,8 +255,8 @@ class Batch(Warehouse):
         if layout.bucket_key:
             rows = rows.repartition(layout.buckets, layout.bucket_key)
         observation = Observation()
-        figures = ("count(*) AS row_count", f"max({key or 0}) AS last_key", f"count_if({layout.flag or 0} = 1) AS flagged")
-        counted = rows.observe(observation, *map(F.expr, figures))
+        figures = dict(row_count="count(*)", last_key=f"max({key or 0})", flagged=f"count_if({layout.flag or 0} = 1)")
+        counted = rows.observe(observation, *(F.expr(f"{sql} AS {figure}") for figure, sql in figures.items()))
         if layout.bucket_key:
             write_bucketed(counted, self.root / table / name, layout.bucket_key, layout.buckets)
         else:
@@ -270,7 +275,7 @@ class Batch(Warehouse):
         )
 
     def _tidy(self, table: str) -> None:
-        """Keep the folders few and the buckets small. Over its life a row is rewritten a logarithmic number of times."""
+        """Keep the folders few and the buckets small. A row is rewritten only a logarithmic number of times."""
         stored, rows = self.tables[table], self.row_count(table)
         if stored.layout.bucket_key and rows > 4 * ROWS_PER_BUCKET * stored.layout.buckets:
             self.rewrite(table, stored.folders, layout=self.bucketed_by(stored.layout.bucket_key, rows))
