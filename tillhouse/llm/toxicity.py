@@ -1,13 +1,13 @@
 """Toxicity scores from a recurrent network that reads every text in overlapping windows of words.
 
 A word enters the network as two vectors: its own, if the training texts had it often enough, and the mean of those
-of its character n-grams, which also covers inflected and unseen words. A text is as toxic as its worst window, so
-one insult is not diluted by a long clean text around it.
+of its character n-grams, which also covers inflected and unseen words. A text is judged by its worst window, so
+an insult is not averaged away. The labels decide how much a second bad window and the text's length add to that.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import recurrent
-from tillhouse.llm.arrays import offsets_of, owners, ranges, scramble, sorted_distinct
+from tillhouse.llm.arrays import offsets_of, owners, ranges, run_starts, scramble, sorted_distinct
 from tillhouse.llm.training import Adam, Weights, labelled_sample, sigmoid
 from tillhouse.llm.words import Words, plain_words, text_blocks
 
@@ -30,6 +30,7 @@ _GRAM_BITS = 19
 _VECTOR_SIZE, _HIDDEN_SIZE = 8, 12
 _LEAST_TEXTS_PER_WORD = 3
 _ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_KIND = 3, 50, 48
+_REGRESSION_STEPS = 1000
 _NETWORK_RATE, _VECTOR_RATE = 0.01, 0.1
 # In the first round this share of words and n-grams passes for unknown, so that the network learns to go by likeness.
 # The later rounds make it as strict as the clean texts demand.
@@ -65,6 +66,10 @@ class _Reading:
         places = self.window_begin[chosen] + np.arange(WINDOW)[:, None]
         return self.terms.take(places, mode="clip"), places < self.words.first[self.window_text[chosen] + 1]
 
+    def worst_windows(self, suspicion: np.ndarray) -> np.ndarray:
+        """The most suspicious window of each text that has words."""
+        return np.lexsort([-suspicion, self.window_text])[run_starts(self.window_text)]
+
     def grams(self, terms: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram slots by (length, place) for all places of some terms, and how many places each term has."""
         words = self.term_example[terms]
@@ -83,12 +88,16 @@ def _passes(count: int, size: int) -> list[slice]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network with its word and n-gram vectors. The last word vector stands for all unknown words."""
+    """The network with its word and n-gram vectors. The last word vector stands for all unknown words.
+
+    ``text_weights`` turn a text's ``_findings`` into its logit.
+    """
 
     vocabulary: pd.Index
     word_vectors: np.ndarray
     gram_vectors: np.ndarray
     network: Weights
+    text_weights: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, how likely the whole text is toxic. A null text, or one without words, scores 0."""
@@ -99,9 +108,9 @@ class ToxicityModel:
         return F.arrow_udf(score_texts, "double")(text)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        reading, worst = _Reading.of(texts), np.full(len(texts), -np.inf)
-        np.maximum.at(worst, reading.window_text, self.window_logits(reading))
-        return sigmoid(worst)
+        reading, scores = _Reading.of(texts), np.zeros(len(texts))
+        scores[reading.words.counts > 0] = sigmoid(_findings(reading, self.window_logits(reading)) @ self.text_weights)
+        return scores
 
     def window_logits(self, reading: _Reading) -> np.ndarray:
         vectors = np.empty((len(reading.term_hashes), 2 * _VECTOR_SIZE), np.float32)
@@ -125,6 +134,15 @@ def _inputs(vectors: np.ndarray, terms: np.ndarray, present: np.ndarray) -> np.n
     return inputs
 
 
+def _findings(reading: _Reading, logits: np.ndarray) -> np.ndarray:
+    """Per text with words: its worst logit, the probability of the worst window clear of that, log length, and 1."""
+    worst = reading.worst_windows(logits)
+    of_own_text = worst[np.cumsum(run_starts(reading.window_text)) - 1]
+    elsewhere = np.where(np.abs(reading.window_begin - reading.window_begin[of_own_text]) < WINDOW, 0, sigmoid(logits))
+    lengths = np.log(reading.words.counts[reading.window_text[worst]])
+    return np.column_stack([logits[worst], elsewhere[reading.worst_windows(elsewhere)], lengths, np.ones(len(worst))])
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES, seed: int = 0
 ) -> ToxicityModel:
@@ -165,15 +183,23 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
 
     optimiser = Adam(model.network, _NETWORK_RATE)
     clean_windows = np.flatnonzero(~toxic[reading.window_text])
-    first_windows = np.searchsorted(reading.window_text, np.arange(len(toxic)))
     targets = np.repeat(np.float32([1, 0, 0]), _WINDOWS_PER_KIND)
     for finished in range(_ROUNDS):
-        suspicion = model.window_logits(reading) if finished else _strongest(reading, term_evidence)
-        worst = np.lexsort([-suspicion, reading.window_text])[first_windows]
+        worst = reading.worst_windows(model.window_logits(reading) if finished else _strongest(reading, term_evidence))
         for _ in range(_STEPS_PER_ROUND):
             batch = [random.choice(kind, _WINDOWS_PER_KIND) for kind in (worst[toxic], worst[~toxic], clean_windows)]
             _learn(model, optimiser, reading, np.concatenate(batch), targets, 0 if finished else _DROPOUT, random)
-    return model
+    findings = _findings(reading, model.window_logits(reading))
+    return replace(model, text_weights=tuple(_regression(findings, toxic, np.array(model.text_weights))))
+
+
+def _regression(inputs: np.ndarray, outcomes: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Logistic regression that keeps to the ``expected`` weights unless the examples contradict them."""
+    # The loss is nowhere more curved than this, so no step overshoots.
+    step, weights = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(len(expected))), expected
+    for _ in range(_REGRESSION_STEPS):
+        weights = weights - step @ (inputs.T @ (sigmoid(inputs @ weights) - outcomes) + weights - expected)
+    return weights
 
 
 def _one_per_family(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
