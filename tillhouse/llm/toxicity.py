@@ -168,14 +168,25 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
+    """Fit the network to all texts, and the text weights to how a network fares on texts that it has not seen."""
+    random = np.random.default_rng(seed)
+    chosen = _one_per_family(texts, labels)
+    texts, toxic, unseen = texts.take(chosen), labels[chosen] == 1, np.arange(len(chosen)) % 4 == 3
+    model = _train_network(_Reading.of(texts), toxic, random)
+    if any(len(set(toxic[part])) < 2 for part in (unseen, ~unseen)):
+        return model
+    trial = _train_network(_Reading.of(texts.filter(~unseen)), toxic[~unseen], random)
+    reading = _Reading.of(texts.filter(unseen))
+    findings = _findings(reading, trial.window_logits(reading))
+    return replace(model, text_weights=tuple(_regression(findings, toxic[unseen], np.array(model.text_weights))))
+
+
+def _train_network(reading: _Reading, toxic: np.ndarray, random: np.random.Generator) -> ToxicityModel:
     """Fit the network to labels of whole texts.
 
     All windows of a clean text are clean, but only some of a toxic one are toxic. So each round takes the worst
     window of every text, as the model then sees it, and trains on those and on random clean windows.
     """
-    random = np.random.default_rng(seed)
-    chosen = _one_per_family(texts, labels)
-    reading, toxic = _Reading.of(texts.take(chosen)), labels[chosen] == 1
     model, term_evidence = _initial_model(reading, toxic, random)
     if toxic.all() or not toxic.any():
         model.network["output"][:] = 0
@@ -189,8 +200,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
         for _ in range(_STEPS_PER_ROUND):
             batch = [random.choice(kind, _WINDOWS_PER_KIND) for kind in (worst[toxic], worst[~toxic], clean_windows)]
             _learn(model, optimiser, reading, np.concatenate(batch), targets, 0 if finished else _DROPOUT, random)
-    findings = _findings(reading, model.window_logits(reading))
-    return replace(model, text_weights=tuple(_regression(findings, toxic, np.array(model.text_weights))))
+    return model
 
 
 def _regression(inputs: np.ndarray, outcomes: np.ndarray, expected: np.ndarray) -> np.ndarray:
