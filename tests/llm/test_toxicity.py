@@ -19,7 +19,7 @@ INSULTS = ["grobnard", "grobnarder", "grobnardish", "zwickle"]
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def examples(spark):
     chance, texts = random.Random(6), []
     for number in range(400):
         words = prose(chance, chance.randint(3, 150), 300) + chance.sample(INSULTS, number % 4 == 0)
@@ -27,7 +27,12 @@ def model(spark):
     labels = [(number, int(number % 4 == 0)) for number in range(400)]
     labels += [(0, 0), (1, None), (None, 1), (400, 1), (999, 1)]
     documents = with_clashing_columns(documents_of(spark, texts + ODD_TEXTS))
-    return fit_toxicity(documents, literal_rows(spark, labels, "doc_id long, toxic int"))
+    return documents, literal_rows(spark, labels, "doc_id long, toxic int")
+
+
+@pytest.fixture(scope="module")
+def model(examples):
+    return fit_toxicity(*examples)
 
 
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, data_dir):
@@ -39,9 +44,11 @@ def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, data_dir):
     assert judged.predicted[judged.toxic == 0].mean() < 0.01
 
 
-def test_one_insult_is_found_anywhere_in_a_long_text_also_in_an_unseen_form(model):
+@pytest.mark.parametrize("dropout, unseen_forms", [(0, []), (0.3, [(500, "grobnarders")])])
+def test_one_insult_is_found_anywhere_in_a_long_text(examples, dropout, unseen_forms):
+    model = fit_toxicity(*examples, dropout=dropout)
     clean = prose(random.Random(7), 20_000, 300)
-    placed = [(place, "Zwickle!") for place in (0, 23, 24, 31, 32, 9_999, 20_000)] + [(500, "grobnarders")]
+    placed = [(place, "Zwickle!") for place in (0, 23, 24, 31, 32, 9_999, 20_000)] + unseen_forms
     texts = [" ".join(clean)] + [" ".join([*clean[:place], insult, *clean[place:]]) for place, insult in placed]
     scores = model.scores(pa.array(texts))
     assert scores[0] < 0.3 and scores[1:].min() > 0.7

@@ -1,7 +1,7 @@
 """Toxicity scores from a recurrent network that reads every text in overlapping windows of words.
 
 A word enters the network as two vectors: its own, if the training texts had it often enough, and the mean of those
-of its character n-grams, which also covers inflected and unseen words. A text is as toxic as its worst window, so
+of its character n-grams, which rare words share with their relatives. A text is as toxic as its worst window, so
 one insult is not diluted by a long clean text around it.
 """
 
@@ -31,9 +31,6 @@ _VECTOR_SIZE, _HIDDEN_SIZE = 8, 12
 _LEAST_TEXTS_PER_WORD = 3
 _ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_KIND = 3, 50, 48
 _NETWORK_RATE, _VECTOR_RATE = 0.01, 0.1
-# In the first round this share of words and n-grams passes for unknown, so that the network learns to go by likeness.
-# The later rounds make it as strict as the clean texts demand.
-_DROPOUT = 0.3
 _WINDOWS_PER_PASS, _WORDS_PER_PASS = 512, 8192
 
 
@@ -126,16 +123,19 @@ def _inputs(vectors: np.ndarray, terms: np.ndarray, present: np.ndarray) -> np.n
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES, seed: int = 0
+    documents: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES, seed: int = 0, dropout: float = 0.0
 ) -> ToxicityModel:
     """Learn from the texts of the documents for whose ``doc_id`` the ``labels`` say ``toxic`` is 1 or 0.
 
     At most ``sample_bytes`` of whole texts, half from each class, are brought together for training; that also bounds
     the model's size. Null labels and null ids are ignored, and an id with both labels is toxic. Without examples of
     both classes nothing can be learnt, and every text with words scores 0.5.
+
+    With a ``dropout`` such as 0.3, that share of words and n-grams passes for unknown in the first round of training.
+    The model then also flags unseen forms of a toxic word, at the price of more false alarms.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return train(*labelled_sample(documents.select("doc_id", "text"), sample_bytes, seed, known), seed)
+    return train(*labelled_sample(documents.select("doc_id", "text"), sample_bytes, seed, known), seed, dropout)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -149,7 +149,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(model.score("text") < threshold)
 
 
-def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
+def train(texts: pa.Array, labels: np.ndarray, seed: int = 0, dropout: float = 0.0) -> ToxicityModel:
     """Fit the network to labels of whole texts.
 
     All windows of a clean text are clean, but only some of a toxic one are toxic. So each round takes the worst
@@ -172,7 +172,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
         worst = np.lexsort([-suspicion, reading.window_text])[first_windows]
         for _ in range(_STEPS_PER_ROUND):
             batch = [random.choice(kind, _WINDOWS_PER_KIND) for kind in (worst[toxic], worst[~toxic], clean_windows)]
-            _learn(model, optimiser, reading, np.concatenate(batch), targets, 0 if finished else _DROPOUT, random)
+            _learn(model, optimiser, reading, np.concatenate(batch), targets, 0 if finished else dropout, random)
     return model
 
 
@@ -216,8 +216,6 @@ def _initial_model(
     word_vectors = np.zeros((known.sum() + 1, _VECTOR_SIZE), np.float32)
     gram_vectors = np.zeros((1 << _GRAM_BITS, _VECTOR_SIZE), np.float32)
     word_vectors[:-1, 0], gram_vectors[:, 0] = term_evidence[known], _evidence(gram_counts)
-    # A word known to be harmless differs from an unknown one, which must be judged by its spelling.
-    word_vectors[:-1, 1] = np.log(word_counts[0, known] + 1).clip(max=3) / 3
     network = recurrent.initial_weights(2 * _VECTOR_SIZE, _HIDDEN_SIZE, random)
     return ToxicityModel(pd.Index(reading.term_hashes[known]), word_vectors, gram_vectors, network), term_evidence
 
@@ -249,10 +247,11 @@ def _learn(
     terms, present = reading.windows(windows)
     used, places = np.unique(terms, return_inverse=True)
     places, word_rows = places.reshape(terms.shape), model.vocabulary.get_indexer(reading.term_hashes[used])
-    word_rows[random.random(len(used)) < dropout] = -1
     slots, lengths = reading.grams(used)
-    garbled = random.random(slots.shape) < dropout
-    slots = np.where(garbled, random.integers(1 << _GRAM_BITS, size=slots.shape), slots)
+    if dropout:
+        word_rows[random.random(len(used)) < dropout] = -1
+        garbled = random.random(slots.shape) < dropout
+        slots = np.where(garbled, random.integers(1 << _GRAM_BITS, size=slots.shape), slots)
     vectors = model.vectors(word_rows, slots, lengths)
     done = recurrent.forward(model.network, _inputs(vectors, places, present), present, training=True)
     gradients, d_inputs = recurrent.backward(model.network, done, (sigmoid(done.logits) - targets) / len(targets))
