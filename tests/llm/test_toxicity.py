@@ -71,9 +71,9 @@ def test_without_examples_nothing_is_rejected(spark):
 
 def test_the_sample_is_bounded_shared_by_the_labels_and_independent_of_partitions(spark):
     examples = spark.range(5000).selectExpr("id AS doc_id", "lpad(id, 100, '0') AS text", "int(id < 20) AS label")
-    texts, labels = labelled_sample(examples, 200 * (100 + ROW_BYTES))
-    assert np.bincount(labels).tolist() == [100, 20]
-    assert labelled_sample(examples.repartition(3), 200 * (100 + ROW_BYTES))[0] == texts
+    sample = labelled_sample(examples, 200 * (100 + ROW_BYTES))
+    assert rows_of(sample.groupBy("label").count()) == [(0, 100), (1, 20)]
+    assert rows_of(labelled_sample(examples.repartition(3), 200 * (100 + ROW_BYTES))) == rows_of(sample)
 
 
 def test_gradients_equal_finite_differences():

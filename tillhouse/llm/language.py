@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import run_starts, sorted_distinct
-from tillhouse.llm.training import labelled_sample, softmax
+from tillhouse.llm.training import fitted_fields, labelled_sample, softmax
 from tillhouse.llm.words import text_blocks, utf8
 
 UNDETERMINED = "und"
@@ -77,7 +77,8 @@ def fit_languages(
     Rows without a language or a letter teach nothing.
     """
     examples = documents.selectExpr("doc_id", "text", "lang AS label").where(F.col("text").rlike(r"\p{L}"))
-    return train(*labelled_sample(examples, sample_bytes, seed), landmarks, ridge, seed)
+    sample = labelled_sample(examples, sample_bytes, seed)
+    return LanguageModel(**fitted_fields(sample, lambda texts, labels: train(texts, labels, landmarks, ridge, seed)))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import recurrent
 from tillhouse.llm.arrays import offsets_of, owners, ranges, scramble, sorted_distinct
-from tillhouse.llm.training import Adam, Weights, labelled_sample, sigmoid
+from tillhouse.llm.training import Adam, Weights, fitted_fields, labelled_sample, sigmoid
 from tillhouse.llm.words import Words, plain_words, text_blocks
 
 WINDOW, STRIDE = 32, 24
@@ -135,7 +135,8 @@ def fit_toxicity(
     The model then also flags unseen forms of a toxic word, at the price of more false alarms.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return train(*labelled_sample(documents.select("doc_id", "text"), sample_bytes, seed, known), seed, dropout)
+    sample = labelled_sample(documents.select("doc_id", "text"), sample_bytes, seed, known)
+    return ToxicityModel(**fitted_fields(sample, lambda texts, labels: train(texts, labels, seed, dropout)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

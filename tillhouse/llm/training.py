@@ -1,9 +1,13 @@
-"""What the small models share: a bounded sample of labelled texts, and an optimiser."""
+"""What the small models share: a bounded sample of labelled texts, a place to train, and an optimiser."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ MOST_LABELS = 1_000
 
 def labelled_sample(
     documents: DataFrame, sample_bytes: int, seed: int = 0, labels: DataFrame | None = None
-) -> tuple[pa.Array, np.ndarray]:
+) -> DataFrame:
     """Whole texts and their labels, ``sample_bytes`` at most, from rows of ``doc_id``, ``text`` and ``label``.
 
     The ``label`` may instead come from ``labels``, which has one row per ``doc_id``. Each label has an equal share of
@@ -41,9 +45,24 @@ def labelled_sample(
     drawn = drawn.where(((F.col("draw") / 2.0**64 + 0.5) * F.col("total") <= 2 * share) & (F.col("bytes") <= share))
     so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
     chosen = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= share).select("label", "draw")
-    sample = documents.select("draw", "text").join(F.broadcast(chosen), "draw").distinct().toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return documents.select("draw", "text").join(F.broadcast(chosen), "draw").distinct()
+
+
+def fitted_fields(sample: DataFrame, train: Callable[[pa.Array, np.ndarray], object]) -> dict:
+    """The fields of the model that ``train`` makes of the texts and labels of a ``labelled_sample``.
+
+    Training takes many times the sample's size in memory, so it runs as a task. Only the model comes back.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches).sort_by([("label", "ascending"), ("draw", "ascending")])
+            model = train(rows["text"].combine_chunks(), rows["label"].to_numpy())
+            yield pa.record_batch({"model": [zstandard.compress(pickle.dumps(vars(model)))]})
+
+    for (model,) in sample.repartition(1).mapInArrow(fit, "model binary").collect():
+        return pickle.loads(zstandard.decompress(model))
+    return vars(train(pa.array([], pa.string()), np.zeros(0)))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
