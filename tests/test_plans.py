@@ -50,9 +50,17 @@ def test_valid_rows_take_one_shuffle_that_copies_of_an_id_do_not_enter(spark, pl
 
 
 @pytest.mark.parametrize("feed", TRANSACTION_FEEDS, ids=lambda feed: feed.name)
-def test_staging_gathers_no_id_in_one_task(spark, plan, source_dir, feed):
-    text = plan(stage(RawSource(spark, source_dir).read(feed.raw), feed))
-    assert not re.search("Window|Broadcast|SinglePartition", text)
+def test_staging_shuffles_whole_rows_once_and_gathers_no_frequent_id(spark, plan, source_dir, feed):
+    with settings(spark, AS_IF_LARGE):
+        text = plan(stage(RawSource(spark, source_dir).read(feed.raw), feed), "simple")
+    of_rows, *of_frequent_ids = re.findall(r"- Exchange (.*)", text)
+    assert "_salt" in of_rows and all(shuffle.startswith("hashpartitioning(_key") for shuffle in of_frequent_ids)
+    assert "TakeOrderedAndProject" in text and not re.search("SortMergeJoin|SinglePartition", text)
+
+
+def test_a_small_table_is_staged_in_one_scan(spark, plan, source_dir):
+    text = plan(stage(RawSource(spark, source_dir).read(SALES.feed.raw), SALES.feed), "simple")
+    assert text.count("FileScan") == text.count("Exchange") == 1
 
 
 def test_a_report_reads_only_the_tables_and_columns_it_needs(spark, plan, source_dir):

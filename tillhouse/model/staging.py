@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cleaning import Kind, read_as
 from tillhouse.functions.spellings import status_text
 from tillhouse.model.feeds import Feed, Rule, required
-from tillhouse.operators.first_wins import first_rows, mark_first_rows
+from tillhouse.operators.first_wins import first_rows, mark_first_rows, mark_listed_rows
 from tillhouse.operators.frames import computed_once
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
 
@@ -28,13 +28,23 @@ def cleaned_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return _mark_sound(_read_and_repair(raw, feed, list(feed.raw.kinds)), feed)
 
 
-def stage(raw: DataFrame, feed: Feed, first_claims: DataFrame | None = None) -> DataFrame:
+def stage(raw: DataFrame, feed: Feed, apart: Sequence[str] = ()) -> DataFrame:
     """All rows cleaned, with ``is_valid`` and with every fault listed in ``error_reason``.
 
-    ``first_claims`` replaces ``id_claims(raw, feed)`` where rows outside ``raw`` may hold some of the ids.
+    Rows that differ in the columns ``apart`` are judged as separate batches.
     """
-    claims = id_claims(raw, feed) if first_claims is None else first_claims
-    rows = _read_values(mark_first_rows(_read_ids(raw, feed), claims, ROW_ID, "_first"), feed)
+    rows, keys = _read_ids(raw, feed), [feed.id_column, *apart]
+    if feed.faulty_rows_claim_ids:
+        return _judged(_read_values(mark_first_rows(rows, keys, ROW_ID, "_first"), feed), feed)
+    return _judged(mark_first_rows(_read_values(rows, feed), keys, ROW_ID, "_first", contends=SOUND), feed)
+
+
+def stage_claimed(raw: DataFrame, feed: Feed, claims: DataFrame) -> DataFrame:
+    """``stage`` where rows outside ``raw`` hold some of the ids. ``claims`` are those ``id_claims`` that stand."""
+    return _judged(_read_values(mark_listed_rows(_read_ids(raw, feed), claims, ROW_ID, "_first"), feed), feed)
+
+
+def _judged(rows: DataFrame, feed: Feed) -> DataFrame:
     repeated = "NOT _first" if feed.faulty_rows_claim_ids else f"{SOUND} AND NOT _first"
     duplicate = Rule(f"duplicate {feed.id_column}", repeated, (feed.id_column,))
     judged = rows.withColumn("error_reason", fault_list([required(feed.id_column), duplicate, *feed.rules]))
@@ -46,13 +56,10 @@ def accepted(staged: DataFrame) -> DataFrame:
     return staged.where("is_valid = 1").drop("is_valid", "error_reason")
 
 
-def id_claims(raw: DataFrame, feed: Feed, apart: Sequence[str] = ()) -> DataFrame:
-    """Each id with the ``ROW_ID`` of the row that claims it. Copies are reduced before the shuffle.
-
-    Rows that differ in the columns ``apart`` are judged as separate batches.
-    """
+def id_claims(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Each id with the ``ROW_ID`` of the row that claims it. Copies are reduced before the shuffle."""
     contenders = _read_ids(raw, feed) if feed.faulty_rows_claim_ids else _sound_rows(raw, feed)
-    return contenders.groupBy(feed.id_column, *apart).agg(F.min(ROW_ID).alias(ROW_ID))
+    return contenders.groupBy(feed.id_column).agg(F.min(ROW_ID).alias(ROW_ID))
 
 
 def valid_rows(raw: DataFrame, feed: Feed, apart: Sequence[str] = ()) -> DataFrame:

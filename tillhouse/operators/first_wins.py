@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import frequent_keys
+from tillhouse.operators.sizes import fits_one_task
+
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key.
@@ -19,7 +22,31 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
-def mark_first_rows(rows: DataFrame, firsts: DataFrame, row_id: str, flag: str) -> DataFrame:
+def mark_first_rows(rows: DataFrame, keys: Sequence[str], row_id: str, flag: str, contends: str = "true") -> DataFrame:
+    """Keep all ``rows`` and set ``flag`` on the first of each key among those that meet the condition ``contends``.
+
+    The rows are shuffled once, by key. Frequent keys, the null key among them, are taken aside: an aggregate finds
+    their first rows, and their copies are spread over all tasks. Which keys those are never affects the result.
+    """
+    claim = f"if({contends}, {row_id}, NULL)"
+    if fits_one_task(rows):
+        return _mark_least(rows, keys, claim, flag)
+
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    copies = keyed.join(F.broadcast(frequent_keys(keyed, "_key", row_id)), "_key", "left_semi")
+    settled = copies.groupBy("_key").agg(F.expr(f"min({claim}) AS _winner"), F.expr("true AS _frequent"))
+    spread = keyed.join(F.broadcast(settled), "_key", "left").selectExpr("*", f"if(_frequent, {row_id}, NULL) AS _salt")
+    marked = _mark_least(spread, [*keys, "_salt"], f"if(_frequent, if({row_id} = _winner, 0, NULL), {claim})", flag)
+    return marked.selectExpr(*rows.columns, flag)
+
+
+def _mark_least(rows: DataFrame, keys: Sequence[str], claim: str, flag: str) -> DataFrame:
+    names = ", ".join(keys)
+    place = f"row_number() OVER (PARTITION BY xxhash64({names}), {names} ORDER BY {claim} NULLS LAST)"
+    return rows.selectExpr("*", f"{claim} IS NOT NULL AND {place} = 1 AS {flag}")
+
+
+def mark_listed_rows(rows: DataFrame, firsts: DataFrame, row_id: str, flag: str) -> DataFrame:
     """Keep all ``rows`` and set ``flag`` on those whose ``row_id`` is among ``firsts``.
 
     The join is on ``row_id``, which is unique, so the copies of a key never meet in one task. Both

@@ -39,7 +39,7 @@ def lookup(
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), key, how)
 
-    frequent = F.broadcast(_salts_per_key(key_scan(key) if key_scan else rows, key, row_id))
+    frequent = F.broadcast(frequent_keys(key_scan(key) if key_scan else rows, key, row_id))
     # A null key matches nothing, so its rows may go anywhere.
     row_salt = f"if({key} IS NULL, hash({row_id}), pmod(hash({row_id}), coalesce(_salts, 1)))"
     member_salts = "explode(sequence(0, coalesce(_salts, 1) - 1))"
@@ -48,7 +48,8 @@ def lookup(
     return spread.join(copied, ["_salt", key], how).drop("_salt")
 
 
-def _salts_per_key(rows: DataFrame, key: str, row_id: str) -> DataFrame:
+def frequent_keys(rows: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The keys that seem too frequent for one task, ``MOST_SALTED_KEYS`` at most, with the ``_salts`` each needs."""
     # Sampling by hash gives both sides of the join, and any retried task, the same answer.
     sample = rows.where(f"pmod(xxhash64({row_id}), {SAMPLING_STEP}) = 0 AND {key} IS NOT NULL")
     most_salts = 4 * shuffle_partitions(rows.sparkSession)

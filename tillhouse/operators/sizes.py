@@ -24,6 +24,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _stored_rows(rows) * (schema.defaultSize() + _FIELD_OVERHEAD_BYTES * (schema.size() + 1)) <= threshold
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the files of ``rows`` are so small that no key, however frequent, can burden a task."""
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether starting a shuffle would take longer than working through ``rows`` in one task."""
     return _estimated_bytes(rows) <= min(TINY_BYTES, _broadcast_threshold(rows))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.schema import DELIVERIES, FACTS, INVENTORY, ORDERS, PROCUREMENT, SALES, Fact
-from tillhouse.model.staging import id_claims, stage
+from tillhouse.model.staging import stage
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.load import LOADED_EXTRACTS
@@ -63,7 +63,7 @@ def _outcomes(source: RawSource, warehouse: Warehouse, fact: Fact) -> DataFrame:
         held = warehouse.read(stored.table).selectExpr(stored.id_column, *columns)
         return lookup(rows, held, stored.id_column, ROW_ID, key_scan=lambda column: source.ids(fact.feed.raw, column))
 
-    rows = stage(raw, fact.feed, id_claims(raw, fact.feed, apart=[EXTRACT_DATE]))
+    rows = stage(raw, fact.feed, apart=[EXTRACT_DATE])
     rows = with_stored(rows, fact, f"{EXTRACT_DATE} AS stored_by", f"{stored_amount} AS stored_amount")
     reasons = {
         "rejected": "is_valid = 0",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import Feed
-from tillhouse.model.staging import id_claims, stage
+from tillhouse.model.staging import id_claims, stage_claimed
 from tillhouse.warehouse.store import Batch, Warehouse
 
 
@@ -21,7 +21,7 @@ def stage_arrivals(batch: Batch, stream_name: str, feed: Feed, raw: DataFrame) -
     if batch.has(seen):
         claims = claims.join(batch.matching(seen, claims).select(feed.id_column), feed.id_column, "left_anti")
     batch.append(seen, claims, layout=batch.bucketed_by(feed.id_column))
-    return stage(raw, feed, first_claims=batch.written(seen))
+    return stage_claimed(raw, feed, batch.written(seen))
 
 
 @dataclass(frozen=True)
