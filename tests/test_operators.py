@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, rows_of, settings
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.first_wins import first_rows
+from tillhouse.operators.first_wins import first_rows, mark_first_rows
 from tillhouse.operators.frames import literal_rows, side_by_side, top_rows
 from tillhouse.operators.lookup import lookup, without_stored
 from tillhouse.operators.numbering import bucketed, fill_keys
 from tillhouse.operators.sequences import floored_balance, with_position, with_previous
 from tillhouse.operators.sizes import fits_broadcast
-from tillhouse.sources.folders import materialise
+from tillhouse.session import for_each
+from tillhouse.sources.folders import Folder, materialise, materialise_result, temporary_scratch
 
 
 def test_the_first_row_of_each_key_wins_and_null_keys_are_equal(spark):
@@ -21,6 +22,44 @@ def test_the_first_row_of_each_key_wins_and_null_keys_are_equal(spark):
     assert rows_of(first_rows(rows.repartition(3), ["key"], ["n"])) == [(None, 2), ("a", 1), ("b", 4)]
 
 
+@pytest.mark.parametrize("contends", ["true", "id % 7 = 5", "key IS NOT NULL"])
+def test_first_rows_are_marked_exactly_while_hot_and_null_keys_are_spread(as_if_large, contends):
+    rows = as_if_large.range(300_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key")
+    marked = mark_first_rows(rows, ["key"], "id", "is_first", contends)
+
+    figures = F.count("is_first"), F.expr("collect_list(id) FILTER (WHERE is_first)")
+    _, sizes, firsts = zip(*marked.groupBy(F.spark_partition_id()).agg(*figures).collect())
+    expected = rows.where(contends).groupBy("key").agg(F.min("id"))
+    assert sorted(itertools.chain(*firsts)) == sorted(first for _, first in expected.collect())
+    assert sum(sizes) == 300_000 and max(sizes) < 1.2 * sum(sizes) / len(sizes) and len(sizes) == 8
+
+
+def is_stored(rows) -> bool:
+    return Folder(rows.sparkSession, rows.inputFiles()[0]).exists()
+
+
+def test_a_block_removes_its_own_scratch_tables_from_all_threads_even_if_it_fails(spark):
+    earlier = materialise(spark.range(3))
+    with pytest.raises(ZeroDivisionError), temporary_scratch():
+        own = for_each(spark, [earlier, earlier], materialise)
+        assert all(map(is_stored, own))
+        raise ZeroDivisionError
+    assert is_stored(earlier) and not any(map(is_stored, own))
+
+
+def test_a_result_outlives_its_steps_but_not_the_block_around_it(spark):
+    steps = []
+
+    def doubled():
+        steps.append(materialise(spark.range(3)))
+        return steps[0].selectExpr("id * 2 AS id")
+
+    with temporary_scratch():
+        result = materialise_result(spark, doubled, "doubled")
+        assert rows_of(result) == [(0,), (2,), (4,)] and not is_stored(steps[0])
+    assert not is_stored(result)
+
+
 def test_summaries_line_up_on_null_keys_too(spark):
     left = literal_rows(spark, [("a", 1), (None, 2)], "key string, x int")
     right = literal_rows(spark, [("b", 3), (None, 4)], "key string, y int")

@@ -142,3 +142,12 @@ def test_an_edition_counts_only_once_it_is_complete(spark, tmp_path):
         latest.write_text("new", "é")
     assert current_edition(folder).names() == ["_SUCCESS", "new"]
     assert latest.read_text("new") == "é"
+
+
+def test_an_empty_pointer_leads_to_the_latest_complete_edition(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    with new_edition(folder) as complete:
+        complete.write_text("whole", "")
+    (folder / "edition-000002").write_text("half", "")
+    (folder / "CURRENT").fill_with("")
+    assert current_edition(folder) == complete

@@ -15,7 +15,7 @@ from tillhouse.plans import end_to_end, export, load, maintenance, validation
 from tillhouse.quality import checks, constraints, identity, losses, profile, reconciliation
 from tillhouse.session import session_builder
 from tillhouse.sources.csv_files import fill_report, land_csv, read_csv
-from tillhouse.sources.folders import Folder, current_edition
+from tillhouse.sources.folders import Folder, current_edition, temporary_scratch
 from tillhouse.sources.raw import SourceError
 from tillhouse.streaming import jobs
 from tillhouse.warehouse.store import Warehouse, WarehouseError, count_rows
@@ -58,8 +58,9 @@ STREAMS = {
 }
 
 
+@temporary_scratch()
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and show its result or write it as Parquet."""
+    """Run one command, and show its result or write it as Parquet. It leaves no scratch tables behind."""
     args = _parser().parse_args(argv)
     spark = session_builder().getOrCreate()
     try:

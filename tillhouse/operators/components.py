@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.folders import materialise
+from tillhouse.sources.folders import materialise, materialise_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,8 +16,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     2020). In each pass every node merges into its lowest-ranked neighbour, under a fresh pseudo-random ranking,
     and edges within a merged node disappear. A pass removes a constant share of the nodes on average, so even
     one long chain takes only a logarithmic number of passes. Neighbours are reduced to their minimum before
-    any shuffle and never gathered, and each pass is stored, so lineage stays short.
+    any shuffle and never gathered, and each pass is stored, so lineage stays short. Only the result is kept.
     """
+    return materialise_result(edges.sparkSession, lambda: _contracted(edges), "components")
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
     mergers: list[DataFrame] = []
     edges = materialise(_without_loops(edges), "edges")
     while not edges.isEmpty():

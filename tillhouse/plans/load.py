@@ -15,7 +15,7 @@ from tillhouse.model.staging import accepted, stage
 from tillhouse.model.transform import transform
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.session import at_once, for_each
-from tillhouse.sources.folders import scratch_folder
+from tillhouse.sources.folders import scratch_folder, temporary_scratch
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import EXTRACT_DATE
 from tillhouse.warehouse.dimensions import load_calendar, load_dimension
@@ -43,9 +43,10 @@ class WarehouseLoad:
         self.warnings: list[DataFrame] = []
 
     def run(self) -> None:
-        self.stage_and_load_dimensions()
-        self.load_calendar_and_facts(FACTS)
-        self.write_logs()
+        with temporary_scratch():
+            self.stage_and_load_dimensions()
+            self.load_calendar_and_facts(FACTS)
+            self.write_logs()
         loaded = self.batch.bookmarks.setdefault(LOADED_EXTRACTS, {})
         loaded |= {str(day): rows for day, rows in self.source.extract_rows.items()}
 

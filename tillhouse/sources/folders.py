@@ -1,14 +1,15 @@
 """Folders on whatever file system Spark reads, and scratch space on the cluster's shared storage.
 
-Nothing here deletes. A job that replaces its output writes a new folder and points to it.
+A job that replaces its output writes a new folder and points to it. It removes only its own scratch folders.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ POINTER = "CURRENT"
 _COMPLETE = "_SUCCESS"
 _EDITION_PREFIX = "edition-"
 
+# The scratch folders of the innermost ``temporary_scratch`` block.
+_temporary: ContextVar[list[Folder]] = ContextVar("temporary")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -99,6 +103,8 @@ def new_edition(folder: Folder) -> Iterator[Folder]:
 def current_edition(folder: Folder) -> Folder:
     """The subfolder that ``new_edition`` completed last."""
     name = folder.read_text(POINTER) if (folder / POINTER).exists() else ""
+    # The pointer is empty while it is being renewed, and stays so if the job dies at that instant.
+    name = name or next((each for each in reversed(_editions(folder)) if (folder / each / _COMPLETE).exists()), "")
     if not name:
         raise FileNotFoundError(f"nothing is published in {folder.path}")
     return folder / name
@@ -117,11 +123,36 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder under ``spark.checkpoint.dir``. Only a local session may go without that setting."""
-    return Folder(spark, _shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = Folder(spark, _shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    _temporary.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends. Frames that read them must not outlive it."""
+    made: list[Folder] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for file_system, path in map(Folder._located, made):
+            file_system.delete(path, True)
 
 
 def materialise(rows: DataFrame, purpose: str = "summary") -> DataFrame:
     """Compute ``rows`` once into a table in shared scratch space, which outlives any executor."""
-    path = scratch_folder(rows.sparkSession, purpose).path
-    rows.write.parquet(path)
-    return unsplit_if_tiny(rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialise_result(spark: SparkSession, job: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``materialise`` what ``job`` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, purpose)
+    with temporary_scratch():
+        return _stored(job(), folder)
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return unsplit_if_tiny(rows.sparkSession.read.schema(rows.schema).parquet(folder.path))

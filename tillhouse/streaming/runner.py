@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, temporary_scratch
 from tillhouse.sources.tables import RawTable
 from tillhouse.warehouse.gate import CheckedBatch
 from tillhouse.warehouse.store import INCREMENTAL, Batch, Warehouse
@@ -39,7 +39,7 @@ def start_loading(
     def load_once(rows: DataFrame, epoch: int) -> None:
         if epoch <= Warehouse(spark, warehouse_dir).bookmarks.get(name, -1):
             return
-        with CheckedBatch(spark, warehouse_dir, INCREMENTAL, source=name) as batch:
+        with temporary_scratch(), CheckedBatch(spark, warehouse_dir, INCREMENTAL, source=name) as batch:
             load(batch, rows)
             batch.bookmarks[name] = epoch
 

@@ -17,6 +17,7 @@ from tillhouse.model.schema import CALENDAR_TABLE, DIMENSIONS, FACTS, Dimension,
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.versions import IS_CURRENT, START, VERSION_COLUMNS
 from tillhouse.session import for_each
+from tillhouse.sources.folders import temporary_scratch
 from tillhouse.warehouse.facts import stored_parents
 from tillhouse.warehouse.store import Batch, WarehouseError
 
@@ -44,8 +45,9 @@ class CheckedBatch(Batch):
     """A batch that is refused as a whole, and stays on record as FAILED, if one of its rows breaks a constraint."""
 
     def check(self) -> None:
-        if found := violations(self):
-            raise ConstraintError(found)
+        with temporary_scratch():
+            if found := violations(self):
+                raise ConstraintError(found)
 
 
 def violations(batch: Batch) -> dict[Constraint, int]:
