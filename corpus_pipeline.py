@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.exact_dedup import drop_exact_duplicates
@@ -12,7 +14,7 @@ from tillhouse.llm.jaccard import drop_near_duplicates
 from tillhouse.llm.mixing import mixed_documents
 from tillhouse.llm.queries import cycling_weights, packing_manifest, read_table, toxicity_model
 from tillhouse.llm.toxicity import drop_toxic
-from tillhouse.sources.folders import materialise
+from tillhouse.sources.folders import materialise_result
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet in shared scratch space."""
+    """Apply all stages to the folder's documents. Each result is stored as Parquet in shared scratch space.
+
+    A stage's own working tables are removed as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        docs = materialise_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
