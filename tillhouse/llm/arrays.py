@@ -1,4 +1,4 @@
-"""Array helpers for the work inside tasks: ragged ranges, hashing, and compact parcels for shuffles."""
+"""Array helpers for the work inside tasks: ragged ranges, hashing, and compressed integers."""
 
 from __future__ import annotations
 
@@ -56,10 +56,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Integer columns of one length as a parcel, at about a byte per value where neighbours are close.
-
-    A shuffle row per word would be several times the size of the text; a row per parcel is not.
-    """
+    """Integer columns of one length as one compressed parcel, at a byte per value or less if neighbours are close."""
     gaps = np.diff(np.stack(columns).astype(np.int64, copy=False), prepend=0)
     unsigned = ((gaps << 1) ^ (gaps >> 63)).astype("<i8", copy=False)
     by_significance = unsigned.view(np.uint8).reshape(*gaps.shape, 8).transpose(2, 0, 1)
