@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, owners, pack, positions_by_value, ranges, sorted_distinct, unpack
+from tillhouse.llm.arrays import offsets_of, owners, pack, ranges, sorted_distinct, unpack
 from tillhouse.llm.corpus import bucket_count, dealt_by
+from tillhouse.llm.parcels import Dispatch, read_hashes, read_integers
 from tillhouse.llm.words import rabin_karp, routes, row_blocks, spaced_words
 
 # A block asks a bucket about the shingles with these ``keys``; ``body`` packs their numbers in the block and how many
@@ -51,7 +52,7 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
 
     def ask(batches):
         for block in row_blocks(batches):
-            yield pa.RecordBatch.from_pylist(_questions(block, width, buckets), _PARCEL_SCHEMA)
+            yield from _questions(block, width, buckets).to_batches()
 
     # Sorting makes a retried task give the same row ids and form the same blocks.
     numbered = texts.sortWithinPartitions("doc_id", "text").withColumn("row_id", F.monotonically_increasing_id())
@@ -59,8 +60,9 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
     return dealt_by(answers, "block").applyInArrow(lambda parcels: _sets(parcels, buckets, threshold), _SETS)
 
 
-def _questions(block: pa.RecordBatch, width: int, buckets: int) -> list[dict]:
-    words = spaced_words(pc.ascii_lower(block["text"]))
+def _shingles(texts: pa.Array, width: int, buckets: int) -> tuple[np.ndarray, ...]:
+    """The key and the bucket of each distinct shingle, then the pairs of a row and the number of a shingle it has."""
+    words = spaced_words(pc.ascii_lower(texts))
     counts = np.minimum(words.counts, np.maximum(words.counts - width + 1, 1))
     rows, begins, hashes = owners(counts), ranges(words.first[:-1], counts), words.hashes()
     ends = np.minimum(begins + width, words.first[rows + 1])
@@ -68,35 +70,36 @@ def _questions(block: pa.RecordBatch, width: int, buckets: int) -> list[dict]:
     bucket_of = np.empty(len(keys), np.uint32)
     bucket_of[numbers] = routes(hashes, begins, ends, buckets)
     members = sorted_distinct(rows << 32 | numbers)
-    rows, numbers = members >> 32, members & 0xFFFFFFFF
-    holders = np.bincount(numbers)
+    return keys, bucket_of, members >> 32, members & 0xFFFFFFFF
 
-    block_id, doc_ids = block["row_id"][0].as_py(), block["doc_id"].to_pylist()
-    any_bucket = xxhash.xxh3_64_intdigest(block_id.to_bytes(8)) % buckets
-    layout = {"block": block_id, "bucket": any_bucket, "body": pack(rows, numbers), "doc_ids": doc_ids}
-    return [layout] + [
-        {"block": block_id, "bucket": bucket, "keys": keys[asked].tobytes(), "body": pack(asked, holders[asked])}
-        for bucket, asked in positions_by_value(bucket_of)
-    ]
+
+def _questions(block: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
+    keys, bucket_of, rows, numbers = _shingles(block["text"], width, buckets)
+    block_id, sent = block["row_id"][0], Dispatch(bucket_of)
+    body = sent.integers(np.arange(len(keys)), np.bincount(numbers))
+    questions = sent.rows(_PARCEL_SCHEMA, block=block_id, bucket=sent.destinations, keys=sent.hashes(keys), body=body)
+
+    any_bucket = xxhash.xxh3_64_intdigest(block_id.as_py().to_bytes(8)) % buckets
+    layout = dict(block=block_id, bucket=any_bucket, body=pack(rows, numbers), doc_ids=block["doc_id"].to_pylist())
+    return pa.concat_tables([pa.Table.from_pylist([layout], _PARCEL_SCHEMA), questions])
 
 
 def _answers(parcels: pa.Table) -> pa.Table:
     layouts, questions = parcels.filter(parcels["keys"].is_null()), parcels.filter(parcels["keys"].is_valid())
-    if not len(questions):
-        return layouts
-    bodies = [unpack(body, 2) for body in questions["body"].to_pylist()]
-    numbers, holders = np.concatenate(bodies, axis=1)
-    codes, _ = pd.factorize(np.frombuffer(b"".join(questions["keys"].to_pylist()), np.uint64))
+    (numbers, holders), asked = read_integers(questions["body"], 2)
+    codes, _ = pd.factorize(read_hashes(questions["keys"]))
     frequency = np.bincount(codes, holders).astype(np.int64)
     serial = np.cumsum(frequency > 1)
     shared = np.flatnonzero(frequency[codes] > 1)
 
-    blocks, bucket, answers = questions["block"].to_pylist(), parcels["bucket"][0].as_py(), []
-    for question, positions in positions_by_value(owners([body.shape[1] for body in bodies])[shared]):
-        told = shared[positions]
-        body = pack(numbers[told], frequency[codes[told]], serial[codes[told]])
-        answers.append({"block": blocks[question], "bucket": bucket, "body": body})
-    return pa.concat_tables([layouts, pa.Table.from_pylist(answers, layouts.schema)])
+    sent = Dispatch(owners(asked)[shared])
+    answers = sent.rows(
+        _PARCEL_SCHEMA,
+        block=questions["block"].to_numpy()[sent.destinations],
+        bucket=parcels["bucket"][0],
+        body=sent.integers(numbers[shared], frequency[codes[shared]], serial[codes[shared]]),
+    )
+    return pa.concat_tables([layouts.cast(_PARCEL_SCHEMA), answers])
 
 
 def _ranks(frequency: np.ndarray, serial: np.ndarray) -> np.ndarray:
@@ -109,9 +112,9 @@ def _sets(parcels: pa.Table, buckets: int, threshold: Fraction) -> pa.Table:
     (layout,) = parcels.filter(parcels["doc_ids"].is_valid()).to_pylist()
     rows, numbers = unpack(layout["body"], 2)
     rank_of = np.zeros(len(numbers), np.int64)
-    for answer in parcels.filter(parcels["doc_ids"].is_null()).select(["bucket", "body"]).to_pylist():
-        told, frequency, serial = unpack(answer["body"], 3)
-        rank_of[told] = _ranks(frequency, serial * buckets + answer["bucket"])
+    answers = parcels.filter(parcels["doc_ids"].is_null())
+    (told, frequency, serial), entries = read_integers(answers["body"], 3)
+    rank_of[told] = _ranks(frequency, serial * buckets + np.repeat(answers["bucket"].to_numpy(), entries))
 
     ranks, count = rank_of[numbers], len(layout["doc_ids"])
     sizes, shared = np.bincount(rows, minlength=count), np.bincount(rows[ranks > 0], minlength=count)
