@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, pack, positions_by_value, ranges, run_starts, scramble, unpack
+from tillhouse.llm.arrays import offsets_of, ranges, run_starts, scramble
 from tillhouse.llm.corpus import bucket_count, dealt_by
+from tillhouse.llm.parcels import Dispatch, read_hashes, read_integers
 from tillhouse.llm.words import from_utf8, rabin_karp, routes, row_blocks, spaced_words
 from tillhouse.sources.folders import materialise
 
@@ -55,7 +56,7 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
 
     def hash_windows(batches):
         for block in row_blocks(batches):
-            yield pa.RecordBatch.from_pylist(_window_parcels(block, window, buckets), _PARCEL_SCHEMA)
+            yield from _window_parcels(block, window, buckets).to_batches()
 
     # Sorting makes a retried task form the same blocks, and so the same parcels.
     parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(hash_windows, _PARCELS)
@@ -63,7 +64,7 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     return dealt_by(repeats, "bucket").applyInArrow(lambda bucket: _merge(bucket, window), f"doc_id long, {_SPANS}")
 
 
-def _window_parcels(block: pa.RecordBatch, window: int, buckets: int) -> list[dict]:
+def _window_parcels(block: pa.RecordBatch, window: int, buckets: int) -> pa.Table:
     words = spaced_words(block["text"])
     counts = np.maximum(words.counts - window + 1, 0)
     doc_ids, starts = np.repeat(block["doc_id"].to_numpy(), counts), ranges(0, counts)
@@ -71,12 +72,11 @@ def _window_parcels(block: pa.RecordBatch, window: int, buckets: int) -> list[di
     keys = rabin_karp(hashes, begins, begins + window)
     repeated = _seen_earlier(keys, doc_ids, starts)
 
-    parcels = _repeat_parcels(doc_ids[repeated], starts[repeated], buckets)
     firsts = np.flatnonzero(~repeated)
-    for bucket, positions in positions_by_value(routes(hashes, begins[firsts], begins[firsts] + window, buckets)):
-        sent = firsts[positions]
-        parcels.append({"bucket": bucket, "keys": keys[sent].tobytes(), "places": pack(doc_ids[sent], starts[sent])})
-    return parcels
+    sent = Dispatch(routes(hashes, begins[firsts], begins[firsts] + window, buckets))
+    places = sent.integers(doc_ids[firsts], starts[firsts])
+    uncounted = sent.rows(_PARCEL_SCHEMA, bucket=sent.destinations, keys=sent.hashes(keys[firsts]), places=places)
+    return pa.concat_tables([_repeat_parcels(doc_ids[repeated], starts[repeated], buckets), uncounted])
 
 
 def _seen_earlier(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -92,29 +92,20 @@ def _seen_earlier(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) ->
     return repeated
 
 
-def _repeat_parcels(doc_ids: np.ndarray, starts: np.ndarray, buckets: int) -> list[dict]:
-    return [
-        {"bucket": bucket, "places": pack(doc_ids[positions], starts[positions])}
-        for bucket, positions in positions_by_value(scramble(doc_ids) % buckets)
-    ]
-
-
-def _places(parcels: pa.Table) -> np.ndarray:
-    return np.concatenate([unpack(parcel, 2) for parcel in parcels["places"].to_pylist()], axis=1)
+def _repeat_parcels(doc_ids: np.ndarray, starts: np.ndarray, buckets: int) -> pa.Table:
+    sent = Dispatch(scramble(doc_ids) % buckets)
+    return sent.rows(_PARCEL_SCHEMA, bucket=sent.destinations, places=sent.integers(doc_ids, starts))
 
 
 def _count_bucket(parcels: pa.Table, buckets: int) -> pa.Table:
     known, uncounted = parcels.filter(parcels["keys"].is_null()), parcels.filter(parcels["keys"].is_valid())
-    if not len(uncounted):
-        return known
-    doc_ids, starts = _places(uncounted)
-    repeated = _seen_earlier(np.frombuffer(b"".join(uncounted["keys"].to_pylist()), np.uint64), doc_ids, starts)
-    found = _repeat_parcels(doc_ids[repeated], starts[repeated], buckets)
-    return pa.concat_tables([known, pa.Table.from_pylist(found, known.schema)])
+    (doc_ids, starts), _ = read_integers(uncounted["places"], 2)
+    repeated = _seen_earlier(read_hashes(uncounted["keys"]), doc_ids, starts)
+    return pa.concat_tables([known.cast(_PARCEL_SCHEMA), _repeat_parcels(doc_ids[repeated], starts[repeated], buckets)])
 
 
 def _merge(parcels: pa.Table, window: int) -> pa.Table:
-    places = _places(parcels)
+    places, _ = read_integers(parcels["places"], 2)
     doc_ids, starts = places[:, np.lexsort(places[::-1])]
     opens = run_starts(doc_ids)
     opens[1:] |= np.diff(starts) > window
