@@ -39,10 +39,11 @@ def write_source(folder: Path, **rows_by_table) -> str:
 
 
 def run_sql(source_dir: str, query: str):
-    """The column types and rows of a DuckDB query over the raw tables."""
+    """The column types and rows of a DuckDB query over the folder's tables."""
     with duckdb.connect() as connection:
-        for path in Path(source_dir).glob("raw_*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+        for path in Path(source_dir).glob("*.parquet"):
+            if path.stem in query:
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = connection.sql(query)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
