@@ -7,6 +7,7 @@ from tests.support import rows_of, write_source
 from tests.tiny_shop import TINY_SHOP
 from tillhouse.model.schema import CALENDAR_TABLE, CHANNEL, CUSTOMER, DELIVERIES, ORDERS, SALES
 from tillhouse.plans.partial import build_mart
+from tillhouse.warehouse import gate
 from tillhouse.warehouse.facts import append_facts
 from tillhouse.warehouse.gate import CheckedBatch, ConstraintError
 from tillhouse.warehouse.store import INCREMENTAL, Warehouse
@@ -69,3 +70,14 @@ def test_a_key_in_a_gap_of_a_dimension_is_refused_and_a_sound_batch_is_accepted_
         offer("49")
     offer("50")
     assert Warehouse(spark, mart.root.path).row_count(SALES.table) == mart.row_count(SALES.table) + 1
+
+
+def test_an_early_check_stands_only_until_the_star_changes_again(spark, mart, monkeypatch):
+    with pytest.raises(ConstraintError, match="dim_date.date_key fails unique"):
+        with CheckedBatch(spark, mart.root.path, INCREMENTAL) as batch:
+            batch.check()
+            batch.append("notes", spark.range(1))
+            with monkeypatch.context() as patch:
+                patch.setattr(gate, "violations", lambda batch: pytest.fail("the same rows were checked twice"))
+                batch.check()
+            batch.append(CALENDAR_TABLE, mart.read(CALENDAR_TABLE).limit(1))

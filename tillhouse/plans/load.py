@@ -46,7 +46,7 @@ class WarehouseLoad:
         with temporary_scratch():
             self.stage_and_load_dimensions()
             self.load_calendar_and_facts(FACTS)
-            self.write_logs()
+            at_once(self.batch.spark, [self.write_logs, self.batch.check])
         loaded = self.batch.bookmarks.setdefault(LOADED_EXTRACTS, {})
         loaded |= {str(day): rows for day, rows in self.source.extract_rows.items()}
 

@@ -19,9 +19,10 @@ from tillhouse.operators.versions import IS_CURRENT, START, VERSION_COLUMNS
 from tillhouse.session import for_each
 from tillhouse.sources.folders import temporary_scratch
 from tillhouse.warehouse.facts import stored_parents
-from tillhouse.warehouse.store import Batch, WarehouseError
+from tillhouse.warehouse.store import Batch, StoredTable, WarehouseError
 
 UNIQUE, NOT_NULL, REFERENCE, KEY_RANGE = "unique", "not_null", "reference", "key_range"
+_STAR_TABLES = (CALENDAR_TABLE, *(target.table for target in (*DIMENSIONS, *FACTS)))
 
 
 class Constraint(NamedTuple):
@@ -44,10 +45,17 @@ class ConstraintError(WarehouseError):
 class CheckedBatch(Batch):
     """A batch that is refused as a whole, and stays on record as FAILED, if one of its rows breaks a constraint."""
 
+    _passed: list[StoredTable | None] | None = None
+
     def check(self) -> None:
+        """May be called early, beside other work. The check is repeated only if the star has changed since."""
+        star = [self.tables.get(table) for table in _STAR_TABLES]
+        if star == self._passed:
+            return
         with temporary_scratch():
             if found := violations(self):
                 raise ConstraintError(found)
+        self._passed = star
 
 
 def violations(batch: Batch) -> dict[Constraint, int]:
