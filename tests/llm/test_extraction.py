@@ -40,6 +40,14 @@ def page(layout, seed):
     return markup, "\n\n".join([title, *paragraphs])
 
 
+def long_page(paragraph, count, seed):
+    """A varying menu, a headline, so many paragraphs in nameless containers and small print; and the article."""
+    chance = random.Random(seed)
+    menu, title, *texts = (" ".join(prose(chance, 8)) for _ in range(2 + count * paragraph.count("{}")))
+    body = (paragraph * count).format(*texts)
+    return f"<div><a href=/>{menu}</a></div><h1>{title}</h1>{body}<div>Ours.</div>", "\n\n".join([title, *texts])
+
+
 def test_the_sample_pages(spark, data_dir):
     expected = []
     for row in pyarrow.parquet.read_table(data_dir / "sf0.1" / "pages.parquet").to_pylist():
@@ -101,5 +109,37 @@ def test_tree_matching_pairs_siblings_by_what_lies_below_them():
     assert tree_matching(wrapper.children, second.children) == (5, {0: 1})
 
 
+@pytest.mark.parametrize("paragraph", ["<div>{}</div>", "<div><h2>{}</h2><p>{}</p></div>"])
+@pytest.mark.parametrize("counts", [[10] * 5, [200] * 5, [10, 200, 48, 49, 1, 3000]], ids=["10", "200", "mixed"])
+def test_an_article_of_any_length_is_told_from_menu_and_small_print(paragraph, counts):
+    pages = [long_page(paragraph, count, seed) for seed, count in enumerate(counts)]
+    assert main_texts([markup for markup, _ in pages]) == [article for _, article in pages]
+
+
+def test_paragraphs_do_not_take_the_slot_of_a_missing_menu():
+    menus = ["<div><a href=/>menu one</a></div>", "<div><a href=/>menu two</a></div>", ""]
+    pages = [f"{menu}<div>a{number}</div><div>b{number}</div>" for number, menu in enumerate(menus)]
+    assert main_texts(pages) == [f"a{number}\n\nb{number}" for number in range(3)]
+
+
+@pytest.mark.parametrize("width", [3, 20, 120])
+def test_tree_matching_finds_the_most_pairs_at_any_width(width):
+    def most_pairs(left, right):
+        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for i, a in enumerate(left):
+            for j, b in enumerate(right):
+                paired = best[i][j] + 1 + most_pairs(a.children, b.children) if a.label == b.label else 0
+                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], paired)
+        return best[-1][-1]
+
+    chance = random.Random(width)
+    parts = ["<div></div>", "<div><h2>a</h2><p>b</div>", "<div><p>a</p>b</div>", "<section>a<p>b</section>"]
+    for _ in range(10):
+        first, second = (parse(f"<div>{''.join(chance.choices(parts, k=width + more))}</div>") for more in (0, 2))
+        wrapper = Slot(first)
+        wrapper.absorb([first], {})
+        assert tree_matching(wrapper.children, second.children)[0] == most_pairs(first.children, second.children)
+
+
 def test_no_rows(spark):
     assert extract_main_text(literal_rows(spark, [], SCHEMA)).collect() == []

@@ -6,6 +6,8 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+from tillhouse.llm.shapes import Shape
+
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -42,6 +44,7 @@ class Node:
         self.label = " ".join((tag, *names)) if names else tag
         self.linked = min(linked, len(text))
         self.children: list[Node] = []
+        self.shape: Shape | None = None
 
     def walk(self) -> Iterator[Node]:
         """This node and all below it, in page order."""

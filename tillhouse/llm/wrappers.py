@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 from tillhouse.llm.dom import Node, parse
+from tillhouse.llm.shapes import Shape, match_rows
 
 # Words by which sites name the parts of a page around the article, in classes, ids and roles.
 FURNITURE_WORDS = frozenset(
@@ -24,8 +25,8 @@ _CONTAINER_TAGS = frozenset("center div form section table tbody td tr".split())
 CONSTANT_SHARE = 0.6
 # A slot holds the article if it has this share of the varying text around it, or the lesser share and the headline.
 ARTICLE_SHARE, HEADLINED_SHARE = 0.7, 0.25
-# Simple tree matching is quadratic in the number of siblings. Longer rows of them are paired by label alone.
-_WIDEST_ALIGNMENT = 2_500
+# A text, or a slot, is a list of links if more than this share of it is linked.
+LINKED_SHARE = 0.7
 _LEAST_NEW_SHARE = 0.2
 _LEAST_PAGES_FOR_PROSE = 4
 
@@ -47,8 +48,9 @@ class Slot:
     """A place in the wrapper. It stands for a run of like siblings, such as an article's paragraphs."""
 
     def __init__(self, like: Node):
-        self.tag, self.label = like.tag, like.label
+        self.tag, self.label, self.began_as_link = like.tag, like.label, _is_link(like)
         self.children: list[Slot] = []
+        self.shape: Shape | None = None
         self.texts: Counter[str] = Counter()
         self.pages = self.chars = self.linked = self.varying_chars = 0
         self.is_template = self.is_links = self.has_headline = False
@@ -60,15 +62,16 @@ class Slot:
             if not node.children:
                 continue
             runs = _runs(node)
-            if len(runs) * max(len(runs), len(self.children)) > _WIDEST_ALIGNMENT:
-                slots = self._pair_by_label(runs)
-            else:
-                slots = self._align(runs)
-            for slot, child_run in zip(slots, runs):
+            for slot, child_run in zip(self._align(runs), runs):
                 slot.absorb(child_run, slot_of)
+        self.shape = None
 
     def _align(self, runs: list[list[Node]]) -> list[Slot]:
-        if [slot.label for slot in self.children] == [run[0].label for run in runs]:
+        if not self.children:
+            self.children = [Slot(run[0]) for run in runs]
+            return self.children
+        labels = [run[0].label for run in runs]
+        if [slot.label for slot in self.children] == labels and len(set(labels)) == len(labels):
             return self.children
         _, partners = tree_matching(self.children, [run[0] for run in runs])
         slots, merged, passed = [], [], 0
@@ -82,19 +85,12 @@ class Slot:
         self.children = merged + self.children[passed:]
         return slots
 
-    def _pair_by_label(self, runs: list[list[Node]]) -> list[Slot]:
-        by_label = {slot.label: slot for slot in reversed(self.children)}
-        for run in runs:
-            if run[0].label not in by_label:
-                self.children.append(by_label.setdefault(run[0].label, Slot(run[0])))
-        return [by_label[run[0].label] for run in runs]
-
     def judge(self) -> None:
         """Decide from the observed pages which slots are template, and how much varying text lies below each."""
         enough = max(2, CONSTANT_SHARE * self.pages)
         recurring = sum(len(text) * pages for text, pages in self.texts.items() if pages >= enough)
         self.is_template = recurring > 0.9 * sum(len(text) * pages for text, pages in self.texts.items())
-        self.is_links = self.linked > 0.7 * self.chars
+        self.is_links = self.linked > LINKED_SHARE * self.chars
         self.varying_chars = 0 if self.is_template else max(self.chars - self.linked - recurring, 0)
         for child in self.children:
             child.judge()
@@ -111,46 +107,39 @@ def tree_matching(slots: list[Slot], nodes: list[Node]) -> tuple[int, dict[int,
     Returns the most pairs of like nodes that keep both order and ancestry, and for each matched one of ``nodes`` the
     place of its partner among ``slots``.
     """
-    best, worth_pairing = [[0] * (len(nodes) + 1) for _ in range(len(slots) + 1)], set()
-    children = [[run[0] for run in _runs(node)] for node in nodes]
-    for i in reversed(range(len(slots))):
-        for j in reversed(range(len(nodes))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1])
-            if slots[i].label == nodes[j].label:
-                paired = 1 + _pairs_below(slots[i].children, children[j]) + best[i + 1][j + 1]
-                if paired >= best[i][j]:
-                    best[i][j] = paired
-                    worth_pairing.add((i, j))
-
-    partners, i, j = {}, 0, 0
-    while i < len(slots) and j < len(nodes):
-        if (i, j) in worth_pairing:
-            partners[j] = i
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
-            j += 1
-    return best[0][0], partners
+    return match_rows([_shape(slot) for slot in slots], [_shape(node) for node in nodes])
 
 
-def _pairs_below(slots: list[Slot], nodes: list[Node]) -> int:
-    if 0 < len(slots) * len(nodes) <= _WIDEST_ALIGNMENT:
-        return tree_matching(slots, nodes)[0]
-    return len({slot.label for slot in slots} & {node.label for node in nodes})
+def _shape(tree: Node | Slot) -> Shape:
+    if tree.shape is None:
+        tree.shape = Shape(tree.label, _is_link(tree), [_shape(run[0]) for run in _runs(tree)])
+    return tree.shape
 
 
-def _runs(node: Node) -> list[list[Node]]:
-    """The children, with neighbours of one label together. Nameless containers stay apart: they make the layout."""
-    runs: list[list[Node]] = []
-    for child in node.children:
-        if runs and runs[-1][0].label == child.label and child.label not in _CONTAINER_TAGS:
+def _is_link(tree: Node | Slot) -> bool:
+    return tree.began_as_link if isinstance(tree, Slot) else tree.linked > LINKED_SHARE * len(tree.text)
+
+
+def _runs(tree: Node | Slot) -> list[list]:
+    """The children, with like neighbours together. Those of a slot stand for a run each already."""
+    runs: list[list] = []
+    for child in tree.children:
+        if runs and isinstance(child, Node) and _is_repeat(runs[-1][0], child):
             runs[-1].append(child)
         else:
             runs.append([child])
     return runs
 
 
+def _is_repeat(first: Node, node: Node) -> bool:
+    """Nameless containers make the layout and stay apart, unless each wraps one text in the same way, as paragraphs."""
+    if first.label not in _CONTAINER_TAGS:
+        return first.label == node.label
+    while first.label == node.label and len(first.children) == len(node.children) == 1:
+        first, node = first.children[0], node.children[0]
+    return bool(first.text and node.text) and _is_link(first) == _is_link(node)
+
+
 def _is_article(node: Node) -> bool:
     return node.tag == "article"
 
