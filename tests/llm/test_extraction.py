@@ -48,6 +48,12 @@ def long_page(paragraph, count, seed):
     return f"<div><a href=/>{menu}</a></div><h1>{title}</h1>{body}<div>Ours.</div>", "\n\n".join([title, *texts])
 
 
+def texts_of_one_host(spark, markups, **options):
+    rows = [(number, f"https://site.example/{number}", markup) for number, markup in enumerate(markups)]
+    extracted = extract_main_text(spark.createDataFrame(rows, SCHEMA), **options)
+    return [text for _, text in sorted(extracted.select("page_id", "text").collect())]
+
+
 def test_the_sample_pages(spark, data_dir):
     expected = []
     for row in pyarrow.parquet.read_table(data_dir / "sf0.1" / "pages.parquet").to_pylist():
@@ -71,6 +77,22 @@ def test_each_host_gets_its_own_wrapper_and_odd_rows_are_defined(as_if_large):
     assert_same_rows(extract_main_text(pages).collect(), expected)
 
 
+@pytest.mark.parametrize("menu", ["Home", "Home {}"], ids=["exact", "near"])
+def test_thousands_of_copies_of_a_page_change_no_text(spark, menu):
+    pages = [page(LAYOUTS[0], seed) for seed in range(200)]
+    markup, article = pages[0]
+    pages += [(markup.replace("Home", menu.format(number)), article) for number in range(10_000)]
+    assert texts_of_one_host(spark, [markup for markup, _ in pages]) == [article for _, article in pages]
+
+
+def test_constants_are_counted_over_the_host_however_small_the_groups(spark):
+    paragraph = "<div><h2>{}</h2><p>{}</p></div>"
+    pages = [long_page(paragraph, count, count) for count in [*range(1, 11), 200]]
+    pages.append(long_page(paragraph.replace("<h2>", "<h2 id=only-here>"), 3, 0))
+    markups, articles = map(list, zip(*pages))
+    assert texts_of_one_host(spark, markups, pages_per_group=1) == main_texts(markups) == articles
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_an_article_on_most_pages_is_not_taken_for_the_template(layout):
     markup, article = page(layout, 0)

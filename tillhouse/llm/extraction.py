@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.corpus import dealt_by
-from tillhouse.llm.wrappers import main_texts
+from tillhouse.llm.layouts import PLACED, READ, Verdict, apply_verdicts, merge_outlines, place_layouts, read_pages
+from tillhouse.llm.wrappers import CONSTANT_SHARE, LEAST_NEW_SHARE, LINKED_SHARE, TEMPLATE_SHARE
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.folders import materialise
+from tillhouse.sources.folders import materialise, materialise_result
 
-# A host's pages are dealt into groups of about this many, or fewer if they are large.
+# One page of each layout is aligned, in groups of about this many, or fewer if their outlines are large.
 PAGES_PER_GROUP = 48
 BYTES_PER_GROUP = 4 << 20
 
@@ -26,30 +29,116 @@ def extract_main_text(pages: DataFrame, pages_per_group: int = PAGES_PER_GROUP)
     comments and the like. Blocks are joined in page order by an empty line, with character references decoded and
     white space inside a block made one space.
 
-    Every page takes part in the wrapper that extracts it. A host is dealt evenly into groups that each induce their
-    own, so the largest host is as parallel as the rest, and each page is shuffled and parsed once.
+    A host has one wrapper, and its texts are counted over all its pages. Only its distinct layouts are aligned, in
+    groups whose wrappers are then merged, so the largest host is as parallel as the rest. Each page is parsed once.
 
     Null or empty html gives an empty text. A page without a host, or alone on it, is judged by its own markup.
-    Repeated rows each get their text, and copies of a page do not make its article look constant. A null id is
-    carried along. Other columns are ignored.
+    Repeated rows each get their text, and copies of a page count once. A null id is carried along. Other columns are
+    ignored.
     """
-    rows = pages.select(
-        "page_id", "url", "html",
-        F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host"),
-        F.xxhash64("page_id", "url").alias("draw"),
-    )
-    load = F.greatest(F.octet_length("html") / BYTES_PER_GROUP, F.lit(1 / pages_per_group)).cast("decimal(20, 9)")
-    hosts = materialise(rows.groupBy("host").agg(F.ceil(F.sum(load)).alias("groups")).where("groups > 1"), "hosts")
-    own_group = F.xxhash64("draw", "html")
-    group = F.when(F.isnull("host"), own_group).otherwise(F.pmod(own_group, F.coalesce("groups", F.lit(1))))
-    grouped = lookup(rows, hosts, "host", "draw").withColumn("group", group).drop("groups")
+    named_host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
+    own_host = F.expr("concat('/', sha2(coalesce(html, ''), 256))")
+    rows = pages.select("page_id", "url", F.coalesce(named_host, own_host).alias("host"), "html")
+    read = rows.mapInArrow(read_pages, StructType([*rows.drop("html").schema, *from_arrow_type(READ)]))
+    read = materialise(read, "pages")
+    verdicts = materialise_result(pages.sparkSession, lambda: _verdicts(read, pages_per_group), "verdicts")
+
+    judged = lookup(read.withColumn("draw", F.xxhash64("page_id", "url", "page")), verdicts, "layout", "draw")
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
-    extracted = dealt_by(grouped, "host", "group").applyInArrow(_extract_group, schema)
+    extracted = judged.select("page_id", "url", "tree", "verdicts").mapInArrow(apply_verdicts, schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _extract_group(pages: pa.Table) -> pa.Table:
-    pages = pages.sort_by([("draw", "ascending"), ("html", "ascending")])
-    htmls = pages["html"].fill_null("").combine_chunks().dictionary_encode()
-    texts = pa.array(main_texts(htmls.dictionary.to_pylist()), pa.string())
-    return pages.select(["page_id", "url"]).append_column("text", texts.take(htmls.indices))
+def _verdicts(pages: DataFrame, pages_per_group: int) -> DataFrame:
+    """For each ``layout``: the ``verdicts`` on its places, in their order, as JSON."""
+    layouts = _dealt_layouts(pages, pages_per_group)
+    wrappers = _wrappers(layouts, max(pages_per_group, 2))
+    copied = wrappers.selectExpr("host", "outline", "explode(sequence(0L, groups - 1)) AS group")
+    met = dealt_by(layouts, "host", "group").cogroup(dealt_by(copied, "host", "group"))
+    places = materialise(met.applyInArrow(place_layouts, from_arrow_type(PLACED)), "places")
+
+    slots = _judged_slots(_text_counts(_distinct_pages(pages), places), places)
+    judged = lookup(places, slots, "slot", "layout").withColumn("verdict", F.struct(*Verdict._fields))
+    return _by_layout(judged, "verdict").select("layout", F.to_json("verdicts").alias("verdicts"))
+
+
+def _dealt_layouts(pages: DataFrame, per_group: int) -> DataFrame:
+    """Each distinct layout with its ``group``, its host's ``groups``, and the ``own_labels`` that no other one has."""
+    layouts = materialise(pages.select("host", "layout", "outline", "labels").distinct(), "layouts")
+    labels = layouts.select("host", "layout", F.explode("labels").alias("label")).groupBy("host", "label")
+    own = labels.agg(F.min("layout").alias("layout"), F.count("*").alias("layouts")).where("layouts = 1")
+    own = own.groupBy("layout").agg(F.collect_list("label").alias("own_labels"))
+
+    load = F.greatest(F.octet_length("outline") / BYTES_PER_GROUP, F.lit(1 / per_group)).cast("decimal(20, 9)")
+    hosts = materialise(layouts.groupBy("host").agg(F.ceil(F.sum(load)).cast("long").alias("groups")), "hosts")
+    dealt = lookup(layouts.drop("labels"), hosts, "host", "layout").join(own, "layout", "left")
+    return materialise(dealt.withColumn("group", F.pmod(F.xxhash64("layout"), "groups")), "layouts")
+
+
+def _wrappers(layouts: DataFrame, per_merge: int) -> DataFrame:
+    """The ``outline`` of each host's wrapper. While it is in several ``parts``, they are merged so many at a time."""
+    whole, pending = [], layouts.withColumn("parts", F.col("groups"))
+    schema = "host string, groups long, parts long, group long, outline string"
+    while True:
+        merged = materialise(dealt_by(pending, "host", "group").applyInArrow(merge_outlines, schema), "wrappers")
+        whole.append(merged.where("parts = 1"))
+        pending = merged.where("parts > 1").selectExpr(
+            "host", "groups", f"(parts - 1) DIV {per_merge} + 1 AS parts", f"group DIV {per_merge} AS group",
+            "outline", "CAST(NULL AS array<string>) AS own_labels",
+        )
+        if pending.isEmpty():
+            return union_all(whole)
+
+
+def _distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each page once, without near copies of earlier ones of its host. Pages are in the order of their fingerprints."""
+    blocks = pages.select("host", "page", F.inline("blocks"))
+    firsts = blocks.groupBy("host", "text", "length").agg(F.min("page").alias("page"))
+    news = firsts.groupBy("host", "page").agg(F.sum("length").alias("new_chars"))
+    once = pages.select("host", "page", "layout", "own_chars", "blocks").distinct()
+    return once.join(news.hint("merge"), ["host", "page"]).where(F.col("new_chars") >= LEAST_NEW_SHARE * once.own_chars)
+
+
+def _text_counts(pages: DataFrame, places: DataFrame) -> DataFrame:
+    """On how many ``pages`` each ``text`` fills each ``slot``, and on how many it is the first to do so."""
+    slots = materialise(_by_layout(places, "slot"), "slots")
+    blocks = lookup(pages, slots, "layout", "page").select("slots", F.inline("blocks"))
+    counts = blocks.groupBy(F.expr("slots[place] AS slot"), "text", "length").agg(
+        F.count("*").alias("pages"), F.count_if("opens").alias("opened"),
+        F.sum("chars").alias("chars"), F.sum("linked").alias("linked"),
+    )
+    return materialise(counts, "texts")
+
+
+def _judged_slots(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each ``slot`` with the fields of a ``Verdict``, by the rules of ``Slot.judge``."""
+    weight = F.sum(F.col("length") * F.col("pages"))
+    totals = texts.groupBy("slot").agg(
+        F.sum("opened").alias("filled"), weight.alias("weight"),
+        F.sum("chars").alias("chars"), F.sum("linked").alias("linked"),
+    )
+    totals = materialise(totals, "totals")
+    recurring = lookup(texts.where("pages >= 2"), totals.select("slot", "filled"), "slot", "text")
+    constants = recurring.where(F.col("pages") >= CONSTANT_SHARE * F.col("filled")).groupBy("slot")
+    constants = constants.agg(F.collect_list("text").alias("constants"), weight.alias("recurring"))
+
+    slots = places.select("slot", "above", "in_headline").distinct()
+    slots = slots.join(totals, "slot", "left").join(constants, "slot", "left").fillna(0).withColumns({
+        "is_template": F.col("recurring") > TEMPLATE_SHARE * F.col("weight"),
+        "is_links": F.col("linked") > LINKED_SHARE * F.col("chars"),
+        "constants": F.coalesce("constants", F.array()),
+    })
+    slots = materialise(slots.withColumnRenamed("filled", "pages"), "slots")
+    shares = slots.withColumn("holder", F.explode(F.array_append("above", F.col("slot"))))
+    below = shares.groupBy("holder").agg(
+        F.expr("sum(if(is_template, 0, greatest(chars - linked - recurring, 0))) AS varying_chars"),
+        F.expr("bool_or(in_headline AND NOT is_template AND holder != slot) AS has_headline"),
+    )
+    judged = slots.join(below.withColumnRenamed("holder", "slot"), "slot")
+    return materialise(judged.select("slot", *Verdict._fields), "slots")
+
+
+def _by_layout(places: DataFrame, column: str) -> DataFrame:
+    """For each ``layout``: the values of ``column`` in the order of its places, named in the plural."""
+    ordered = F.array_sort(F.collect_list(F.struct("place", column)))
+    return places.groupBy("layout").agg(ordered[column].alias(f"{column}s"))

@@ -27,21 +27,35 @@ CONSTANT_SHARE = 0.6
 ARTICLE_SHARE, HEADLINED_SHARE = 0.7, 0.25
 # A text, or a slot, is a list of links if more than this share of it is linked.
 LINKED_SHARE = 0.7
-_LEAST_NEW_SHARE = 0.2
+# A slot is template if more than this share of its text is constant.
+TEMPLATE_SHARE = 0.9
+# A page is a near copy, and is not counted, unless this share of its text is on no earlier page.
+LEAST_NEW_SHARE = 0.2
 _LEAST_PAGES_FOR_PROSE = 4
 
 
 def main_texts(htmls: list[str | None]) -> list[str]:
     """The main text of each of some pages of one site, by the wrapper that all of them induce."""
-    pages = [parse(html, FURNITURE_WORDS) for html in htmls]
+    pages = [read_page(html) for html in htmls]
     wrapper, slot_of = Slot(pages[0]), {}
     for page in pages:
-        _remove_furniture(page)
         wrapper.absorb([page], slot_of)
     for page in _distinct_pages(pages):
         _observe(page, slot_of)
     wrapper.judge()
-    return ["\n\n".join(_content(page, slot_of)) for page in pages]
+    return [main_text(page, slot_of) for page in pages]
+
+
+def read_page(html: str | None) -> Node:
+    """The tree of a page without the parts that its markup names as furniture."""
+    page = parse(html, FURNITURE_WORDS)
+    _remove_furniture(page)
+    return page
+
+
+def main_text(page: Node, slot_of: dict) -> str:
+    """The main text of a page, given the judged slot of each of its nodes."""
+    return "\n\n".join(_content(page, slot_of))
 
 
 class Slot:
@@ -55,7 +69,7 @@ class Slot:
         self.pages = self.chars = self.linked = self.varying_chars = 0
         self.is_template = self.is_links = self.has_headline = False
 
-    def absorb(self, run: list[Node], slot_of: dict[Node, Slot]) -> None:
+    def absorb(self, run: list[Node | Slot], slot_of: dict[Node | Slot, Slot]) -> None:
         """Align these nodes' children with this slot's, and add slots for those that have no counterpart."""
         for node in run:
             slot_of[node] = self
@@ -89,7 +103,7 @@ class Slot:
         """Decide from the observed pages which slots are template, and how much varying text lies below each."""
         enough = max(2, CONSTANT_SHARE * self.pages)
         recurring = sum(len(text) * pages for text, pages in self.texts.items() if pages >= enough)
-        self.is_template = recurring > 0.9 * sum(len(text) * pages for text, pages in self.texts.items())
+        self.is_template = recurring > TEMPLATE_SHARE * sum(len(text) * pages for text, pages in self.texts.items())
         self.is_links = self.linked > LINKED_SHARE * self.chars
         self.varying_chars = 0 if self.is_template else max(self.chars - self.linked - recurring, 0)
         for child in self.children:
@@ -101,7 +115,7 @@ class Slot:
         return self.texts[text] >= max(2, CONSTANT_SHARE * self.pages)
 
 
-def tree_matching(slots: list[Slot], nodes: list[Node]) -> tuple[int, dict[int, int]]:
+def tree_matching(slots: list[Slot], nodes: list[Node | Slot]) -> tuple[int, dict[int, int]]:
     """Simple tree matching (Yang, 1991) of two rows of siblings.
 
     Returns the most pairs of like nodes that keep both order and ancestry, and for each matched one of ``nodes`` the
@@ -176,7 +190,7 @@ def _distinct_pages(pages: list[Node]) -> Iterator[Node]:
     seen: set[str] = set()
     for page in pages:
         own = {block.text for block in page.blocks()}
-        if sum(map(len, own - seen)) >= _LEAST_NEW_SHARE * sum(map(len, own)):
+        if sum(map(len, own - seen)) >= LEAST_NEW_SHARE * sum(map(len, own)):
             seen |= own
             yield page
 
@@ -217,7 +231,7 @@ def _region(node: Node, slot_of: dict[Node, Slot]) -> Node:
         share = slot.varying_chars / max(around.varying_chars, 1)
         enough = HEADLINED_SHARE if slot.has_headline else ARTICLE_SHARE
         holds_article = slot.has_headline == around.has_headline and share >= enough
-        if holds_article and len(run) == 1 and slot.tag in _CONTAINER_TAGS and len(run[0].blocks()) > 1:
+        if holds_article and len(run) == 1 and run[0].tag in _CONTAINER_TAGS and len(run[0].blocks()) > 1:
             return _region(run[0], slot_of)
     return node
 
