@@ -85,5 +85,16 @@ def test_components_are_the_same_in_one_task_and_in_passes(spark, monkeypatch, l
     assert found[1] in (1, 3, 7, 9) and found[20] in (20, 21)
 
 
+def test_each_partition_is_contracted_and_joins_unite_them(spark, monkeypatch):
+    joined, join = [], components.connected_components
+    monkeypatch.setattr(components, "connected_components", lambda edges: joined.append(edges.count()) or join(edges))
+    chains = spark.range(400, numPartitions=4).where("id != 250").selectExpr("id AS a", "id + 1 AS b")
+    found = sorted(map(tuple, components.components_of(chains).collect()))
+    first, second = found[0][1], found[-1][1]
+    assert found == [(node, first if node <= 250 else second) for node in range(401)]
+    assert 0 <= first <= 250 < second <= 400
+    assert joined == [3]
+
+
 def test_no_rows(spark):
     assert near_duplicates(documents_of(spark, [])).collect() == []

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
-from tillhouse.sources.folders import materialise
+from tillhouse.operators.lookup import lookup
+from tillhouse.sources.folders import materialise, materialise_result
 
 # So many links take a task about 100 MB and a second.
 LINKS_PER_TASK = 1_000_000
@@ -18,14 +21,33 @@ LINKS_PER_TASK = 1_000_000
 def components_of(links: DataFrame) -> DataFrame:
     """For stored links ``(a, b)``: a stored table of each linked ``node`` and its ``component``, one of its nodes.
 
-    Links that were counted to fit a task are resolved in one. Any more are contracted in distributed passes.
+    Each partition first contracts its own links to roots. Roots that share a node are then united by joins.
     """
-    if links.count() > LINKS_PER_TASK:
-        return connected_components(links)
-    return materialise(links.coalesce(1).mapInArrow(_resolve, "node long, component long"), "components")
+    return materialise_result(links.sparkSession, lambda: _united(links), "components")
 
 
-def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _united(links: DataFrame) -> DataFrame:
+    contract = partial(_contract, at_once=LINKS_PER_TASK)
+    roots = materialise(links.mapInArrow(contract, "node long, root long"), "roots")
+    nodes = materialise(roots.groupBy("node").agg(F.min("root").alias("least")), "nodes")
+    bridges = roots.join(nodes, "node").where("root != least").selectExpr("root AS a", "least AS b")
+    united = connected_components(bridges).withColumnRenamed("node", "least")
+    return lookup(nodes, united, "least", "node").select("node", F.coalesce("component", "least").alias("component"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Resolve about so many links at a time, so that a partition of any size fits its task."""
+    held, links = [], 0
+    for batch in batches:
+        held.append(batch)
+        links += len(batch)
+        if links >= at_once:
+            yield _resolve(held)
+            held, links = [], 0
+    yield _resolve(held)
+
+
+def _resolve(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Hang each root under the least root that it is linked to, and shorten the paths, until no link is left."""
     ends = np.hstack([np.zeros((2, 0), np.int64), *(np.stack([batch["a"], batch["b"]]) for batch in batches)])
     nodes, links = np.unique(ends.ravel(), return_inverse=True)
@@ -36,4 +58,4 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = root[root]
         links = root[links]
         links = links[:, links[0] != links[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return pa.record_batch({"node": nodes, "root": nodes[root]})
