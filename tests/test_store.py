@@ -1,6 +1,7 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet
 import pytest
 from pyspark import TaskContext
 
@@ -151,3 +152,12 @@ def test_an_empty_pointer_leads_to_the_latest_complete_edition(spark, tmp_path):
     (folder / "edition-000002").write_text("half", "")
     (folder / "CURRENT").fill_with("")
     assert current_edition(folder) == complete
+
+
+def test_rising_ids_and_repeated_amounts_take_little_room_and_other_tools_read_them(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "cast(hash(id) % 99 / 7 AS decimal(38,24)) AS amount")
+    with Batch(spark, str(tmp_path), REBUILD) as batch:
+        batch.replace("amounts", rows)
+    (file,) = tmp_path.glob("amounts/*/*.parquet")
+    assert file.stat().st_size < 200_000
+    assert pyarrow.parquet.read_table(file)["amount"].to_pylist() == [row.amount for row in rows.collect()]

@@ -12,7 +12,7 @@ from tillhouse.analytics.cubes import cube_procurement, cube_sales
 from tillhouse.model.schema import CUSTOMER, ORDERS, SALES, STORE
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.versions import VERSION_COLUMNS
-from tillhouse.plans.end_to_end import warehouse_end_to_end
+from tillhouse.plans.end_to_end import reporting_refresh, warehouse_end_to_end
 from tillhouse.plans.export import EXPORT_CHECKS, export_tables, publish_views, query_warehouse
 from tillhouse.plans.load import WarehouseLoad, load_new_extracts, load_warehouse, open_batch, star_tables
 from tillhouse.plans.partial import load_tables
@@ -20,7 +20,7 @@ from tillhouse.plans.validation import SUMMARY_FILE, validate_warehouse
 from tillhouse.quality.checks import LOADED_MEASURES, negative_facts, negative_measure_report
 from tillhouse.quality.constraints import constraint_checks, key_checks
 from tillhouse.quality.reconciliation import load_reconciliation
-from tillhouse.sources.folders import Folder, current_edition
+from tillhouse.sources.folders import Folder, current_edition, new_edition
 from tillhouse.sources.raw import RawSource, SourceError
 from tillhouse.warehouse.gate import ConstraintError
 from tillhouse.warehouse.logs import ERROR_LOG, ISSUE_LOG
@@ -308,3 +308,14 @@ def test_the_validation_summary_names_the_batch_and_the_issue_groups(spark, full
     assert "- total quality issues: 6" in summary
     assert "- LOOKUP_NOT_FOUND (lookup, WARNING): 4" in summary
     assert "- fact_sales: 2" in summary and "- Unknown: net sales 20.00, gross profit 12.00" in summary
+
+
+def test_a_refresh_removes_the_editions_that_it_made_and_superseded_and_no_others(spark, tmp_path):
+    source_dir = write_source(tmp_path / "raw", raw_sales_transactions=[sale("t1"), sale("t2", extract_date=JULY)])
+    with new_edition(Folder(spark, str(tmp_path / "export"))) as earlier:
+        earlier.write_text("kept.csv", "")
+    figures = reporting_refresh(spark, source_dir, *(str(tmp_path / name) for name in ("store", "reports", "export")))
+    assert rows_of(figures.where("output_name = 'fact_sales'"), "row_count", "check_total") == [(1, 10), (2, 20)]
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/edition-*")) == [
+        "export/edition-000001", "export/edition-000003", "reports/edition-000002",
+    ]
