@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, rows_of, settings
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.first_wins import first_rows, mark_first_rows
+from tillhouse.operators.first_wins import can_mark_in_place, first_rows, mark_first_in_place, mark_first_rows
 from tillhouse.operators.frames import literal_rows, side_by_side, top_rows
 from tillhouse.operators.lookup import lookup, without_stored
 from tillhouse.operators.numbering import bucketed, fill_keys
 from tillhouse.operators.sequences import floored_balance, with_position, with_previous
 from tillhouse.operators.sizes import fits_broadcast
-from tillhouse.session import for_each
+from tillhouse.session import bounded_tasks, for_each
 from tillhouse.sources.folders import Folder, materialise, materialise_result, temporary_scratch
 
 
@@ -34,6 +34,31 @@ def test_first_rows_are_marked_exactly_while_hot_and_null_keys_are_spread(as_if_
     assert sum(sizes) == 300_000 and max(sizes) < 1.2 * sum(sizes) / len(sizes) and len(sizes) == 8
 
 
+@pytest.mark.parametrize("row_id", ["id - 9000", "xxhash64(id)"])
+@pytest.mark.parametrize("contends", ["true", "nullif(n % 3, 0) = 1"])
+def test_marks_made_in_place_equal_those_of_a_shuffle_for_any_row_ids(spark, row_id, contends):
+    rows = spark.range(20_000).selectExpr(f"{row_id} AS n", "nullif(hash(id) % 6000, 7) AS key")
+    arguments = rows, ["key"], "n", "is_first", contends
+    assert rows_of(mark_first_in_place(*arguments)) == rows_of(mark_first_rows(*arguments))
+
+
+def test_scattered_or_repeated_row_ids_are_not_marked_in_place(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        frames = [spark.range(20_000).selectExpr(f"{row_id} AS n") for row_id in ("id", "xxhash64(id)", "id DIV 2")]
+        assert [can_mark_in_place(rows, "n") for rows in frames] == [True, False, False]
+
+
+def test_a_larger_table_gets_more_tasks_and_the_session_gets_its_settings_back(spark):
+    names = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+    before = list(map(spark.conf.get, names))
+    with bounded_tasks(spark, 1000):
+        assert list(map(spark.conf.get, names)) == before
+    with pytest.raises(ZeroDivisionError), bounded_tasks(spark, 50_000, per_task=1000):
+        assert list(map(spark.conf.get, names)) == ["1000", "50"]
+        raise ZeroDivisionError
+    assert list(map(spark.conf.get, names)) == before
+
+
 def is_stored(rows) -> bool:
     return Folder(rows.sparkSession, rows.inputFiles()[0]).exists()
 

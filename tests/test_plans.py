@@ -6,8 +6,8 @@ from dataclasses import replace
 
 import pytest
 
-from tests.odd_rows import EXTRACTS
-from tests.support import AS_IF_LARGE, settings
+from tests.odd_rows import EXTRACTS, odd_rows
+from tests.support import AS_IF_LARGE, rows_of, settings, write_source
 from tillhouse.analytics import cubes
 from tillhouse.analytics.dashboard import FILTER_REACH, OPENING_SELECTION
 from tillhouse.analytics.fulfilment import delivery_by_center
@@ -20,8 +20,9 @@ from tillhouse.plans.load import open_batch
 from tillhouse.plans.partial import load_tables
 from tillhouse.sources.raw import RawSource
 from tillhouse.streaming.state import stage_arrivals
+from tillhouse.warehouse.facts import append_facts
 from tillhouse.warehouse.star import open_star
-from tillhouse.warehouse.store import Batch
+from tillhouse.warehouse.store import REBUILD, Batch
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -58,6 +59,28 @@ def test_staging_shuffles_whole_rows_once_and_gathers_no_frequent_id(spark, plan
     assert "TakeOrderedAndProject" in text and not re.search("SortMergeJoin|SinglePartition", text)
 
 
+@pytest.mark.parametrize("feed", [SALES.feed, DELIVERIES.feed], ids=lambda feed: feed.name)
+def test_staging_shuffles_only_ids_while_a_bit_for_each_row_can_be_broadcast(spark, plan, tmp_path, feed):
+    rows = [row | {"source_row_id": number} for number, row in enumerate(odd_rows()[feed.raw.name], -100)]
+    raw = spark.read.parquet(f"{write_source(tmp_path, **{feed.raw.name: rows})}/{feed.raw.name}.parquet")
+    expected = rows_of(stage(raw, feed))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        staged = stage(raw, feed)
+        above_marks, marks, _ = plan(staged, "simple").partition("BroadcastExchange")
+        assert marks and "Exchange" not in above_marks
+        assert rows_of(staged) == expected
+
+
+def test_finished_facts_are_stored_by_month_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(60, numPartitions=2).selectExpr(
+        "string(id) AS transaction_id", "make_date(2025, id % 3 + 1, 1) AS transaction_date", "id DIV 30 AS task"
+    )
+    with Batch(spark, str(tmp_path), REBUILD) as batch:
+        append_facts(batch, SALES, rows)
+    files = batch.read(SALES.table).selectExpr("input_file_name() AS file", "month_key", "task").distinct()
+    assert files.count() == files.select("file").distinct().count() == 6
+
+
 def test_a_small_table_is_staged_in_one_scan(spark, plan, source_dir):
     text = plan(stage(RawSource(spark, source_dir).read(SALES.feed.raw), SALES.feed), "simple")
     assert text.count("FileScan") == text.count("Exchange") == 1
