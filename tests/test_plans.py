@@ -16,6 +16,7 @@ from tillhouse.analytics.sales import executive_kpis, monthly_sales_trend, sales
 from tillhouse.model.feeds import TRANSACTION_FEEDS
 from tillhouse.model.schema import DELIVERIES, ORDERS, SALES
 from tillhouse.model.staging import stage, valid_rows
+from tillhouse.plans import partial
 from tillhouse.plans.load import open_batch
 from tillhouse.plans.partial import load_tables
 from tillhouse.sources.raw import RawSource
@@ -96,6 +97,24 @@ def test_a_date_is_parsed_once_however_often_it_is_used(spark, plan, source_dir)
     assert plan(monthly_sales_trend(spark, source_dir)).count("array_position") == 1
 
 
+def test_checks_of_ids_and_dates_parse_no_amounts(spark, plan, odd_source):
+    star, columns = open_star(spark, odd_source), ("transaction_id", "transaction_date", "store_id")
+    assert "gross_sale" not in plan(star.cleaned(SALES.feed, *columns))
+    assert rows_of(star.cleaned(SALES.feed, *columns)) == rows_of(star.cleaned(SALES.feed), *columns)
+
+
+def test_a_mart_cleans_its_facts_once_for_all_the_steps_that_read_them(spark, plan, odd_source, monkeypatch):
+    plans, load_facts = [], partial.load_facts
+
+    def watched(batch, facts, transformed, key_scan):
+        plans.append(plan(transformed(SALES.feed)))
+        return load_facts(batch, facts, transformed, key_scan)
+
+    monkeypatch.setattr(partial, "load_facts", watched)
+    partial.build_mart(spark, odd_source, facts=[SALES], calendar=True)
+    assert plans and not any("Exchange" in text or "RLIKE" in text for text in plans)
+
+
 def test_no_dimension_is_broadcast_beyond_the_size_limit(spark, plan, source_dir):
     with settings(spark, AS_IF_LARGE):
         text = plan(cubes.cube_sales(spark, source_dir), "simple")

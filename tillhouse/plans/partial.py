@@ -1,6 +1,6 @@
 """Loads of part of the model, straight from the raw tables: for a data mart, or to try out a change of rules.
 
-These use the same steps as the warehouse load but store no staging or transform tables on the way.
+These use the same steps as the warehouse load but keep no staging or transform tables.
 """
 
 from __future__ import annotations
@@ -8,13 +8,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model.feeds import FEEDS
+from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.model.schema import CALENDAR_TABLE, Dimension, Fact
+from tillhouse.model.staging import whole_valid_rows
+from tillhouse.model.transform import transform
 from tillhouse.plans.load import open_batch
-from tillhouse.session import at_once, for_each
-from tillhouse.sources.folders import scratch_folder
+from tillhouse.session import at_once, bounded_tasks, for_each
+from tillhouse.sources.folders import materialise, scratch_folder, temporary_scratch
 from tillhouse.sources.raw import RawSource
 from tillhouse.warehouse.dimensions import load_calendar, load_dimension
 from tillhouse.warehouse.facts import load_facts
@@ -30,22 +32,34 @@ def load_tables(
 
     A calendar that the warehouse has is kept up to date. With ``calendar`` it is loaded from all feeds.
     """
-    star = SourceStar(source)
+    star, with_calendar = SourceStar(source), calendar or batch.has(CALENDAR_TABLE)
+    fact_rows: dict[Feed, DataFrame] = {}
+
+    def clean(fact: Fact) -> None:
+        rows = transform(whole_valid_rows(source.read(fact.feed.raw), fact.feed), fact.feed)
+        read_again = with_calendar or fact.parent or batch.has(fact.table)
+        fact_rows[fact.feed] = materialise(rows, "facts") if read_again else rows
+
+    def transformed(feed: Feed) -> DataFrame:
+        return fact_rows[feed] if feed in fact_rows else star.transformed(feed)
 
     def load_members(dimension: Dimension) -> None:
         load_dimension(batch, dimension, star.transformed(dimension.feed), list(source.extract_rows))
 
     def load_star() -> None:
         for_each(batch.spark, filter(star.has, dimensions), load_members)
-        warnings = load_facts(batch, facts, star.transformed, lambda feed: partial(source.ids, feed.raw))
+        warnings = load_facts(batch, facts, transformed, lambda feed: partial(source.ids, feed.raw))
         if warnings:
             log_issues(batch, warnings)
 
     feeds = FEEDS if calendar else [target.feed for target in (*dimensions, *facts) if target.feed.raw.date_columns]
-    if feeds and (calendar or batch.has(CALENDAR_TABLE)):
-        at_once(batch.spark, [load_star, partial(load_calendar, batch, star.transformed, feeds)])
-    else:
-        load_star()
+    table_bytes = source.largest_bytes(target.feed.raw for target in (*dimensions, *facts))
+    with temporary_scratch(), bounded_tasks(batch.spark, table_bytes):
+        for_each(batch.spark, facts, clean)
+        if feeds and with_calendar:
+            at_once(batch.spark, [load_star, partial(load_calendar, batch, transformed, feeds)])
+        else:
+            load_star()
 
 
 def build_mart(

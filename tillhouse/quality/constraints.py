@@ -45,9 +45,10 @@ def constraint_checks(spark: SparkSession, location: str) -> DataFrame:
         }
         if fact.parent:
             referred[fact.parent.id_column] = warehouse.read(fact.parent.table).select(fact.parent.id_column)
+        staged = before_load.cleaned(fact.feed, *dict.fromkeys([fact.id_column, *FILLED_COLUMNS[fact], *referred]))
         counts = [
             _violations(rows, fact.id_column, FILLED_COLUMNS[fact], referred).toDF(*_CHECK, f"{state}_violations")
-            for state, rows in (("staged", before_load.cleaned(fact.feed)), ("loaded", warehouse.read(fact.table)))
+            for state, rows in (("staged", staged), ("loaded", warehouse.read(fact.table)))
         ]
         return materialise(side_by_side(counts, _CHECK).selectExpr(f"'{fact.feed.raw.name}' AS source_table", "*"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import CALENDAR_ATTRIBUTES, calendar_columns
 from tillhouse.model.feeds import Feed
 from tillhouse.model.schema import MONTH_KEY, UNKNOWN_KEY, Dimension, Fact
-from tillhouse.model.staging import cleaned_rows, valid_rows
+from tillhouse.model.staging import cleaned_columns, cleaned_rows, valid_rows
 from tillhouse.model.transform import transform
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import KeyScan, lookup
@@ -45,8 +45,8 @@ class Star(ABC):
         """The current version of each member, without the Unknown member."""
 
     @abstractmethod
-    def cleaned(self, feed: Feed) -> DataFrame:
-        """The cleaned source rows of the latest load, valid or not."""
+    def cleaned(self, feed: Feed, *columns: str) -> DataFrame:
+        """The cleaned source rows of the latest load, valid or not; only the ``columns``, if any are named."""
 
     @abstractmethod
     def _link(self, dimension: Dimension, columns: Sequence[str]) -> tuple[str, DataFrame] | None:
@@ -154,8 +154,8 @@ class StoredStar(Star):
     def members(self, dimension: Dimension) -> DataFrame:
         return current_members(self.warehouse, dimension).where(f"{dimension.key} != {UNKNOWN_KEY}")
 
-    def cleaned(self, feed: Feed) -> DataFrame:
-        return self.warehouse.read(feed.staging_table)
+    def cleaned(self, feed: Feed, *columns: str) -> DataFrame:
+        return self.warehouse.read(feed.staging_table).select(list(columns) or "*")
 
     def _link(self, dimension: Dimension, columns: Sequence[str]) -> tuple[str, DataFrame] | None:
         return None if columns == [dimension.id_column] else (dimension.key, self.warehouse.read(dimension.table))
@@ -210,8 +210,9 @@ class SourceStar(Star):
     def members(self, dimension: Dimension) -> DataFrame:
         return self.transformed(dimension.feed).where(f"{dimension.id_column} != '{dimension.unknown_id}'")
 
-    def cleaned(self, feed: Feed) -> DataFrame:
-        return cleaned_rows(self.source.read(feed.raw), feed)
+    def cleaned(self, feed: Feed, *columns: str) -> DataFrame:
+        raw = self.source.read(feed.raw)
+        return cleaned_columns(raw, feed, columns) if columns else cleaned_rows(raw, feed)
 
     def _link(self, dimension: Dimension, columns: Sequence[str]) -> tuple[str, DataFrame]:
         return dimension.id_column, self.members(dimension)
