@@ -81,3 +81,11 @@ def test_an_early_check_stands_only_until_the_star_changes_again(spark, mart, mo
                 patch.setattr(gate, "violations", lambda batch: pytest.fail("the same rows were checked twice"))
                 batch.check()
             batch.append(CALENDAR_TABLE, mart.read(CALENDAR_TABLE).limit(1))
+
+
+def test_a_fact_key_that_a_batch_gives_out_twice_is_refused(spark, mart):
+    with pytest.raises(ConstraintError, match="^fact_sales.sales_key fails unique 2 times$"):
+        with CheckedBatch(spark, mart.root.path, INCREMENTAL) as batch:
+            key = str(batch.last_key(SALES.table) + 1)
+            changes = [{"transaction_id": f"'{name}'", SALES.key: key} for name in "xyz"]
+            batch.append(SALES.table, variants(mart.read(SALES.table).limit(1), *changes), SALES.key)

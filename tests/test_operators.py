@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, rows_of, settings
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.first_wins import can_mark_in_place, first_rows, mark_first_in_place, mark_first_rows
+from tillhouse.operators.first_wins import (
+    can_mark_in_place, count_repeats, first_rows, mark_first_in_place, mark_first_rows,
+)
 from tillhouse.operators.frames import literal_rows, side_by_side, top_rows
 from tillhouse.operators.lookup import lookup, without_stored
 from tillhouse.operators.numbering import bucketed, fill_keys
@@ -59,6 +61,12 @@ def test_a_larger_table_gets_more_tasks_and_the_session_gets_its_settings_back(s
     assert list(map(spark.conf.get, names)) == before
 
 
+@pytest.mark.parametrize("number", ["id", "nullif(hash(id) % 300, 5)", "xxhash64(id % 900)", "bigint(NULL)"])
+def test_repeats_of_any_integers_are_counted_exactly(spark, number):
+    rows = spark.range(1000).selectExpr(f"{number} AS n")
+    assert rows_of(count_repeats(rows, "n")) == rows_of(rows, "count(n) - count(DISTINCT n)")
+
+
 def is_stored(rows) -> bool:
     return Folder(rows.sparkSession, rows.inputFiles()[0]).exists()
 
