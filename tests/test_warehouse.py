@@ -16,10 +16,12 @@ from tillhouse.plans.end_to_end import reporting_refresh, warehouse_end_to_end
 from tillhouse.plans.export import EXPORT_CHECKS, export_tables, publish_views, query_warehouse
 from tillhouse.plans.load import WarehouseLoad, load_new_extracts, load_warehouse, open_batch, star_tables
 from tillhouse.plans.partial import load_tables
+from tillhouse.plans.recovery import warehouse_restart
 from tillhouse.plans.validation import SUMMARY_FILE, validate_warehouse
 from tillhouse.quality.checks import LOADED_MEASURES, negative_facts, negative_measure_report
 from tillhouse.quality.constraints import constraint_checks, key_checks
 from tillhouse.quality.reconciliation import load_reconciliation
+from tillhouse.session import FILE_BYTES_PER_TASK, shuffle_partitions
 from tillhouse.sources.folders import Folder, current_edition, new_edition
 from tillhouse.sources.raw import RawSource, SourceError
 from tillhouse.warehouse.gate import ConstraintError
@@ -319,3 +321,13 @@ def test_a_refresh_removes_the_editions_that_it_made_and_superseded_and_no_other
     assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/edition-*")) == [
         "export/edition-000001", "export/edition-000003", "reports/edition-000002",
     ]
+
+
+def test_the_load_that_a_drill_breaks_off_sizes_its_tasks_like_any_other(spark, empty_source, monkeypatch):
+    def stop(load):
+        raise InterruptedError(f"{shuffle_partitions(spark)} tasks")
+
+    monkeypatch.setattr(Folder, "size", lambda folder: 500 * FILE_BYTES_PER_TASK)
+    monkeypatch.setattr(WarehouseLoad, "stage_and_load_dimensions", stop)
+    with pytest.raises(InterruptedError, match="^500 tasks$"):
+        warehouse_restart(spark, empty_source)
