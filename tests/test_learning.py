@@ -150,6 +150,14 @@ def test_customers_with_few_candidates_get_them_all_also_when_histories_are_spli
     assert offered
 
 
+def test_candidates_are_summed_scored_and_cut_without_being_shuffled(spark, odd_source, capsys):
+    with settings(spark, AS_IF_LARGE):
+        product_recommendations(spark, odd_source).explain()
+    above_candidates, unpacked, _ = capsys.readouterr().out.partition("Generate inline")
+    _, below_last_shuffle = above_candidates.split("Exchange")
+    assert unpacked and "row_number" in below_last_shuffle and "HashAggregate" in below_last_shuffle
+
+
 def test_held_out_rows_change_no_score(spark, odd_source, tmp_path):
     held_out = {
         row["source_row_id"]

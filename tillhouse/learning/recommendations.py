@@ -8,6 +8,7 @@ each rule that leads to it from something the customer has bought. Its cost is l
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from tillhouse.model.schema import SALES, UNKNOWN_ID
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sequences import with_position
-from tillhouse.session import at_once
+from tillhouse.session import at_once, bounded_tasks, shuffle_partitions
 from tillhouse.sources.folders import materialise
 from tillhouse.sources.tables import ROW_ID
 from tillhouse.warehouse.star import open_star
@@ -28,6 +29,10 @@ OFFERS = 10
 RULE_WEIGHT = 0.25
 # A longer history, such as that of a shared card, is shared by tasks in parts of this size. No result depends on it.
 PRODUCTS_PER_PART = 1_000
+# About what the pairs and candidates of one purchase would take in a file. Only the number of tasks depends on it.
+BYTES_PER_PURCHASE = 160
+
+_PART = ("customer_id", "part")
 
 
 class RuleSettings(NamedTuple):
@@ -60,31 +65,57 @@ def product_recommendations(
         F.min("full_date").alias("day"), F.min(ROW_ID).alias(ROW_ID)
     )
     owned = materialise(first_purchases, "purchases")
-    histories = owned.groupBy("customer_id").agg(
-        F.count("*").alias("products"), F.expr(f"ceil(count(*) / {PRODUCTS_PER_PART})").alias("parts")
-    )
-    rules, popularity = at_once(spark, [lambda: _rules(owned, settings), lambda: _popularity(owned)])
-
-    by_rule = lookup(owned, rules, "product_id", ROW_ID, "inner").selectExpr("customer_id", "inline(consequents)")
-    evidence = union_all([
-        by_rule,
-        _most_popular(histories, popularity, offers),
-        owned.selectExpr("customer_id", "product_id", "true AS is_owned"),
-    ])
-    candidates = evidence.groupBy("customer_id", "product_id").agg(
-        F.zeroifnull(F.sum("confidence")).alias("confidence"), F.max("is_owned").alias("is_owned")
-    ).where("is_owned IS NULL")
-
-    shares = popularity.select("product_id", "share")
-    scored = lookup(candidates, shares, "product_id", "customer_id", key_scan=lambda _: owned).withColumn(
-        "score", F.expr(f"share + {RULE_WEIGHT} * double(confidence)")
+    with bounded_tasks(spark, owned.count() * BYTES_PER_PURCHASE):
+        popularity, histories = at_once(spark, [lambda: _popularity(owned), lambda: _histories(owned)])
+        rules = _rules(owned, popularity, settings)
+        evidence = union_all([_by_purchase(owned, histories, rules), _most_popular(histories, popularity, offers)])
+        # The one shuffle of the evidence: a part's candidates are then summed, scored and cut where they are.
+        entries = evidence.repartition(shuffle_partitions(spark), *_PART).selectExpr(*_PART, "inline(entries)")
+
+    candidates = entries.groupBy(*_PART, "product_id").agg(
+        F.expr(f"max(share) + {RULE_WEIGHT} * double(sum(confidence)) AS score"),
+        F.expr("any(share IS NULL) AS is_owned"),
+    ).where("NOT is_owned")
+    best = _best(_best(candidates, _PART, offers), ["customer_id"], offers)
+    return best.select("customer_id", "position", "product_id", "score")
+
+
+def _best(scored: DataFrame, group: Sequence[str], offers: int) -> DataFrame:
+    by_score = Window.partitionBy(F.xxhash64(*group), *group).orderBy(F.desc("score"), "product_id")
+    return scored.withColumn("position", F.row_number().over(by_score)).where(F.col("position") <= offers)
+
+
+def _entry(product: str, share: str, confidence: str = "0") -> str:
+    """SQL for a piece of evidence about a product. One without a share says that the customer owns it.
+
+    Confidences are exact decimals so that their sums, and with them the order of ties, are reproducible.
+    """
+    exact = f"cast({confidence} AS decimal(7,6))"
+    return f"struct({product} AS product_id, double({share}) AS share, {exact} AS confidence)"
+
+
+def _histories(owned: DataFrame) -> DataFrame:
+    """Each ``customer_id`` with the number of their ``products``, and of the ``parts`` that share their candidates."""
+    sizes = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
+    return materialise(sizes.withColumn("parts", F.expr(f"ceil(products / {PRODUCTS_PER_PART})")), "histories")
+
+
+def _by_purchase(owned: DataFrame, histories: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``entries`` for each purchase and its rules. They travel as one row, unless the history has several parts."""
+    split = materialise(histories.where("parts > 1").select("customer_id", "parts"), "long-histories")
+    purchases = lookup(owned, split, "customer_id", ROW_ID)
+    ruled = lookup(purchases, rules, "product_id", ROW_ID, key_scan=lambda _: owned).withColumn(
+        "entries", F.expr(f"concat(array({_entry('product_id', 'NULL')}), coalesce(consequents, array()))")
     )
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    ranked = scored.select("customer_id", position.alias("position"), "product_id", "score")
-    return ranked.where(F.col("position") <= offers)
+    bundles = "if(parts IS NULL, array(entries), transform(entries, entry -> array(entry)))"
+    return _in_parts(ruled.selectExpr("customer_id", "parts", f"explode({bundles}) AS entries"))
+
 
+def _in_parts(evidence: DataFrame) -> DataFrame:
+    return evidence.selectExpr("customer_id", "pmod(hash(entries[0].product_id), nvl(parts, 1)) AS part", "entries")
 
-def _rules(owned: DataFrame, settings: RuleSettings) -> DataFrame:
+
+def _rules(owned: DataFrame, popularity: DataFrame, settings: RuleSettings) -> DataFrame:
     """Each ``product_id`` with the ``consequents`` of its rules.
 
     Purchases are numbered within their history and meet on customer and number, so no history gathers in one task.
@@ -95,15 +126,18 @@ def _rules(owned: DataFrame, settings: RuleSettings) -> DataFrame:
         "customer_id", "product_id AS a", f"explode(sequence(turn + 1, turn + {settings.successors})) AS turn"
     )
     pairs = reaching.join(numbered.withColumnRenamed("product_id", "b"), ["customer_id", "turn"]).selectExpr(
-        "stack(2, a, b, b, a) AS (product_id, consequent)"
+        "least(a, b) AS a", "greatest(a, b) AS b"
+    )
+    counts = materialise(pairs.groupBy("a", "b").agg(F.count("*").alias("support")), "pairs").selectExpr(
+        "stack(2, a, b, b, a) AS (product_id, consequent)", "support"
     )
-    counts = materialise(pairs.groupBy("product_id", "consequent").agg(F.count("*").alias("support")), "pairs")
-    totals = counts.groupBy("product_id").agg(F.sum("support").alias("pairs"))
+    totals = materialise(counts.groupBy("product_id").agg(F.sum("support").alias("pairs")), "totals")
     supported = lookup(counts.where(f"support >= {settings.min_support}"), totals, "product_id", "consequent")
-    # Confidences are exact decimals so that their sums, and with them the order of ties, are reproducible.
-    rule = F.expr("struct(consequent AS product_id, cast(support / pairs AS decimal(7,6)) AS confidence)")
     confident = supported.where(f"support >= {settings.min_confidence} * pairs")
-    return materialise(confident.groupBy("product_id").agg(F.collect_list(rule).alias("consequents")), "rules")
+    shares = popularity.selectExpr("product_id AS consequent", "share")
+    rules = lookup(materialise(confident, "confident"), shares, "consequent", "product_id")
+    consequents = F.expr(f"collect_list({_entry('consequent', 'share', 'support / pairs')}) AS consequents")
+    return rules.groupBy("product_id").agg(consequents)
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -115,6 +149,16 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 def _most_popular(histories: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
     """For each customer, so many of the most popular products that ``offers`` remain even if they own all others."""
-    parts = histories.selectExpr("*", "explode(sequence(1, parts)) AS part").repartition("customer_id", "part")
-    ranks = parts.selectExpr("customer_id", f"explode(sequence(part, products + {offers}, parts)) AS rank")
-    return lookup(ranks, popularity.select("rank", "product_id"), "rank", "customer_id", "inner").drop("rank")
+    entry = _entry("product_id", "share")
+    # A history of one part never reaches beyond this short list.
+    leading = popularity.where(f"rank <= {PRODUCTS_PER_PART + offers}").selectExpr(
+        f"sort_array(collect_list(struct(rank, {entry} AS entry))).entry AS entries"
+    )
+    shallow = histories.where("parts = 1").crossJoin(F.broadcast(leading)).withColumn(
+        "entries", F.expr(f"slice(entries, 1, greatest(products + {offers}, 1))")
+    )
+    split = histories.where("parts > 1")
+    parts = split.selectExpr("*", "explode(sequence(1, parts)) AS part").repartition("customer_id", "part")
+    ranks = parts.selectExpr("customer_id", "parts", f"explode(sequence(part, products + {offers}, parts)) AS rank")
+    deep = lookup(ranks, popularity, "rank", "customer_id", "inner").withColumn("entries", F.expr(f"array({entry})"))
+    return _in_parts(shallow).union(_in_parts(deep))
