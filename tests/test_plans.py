@@ -19,6 +19,7 @@ from tillhouse.model.staging import stage, valid_rows
 from tillhouse.plans import partial
 from tillhouse.plans.load import open_batch
 from tillhouse.plans.partial import load_tables
+from tillhouse.quality import constraints
 from tillhouse.sources.raw import RawSource
 from tillhouse.streaming.state import stage_arrivals
 from tillhouse.warehouse.facts import append_facts
@@ -115,6 +116,12 @@ def test_a_mart_cleans_its_facts_once_for_all_the_steps_that_read_them(spark, pl
     assert plans and not any("Exchange" in text or "RLIKE" in text for text in plans)
 
 
+def test_the_keys_of_a_fact_are_checked_without_shuffling_a_row_for_each(spark, plan, sample_warehouse):
+    report = constraints._violations(open_star(spark, sample_warehouse).facts(SALES), SALES.key)
+    assert f"hashpartitioning({SALES.key}" not in plan(report)
+    assert rows_of(report) == [("not_null", SALES.key, 0), ("unique", SALES.key, 0)]
+
+
 def test_no_dimension_is_broadcast_beyond_the_size_limit(spark, plan, source_dir):
     with settings(spark, AS_IF_LARGE):
         text = plan(cubes.cube_sales(spark, source_dir), "simple")

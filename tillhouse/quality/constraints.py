@@ -6,10 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.model.schema import (
     CALENDAR_TABLE, DELIVERIES, DIMENSIONS, FACTS, INVENTORY, ORDERS, PROCUREMENT, SALES, Fact,
 )
+from tillhouse.operators.first_wins import count_repeats
 from tillhouse.operators.frames import side_by_side, union_all
 from tillhouse.operators.versions import IS_CURRENT, START, VERSION_COLUMNS
 from tillhouse.plans.partial import mart_at
@@ -111,15 +113,20 @@ def _violations(
 
     ``referred`` gives, for each referring column, the values that it may have.
     """
-    checks = {("unique", unique): f"count({unique}) - count(DISTINCT {unique})"}
-    checks |= {("not_null", name): f"count_if({name} IS NULL)" for name in (unique, *filled)}
-    results = [_counted(rows, checks)]
+    checks = {("not_null", name): f"count_if({name} IS NULL)" for name in (unique, *filled)}
+    results = [_repeat_violations(rows, unique), _counted(rows, checks)]
     if referred:
         checks = {("reference", name): f"zeroifnull(sum(if(name = '{name}', uses, 0)))" for name in referred}
         results.append(_counted(_dangling_values(rows, referred), checks))
     return union_all(results)
 
 
+def _repeat_violations(rows: DataFrame, unique: str) -> DataFrame:
+    if isinstance(rows.schema[unique].dataType, IntegralType):
+        return _counted(count_repeats(rows, unique), {("unique", unique): "repeats"})
+    return _counted(rows, {("unique", unique): f"count({unique}) - count(DISTINCT {unique})"})
+
+
 def _counted(rows: DataFrame, checks: Mapping[tuple[str, str], str]) -> DataFrame:
     """One row for each check and column, with the value of its SQL aggregate over ``rows``."""
     results = ", ".join(f"struct('{check}', '{column}', {count})" for (check, column), count in checks.items())
