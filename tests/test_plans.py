@@ -19,7 +19,7 @@ from tillhouse.model.staging import stage, valid_rows
 from tillhouse.plans import partial
 from tillhouse.plans.load import open_batch
 from tillhouse.plans.partial import load_tables
-from tillhouse.quality import constraints
+from tillhouse.quality import constraints, profile
 from tillhouse.sources.raw import RawSource
 from tillhouse.streaming.state import stage_arrivals
 from tillhouse.warehouse.facts import append_facts
@@ -122,6 +122,21 @@ def test_the_keys_of_a_fact_are_checked_without_shuffling_a_row_for_each(spark,
     assert rows_of(report) == [("not_null", SALES.key, 0), ("unique", SALES.key, 0)]
 
 
+def test_a_source_that_outgrows_its_tasks_is_profiled_in_more_of_them(spark, data_dir, monkeypatch):
+    def profiled(tag):
+        context, status = spark.sparkContext, spark.sparkContext.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", tag)
+        rows = rows_of(profile.raw_value_profile(spark, str(data_dir / "sf0.01")))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        stages = {stage_id for job in status.getJobIdsForGroup(tag) for stage_id in status.getJobInfo(job).stageIds}
+        return rows, sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info)
+
+    expected, few_tasks = profiled("roomy")
+    monkeypatch.setattr(profile, "PROFILED_BYTES_PER_TASK", 16_384)
+    rows, many_tasks = profiled("tight")
+    assert rows == expected and many_tasks > 1.5 * few_tasks
+
+
 def test_no_dimension_is_broadcast_beyond_the_size_limit(spark, plan, source_dir):
     with settings(spark, AS_IF_LARGE):
         text = plan(cubes.cube_sales(spark, source_dir), "simple")

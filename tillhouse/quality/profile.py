@@ -13,6 +13,7 @@ from tillhouse.model.feeds import FEEDS
 from tillhouse.model.transform import UNKNOWN
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.plans.load import open_batch
+from tillhouse.session import bounded_tasks
 from tillhouse.sources.folders import materialise, scratch_folder
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import RAW_SALES, RawTable
@@ -23,6 +24,8 @@ HOT_KEY_COLUMNS = ("customer_id", "product_id", "store_id")
 HOT_KEY_SHARE = 0.01
 # The tasks' sketches are merged into this many, so that no task has to merge them all.
 MERGED_SKETCHES = 500
+# A task holds each different cell that it reads, and nearly all ids differ.
+PROFILED_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def raw_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,6 +56,9 @@ def raw_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     profile = values.groupBy("column_number").agg(
         *(F.sum(name).alias(name) for name in counts), F.count("value").alias("distinct_values")
     )
+    source_bytes = sum(source.folder(table).size() for table in tables)
+    with bounded_tasks(spark, source_bytes, PROFILED_BYTES_PER_TASK, short_rows=True):
+        profile = materialise(profile, "profile")
     names = literal_rows(
         spark,
         [(number, table.name, name) for number, (table, name) in enumerate(columns)],

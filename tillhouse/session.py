@@ -42,9 +42,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def bounded_tasks(spark: SparkSession, table_bytes: int, per_task: int = FILE_BYTES_PER_TASK) -> Iterator[None]:
+def bounded_tasks(
+    spark: SparkSession, table_bytes: int, per_task: int = FILE_BYTES_PER_TASK, short_rows: bool = False
+) -> Iterator[None]:
     """Give the block's jobs more tasks, not larger ones, as the files of their largest table grow to ``table_bytes``.
 
+    Shuffled ``short_rows`` swell in memory as much as files do, so the same limit then holds for merging partitions.
     The session's settings are only ever tightened, and are put back at the end. No result depends on them.
     """
     current, wanted = spark._jsparkSession.sessionState().conf(), {}
@@ -52,6 +55,10 @@ def bounded_tasks(spark: SparkSession, table_bytes: int, per_task: int = FILE_BY
         wanted["spark.sql.files.maxPartitionBytes"] = per_task
     if (tasks := math.ceil(table_bytes / per_task)) > shuffle_partitions(spark):
         wanted["spark.sql.shuffle.partitions"] = tasks
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    if short_rows and per_task < min(table_bytes, as_bytes(spark.conf.get(merged))):
+        wanted[merged] = per_task
     before = {name: spark.conf.get(name) for name in wanted}
     try:
         for name, value in wanted.items():
