@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from tests.odd_rows import EXTRACTS, odd_rows
-from tests.support import AS_IF_LARGE, rows_of, settings, write_source
+from tests.support import AS_IF_LARGE, assert_as_defined, rows_of, settings, write_source
 from tillhouse.analytics import cubes
 from tillhouse.analytics.dashboard import FILTER_REACH, OPENING_SELECTION
 from tillhouse.analytics.fulfilment import delivery_by_center
@@ -137,6 +137,14 @@ def test_a_source_that_outgrows_its_tasks_is_profiled_in_more_of_them(spark, dat
     assert rows == expected and many_tasks > 1.5 * few_tasks
 
 
+def test_a_cube_of_a_large_raw_table_shuffles_only_ids_to_drop_copies(spark, plan, data_dir):
+    source_dir = str(data_dir / "sf0.01")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        cube = cubes.cube_sales(spark, source_dir)
+    assert not re.search(r"WindowGroupLimit \[\S+ transaction_id", plan(cube, "simple"))
+    assert_as_defined(cube, source_dir, "cube_sales")
+
+
 def test_no_dimension_is_broadcast_beyond_the_size_limit(spark, plan, source_dir):
     with settings(spark, AS_IF_LARGE):
         text = plan(cubes.cube_sales(spark, source_dir), "simple")
