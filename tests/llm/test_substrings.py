@@ -4,9 +4,10 @@ import random
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents_of, prose, with_clashing_columns, words_of
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_by
 from tillhouse.llm.queries import substring_dedup
 from tillhouse.llm.substrings import remove_repeats
+from tillhouse.sources.folders import materialise
 
 
 def brute_force(rows, window):
@@ -49,3 +50,12 @@ def test_white_space_stays_and_repeated_or_nameless_rows_are_defined(spark):
 
 def test_no_rows(spark):
     assert remove_repeats(documents_of(spark, [])).collect() == []
+
+
+def test_texts_without_repeats_enter_no_shuffle(as_if_large):
+    chance = random.Random(3)
+    rows = [(doc_id, f"{chance.randbytes(5000).hex()} end") for doc_id in range(200)]
+    documents, cleaned = materialise(documents_of(as_if_large, [*rows, (200, rows[0][1])])), []
+    _, size = shuffled_by(as_if_large, lambda: cleaned.extend(remove_repeats(documents, 2).collect()))
+    assert sorted((row.doc_id, row.text) for row in cleaned) == [*rows, (200, "")]
+    assert 0 < size < sum(len(text) for _, text in rows) / 10

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -87,6 +88,21 @@ def rows_of(frame, *columns) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def shuffled_by(spark, job) -> tuple[int, int]:
+    """The rows and the bytes that calling ``job`` writes to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stage_ids = {stage for each in status.getJobIdsForGroup(group) for stage in status.getJobInfo(each).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in stage_ids if status.getStageInfo(stage)]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 @contextmanager
 def settings(spark, values: dict):
     """Change session settings for the length of a block."""

@@ -15,6 +15,7 @@ from tillhouse.llm.arrays import offsets_of, ranges, run_starts, scramble
 from tillhouse.llm.corpus import bucket_count, dealt_by
 from tillhouse.llm.parcels import Dispatch, read_hashes, read_integers
 from tillhouse.llm.words import from_utf8, rabin_karp, routes, row_blocks, spaced_words
+from tillhouse.operators.sieve import mark_possible_matches
 from tillhouse.sources.folders import materialise
 
 # ``places`` packs the doc_id and start of some windows. They are yet to be counted if ``keys`` holds their hashes,
@@ -33,8 +34,10 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     spans = materialise(repeated_spans(texts, window), "spans")
-    marked = texts.where("doc_id IS NOT NULL").join(spans, "doc_id", "left")
-    marked = marked.unionByName(texts.where("doc_id IS NULL"), allowMissingColumns=True)
+    # Only texts that may have spans are shuffled. The spans are never broadcast, as their files understate their size.
+    sifted = mark_possible_matches(texts, spans, "doc_id", "_touched")
+    marked = sifted.where("_touched").join(spans.hint("merge"), "doc_id", "left")
+    marked = marked.unionByName(sifted.where("NOT _touched"), allowMissingColumns=True).drop("_touched")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     return marked.mapInArrow(_cut_spans, f"doc_id long, n_words long, n_removed long, text string, {_SPANS}")
 
