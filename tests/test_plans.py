@@ -15,7 +15,8 @@ from tillhouse.analytics.measures import bi_monthly_measures, bi_sliced_delivery
 from tillhouse.analytics.sales import executive_kpis, monthly_sales_trend, sales_by_channel
 from tillhouse.model.feeds import TRANSACTION_FEEDS
 from tillhouse.model.schema import DELIVERIES, ORDERS, SALES
-from tillhouse.model.staging import stage, valid_rows
+from tillhouse.model.staging import stage, valid_rows, whole_valid_rows
+from tillhouse.model.transform import transform
 from tillhouse.plans import partial
 from tillhouse.plans.load import open_batch
 from tillhouse.plans.partial import load_tables
@@ -206,3 +207,14 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, plan, source_d
     frames += [cube.rows(open_star(spark, source_dir)) for cube in cubes.CUBES]
     longest = [max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(frame, "codegen")))) for frame in frames]
     assert max(longest) < LONGEST_COMPILED_METHOD, longest
+
+
+@pytest.mark.parametrize("feed", TRANSACTION_FEEDS, ids=lambda feed: feed.name)
+def test_the_methods_that_clean_a_large_table_in_place_are_compiled_too(spark, plan, tmp_path, feed):
+    rows = [{feed.id_column: str(number)} for number in range(100)]
+    raw = spark.read.parquet(f"{write_source(tmp_path, **{feed.raw.name: rows})}/{feed.raw.name}.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        for frame in (stage(raw, feed), transform(whole_valid_rows(raw, feed), feed)):
+            assert "getbit" in plan(frame)
+            lengths = re.findall(r"maxMethodCodeSize:(\d+)", plan(frame, "codegen"))
+            assert max(map(int, lengths)) < LONGEST_COMPILED_METHOD
