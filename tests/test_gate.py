@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, write_source
+from tests.support import rows_of, shuffled_by, write_source
 from tests.tiny_shop import TINY_SHOP
 from tillhouse.model.schema import CALENDAR_TABLE, CHANNEL, CUSTOMER, DELIVERIES, ORDERS, SALES
 from tillhouse.plans.partial import build_mart
@@ -89,3 +89,26 @@ def test_a_fact_key_that_a_batch_gives_out_twice_is_refused(spark, mart):
             key = str(batch.last_key(SALES.table) + 1)
             changes = [{"transaction_id": f"'{name}'", SALES.key: key} for name in "xyz"]
             batch.append(SALES.table, variants(mart.read(SALES.table).limit(1), *changes), SALES.key)
+
+
+def test_repeated_ids_are_found_without_shuffling_the_ids(as_if_large, tmp_path):
+    def sales(start, end, number="id"):
+        filled = [f"1 AS {column}" for column in SALES.required]
+        return as_if_large.range(start, end, numPartitions=2).selectExpr(
+            f"string({number}) AS transaction_id", "date '2025-01-02' AS transaction_date", *filled
+        )
+
+    with CheckedBatch(as_if_large, str(tmp_path), INCREMENTAL) as batch:
+        append_facts(batch, SALES, sales(0, 10_000))
+    with pytest.raises(ConstraintError, match="^fact_sales.transaction_id fails unique 7 times$"):
+        with CheckedBatch(as_if_large, str(tmp_path), INCREMENTAL) as batch:
+            append_facts(batch, SALES, sales(9997, 20_000, "least(id, 19995)"))
+            rows, _ = shuffled_by(as_if_large, lambda: gate.violations(batch))
+    assert 0 < rows < 1000
+
+
+def test_an_id_is_checked_even_if_its_fact_was_stored_past_the_id_table(spark, mart):
+    with pytest.raises(ConstraintError, match="^fact_sales.transaction_id fails unique 1 times$"):
+        with CheckedBatch(spark, mart.root.path, INCREMENTAL) as batch:
+            copy = variants(mart.read(SALES.table).limit(1), {SALES.key: str(batch.last_key(SALES.table) + 1)})
+            batch.append(SALES.table, copy, SALES.key)
