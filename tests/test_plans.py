@@ -218,3 +218,13 @@ def test_the_methods_that_clean_a_large_table_in_place_are_compiled_too(spark, p
             assert "getbit" in plan(frame)
             lengths = re.findall(r"maxMethodCodeSize:(\d+)", plan(frame, "codegen"))
             assert max(map(int, lengths)) < LONGEST_COMPILED_METHOD
+
+
+def test_facts_without_members_are_appended_without_a_copy_in_scratch_space(spark, tmp_path, monkeypatch):
+    sale = dict(transaction_date="2025-01-02", quantity="1", gross_sale="2", sales_cost="1")
+    sent = [("t1", 0, {}), ("t2", 0, {"quantity": "-1"}), (" T1", 1, {}), ("t2", 1, {}), ("t2", 1, {}), (None, 1, {})]
+    rows = [sale | dict(transaction_id=name, extract_date=EXTRACTS[turn]) | fault for name, turn, fault in sent]
+    monkeypatch.setattr(partial, "materialise", lambda *_: pytest.fail("the cleaned rows were copied"))
+    source_dir = write_source(tmp_path, raw_sales_transactions=rows)
+    mart = partial.build_mart(spark, source_dir, facts=[SALES], by_extract=True)
+    assert rows_of(mart.read(SALES.table), "transaction_id", "source_row_id") == [("T1", 1), ("T2", 4)]

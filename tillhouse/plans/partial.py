@@ -14,6 +14,7 @@ from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.model.schema import CALENDAR_TABLE, Dimension, Fact
 from tillhouse.model.staging import whole_valid_rows
 from tillhouse.model.transform import transform
+from tillhouse.operators.lookup import KeyScan
 from tillhouse.plans.load import open_batch
 from tillhouse.session import at_once, bounded_tasks, for_each
 from tillhouse.sources.folders import materialise, scratch_folder, temporary_scratch
@@ -34,11 +35,16 @@ def load_tables(
     """
     star, with_calendar = SourceStar(source), calendar or batch.has(CALENDAR_TABLE)
     fact_rows: dict[Feed, DataFrame] = {}
+    key_scans: dict[Feed, KeyScan] = {}
 
     def clean(fact: Fact) -> None:
         rows = transform(whole_valid_rows(source.read(fact.feed.raw), fact.feed), fact.feed)
-        read_again = with_calendar or fact.parent or batch.has(fact.table)
-        fact_rows[fact.feed] = materialise(rows, "facts") if read_again else rows
+        has_members = any(dimension in dimensions or batch.has(dimension.table) for dimension in fact.dimensions)
+        if with_calendar or fact.parent or (has_members and batch.has(fact.table)):
+            rows = materialise(rows, "facts")
+        else:
+            key_scans[fact.feed] = partial(source.ids, fact.feed.raw)
+        fact_rows[fact.feed] = rows
 
     def transformed(feed: Feed) -> DataFrame:
         return fact_rows[feed] if feed in fact_rows else star.transformed(feed)
@@ -48,7 +54,7 @@ def load_tables(
 
     def load_star() -> None:
         for_each(batch.spark, filter(star.has, dimensions), load_members)
-        warnings = load_facts(batch, facts, transformed, lambda feed: partial(source.ids, feed.raw))
+        warnings = load_facts(batch, facts, transformed, key_scans.get)
         if warnings:
             log_issues(batch, warnings)
 

@@ -44,12 +44,15 @@ def load_facts(
 def load_fact(batch: Batch, fact: Fact, transformed: DataFrame, key_scan: KeyScan | None = None) -> DataFrame:
     """Append the transformed rows whose ids are not stored yet, and return the lookup warnings of all the rows.
 
-    ``key_scan`` is passed on to ``lookup``; without it, ``transformed`` should be cheap to read again.
+    ``key_scan`` is passed on to ``lookup``, and must cover the own ids of all the rows. Without it, ``transformed``
+    should be cheap to read again.
     """
-    key_scan, own_id = key_scan or (lambda column: transformed), fact.id_column
+    own_id = fact.id_column
+    offered = key_scan(own_id).select(own_id).distinct() if key_scan else transformed
+    key_scan = key_scan or (lambda column: transformed)
     new, sent_again = transformed, None
     if batch.has(fact.table):
-        stored_ids = materialise(batch.matching(fact.id_table, transformed).select(own_id), "stored-ids")
+        stored_ids = materialise(batch.matching(fact.id_table, offered).select(own_id), "stored-ids")
         new = transformed.join(stored_ids, own_id, "left_anti").selectExpr(*transformed.columns)
         sent_again = transformed.join(stored_ids, own_id, "left_semi")
 
@@ -61,7 +64,7 @@ def load_fact(batch: Batch, fact: Fact, transformed: DataFrame, key_scan: KeySca
     members = member_keys(batch, fact)
     append_facts(batch, fact, link_members(new, members, key_scan))
     warnings = member_warnings(batch.written(fact.table), fact)
-    if sent_again is None:
+    if sent_again is None or not members:
         return warnings
     return warnings.union(_repeated_warnings(sent_again, fact, members))
 
