@@ -1,9 +1,45 @@
 """Facts find their members in dimensions that are too large to broadcast. All rows are made up for the tests."""
 
-from tests.support import rows_of, shuffled_by
-from tillhouse.model.schema import CUSTOMER, SALES
+import random
+
+import pytest
+
+from tests.support import rows_of, shuffled_by, write_source
+from tests.tiny_shop import TINY_SHOP
+from tillhouse.model.schema import CUSTOMER, PRODUCT, SALES
+from tillhouse.plans.load import load_warehouse
 from tillhouse.warehouse.facts import load_fact
-from tillhouse.warehouse.store import INCREMENTAL, Batch, Layout
+from tillhouse.warehouse.store import INCREMENTAL, Batch, Layout, Warehouse
+
+WIDE_SALES, CODE_BYTES = 300, 20_000
+NAMED_CUSTOMERS = ("c1", "c2", "c9", None)
+NAMED_PRODUCTS = ("p1", "p2", "p9")
+
+
+@pytest.fixture
+def wide_source(tmp_path) -> str:
+    """Sales with a code so long that it outweighs all else in any shuffle that it enters."""
+    chance, sale = random.Random(1), TINY_SHOP["raw_sales_transactions"][0]
+    sales = [
+        sale | dict(
+            transaction_id=f"t{number}", payment_method_id=chance.randbytes(CODE_BYTES // 2).hex(),
+            customer_id=NAMED_CUSTOMERS[number % 4], product_id=NAMED_PRODUCTS[number % 3],
+        )
+        for number in range(WIDE_SALES)
+    ]
+    return write_source(tmp_path / "raw", **TINY_SHOP | {"raw_sales_transactions": sales})
+
+
+def assert_linked(warehouse):
+    sales = warehouse.read(SALES.table)
+    assert not [name for stored in warehouse.tables.values() for name in stored.columns if name.startswith("_")]
+    for dimension in (CUSTOMER, PRODUCT):
+        link = [dimension.key, dimension.id_column]
+        sales = sales.join(warehouse.read(dimension.table).select(link), link)
+    assert rows_of(sales, "source_row_id", "customer_id", "product_id") == [
+        (number + 1, ("C1", "C2", "UNKNOWN", "UNKNOWN")[number % 4], ("P1", "P2", "UNKNOWN")[number % 3])
+        for number in range(WIDE_SALES)
+    ]
 
 
 def test_rows_sent_again_are_warned_about_without_shuffling_the_whole_dimension(as_if_large, tmp_path):
@@ -22,3 +58,10 @@ def test_rows_sent_again_are_warned_about_without_shuffling_the_whole_dimension(
         rows, _ = shuffled_by(as_if_large, lambda: warned.extend(rows_of(warnings, "source_id", "issue_message")))
     assert warned == [("T1", "customer_id not found;"), ("T2", "customer_id not found;")]
     assert batch.rows_added(SALES.table) == 0 and 0 < rows < 100
+
+
+def test_a_load_links_its_facts_without_shuffling_whole_rows(as_if_large, wide_source, tmp_path):
+    location = str(tmp_path / "warehouse")
+    _, size = shuffled_by(as_if_large, lambda: load_warehouse(as_if_large, wide_source, location))
+    assert 0 < size < WIDE_SALES * CODE_BYTES * 1.5, "only staging may shuffle the rows"
+    assert_linked(Warehouse(as_if_large, location))

@@ -14,6 +14,7 @@ from tillhouse.model.schema import CALENDAR_TABLE, CUSTOMER, DIMENSIONS, FACTS,
 from tillhouse.model.staging import accepted, stage
 from tillhouse.model.transform import transform
 from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.sizes import fits_one_task
 from tillhouse.session import at_once, bounded_tasks, for_each
 from tillhouse.sources.folders import scratch_folder, temporary_scratch
 from tillhouse.sources.raw import RawSource
@@ -22,7 +23,7 @@ from tillhouse.warehouse.dimensions import load_calendar, load_dimension
 from tillhouse.warehouse.facts import load_facts
 from tillhouse.warehouse.gate import CheckedBatch
 from tillhouse.warehouse.logs import ISSUE_LOG, AuditEntry, audit_entries, log_audit, log_issues, staging_issues
-from tillhouse.warehouse.store import INCREMENTAL, REBUILD, Batch, Warehouse
+from tillhouse.warehouse.store import INCREMENTAL, REBUILD, Batch, Layout, Warehouse
 from tillhouse.warehouse.value_map import VALUE_MAP, stored_value_map
 
 TRANSFORM_PROCESS = "transform_layer"
@@ -58,7 +59,7 @@ class WarehouseLoad:
     def load_calendar_and_facts(self, facts: Sequence[Fact]) -> None:
         """Add the new days and the new rows of ``facts``."""
         self.warnings, _ = at_once(self.batch.spark, [
-            partial(load_facts, self.batch, facts, self._transformed),
+            partial(load_facts, self.batch, facts, lambda feed: self.batch.read_placed(feed.transform_table)),
             partial(load_calendar, self.batch, self._transformed),
         ])
 
@@ -71,10 +72,18 @@ class WarehouseLoad:
     def _prepare(self, feed: Feed, value_map: DataFrame) -> None:
         self.batch.replace(feed.staging_table, stage(self.source.read(feed.raw), feed))
         valid = accepted(self.batch.read(feed.staging_table))
-        self.batch.replace(feed.transform_table, self.batch.stamped(transform(valid, feed, value_map)))
+        transformed = self.batch.stamped(transform(valid, feed, value_map))
+        self.batch.replace(feed.transform_table, transformed, layout=self._transform_layout(feed))
         if feed in self.dimensions:
             load_dimension(self.batch, self.dimensions[feed], self._transformed(feed), list(self.source.extract_rows))
 
+    def _transform_layout(self, feed: Feed) -> Layout:
+        """Rows that are costly to shuffle, and have members to look up, are stored in blocks."""
+        has_members = any(fact.feed is feed and fact.dimensions for fact in FACTS)
+        if has_members and not fits_one_task(self.batch.read(feed.staging_table)):
+            return self.batch.in_blocks(self.batch.row_count(feed.staging_table))
+        return Layout()
+
     def _transformed(self, feed: Feed) -> DataFrame:
         return self.batch.read(feed.transform_table)
 

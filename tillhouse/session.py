@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -59,6 +59,13 @@ def bounded_tasks(
     as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     if short_rows and per_task < min(table_bytes, as_bytes(spark.conf.get(merged))):
         wanted[merged] = per_task
+    with session_settings(spark, wanted):
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, wanted: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
     before = {name: spark.conf.get(name) for name in wanted}
     try:
         for name, value in wanted.items():

@@ -17,6 +17,20 @@ from tillhouse.sources.folders import PARQUET_OPTIONS, Folder
 # Folders are named like partitions of this column, so that Spark reads any choice of them as one table.
 FOLDER_COLUMN = "part"
 
+# A row's place is unique among the rows written with it. Up to 2^16 consecutive rows of one task form a block.
+PLACE, BLOCK = "_place", "_block"
+# Lets Spark join by block and place although the buckets go by the block alone.
+JOINS_BY_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+def with_places(rows: DataFrame) -> DataFrame:
+    """Number rows that are about to be written. Buckets by ``BLOCK`` need no shuffle, and a file per block at most."""
+    return with_blocks(rows.selectExpr("*", f"monotonically_increasing_id() AS {PLACE}"))
+
+
+def with_blocks(placed: DataFrame) -> DataFrame:
+    return placed.selectExpr("*", f"{PLACE} >> 16 AS {BLOCK}")
+
 
 def write_bucketed(rows: DataFrame, folder: Folder, key: str, buckets: int) -> None:
     with _catalog_name(rows.sparkSession) as name:

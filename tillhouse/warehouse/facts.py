@@ -13,9 +13,10 @@ from tillhouse.model.staging import fault_list
 from tillhouse.operators.lookup import KeyScan, lookup
 from tillhouse.operators.sieve import mark_possible_matches
 from tillhouse.operators.sizes import fits_broadcast
-from tillhouse.session import for_each
+from tillhouse.session import for_each, session_settings
 from tillhouse.sources.folders import materialise
 from tillhouse.sources.tables import ROW_ID
+from tillhouse.warehouse.buckets import BLOCK, JOINS_BY_PLACE, PLACE, with_blocks
 from tillhouse.warehouse.dimensions import current_members
 from tillhouse.warehouse.logs import lookup_issues
 from tillhouse.warehouse.store import Batch, Layout, Warehouse
@@ -38,7 +39,8 @@ def load_facts(
         return [load_fact(batch, fact, transformed(fact.feed), key_scan(fact.feed)) for fact in family]
 
     heads = [fact for fact in facts if fact.parent not in facts]
-    return [warnings for family in for_each(batch.spark, heads, load_family) for warnings in family]
+    with session_settings(batch.spark, JOINS_BY_PLACE):
+        return [warnings for family in for_each(batch.spark, heads, load_family) for warnings in family]
 
 
 def load_fact(batch: Batch, fact: Fact, transformed: DataFrame, key_scan: KeyScan | None = None) -> DataFrame:
@@ -108,11 +110,16 @@ def link_members(rows: DataFrame, members: Mapping[Dimension, DataFrame], key_sc
     """Add the key of each row's members, 0 where there is none, and list those failures in ``FAILED_LOOKUPS``.
 
     The business id stays beside the key and names the same member, so reports by id need no join.
+    Rows that are stored with their ``PLACE`` stay where they are, however large the dimensions.
     """
-    own_columns, links = rows.columns, {}
+    own_columns, links = [name for name in rows.columns if name not in (PLACE, BLOCK)], {}
+    large = large_dimensions(members) if PLACE in rows.columns else []
+    if large:
+        rows = _keys_in_place(rows, {dimension.id_column: members[dimension] for dimension in large})
     for dimension, keys in members.items():
         key, id_column = dimension.key, dimension.id_column
-        rows = lookup(rows, keys, id_column, ROW_ID, key_scan=key_scan)
+        if dimension not in large:
+            rows = lookup(rows, keys, id_column, ROW_ID, key_scan=key_scan)
         links[key] = F.expr(f"coalesce({key}, {UNKNOWN_KEY})")
         links[id_column] = F.expr(f"if({key} IS NULL, '{dimension.unknown_id}', {id_column})")
     links[FAILED_LOOKUPS] = F.nullif(fault_list(map(_must_be_found, members)), F.lit(""))
@@ -138,6 +145,14 @@ def orphan_warnings(rows: DataFrame, fact: Fact, parent_rows: DataFrame, key_sca
     return lookup_issues(linked.where("_found IS NULL"), fact.feed, F.lit(ORDER_NOT_FOUND))
 
 
+def _keys_in_place(placed: DataFrame, keys_by_id: Mapping[str, DataFrame]) -> DataFrame:
+    """Send only places and ids through the lookups, and bring the keys back to the buckets of their rows."""
+    found = placed.select(PLACE, *keys_by_id)
+    for id_column, keys in keys_by_id.items():
+        found = lookup(found, keys, id_column, PLACE, key_scan=lambda column: placed).drop(id_column)
+    return placed.join(with_blocks(found).hint("shuffle_hash"), [BLOCK, PLACE], "left")
+
+
 def _repeated_warnings(sent_again: DataFrame, fact: Fact, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """The warnings of rows that are stored already. Of a large dimension, only members they may name are shuffled."""
     rows, named = sent_again.select(ROW_ID, fact.id_column, *(each.id_column for each in members)), dict(members)

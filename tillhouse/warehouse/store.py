@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.sources.folders import PARQUET_OPTIONS, Folder
-from tillhouse.warehouse.buckets import FOLDER_COLUMN, read_bucketed, write_bucketed
+from tillhouse.warehouse.buckets import BLOCK, FOLDER_COLUMN, PLACE, read_bucketed, with_places, write_bucketed
 from tillhouse.warehouse.records import FAILED, RUNNING, SUCCESS, Records
 
 REBUILD, INCREMENTAL = "REBUILD", "INCREMENTAL"
@@ -30,6 +30,8 @@ FOLDERS_PER_MERGE = 16
 SMALL_FOLDER_ROWS = 20_000_000
 # A bucketed table is dealt anew when its buckets have grown to four times this size.
 ROWS_PER_BUCKET = 2_000_000
+# Buckets of blocks hold whole rows, of which a task can sort this many without spilling.
+WHOLE_ROWS_PER_BUCKET = 500_000
 
 
 class WarehouseError(Exception):
@@ -40,7 +42,8 @@ class Layout(NamedTuple):
     """How a table's files are arranged, by at most one column.
 
     Filters on a ``partition`` column skip files. The rows with 0 and with 1 in a ``flag`` column lie in separate
-    folders, which can be rewritten separately. Joins on a ``bucket_key`` do not shuffle the table.
+    folders, which can be rewritten separately. Joins on a ``bucket_key`` do not shuffle the table. If that key is
+    ``BLOCK``, the files also hold each row's place, which only ``Batch.read_placed`` shows.
     """
 
     partition: str | None = None
@@ -174,9 +177,9 @@ class Batch(Warehouse):
     def check(self) -> None:
         """Raise if the batch must not be published. A plain batch has no rules."""
 
-    def replace(self, table: str, rows: DataFrame, key: str | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, key: str | None = None, layout: Layout = Layout()) -> None:
         """Make ``rows`` the whole table. ``key`` names its surrogate key, if it has one."""
-        self.tables[table] = self._write(table, rows, key, Layout())
+        self.tables[table] = self._write(table, rows, key, layout)
         self.new_folders[table] = list(self.tables[table].folders)
 
     def append(self, table: str, rows: DataFrame, key: str | None = None, layout: Layout = Layout()) -> None:
@@ -200,6 +203,18 @@ class Batch(Warehouse):
         buckets = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BUCKET))
         return Layout(bucket_key=key, buckets=buckets)
 
+    def in_blocks(self, rows: int) -> Layout:
+        """A layout for ``replace`` in which columns can be joined to about so many rows without moving the rows."""
+        buckets = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows / WHOLE_ROWS_PER_BUCKET))
+        return Layout(bucket_key=BLOCK, buckets=buckets)
+
+    def read_placed(self, table: str) -> DataFrame:
+        """The table, with ``PLACE`` and ``BLOCK`` if it lies ``in_blocks``. The result lasts as long as the batch."""
+        stored = self.tables[table]
+        if stored.layout.bucket_key != BLOCK:
+            return self.read(table)
+        return self._in_buckets(table, replace(stored, schema=f"{stored.schema}, {PLACE} bigint, {BLOCK} bigint"))
+
     def matching(self, table: str, rows: DataFrame, before: bool = False) -> DataFrame:
         """The rows of a bucketed table whose key is among ``rows``; with ``before``, as the batch found the table.
 
@@ -268,11 +283,13 @@ class Batch(Warehouse):
         if apart:
             # Spark reads such a column back as the last.
             rows = rows.selectExpr(f"* EXCEPT ({apart})", apart)
-        if layout.bucket_key:
+        if layout.bucket_key not in (None, BLOCK):
             rows = rows.repartition(layout.buckets, layout.bucket_key)
         observation = Observation()
         figures = dict(row_count="count(*)", last_key=f"max({key or 0})", flagged=f"count_if({layout.flag or 0} = 1)")
         counted = rows.observe(observation, *(F.expr(f"{sql} AS {figure}") for figure, sql in figures.items()))
+        if layout.bucket_key == BLOCK:
+            counted = with_places(counted)
         if layout.bucket_key:
             write_bucketed(counted, self.root / table / name, layout.bucket_key, layout.buckets)
         else:
