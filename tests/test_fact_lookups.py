@@ -8,6 +8,7 @@ from tests.support import rows_of, shuffled_by, write_source
 from tests.tiny_shop import TINY_SHOP
 from tillhouse.model.schema import CUSTOMER, PRODUCT, SALES
 from tillhouse.plans.load import load_warehouse
+from tillhouse.plans.partial import build_mart
 from tillhouse.warehouse.facts import load_fact
 from tillhouse.warehouse.store import INCREMENTAL, Batch, Layout, Warehouse
 
@@ -65,3 +66,10 @@ def test_a_load_links_its_facts_without_shuffling_whole_rows(as_if_large, wide_s
     _, size = shuffled_by(as_if_large, lambda: load_warehouse(as_if_large, wide_source, location))
     assert 0 < size < WIDE_SALES * CODE_BYTES * 1.5, "only staging may shuffle the rows"
     assert_linked(Warehouse(as_if_large, location))
+
+
+def test_a_mart_links_its_facts_without_shuffling_whole_rows(as_if_large, wide_source, tmp_path):
+    location, tables = str(tmp_path / "mart"), ([CUSTOMER, PRODUCT], [SALES])
+    _, size = shuffled_by(as_if_large, lambda: build_mart(as_if_large, wide_source, *tables, mart_dir=location))
+    assert 0 < size < WIDE_SALES * CODE_BYTES * 1.5, "only staging may shuffle the rows"
+    assert_linked(Warehouse(as_if_large, location))

@@ -15,12 +15,13 @@ from tillhouse.model.schema import CALENDAR_TABLE, Dimension, Fact
 from tillhouse.model.staging import whole_valid_rows
 from tillhouse.model.transform import transform
 from tillhouse.operators.lookup import KeyScan
+from tillhouse.operators.sizes import fits_one_task
 from tillhouse.plans.load import open_batch
 from tillhouse.session import at_once, bounded_tasks, for_each
 from tillhouse.sources.folders import materialise, scratch_folder, temporary_scratch
 from tillhouse.sources.raw import RawSource
 from tillhouse.warehouse.dimensions import load_calendar, load_dimension
-from tillhouse.warehouse.facts import load_facts
+from tillhouse.warehouse.facts import large_dimensions, load_facts, member_keys
 from tillhouse.warehouse.logs import log_issues
 from tillhouse.warehouse.star import SourceStar
 from tillhouse.warehouse.store import Batch, Warehouse
@@ -38,9 +39,11 @@ def load_tables(
     key_scans: dict[Feed, KeyScan] = {}
 
     def clean(fact: Fact) -> None:
-        rows = transform(whole_valid_rows(source.read(fact.feed.raw), fact.feed), fact.feed)
-        has_members = any(dimension in dimensions or batch.has(dimension.table) for dimension in fact.dimensions)
-        if with_calendar or fact.parent or (has_members and batch.has(fact.table)):
+        raw, members = source.read(fact.feed.raw), member_keys(batch, fact)
+        rows = transform(whole_valid_rows(raw, fact.feed), fact.feed)
+        if not fits_one_task(raw) and large_dimensions(members):
+            rows = batch.materialise_placed(rows, raw.count())
+        elif with_calendar or fact.parent or (members and batch.has(fact.table)):
             rows = materialise(rows, "facts")
         else:
             key_scans[fact.feed] = partial(source.ids, fact.feed.raw)
@@ -53,7 +56,6 @@ def load_tables(
         load_dimension(batch, dimension, star.transformed(dimension.feed), list(source.extract_rows))
 
     def load_star() -> None:
-        for_each(batch.spark, filter(star.has, dimensions), load_members)
         warnings = load_facts(batch, facts, transformed, key_scans.get)
         if warnings:
             log_issues(batch, warnings)
@@ -61,6 +63,7 @@ def load_tables(
     feeds = FEEDS if calendar else [target.feed for target in (*dimensions, *facts) if target.feed.raw.date_columns]
     table_bytes = source.largest_bytes(target.feed.raw for target in (*dimensions, *facts))
     with temporary_scratch(), bounded_tasks(batch.spark, table_bytes):
+        for_each(batch.spark, filter(star.has, dimensions), load_members)
         for_each(batch.spark, facts, clean)
         if feeds and with_calendar:
             at_once(batch.spark, [load_star, partial(load_calendar, batch, transformed, feeds)])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_rows, union_all
-from tillhouse.sources.folders import PARQUET_OPTIONS, Folder
+from tillhouse.sources.folders import PARQUET_OPTIONS, Folder, scratch_folder
 from tillhouse.warehouse.buckets import BLOCK, FOLDER_COLUMN, PLACE, read_bucketed, with_places, write_bucketed
 from tillhouse.warehouse.records import FAILED, RUNNING, SUCCESS, Records
 
@@ -215,6 +215,13 @@ class Batch(Warehouse):
             return self.read(table)
         return self._in_buckets(table, replace(stored, schema=f"{stored.schema}, {PLACE} bigint, {BLOCK} bigint"))
 
+    def materialise_placed(self, rows: DataFrame, count: int) -> DataFrame:
+        """``read_placed`` for about ``count`` rows that belong in scratch space and not in the warehouse."""
+        root, name = scratch_folder(self.spark, "placed"), f"{FOLDER_COLUMN}={self.id}"
+        placed, buckets = with_places(rows), self.in_blocks(count).buckets
+        write_bucketed(placed, root / name, BLOCK, buckets)
+        return self._open_tables.enter_context(read_bucketed(root, [name], _schema_of(placed), BLOCK, buckets))
+
     def matching(self, table: str, rows: DataFrame, before: bool = False) -> DataFrame:
         """The rows of a bucketed table whose key is among ``rows``; with ``before``, as the batch found the table.
 
@@ -302,7 +309,7 @@ class Batch(Warehouse):
             folders = {f"{name}/{layout.flag}={flag}": count for flag, count in by_flag}
         return StoredTable(
             {folder: count for folder, count in folders.items() if count},
-            ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes),
+            _schema_of(rows),
             max(self.last_key(table), seen["last_key"] or 0),
             layout,
         )
@@ -353,5 +360,9 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
 
 
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
+
+
 def _now() -> datetime.datetime:
     return datetime.datetime.now(datetime.UTC).replace(microsecond=0)
