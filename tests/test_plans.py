@@ -18,6 +18,7 @@ from tillhouse.model.schema import DELIVERIES, ORDERS, SALES
 from tillhouse.model.staging import stage, valid_rows, whole_valid_rows
 from tillhouse.model.transform import transform
 from tillhouse.plans import partial
+from tillhouse.plans.export import publish_views
 from tillhouse.plans.load import open_batch
 from tillhouse.plans.partial import load_tables
 from tillhouse.quality import constraints, profile
@@ -228,3 +229,13 @@ def test_facts_without_members_are_appended_without_a_copy_in_scratch_space(spar
     source_dir = write_source(tmp_path, raw_sales_transactions=rows)
     mart = partial.build_mart(spark, source_dir, facts=[SALES], by_extract=True)
     assert rows_of(mart.read(SALES.table), "transaction_id", "source_row_id") == [("T1", 1), ("T2", 4)]
+
+
+def test_a_query_on_a_view_joins_only_the_large_dimensions_that_it_uses(spark, plan, sample_warehouse):
+    with settings(spark, AS_IF_LARGE):
+        publish_views(spark, sample_warehouse)
+        assert "Join" not in plan(spark.sql("SELECT min(full_date), sum(net_sales) FROM vw_cube_sales"))
+        by_brand = spark.sql("SELECT brand, sum(net_sales) FROM vw_cube_sales GROUP BY brand")
+        assert set(re.findall(r"/(dim_[a-z_]+)", plan(by_brand))) == {"dim_product"}
+        expected = open_star(spark, sample_warehouse).select(SALES, "brand", "net_sales").groupBy("brand").sum()
+        assert rows_of(by_brand) == rows_of(expected)
