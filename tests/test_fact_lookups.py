@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from tests.support import rows_of, shuffled_by, write_source
+from tests.support import assert_as_defined, rows_of, shuffled_by, write_source
 from tests.tiny_shop import TINY_SHOP
 from tillhouse.model.schema import CUSTOMER, PRODUCT, SALES
+from tillhouse.plans.export import warehouse_sql_access
 from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.partial import build_mart
 from tillhouse.warehouse.facts import load_fact
@@ -73,3 +74,7 @@ def test_a_mart_links_its_facts_without_shuffling_whole_rows(as_if_large, wide_s
     _, size = shuffled_by(as_if_large, lambda: build_mart(as_if_large, wide_source, *tables, mart_dir=location))
     assert 0 < size < WIDE_SALES * CODE_BYTES * 1.5, "only staging may shuffle the rows"
     assert_linked(Warehouse(as_if_large, location))
+
+
+def test_every_extract_adds_its_facts_and_warnings_when_all_tables_count_as_large(as_if_large, odd_source):
+    assert_as_defined(warehouse_sql_access(as_if_large, odd_source), odd_source, "warehouse_sql_access")
