@@ -8,7 +8,7 @@ from tests.odd_rows import odd_rows
 from tests.support import rows_of, shuffled_by, write_source
 from tests.tiny_shop import TINY_SHOP
 from tillhouse.model.schema import DELIVERIES, SALES
-from tillhouse.model.staging import stage
+from tillhouse.model.staging import stage, valid_rows, whole_valid_rows
 from tillhouse.operators.first_wins import can_mark_in_place
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
@@ -55,3 +55,16 @@ def test_sifted_rows_get_the_verdicts_of_shuffled_ones(spark, outgrown, tmp_path
     small, large = (RawSource(session, source_dir).read(feed.raw) for session in (spark, outgrown))
     assert not can_mark_in_place(large, ROW_ID)
     assert rows_of(stage(large, feed, apart)) == rows_of(stage(small, feed, apart))
+
+
+def test_a_mart_drops_copies_without_shuffling_the_other_rows(outgrown, sales_with_copies):
+    valid = []
+    _, size = shuffled_by(outgrown, lambda: valid.extend(whole_valid_rows(sales_with_copies, SALES.feed).collect()))
+    assert sorted(row[ROW_ID] for row in valid) == list(range(1, WIDE_SALES + 1))
+    assert 0 < size < ALL_BYTES / 10
+
+
+@pytest.mark.parametrize("feed", [SALES.feed, DELIVERIES.feed], ids=lambda feed: feed.name)
+def test_sifting_keeps_just_the_valid_rows(outgrown, odd_source, feed):
+    raw = RawSource(outgrown, odd_source).read(feed.raw)
+    assert rows_of(whole_valid_rows(raw, feed)) == rows_of(valid_rows(raw, feed))

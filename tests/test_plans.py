@@ -14,7 +14,7 @@ from tillhouse.analytics.fulfilment import delivery_by_center
 from tillhouse.analytics.measures import bi_monthly_measures, bi_sliced_delivery
 from tillhouse.analytics.sales import executive_kpis, monthly_sales_trend, sales_by_channel
 from tillhouse.model.feeds import TRANSACTION_FEEDS
-from tillhouse.model.schema import DELIVERIES, ORDERS, SALES
+from tillhouse.model.schema import DELIVERIES, INVENTORY, ORDERS, SALES
 from tillhouse.model.staging import stage, valid_rows, whole_valid_rows
 from tillhouse.model.transform import transform
 from tillhouse.plans import partial
@@ -221,6 +221,16 @@ def test_the_methods_that_clean_a_large_table_in_place_are_compiled_too(spark, p
             assert max(map(int, lengths)) < LONGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize("feed", [SALES.feed, INVENTORY.feed], ids=lambda feed: feed.name)
+def test_the_methods_that_clean_sifted_rows_are_compiled_too(spark, plan, odd_source, feed):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        raw = RawSource(spark, odd_source).read(feed.raw)
+        for frame in (stage(raw, feed), transform(whole_valid_rows(raw, feed), feed)):
+            assert "_bits" in plan(frame)
+            lengths = re.findall(r"maxMethodCodeSize:(\d+)", plan(frame, "codegen"))
+            assert max(map(int, lengths)) < LONGEST_COMPILED_METHOD
+
+
 def test_facts_without_members_are_appended_without_a_copy_in_scratch_space(spark, tmp_path, monkeypatch):
     sale = dict(transaction_date="2025-01-02", quantity="1", gross_sale="2", sales_cost="1")
     sent = [("t1", 0, {}), ("t2", 0, {"quantity": "-1"}), (" T1", 1, {}), ("t2", 1, {}), ("t2", 1, {}), (None, 1, {})]

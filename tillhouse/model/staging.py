@@ -97,19 +97,24 @@ def valid_rows(raw: DataFrame, feed: Feed, apart: Sequence[str] = ()) -> DataFra
 
     Rows that differ in the columns ``apart`` are judged as separate batches.
     """
-    keys = [feed.id_column, *apart]
+    return _sound_firsts(_read_ids(raw, feed), feed, [feed.id_column, *apart]).selectExpr(*_columns(feed))
+
+
+def _sound_firsts(rows: DataFrame, feed: Feed, keys: Sequence[str]) -> DataFrame:
     if feed.faulty_rows_claim_ids:
-        valid = _read_values(first_rows(_read_ids(raw, feed), keys, [ROW_ID]), feed).where(SOUND)
-    else:
-        valid = first_rows(_sound_rows(raw, feed), keys, [ROW_ID])
-    return valid.selectExpr(*_columns(feed))
+        return _read_values(first_rows(rows, keys, [ROW_ID]), feed).where(SOUND)
+    return first_rows(_read_values(rows, feed).where(SOUND), keys, [ROW_ID])
 
 
 def whole_valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """``valid_rows`` for a job that needs all columns, and so gains by a second scan that spares them the shuffle."""
-    if not can_mark_in_place(raw, ROW_ID):
+    if not worth_keeping_in_place(raw):
         return valid_rows(raw, feed)
-    return _marked(raw, feed, [feed.id_column], _mark_in_place).where(f"{SOUND} AND _first").select(_columns(feed))
+    rows, keys = _read_ids(raw, feed), [feed.id_column]
+    if can_mark_in_place(raw, ROW_ID):
+        return _marked(rows, feed, keys, _mark_in_place).where(f"{SOUND} AND _first").select(_columns(feed))
+    lone, others = _lone_and_others(rows, keys)
+    return _read_values(lone, feed).where(SOUND).unionByName(_sound_firsts(others, feed, keys)).select(_columns(feed))
 
 
 def _columns(feed: Feed) -> list[str]:
