@@ -4,14 +4,16 @@ import random
 
 import pytest
 
-from tests.odd_rows import odd_rows
+from tests.odd_rows import EXTRACTS, odd_rows
 from tests.support import rows_of, shuffled_by, write_source
 from tests.tiny_shop import TINY_SHOP
 from tillhouse.model.schema import DELIVERIES, SALES
 from tillhouse.model.staging import stage, valid_rows, whole_valid_rows
 from tillhouse.operators.first_wins import can_mark_in_place
+from tillhouse.plans.partial import build_mart
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
+from tillhouse.warehouse.store import Warehouse
 
 WIDE_SALES, CODE_BYTES = 300, 20_000
 ALL_BYTES = WIDE_SALES * CODE_BYTES
@@ -68,3 +70,21 @@ def test_a_mart_drops_copies_without_shuffling_the_other_rows(outgrown, sales_wi
 def test_sifting_keeps_just_the_valid_rows(outgrown, odd_source, feed):
     raw = RawSource(outgrown, odd_source).read(feed.raw)
     assert rows_of(whole_valid_rows(raw, feed)) == rows_of(valid_rows(raw, feed))
+
+
+@pytest.fixture
+def overlapping_extracts(tmp_path) -> str:
+    first = wide_sales(range(3), extract_date=EXTRACTS[0])
+    second = wide_sales(range(WIDE_SALES), extract_date=EXTRACTS[1], customer_id="c2")
+    customers = [row | {EXTRACT_DATE: EXTRACTS[0]} for row in TINY_SHOP["raw_customers"]]
+    return write_source(tmp_path / "raw", raw_sales_transactions=first + second, raw_customers=customers)
+
+
+def test_ids_sent_again_are_skipped_without_shuffling_the_new_rows(outgrown, overlapping_extracts, tmp_path):
+    options = dict(facts=[SALES], by_extract=True, mart_dir=str(tmp_path / "mart"))
+    _, size = shuffled_by(outgrown, lambda: build_mart(outgrown, overlapping_extracts, **options))
+    stored = Warehouse(outgrown, options["mart_dir"]).read(SALES.table)
+    assert rows_of(stored, "transaction_id", EXTRACT_DATE) == sorted(
+        (f"T{number}", EXTRACTS[0 if number < 3 else 1]) for number in range(WIDE_SALES)
+    )
+    assert 0 < size < ALL_BYTES / 10

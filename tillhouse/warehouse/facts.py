@@ -11,8 +11,8 @@ from tillhouse.model.feeds import Feed, Rule
 from tillhouse.model.schema import FACTS, MONTH_KEY, UNKNOWN_KEY, Dimension, Fact
 from tillhouse.model.staging import fault_list
 from tillhouse.operators.lookup import KeyScan, lookup
-from tillhouse.operators.sieve import mark_possible_matches
-from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.operators.sieve import mark_possible_matches, split_by_matches
+from tillhouse.operators.sizes import fits_broadcast, fits_one_task
 from tillhouse.session import for_each, session_settings
 from tillhouse.sources.folders import materialise
 from tillhouse.sources.tables import ROW_ID
@@ -55,8 +55,7 @@ def load_fact(batch: Batch, fact: Fact, transformed: DataFrame, key_scan: KeySca
     new, sent_again = transformed, None
     if batch.has(fact.table):
         stored_ids = materialise(batch.matching(fact.id_table, offered).select(own_id), "stored-ids")
-        new = transformed.join(stored_ids, own_id, "left_anti").selectExpr(*transformed.columns)
-        sent_again = transformed.join(stored_ids, own_id, "left_semi")
+        new, sent_again = _new_and_sent_again(transformed, stored_ids, own_id)
 
     if fact.parent:
         parents = stored_parents(batch, fact, transformed)
@@ -145,6 +144,17 @@ def orphan_warnings(rows: DataFrame, fact: Fact, parent_rows: DataFrame, key_sca
     return lookup_issues(linked.where("_found IS NULL"), fact.feed, F.lit(ORDER_NOT_FOUND))
 
 
+def _new_and_sent_again(rows: DataFrame, stored_ids: DataFrame, own_id: str) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` by whether their id is stored. However many are, only rows that may be among them are shuffled."""
+    if fits_one_task(stored_ids):
+        new, sent_again = (rows.join(stored_ids, own_id, how) for how in ("left_anti", "left_semi"))
+        return new.selectExpr(*rows.columns), sent_again
+    unseen, doubtful = split_by_matches(rows, stored_ids, own_id)
+    sent_again = doubtful.join(stored_ids, own_id, "left_semi")
+    new = unseen.unionByName(doubtful.join(stored_ids, own_id, "left_anti"))
+    return new.selectExpr(*rows.columns), sent_again
+
+
 def _keys_in_place(placed: DataFrame, keys_by_id: Mapping[str, DataFrame]) -> DataFrame:
     """Send only places and ids through the lookups, and bring the keys back to the buckets of their rows."""
     found = placed.select(PLACE, *keys_by_id)
