@@ -7,7 +7,7 @@ import pytest
 from tests.odd_rows import EXTRACTS, odd_rows
 from tests.support import rows_of, shuffled_by, write_source
 from tests.tiny_shop import TINY_SHOP
-from tillhouse.model.schema import DELIVERIES, SALES
+from tillhouse.model.schema import CUSTOMER, DELIVERIES, SALES
 from tillhouse.model.staging import stage, valid_rows, whole_valid_rows
 from tillhouse.operators.first_wins import can_mark_in_place
 from tillhouse.plans.partial import build_mart
@@ -88,3 +88,13 @@ def test_ids_sent_again_are_skipped_without_shuffling_the_new_rows(outgrown, ove
         (f"T{number}", EXTRACTS[0 if number < 3 else 1]) for number in range(WIDE_SALES)
     )
     assert 0 < size < ALL_BYTES / 10
+
+
+def test_a_later_extract_stays_in_its_buckets_for_the_lookups(outgrown, overlapping_extracts, tmp_path):
+    options = dict(dimensions=[CUSTOMER], facts=[SALES], by_extract=True, mart_dir=str(tmp_path / "mart"))
+    _, size = shuffled_by(outgrown, lambda: build_mart(outgrown, overlapping_extracts, **options))
+    stored = Warehouse(outgrown, options["mart_dir"]).read(SALES.table)
+    assert rows_of(stored, "transaction_id", "customer_id") == sorted(
+        (f"T{number}", "C1" if number < 3 else "C2") for number in range(WIDE_SALES)
+    )
+    assert 0 < size < ALL_BYTES / 10
