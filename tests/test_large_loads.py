@@ -1,15 +1,17 @@
 """Loads of tables that have outgrown every broadcast leave their rows in place. All rows are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
 from tests.odd_rows import EXTRACTS, odd_rows
-from tests.support import rows_of, shuffled_by, write_source
+from tests.support import rows_of, settings, shuffled_by, write_source
 from tests.tiny_shop import TINY_SHOP
 from tillhouse.model.schema import CUSTOMER, DELIVERIES, SALES
 from tillhouse.model.staging import stage, valid_rows, whole_valid_rows
 from tillhouse.operators.first_wins import can_mark_in_place
+from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.partial import build_mart
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import EXTRACT_DATE, ROW_ID
@@ -98,3 +100,18 @@ def test_a_later_extract_stays_in_its_buckets_for_the_lookups(outgrown, overlapp
         (f"T{number}", "C1" if number < 3 else "C2") for number in range(WIDE_SALES)
     )
     assert 0 < size < ALL_BYTES / 10
+
+
+def test_a_load_writes_blocks_and_months_without_sorting_their_rows(spark, tmp_path):
+    sales = wide_sales(range(WIDE_SALES)) + wide_sales(["late"], transaction_date="2024-12-31")
+    source_dir, location = write_source(tmp_path / "raw", raw_sales_transactions=sales), str(tmp_path / "warehouse")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        stored = load_warehouse(spark, source_dir, location).read(SALES.table)
+    assert rows_of(stored.groupBy("month_key").count()) == [(202412, 1), (202501, WIDE_SALES)]
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [executions.apply(index).physicalPlanDescription() for index in range(executions.size())]
+    for table in (SALES.feed.transform_table, SALES.table):
+        [write] = [plan for plan in plans if f"Arguments: file:{location}/{table}/" in plan and "WriteFiles" in plan]
+        assert not re.search(r"\) Sort\b", write)

@@ -15,10 +15,11 @@ from tillhouse.model.staging import accepted, stage
 from tillhouse.model.transform import transform
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.sizes import fits_one_task
-from tillhouse.session import at_once, bounded_tasks, for_each
+from tillhouse.session import at_once, bounded_tasks, for_each, session_settings
 from tillhouse.sources.folders import scratch_folder, temporary_scratch
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.tables import EXTRACT_DATE
+from tillhouse.warehouse.buckets import UNSORTED_WRITES
 from tillhouse.warehouse.dimensions import load_calendar, load_dimension
 from tillhouse.warehouse.facts import load_facts
 from tillhouse.warehouse.gate import CheckedBatch
@@ -45,10 +46,11 @@ class WarehouseLoad:
         self.table_bytes = source.largest_bytes(feed.raw for feed in self.feeds)
 
     def run(self) -> None:
-        with temporary_scratch(), bounded_tasks(self.batch.spark, self.table_bytes):
+        spark = self.batch.spark
+        with temporary_scratch(), bounded_tasks(spark, self.table_bytes), session_settings(spark, UNSORTED_WRITES):
             self.stage_and_load_dimensions()
             self.load_calendar_and_facts(FACTS)
-            at_once(self.batch.spark, [self.write_logs, self.batch.check])
+            at_once(spark, [self.write_logs, self.batch.check])
         loaded = self.batch.bookmarks.setdefault(LOADED_EXTRACTS, {})
         loaded |= {str(day): rows for day, rows in self.source.extract_rows.items()}
 

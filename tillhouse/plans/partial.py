@@ -17,9 +17,10 @@ from tillhouse.model.transform import transform
 from tillhouse.operators.lookup import KeyScan
 from tillhouse.operators.sizes import fits_one_task
 from tillhouse.plans.load import open_batch
-from tillhouse.session import at_once, bounded_tasks, for_each
+from tillhouse.session import at_once, bounded_tasks, for_each, session_settings
 from tillhouse.sources.folders import materialise, scratch_folder, temporary_scratch
 from tillhouse.sources.raw import RawSource
+from tillhouse.warehouse.buckets import UNSORTED_WRITES
 from tillhouse.warehouse.dimensions import load_calendar, load_dimension
 from tillhouse.warehouse.facts import large_dimensions, load_facts, member_keys
 from tillhouse.warehouse.logs import log_issues
@@ -62,7 +63,7 @@ def load_tables(
 
     feeds = FEEDS if calendar else [target.feed for target in (*dimensions, *facts) if target.feed.raw.date_columns]
     table_bytes = source.largest_bytes(target.feed.raw for target in (*dimensions, *facts))
-    with temporary_scratch(), bounded_tasks(batch.spark, table_bytes):
+    with temporary_scratch(), bounded_tasks(batch.spark, table_bytes), session_settings(batch.spark, UNSORTED_WRITES):
         for_each(batch.spark, filter(star.has, dimensions), load_members)
         for_each(batch.spark, facts, clean)
         if feeds and with_calendar:

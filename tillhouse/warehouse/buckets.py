@@ -21,6 +21,8 @@ FOLDER_COLUMN = "part"
 PLACE, BLOCK = "_place", "_block"
 # Lets Spark join by block and place although the buckets go by the block alone.
 JOINS_BY_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# Lets a task fill the files of its blocks or months side by side. It sorts its rows only once it has more of them.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
 
 
 def with_places(rows: DataFrame) -> DataFrame:
@@ -34,7 +36,9 @@ def with_blocks(placed: DataFrame) -> DataFrame:
 
 def write_bucketed(rows: DataFrame, folder: Folder, key: str, buckets: int) -> None:
     with _catalog_name(rows.sparkSession) as name:
-        writer = rows.write.options(**PARQUET_OPTIONS).bucketBy(buckets, key).sortBy(key)
+        writer = rows.write.options(**PARQUET_OPTIONS).bucketBy(buckets, key)
+        if key != BLOCK:
+            writer = writer.sortBy(key)
         writer.saveAsTable(name, "parquet", path=folder.qualified_path())
 
 

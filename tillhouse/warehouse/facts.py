@@ -75,8 +75,7 @@ def append_facts(batch: Batch, fact: Fact, linked: DataFrame) -> None:
     day = fact.date_column
     # Each task writes a file for each of its months. Gathering the months would shuffle the rows at their widest.
     by_month = linked.withColumn(MONTH_KEY, F.expr(f"year({day}) * 100 + month({day})"))
-    ordered = batch.stamped(by_month.sortWithinPartitions(MONTH_KEY, day))
-    batch.append_with_identity(fact.table, ordered, fact.key, Layout(partition=MONTH_KEY))
+    batch.append_with_identity(fact.table, batch.stamped(by_month), fact.key, Layout(partition=MONTH_KEY))
 
     stored = batch.written(fact.table)
     handed_on = [name for child in FACTS if child.parent is fact for name in child.inherited_columns(stored.columns)]
